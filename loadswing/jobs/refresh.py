@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,7 @@ class WeeklyRefresh:
         for week, size in sorted(weeks.collect()):
             record = f"{self.output}/done_batches/{week}"
             if read_note(self.spark, record) != size:
-                self.apply_batch(_received_in(readings, week), week)
+                self.apply_batch(readings.where(_received_in(week)), week)
                 write_note(self.spark, record, size)
         return self.summary.read().drop(_HOME)
 
@@ -62,7 +62,8 @@ class WeeklyRefresh:
         arrived = lookup(batch, touched, RUN).withColumn(_HOME, home)
 
         def redo_events(stored: DataFrame) -> DataFrame:
-            earlier = lookup(stored, touched, RUN, "semi").where(monday_of("received_at") != week)
+            stored = stored.where(~_received_in(week))
+            earlier = lookup(stored, touched, RUN, "semi")
             redone = detect_cycles(arrived.unionByName(earlier.select(arrived.columns)))
             return lookup(stored, touched, RUN, "anti").unionByName(redone)
 
@@ -80,6 +81,6 @@ class WeeklyRefresh:
         self.summary.revise(homes, redo_summary)
 
 
-def _received_in(readings: DataFrame, week: date) -> DataFrame:
+def _received_in(week: date) -> Column:
     start, end = plant_time(str(week)), plant_time(str(week + timedelta(weeks=1)))
-    return readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 from math import ceil, log2
 
 import numpy as np
@@ -29,6 +28,7 @@ from loadswing.sources.files import materialize
 LEAF_SHAPES = 512
 TREES_PER_PASS = 6
 AUDITED_RUNS = 500
+_MAX_PASSES = 40
 
 # These bound the sample that the upper levels are fitted to, and so the trees sent to the tasks.
 _MAX_SHARED_LEVELS = 13
@@ -52,7 +52,7 @@ def nearest_runs(
     sample = shuffled.limit(max(per_cell * 2**levels, AUDITED_RUNS)).toArrow()
 
     found = []
-    for attempt in count():
+    for attempt in range(_MAX_PASSES):
         seeds = range(attempt * TREES_PER_PASS, (attempt + 1) * TREES_PER_PASS) if levels else [0]
         forest = {seed: _grow_tree(sample, levels, seed) for seed in seeds}
         cells = points.mapInArrow(
@@ -64,6 +64,7 @@ def nearest_runs(
         if not levels or _recall(best, points, sample[:AUDITED_RUNS], neighbours) >= recall:
             return best
         found = [best.drop("neighbour_rank")]
+    raise RuntimeError(f"a recall of {recall} was not reached; use larger leaves")
 
 
 def _nearest(pairs: DataFrame, neighbours: int) -> DataFrame:

@@ -33,6 +33,8 @@ GROWTH_FROM_ROWS = 1_000_000
 # Chunks grow further to stay within this number, which bounds every per-chunk broadcast.
 MAX_CHUNKS = 500_000
 
+# With fewer rows, staggered cuts could still part the same four neighbours.
+_LEAST_CHUNK_ROWS = 6
 _MARKS_PER_CHUNK = 128
 _FAN_OUT = 32
 _POSITION = "_position"
@@ -56,7 +58,8 @@ class Chunks:
         *,
         behind: int = 0,
         ahead: int = 0,
-        mark_by: Sequence[Column | str] | None = None,
+        mark_by: Sequence[str] | None = None,
+        staggered: bool = False,
     ) -> Chunks:
         """Find cuts for the series of `rows` in one pass over their key and order columns.
 
@@ -66,10 +69,13 @@ class Chunks:
 
         Marks are chosen by a hash of `mark_by`, by default the keys and the order. Where the order
         is costly to derive, naming source columns lets Spark pick the marks before that work.
+        `staggered` moves every cut by half a chunk, for work that must get across the usual ones.
         """
         whole = cls(tuple(keys), tuple(order))
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+        if least_rows < _LEAST_CHUNK_ROWS:
+            raise ValueError(f"{CHUNK_ROWS_SETTING} must be at least {_LEAST_CHUNK_ROWS}")
         stride = min(_MARKS_PER_CHUNK, least_rows)
         draw = uniform_hash(*(mark_by or (*keys, *order))).alias("_draw")
         marks = rows.select(*keys, whole._position(), draw)
@@ -82,7 +88,8 @@ class Chunks:
             growth = sqrt(max(1.0, total / GROWTH_FROM_ROWS))
             size = max(least_rows * growth, 2.5 * total / MAX_CHUNKS)
             thinned = marks.where(F.col("_draw") < stride / size).drop("_draw").distinct()
-            ranges = checkpoint(_ranges(thinned, keys, stride, behind, ahead))
+            shift = stride // 2 if staggered else 0
+            ranges = checkpoint(_ranges(thinned, keys, stride, shift, behind, ahead))
         finally:
             marks.unpersist()
         last = ranges.select(CHUNK).orderBy(F.desc(CHUNK)).first()
@@ -155,29 +162,29 @@ def own_rows(rows: DataFrame) -> DataFrame:
 
 
 def _ranges(
-    marks: DataFrame, keys: Sequence[str], stride: int, behind: int, ahead: int
+    marks: DataFrame, keys: Sequence[str], stride: int, shift: int, behind: int, ahead: int
 ) -> DataFrame:
-    """One row per chunk of the series with more than `stride` marks.
+    """One row per chunk of the series that are cut, which is at every `stride`th mark.
 
     A chunk owns the positions from `_start` up to `_end`, and sees those from `_from` up to
     `_until`. A null bound is open.
     """
     in_series = Window.partitionBy(*keys).orderBy(_POSITION)
     index = F.col("_index")
-    return (
-        marks.select(
-            *keys,
-            (F.row_number().over(in_series) - 1).alias("_index"),
-            F.lag(_POSITION, behind).over(in_series).alias("_from"),
-            F.col(_POSITION).alias("_start"),
-            F.lead(_POSITION, stride).over(in_series).alias("_end"),
-            F.lead(_POSITION, stride + ahead).over(in_series).alias("_until"),
-        )
-        .withColumn(CHUNK, F.floor(index / stride))
-        .where((index == F.col(CHUNK) * stride) & ((index > 0) | F.col("_end").isNotNull()))
-        .withColumns({bound: F.when(index > 0, F.col(bound)) for bound in ("_from", "_start")})
-        .drop("_index")
-    )
+    openings = marks.select(
+        "*",
+        (F.row_number().over(in_series) - 1).alias("_index"),
+        F.lag(_POSITION, behind).over(in_series).alias("_behind"),
+        F.lead(_POSITION, ahead).over(in_series).alias("_ahead"),
+    ).where((index == 0) | ((index + shift) % stride == 0))
+    return openings.select(
+        *keys,
+        F.floor((index + shift) / stride).alias(CHUNK),
+        F.when(index > 0, F.col("_behind")).alias("_from"),
+        F.when(index > 0, F.col(_POSITION)).alias("_start"),
+        F.lead(_POSITION).over(in_series).alias("_end"),
+        F.lead("_ahead").over(in_series).alias("_until"),
+    ).where(F.isnotnull("_start") | F.isnotnull("_end"))
 
 
 def _within(position: Column, lower: str, upper: str) -> Column:

@@ -29,9 +29,8 @@ def single_cycles(clean: DataFrame) -> DataFrame:
     """One row per cycle of each run: `low_mw`, `high_mw`, and whether it is `closed` or a half."""
     points, counted = clean.select(*CLEAN_READINGS.columns), []
     for attempt in count():
-        # Fresh cuts on each pass, so that no cycle stays split by one.
-        marks = (*RUN, "local_time", F.lit(attempt))
-        chunks = Chunks.of(points, RUN, CLEAN_READINGS.order, mark_by=marks)
+        # A cycle that one pass leaves split by a cut lies within a chunk of the next.
+        chunks = Chunks.of(points, RUN, CLEAN_READINGS.order, staggered=attempt % 2 == 1)
         found = map_chunks(
             chunks.spread(points), chunks, _close_cycles, "previous_mw double, closed boolean"
         )

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Readings compress so well that even a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Window plans generate many small classes; the default of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

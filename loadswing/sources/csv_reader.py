@@ -29,7 +29,7 @@ def read_exports(
     Lines are identified by `file_name` and `line_no`. A file called `<number>.csv` also has that
     number as its `file_id`.
     """
-    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    name, size = _file_name(), F.col("_metadata.file_size")
     number = F.regexp_extract(name, r"\A(-?\d+)\.csv\z", 1).try_cast("long")
     identity = (number.alias("file_id"), name)
 
@@ -49,7 +49,7 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(
         F.unix_micros("_metadata.file_modification_time").alias("file_id"),
-        "_metadata.file_name",
+        _file_name(),
         F.col("value").alias("csv_text"),
     )
 
@@ -73,6 +73,12 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("reason")).drop(*_READING_COLUMNS)
 
 
+def _file_name() -> Column:
+    """The name as on disk. Spark gives it percent-encoded, with a plus sign standing for itself."""
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def _with_header(rows: DataFrame, first_line: Column) -> DataFrame:
     named = rows.withColumn("_names", csv_fields.header_names(first_line))
     return named.withColumn("_places", csv_fields.header_places(F.col("_names")))
@@ -131,12 +137,13 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("reason", reason)
     )
+    reading = {
+        **{name: F.col(name) for name in _READING_COLUMNS},
+        "mwsel": finite_or_null("mwsel"),
+        "extras": csv_fields.extra_fields(fields, names, places),
+    }
     verdict = F.struct(
-        "local_time",
-        "unit",
-        "run_number",
-        finite_or_null("mwsel").alias("mwsel"),
-        F.when(F.isnull("reason"), csv_fields.extra_fields(fields, names, places)).alias("extras"),
+        *(F.when(F.isnull("reason"), value).alias(name) for name, value in reading.items()),
         "reason",
         F.when(F.isnotnull("reason"), F.col("raw_line")).alias("raw_line"),
     )
