@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadswing.jobs.backfill import backfill_days
 from loadswing.jobs.curation import FixedReadings, store_archive, store_clean_readings
-from loadswing.jobs.cycle_analysis import analyze_exports, observe_exports
+from loadswing.jobs.cycle_analysis import analyze_exports, observe_exports, publish_results
 from loadswing.jobs.refresh import WeeklyRefresh
 from loadswing.plans import all_queries
 from loadswing.session import build_session
@@ -32,6 +32,7 @@ _PATHS = {
     "exports": "a CSV export, or a folder of them",
     "tables": "the folder of input tables, such as load_readings.parquet",
     "fixes": "a Parquet table of corrections",
+    "results": "the output folder of `analyze` or `refresh`",
     "output": "the folder to write to",
 }
 _READING_STREAMS = {
@@ -58,6 +59,11 @@ def _observe(spark: SparkSession, options: Namespace) -> None:
     observe_exports(spark, options.exports, _rules(options)).orderBy(*RUN).show()
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Copy the events and summary tables into the catalog, or into a database."""
+    publish_results(spark, options.results, options.jdbc_url)
+
+
 def _generate(spark: SparkSession, options: Namespace) -> None:
     """Write synthetic ramp readings as CSV exports."""
     units = spark.range(1, options.units + 1).select(F.concat(F.lit("U"), "id").alias("unit"))
@@ -149,7 +155,8 @@ def _parser() -> ArgumentParser:
 
     for detecting in (add(_analyze, "exports", "output"), add(_observe, "exports")):
         for name, default in asdict(STANDARD_RULES).items():
-            detecting.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+            flag = "--" + name.replace("_", "-")
+            detecting.add_argument(flag, type=type(default), default=default)
 
     generate = add(_generate, "output")
     for name, default in {"units": 1, "runs": 2, "samples": 120, "seed": 42}.items():
@@ -157,6 +164,7 @@ def _parser() -> ArgumentParser:
 
     for command in (_export, _clean, _refresh):
         add(command, "tables", "output")
+    add(_publish, "results").add_argument("--jdbc-url")
     add(_fix, "fixes", "output").add_argument("batch", help="a name for the batch's quarantine")
     add(_archive, "tables", "output").add_argument("--tolerance-mw", type=float, default=2.0)
 

@@ -34,10 +34,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * SECOND).cast("long")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    return micros_between(start, end) / SECOND
-
-
 def to_micros(time: Column | str) -> Column:
     """Microseconds since the start of 1970 on the plant clock."""
     return micros_between(plant_time("1970-01-01"), time)

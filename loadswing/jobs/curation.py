@@ -9,6 +9,7 @@ from loadswing.functions.times import day_of
 from loadswing.operators.cleaning import READING_KEY, clean, left_out
 from loadswing.operators.compression import compress
 from loadswing.operators.fixes import apply_fixes, unusable_reason, winning_fixes
+from loadswing.operators.joins import union_all
 from loadswing.sources.stored import RevisableTable, partition_names, replace_table
 from loadswing.sources.tables import READING_COLUMNS, require_columns
 
@@ -58,11 +59,8 @@ class FixedReadings:
         unusable = judged.where(F.isnotnull("reason")).distinct()
         replace_table(unusable, f"{self.output}/fix_quarantine/batch={batch_name}")
 
-        usable = _by_day(judged.where(F.isnull("reason")))
-        days = partition_names(usable, "day")
-        self.applied.revise(
-            days, lambda known: _by_day(winning_fixes(known.unionByName(usable.select(known.columns))))
-        )
+        days = partition_names(judged.where(F.isnull("reason")), day_of("local_time"))
+        self.applied.revise(days, lambda known: _by_day(winning_fixes(union_all([known, fixes]))))
         self.readings.revise(days, lambda stored: apply_fixes(stored, self.applied.read(days)))
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from loadswing.operators.detector import detect_cycles
 from loadswing.operators.summaries import count_cycles, observed_cycles, summarize_events
 from loadswing.settings import RAW_READINGS, STANDARD_RULES, CycleRules, Series
 from loadswing.sources.csv_reader import EXPORTED_READINGS, accepted, read_exports
-from loadswing.sources.stored import replace_table
+from loadswing.sources.stored import replace_catalog_table, replace_database_table, replace_table
 
 EVENTS_TABLE = "cycle_events"
 SUMMARY_TABLE = "cycle_summary"
@@ -49,12 +49,24 @@ def store_events(
     return replace_table(detect_cycles(readings, series, rules), f"{output}/{EVENTS_TABLE}")
 
 
-def store_summary(readings: DataFrame, output: str, rules: CycleRules = STANDARD_RULES) -> DataFrame:
+def store_summary(
+    readings: DataFrame, output: str, rules: CycleRules = STANDARD_RULES
+) -> DataFrame:
     """Replace only the table of cycle counts, and return it."""
     summary = count_cycles(readings, rules=rules).drop("readings")
     return replace_table(summary, f"{output}/{SUMMARY_TABLE}")
 
 
+def publish_results(spark: SparkSession, output: str, jdbc_url: str | None = None) -> None:
+    """Copy both stored result tables into a database, or else into the session's catalog."""
+    for name in (EVENTS_TABLE, SUMMARY_TABLE):
+        rows = spark.read.parquet(f"{output}/{name}")
+        if jdbc_url:
+            replace_database_table(rows, jdbc_url, name)
+        else:
+            replace_catalog_table(rows, name)
+
+
 def observe_exports(
     spark: SparkSession, input_path: str, rules: CycleRules = STANDARD_RULES
 ) -> DataFrame:

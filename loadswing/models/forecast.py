@@ -8,6 +8,7 @@ normal equations are sums, so one aggregation fits them all.
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from itertools import combinations_with_replacement
 
@@ -43,8 +44,7 @@ def forecast_loads(clean: DataFrame, held_out_from: date) -> DataFrame:
     held_out = is_held_out("local_time", held_out_from)
     weights = _fit(rows.where(~held_out), [*inputs, F.col("mwsel") - past[0]])
     change = sum(F.col("_weights")[at] * value for at, value in enumerate(inputs))
-    # One row per situation, of which there are 125.
-    predicted = rows.where(held_out).join(F.broadcast(weights), "_situation", "left")
+    predicted = rows.where(held_out).withColumn("_weights", weights[F.col("_situation")])
     return predicted.select(
         "reading_id",
         "mwsel",
@@ -54,26 +54,31 @@ def forecast_loads(clean: DataFrame, held_out_from: date) -> DataFrame:
 
 
 def _situation(past: list[Column]) -> Column:
-    """The last three changes, each as one of five sizes from jump down to jump up, in one number."""
+    """A code for the last three changes, each one of five sizes from jump down to jump up."""
     scale = F.greatest(*map(F.abs, past[:4]), F.lit(1.0))
     situation = F.lit(0)
     for later, earlier in zip(past[:3], past[1:]):
         share = F.abs(later - earlier) / scale
         size = F.when(share > _JUMP_SHARE, 2).when(share > _MOVE_SHARE, 1).otherwise(0)
         situation = situation * 5 + F.when(later > earlier, size).otherwise(-size)
-    return situation
+    return situation.cast("string")
 
 
-def _fit(rows: DataFrame, terms: list[Column]) -> DataFrame:
-    """Ridge regression of the last of `terms` on the others, for each situation."""
+def _fit(rows: DataFrame, terms: list[Column]) -> Column:
+    """A map from each of the 125 situations to the weights that predict the last of `terms`."""
     sums = F.array(*(F.sum(terms[left] * terms[right]) for left, right in _PRODUCTS))
-    fitted = []
-    for situation, readings, products in rows.groupBy("_situation").agg(F.count("*"), sums).collect():
-        if np.isfinite(products).all():
-            moments = np.zeros((LAGS, LAGS))
-            left, right = zip(*_PRODUCTS)
-            moments[left, right] = moments[right, left] = products
-            gram, response = moments[:-1, :-1], moments[:-1, -1]
-            ridge = _PRIOR_READINGS * gram.diagonal().mean() / readings * np.eye(LAGS - 1)
-            fitted.append((situation, np.linalg.lstsq(gram + ridge, response)[0].tolist()))
-    return rows.sparkSession.createDataFrame(fitted, "_situation int, _weights array<double>")
+    situations = rows.groupBy("_situation").agg(F.count("*"), sums).collect()
+    weights = {
+        situation: _ridge_weights(products, readings)
+        for situation, readings, products in situations
+        if np.isfinite(products).all()
+    }
+    return F.from_json(F.lit(json.dumps(weights)), "map<string, array<double>>")
+
+
+def _ridge_weights(products: list[float], readings: int) -> list[float]:
+    moments, (left, right) = np.zeros((LAGS, LAGS)), zip(*_PRODUCTS)
+    moments[left, right] = moments[right, left] = products
+    gram, response = moments[:-1, :-1], moments[:-1, -1]
+    ridge = _PRIOR_READINGS * gram.diagonal().mean() / readings * np.eye(LAGS - 1)
+    return np.linalg.lstsq(gram + ridge, response)[0].tolist()

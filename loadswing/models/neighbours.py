@@ -35,7 +35,7 @@ _MAX_SHARED_LEVELS = 13
 _SAMPLE_PER_CELL = 32
 # Added to every projection, scaled by a hash of the run, so that equal shapes can be split.
 _JITTER = 1e-9
-_PAIR = "unit string, run_number bigint, other_unit string, other_run_number bigint, distance double"
+_PAIR = "unit string, run_number long, other_unit string, other_run_number long, distance double"
 
 # The direction and the median of each node, numbered from 1 with children 2n and 2n + 1.
 _Tree = tuple[np.ndarray, np.ndarray]
@@ -58,8 +58,9 @@ def nearest_runs(
         cells = points.mapInArrow(
             partial(_route, forest, levels), points.schema.toNullable().add("cell", "long")
         )
-        search = partial(_search_cell, neighbours, leaf_shapes)
-        pairs = cells.groupBy("cell").applyInArrow(lambda cell: search(cell), _PAIR)
+        pairs = cells.groupBy("cell").applyInArrow(
+            lambda cell: _search_cell(cell, neighbours, leaf_shapes), _PAIR
+        )
         best = materialize(_nearest(union_all([pairs, *found]), neighbours), "neighbours")
         if not levels or _recall(best, points, sample[:AUDITED_RUNS], neighbours) >= recall:
             return best
@@ -133,7 +134,8 @@ def _route(
             yield batch.append_column("cell", pa.array(leaves + seed * 2**levels))
 
 
-def _search_cell(neighbours: int, leaf_shapes: int, cell: pa.Table) -> pa.Table:
+def _search_cell(cell: pa.Table, neighbours: int, leaf_shapes: int) -> pa.Table:
+    """Grow the rest of the tree, and pair each shape with its nearest ones in its leaf."""
     cell = cell.sort_by("draw")
     levels = int(log2(max(cell.num_rows / leaf_shapes, 1)))
     leaves = _leaves(cell, _grow_tree(cell, levels, cell["cell"][0].as_py()), levels)

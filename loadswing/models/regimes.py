@@ -23,23 +23,27 @@ from loadswing.operators.running import Running, with_running
 from loadswing.settings import RUN
 from loadswing.sources.files import materialize
 
-# Where the fit starts, as level, drift and zigzag. The data moves every figure; the names stay.
+# Where the fit starts, as level, drift and zigzag. The ramps take in start-up and shutdown.
 STARTING_POINTS = {
     "idle": (0.0, 0.0, 0.0),
-    "start-up": (0.6, 2.0, 0.0),
-    "hold": (1.1, 0.0, 0.0),
+    "ramp-up": (0.6, 2.0, 0.0),
+    "low hold": (0.7, 0.0, 0.0),
+    "high hold": (1.2, 0.0, 0.0),
     "hunting": (0.8, 0.0, 3.0),
-    "shutdown": (0.6, -2.0, 0.0),
+    "ramp-down": (0.6, -2.0, 0.0),
 }
 BLOCK_ROWS = 512
 
 _FEATURES = ("level", "drift", "zigzag")
 # Changes are compressed beyond this share of the mean load, so that jumps do not drown out ramps.
 _CHANGE_SCALE = 0.02
-_LEAST_VARIANCE = 0.01
+# Without these floors, regimes would learn to tell quiet meters from noisy ones.
+_LEAST_VARIANCES = (0.01, 0.3, 0.3)
 
 
 class RegimeModel(NamedTuple):
+    """The chances of a block's first regime and of each change, and each regime's features."""
+
     first: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
@@ -62,9 +66,9 @@ def fit_regimes(blocks: DataFrame, iterations: int, tolerance: float = 0.005) ->
     """Improve the model until the log-likelihood per reading gains less than `tolerance`."""
     states = len(STARTING_POINTS)
     means = np.array(list(STARTING_POINTS.values()))
-    model = RegimeModel(
-        np.full(states, 1 / states), 0.8 * np.eye(states) + 0.2 / states, means, 0.2 + 0 * means
-    )
+    variances = np.maximum(means**2 / 4, _LEAST_VARIANCES)
+    persistent = 0.8 * np.eye(states) + 0.2 / states
+    model = RegimeModel(np.full(states, 1 / states), persistent, means, variances)
     fit = -np.inf
     for _ in range(iterations):
         terms = blocks.mapInArrow(partial(_expectations, model), "term bigint, amount double")
@@ -143,7 +147,10 @@ def _smooth(
     return features, starts, forward * backward, moves * model.transitions, likelihood
 
 
-def _expectations(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expectations(
+    model: RegimeModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The log-likelihood, the number of readings, and then the sums that `_maximize` needs."""
     for batch in batches:
         features, starts, chances, moves, likelihood = _smooth(model, batch)
         powers = np.column_stack([np.ones(len(features)), features, features**2])
@@ -163,7 +170,7 @@ def _maximize(model: RegimeModel, sums: np.ndarray) -> RegimeModel:
         (first[:, 0] + 1) / (first.sum() + states),
         (moves + 1) / (moves + 1).sum(axis=1, keepdims=True),
         means,
-        np.maximum(variances, _LEAST_VARIANCE),
+        np.maximum(variances, _LEAST_VARIANCES),
     )
 
 

@@ -27,7 +27,9 @@ LEAST_FAILURES = 5
 _FIT = "unit_model string, runs bigint, failures bigint, weibull_shape double, weibull_scale double"
 
 
-def trip_risk(readings: DataFrame, units: DataFrame, log: DataFrame, held_out_from: date) -> DataFrame:
+def trip_risk(
+    readings: DataFrame, units: DataFrame, log: DataFrame, held_out_from: date
+) -> DataFrame:
     """The `risk` that each run of a registered unit trips, judged at its start.
 
     A logistic regression weighs the unit's wear since its last overhaul, how hard it usually

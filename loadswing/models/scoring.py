@@ -22,12 +22,12 @@ def is_held_out(time: str, held_out_from: date) -> Column:
 def with_probability(
     rows: DataFrame, classifier: Estimator, features: Sequence[Column], outcome: Column, name: str
 ) -> DataFrame:
-    """Add `name`, the chance of `outcome`, learnt from the rows where it is known and not `held_out`.
+    """Add `name`, the chance of `outcome`, learnt from rows that have one and are not `held_out`.
 
     If those rows do not show both outcomes there is nothing to learn, and every chance is 0.5.
     Features that are missing or not finite count as 0.
     """
-    values = [F.coalesce(finite_or_null(feature.cast("double")), F.lit(0.0)) for feature in features]
+    values = [F.coalesce(finite_or_null(feature), F.lit(0.0)) for feature in features]
     label = F.when(~F.col("held_out"), outcome.cast("double"))
     examples = materialize(rows.withColumns({"features": F.array(*values), "label": label}), name)
     examples = examples.withColumn("features", array_to_vector("features"))

@@ -70,15 +70,19 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5, attempts: int = 4) -> D
 
 def shape_oddness(shapes: DataFrame, components: int = 3) -> DataFrame:
     """How far each shape lies from all that the mean and the principal `components` can reach."""
-    count, mean = shapes.agg(F.count("*"), _mean_shape()).first()
+    overview = shapes.agg(F.count("*"), _mean_shape(), F.min(F.array_min("shape")))
+    count, mean, lowest = overview.first()
     if count <= components + 1:
         return shapes.select(*RUN, F.lit(0.0).alias("oddness"))
-    centred = shapes.select(*RUN, F.zip_with("shape", F.lit(mean), lambda x, m: x - m).alias("offset"))
+    # One scale for all slices leaves the components as they are, and keeps the squares finite.
+    scale = max(1.0, -lowest)
+    offset = F.zip_with("shape", F.lit(mean), lambda share, usual: (share - usual) / scale)
+    centred = shapes.select(*RUN, offset.alias("offset"))
     vectors = centred.select(array_to_vector("offset").alias("features"))
     axes = PCA(k=SLICES, inputCol="features").fit(vectors).pc.toArray().T
     # The axes are orthonormal, so what the leading ones cannot reach lies along the others.
     rest = [_dot("offset", axis) for axis in axes[components:]]
-    return centred.select(*RUN, _length(rest).alias("oddness"))
+    return centred.select(*RUN, (_length(rest) * scale).alias("oddness"))
 
 
 def _mean_shape() -> Column:

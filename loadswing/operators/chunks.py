@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from math import sqrt
+from math import ceil, log, sqrt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import quoted, uniform_hash
@@ -36,13 +36,17 @@ MAX_CHUNKS = 500_000
 # With fewer rows, staggered cuts could still part the same four neighbours.
 _LEAST_CHUNK_ROWS = 6
 _MARKS_PER_CHUNK = 128
-_FAN_OUT = 32
+_MAX_FAN_OUT = 32
 _POSITION = "_position"
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Where the series of a table are cut. Build it with `Chunks.of`."""
+    """Where the series of a table are cut. Build it with `Chunks.of`.
+
+    Without `ranges`, every series is one chunk. `most_per_series` is an estimate, which only shapes
+    the search in `spread`.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -72,28 +76,23 @@ class Chunks:
         `staggered` moves every cut by half a chunk, for work that must get across the usual ones.
         """
         whole = cls(tuple(keys), tuple(order))
-        spark = rows.sparkSession
-        least_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-        if least_rows < _LEAST_CHUNK_ROWS:
-            raise ValueError(f"{CHUNK_ROWS_SETTING} must be at least {_LEAST_CHUNK_ROWS}")
+        least_rows = _least_chunk_rows(rows.sparkSession)
         stride = min(_MARKS_PER_CHUNK, least_rows)
         draw = uniform_hash(*(mark_by or (*keys, *order))).alias("_draw")
         marks = rows.select(*keys, whole._position(), draw)
         marks = marks.where(F.col("_draw") < stride / least_rows).persist()
         try:
-            total = marks.count() * least_rows / stride
-            if total <= least_rows:
+            lengths = marks.groupBy(*keys).agg((F.count("*") * least_rows / stride).alias("_rows"))
+            total, longest = lengths.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+            size = _chunk_rows(least_rows, total)
+            if longest <= size:
                 return whole
-            # The last chunk of a series may be short, so there are up to twice total / size chunks.
-            growth = sqrt(max(1.0, total / GROWTH_FROM_ROWS))
-            size = max(least_rows * growth, 2.5 * total / MAX_CHUNKS)
             thinned = marks.where(F.col("_draw") < stride / size).drop("_draw").distinct()
             shift = stride // 2 if staggered else 0
             ranges = checkpoint(_ranges(thinned, keys, stride, shift, behind, ahead))
+            return replace(whole, ranges=ranges, most_per_series=ceil(longest / size))
         finally:
             marks.unpersist()
-        last = ranges.select(CHUNK).orderBy(F.desc(CHUNK)).first()
-        return replace(whole, ranges=ranges, most_per_series=last[CHUNK] + 1) if last else whole
 
     @property
     def any_cut(self) -> bool:
@@ -116,58 +115,98 @@ class Chunks:
         """Add `CHUNK` and `OWN`, and copy the rows near a cut to the chunks that borrow them.
 
         A row finds its chunks by descending a tree of ranges, one broadcast hash join per level,
-        so it meets a few dozen ranges however many chunks its series has.
+        so it meets a few dozen ranges however many chunks its series has. No level has more than
+        `MAX_CHUNKS` rows.
         """
         if not self.any_cut:
             return rows.withColumns({CHUNK: F.lit(None).cast("long"), OWN: F.lit(True)})
-        position = F.col(_POSITION)
-        placed = rows.select("*", self._position(), F.lit(0).cast("long").alias(CHUNK))
-        columns = [*map(quoted, rows.columns), _POSITION]
-        same_series = [F.col(key) == F.col(f"_key_{key}") for key in self.keys]
-        inside = [F.col(CHUNK) == F.col("_parent"), _within(position, "_from", "_until")]
-        for width in self._level_widths():
-            placed = placed.join(F.broadcast(self._level(width)), same_series + inside, "left")
-            owned = _within(position, "_start", "_end") if width == 1 else F.lit(True)
+        columns = list(map(quoted, rows.columns))
+        matches = [
+            *(F.col(key) == F.col(f"_key_{at}") for at, key in enumerate(self.keys)),
+            F.col(CHUNK) == F.col("_parent"),
+            self._between("_from", "_until"),
+        ]
+        levels = ceil(log(self.most_per_series, _MAX_FAN_OUT))
+        fan_out = int(self.most_per_series ** (1 / levels)) + 1
+        placed = rows.withColumn(CHUNK, F.lit(0))
+        for level in reversed(range(levels)):
+            parent = F.lit(0) if level == levels - 1 else F.expr(f"_node div {fan_out}")
+            nodes = self._nodes(level, fan_out).withColumn("_parent", parent)
+            placed = placed.join(F.broadcast(nodes), matches, "left")
+            owned = F.lit(True) if level else self._between("_start", "_end")
             placed = placed.select(*columns, F.col("_node").alias(CHUNK), owned.alias(OWN))
-        return placed.drop(_POSITION)
+        return placed
 
     def _position(self) -> Column:
         """One value that sorts as the series does."""
-        parts = [part for name in self.order for part in (F.isnull(name), F.col(name))]
-        return F.struct(*(part.alias(f"_{at}") for at, part in enumerate(parts))).alias(_POSITION)
-
-    def _level_widths(self) -> list[int]:
-        """How many chunks a node covers at each level of the tree, from the top."""
-        widths = [1]
-        while widths[0] * _FAN_OUT < self.most_per_series:
-            widths.insert(0, widths[0] * _FAN_OUT)
-        return widths
-
-    def _level(self, width: int) -> DataFrame:
-        nodes = self.ranges.withColumn("_node", F.floor(F.col(CHUNK) / width))
-        if width > 1:
+        fields = [
+            f"isnull({name}) AS missing_{at}, {name} AS value_{at}"
+            for at, name in enumerate(map(quoted, self.order))
+        ]
+        return F.expr(f"struct({', '.join(fields)}) AS {_POSITION}")
+
+    def _nodes(self, level: int, fan_out: int) -> DataFrame:
+        """The ranges at one level of the tree, where level 0 holds the chunks themselves.
+
+        Each bound becomes a flag for whether it is set, and plain columns, which compare several
+        times faster than a struct.
+        """
+        nodes = self.ranges.withColumn("_node", F.expr(f"{CHUNK} div {fan_out**level}"))
+        if level:
             nodes = nodes.groupBy(*self.keys, "_node").agg(
                 F.min_by("_from", CHUNK).alias("_from"), F.max_by("_until", CHUNK).alias("_until")
             )
-        return (
-            nodes.withColumn("_parent", F.floor(F.col("_node") / _FAN_OUT))
-            .withColumnsRenamed({key: f"_key_{key}" for key in self.keys})
-            .drop(CHUNK)
+        bounds = ("_from", "_until") if level else ("_from", "_start", "_end", "_until")
+        places = range(len(self.order))
+        return nodes.selectExpr(
+            "_node",
+            *(f"{quoted(key)} AS _key_{at}" for at, key in enumerate(self.keys)),
+            *(f"{bound} IS NOT NULL AS {bound}" for bound in bounds),
+            *(f"{bound}.value_{at} AS {bound}_{at}" for bound in bounds for at in places),
         )
 
+    def _between(self, lower: str, upper: str) -> Column:
+        """Whether a row is at or after one bound of `_nodes`, and before another."""
+
+        def reaches(bound: str) -> str:
+            cases = [
+                f"WHEN {name} <> {bound}_{at} THEN {name} > {bound}_{at} "
+                f"WHEN isnull({name}) <> isnull({bound}_{at}) THEN isnull({name})"
+                for at, name in enumerate(map(quoted, self.order))
+            ]
+            return f"CASE {' '.join(cases)} ELSE true END"
+
+        # A bound holds nothing back if it is not set, or is null because the series is whole.
+        is_before = f"if({upper}, NOT {reaches(upper)}, true)"
+        return F.expr(f"{is_before} AND if({lower}, {reaches(lower)}, true)")
+
 
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the borrowed rows once the windows that need them are computed."""
     return rows.where(F.col(OWN)).drop(OWN)
 
 
+def _least_chunk_rows(spark: SparkSession) -> int:
+    rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    if rows < _LEAST_CHUNK_ROWS:
+        raise ValueError(f"{CHUNK_ROWS_SETTING} must be at least {_LEAST_CHUNK_ROWS}")
+    return rows
+
+
+def _chunk_rows(least_rows: int, total_rows: float) -> float:
+    growth = sqrt(max(1.0, total_rows / GROWTH_FROM_ROWS))
+    # A series' last chunk may be short, which can double the number; the rest is a margin.
+    return max(least_rows * growth, 2.5 * total_rows / MAX_CHUNKS)
+
+
 def _ranges(
     marks: DataFrame, keys: Sequence[str], stride: int, shift: int, behind: int, ahead: int
 ) -> DataFrame:
     """One row per chunk of the series that are cut, which is at every `stride`th mark.
 
     A chunk owns the positions from `_start` up to `_end`, and sees those from `_from` up to
-    `_until`. A null bound is open.
+    `_until`. A null bound is open. There are `stride` marks per chunk, so `MAX_CHUNKS` also bounds
+    the window over a series' marks.
     """
     in_series = Window.partitionBy(*keys).orderBy(_POSITION)
     index = F.col("_index")
@@ -185,8 +224,3 @@ def _ranges(
         F.lead(_POSITION).over(in_series).alias("_end"),
         F.lead("_ahead").over(in_series).alias("_until"),
     ).where(F.isnotnull("_start") | F.isnotnull("_end"))
-
-
-def _within(position: Column, lower: str, upper: str) -> Column:
-    below = F.isnull(upper) | (position < F.col(upper))
-    return below & (F.isnull(lower) | (position >= F.col(lower)))

@@ -26,7 +26,7 @@ _WORD_BITS = 64
 
 
 def coincident_drops(falls: DataFrame, units: DataFrame, reach: timedelta = TOGETHER) -> DataFrame:
-    """Each deep drop with the number of other units that dropped within `reach`, and the nearest."""
+    """Each deep drop with how many other units dropped within `reach`, and which was nearest."""
     drops = _deep_drops(falls, units)
     firsts = drops.groupBy(*_INSTANT, "unit").agg(F.min("reading_id").alias("reading_id"))
     instants = _nearest_others(firsts).join(_units_in_reach(firsts, micros(reach)), list(_INSTANT))

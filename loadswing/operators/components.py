@@ -17,9 +17,9 @@ def least_connected(edges: DataFrame, group: str) -> DataFrame:
     """From edges (`group`, `node`, `other`) to one edge from each node to its component's least.
 
     The least node itself has no edge. Each chunk of a group's edges is first contracted in memory,
-    which settles every group that fits one. Larger groups are finished by alternating the large-star
-    and small-star steps of Kiveris et al. (2014), in a number of passes that grows with the
-    logarithm of the component and not with its diameter.
+    which settles every group that fits one. Larger groups are finished by alternating the
+    large-star and small-star steps of Kiveris et al. (2014), in a number of passes that grows with
+    the logarithm of a component's size and not with its diameter.
     """
     pairs = edges.select(
         group, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")

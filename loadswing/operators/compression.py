@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from math import inf
 
 import numpy as np
@@ -60,7 +60,7 @@ def _keep_line_ends(table: pa.Table, bounds: np.ndarray) -> pa.Table:
     return pick(table, rows, _from_edge=from_edge, _slack=unused)
 
 
-def _line_ends(times: Sequence[int], loads: Sequence[float], slack: Sequence[float]) -> Iterator[int]:
+def _line_ends(times: list[int], loads: list[float], slack: list[float]) -> Iterator[int]:
     """Extend each line while its slope stays in the range that all skipped readings allow."""
     yield 0
     anchor, flattest, steepest = 0, -inf, inf

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadswing.functions.grading import DEEP_GRADE
 from loadswing.operators.chunks import own_rows
 from loadswing.operators.detector import FALL_COLUMNS, graded_falls, mark_turns, with_grades
 from loadswing.operators.running import Running, with_running
@@ -88,6 +89,26 @@ def cycle_catalog(readings: DataFrame, rules: CycleRules = STANDARD_RULES) -> Da
     )
 
 
+def grading_outcomes(catalog: DataFrame, rules: CycleRules = STANDARD_RULES) -> DataFrame:
+    """Count each unit's cycles from `cycle_catalog` by why they were not graded, if they were not.
+
+    `deep_cycles` are those whose load fell below half their peak, graded or not.
+    """
+    outcome = (
+        F.when(F.isnotnull("cycle_type"), "graded")
+        .when(~F.col("closed"), "still_open")
+        .when(F.col("peak_mw") <= rules.min_peak, "low_peak")
+        .when(F.col("troughs") == 0, "no_trough")
+        .otherwise("slow_recovery")
+    )
+    is_deep = F.col("lowest_mw") < F.col("peak_mw") * (1 - DEEP_GRADE)
+    return (
+        catalog.where(F.col("cycle_group") > 0)
+        .groupBy("unit", outcome.alias("outcome"))
+        .agg(F.count("*").alias("cycles"), F.count_if(is_deep).alias("deep_cycles"))
+    )
+
+
 def deepest_cycles(readings: DataFrame, per_unit: int = 5) -> DataFrame:
     """Each unit's deepest graded falls. Spark applies the rank limit before the shuffle too."""
     by_depth = Window.partitionBy("unit").orderBy(

@@ -29,6 +29,12 @@ def units_with(units: DataFrame, figure: str) -> DataFrame:
     return units.where(is_positive(figure)).select("unit", figure)
 
 
+def load_band(load: str) -> Column:
+    """The tenth of `rated_mw` in which a load lies, from 0; all overload is in band 10."""
+    tenths = BANDS * F.col(load) / F.col("rated_mw")
+    return F.floor(F.least(F.greatest(tenths, F.lit(0)), F.lit(BANDS))).cast("int")
+
+
 def level_crossings(clean: DataFrame, units: DataFrame) -> DataFrame:
     """How often each unit's load rises to, and falls below, each tenth of its rating."""
     before, after = F.col("previous_mw"), F.col("mwsel")
@@ -53,12 +59,10 @@ def level_crossings(clean: DataFrame, units: DataFrame) -> DataFrame:
 def load_band_hours(clean: DataFrame, units: DataFrame) -> DataFrame:
     """The hours that each unit spends in each tenth of its rating; a load holds until the next."""
     held = intervals(clean).where(is_bridged())
-    tenths = BANDS * F.col("previous_mw") / F.col("rated_mw")
-    band = F.floor(F.least(F.greatest(tenths, F.lit(0)), F.lit(BANDS))).cast("int")
     time = F.col("_micros")
     return (
         lookup(held, units_with(units, "rated_mw"), ["unit"], "inner")
-        .groupBy("unit", band.alias("band"))
+        .groupBy("unit", load_band("previous_mw").alias("band"))
         .agg(F.sum(F.col("gap_micros").cast("double")).alias("_micros"))
         .select(
             "unit",
@@ -74,11 +78,12 @@ def ramp_limit_breaches(clean: DataFrame, units: DataFrame) -> DataFrame:
     limited = lookup(clean, units_with(units, "ramp_limit"), ["unit"], "inner")
     chunks, rows = spread_clean(limited, behind=2)
     direction = F.col("direction")
+    heading = F.when(load_change() > 0, "up").otherwise("down")
     too_fast = F.col("_rate") - F.col("ramp_limit") > RAMP_TOLERANCE
     rows = (
         with_previous(rows, chunks)
         .withColumn("_rate", F.abs(load_change()) / (F.col("gap_micros") / MINUTE))
-        .withColumn("direction", F.when(too_fast, F.when(load_change() > 0, "up").otherwise("down")))
+        .withColumn("direction", F.when(too_fast, heading))
         .withColumn("_opens", ~direction.eqNullSafe(F.lag(direction).over(chunks.window())))
     )
     start = Running.latest(F.when(F.col("_opens"), F.col("previous_time")))

@@ -28,9 +28,9 @@ def winning_fixes(fixes: DataFrame) -> DataFrame:
 
     The winners of earlier fixes together with new fixes have the same winners as all fixes.
     """
-    ranked = F.struct("issued_at", "fix_id", "fix_kind", "mwsel")
+    winner = F.max(F.struct("issued_at", "fix_id", "fix_kind", "mwsel")).alias("fix")
     usable = fixes.where(unusable_reason().isNull())
-    return usable.groupBy(*READING_KEY).agg(F.max(ranked).alias("fix")).select(*READING_KEY, "fix.*")
+    return usable.groupBy(*READING_KEY).agg(winner).select(*READING_KEY, "fix.*")
 
 
 def apply_fixes(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -51,8 +51,10 @@ def daily_cycles(readings: DataFrame, falls: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("unit").orderBy(F.unix_date("event_day"))
     cycles = F.sum(F.col("full_cycles") + F.col("partial_cycles"))
-    return daily.withColumns(
-        {"cycles_7d": cycles.over(by_day.rangeBetween(-6, 0)), "cycles_to_date": cycles.over(by_day)}
+    return daily.select(
+        "*",
+        cycles.over(by_day.rangeBetween(-6, 0)).alias("cycles_7d"),
+        cycles.over(by_day).alias("cycles_to_date"),
     )
 
 

@@ -46,7 +46,7 @@ def sampling_gaps(clean: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def stuck_stretches(clean: DataFrame, least_readings: int = 10) -> DataFrame:
-    """Stretches in which a meter repeats one load, other than 0, at least `least_readings` times."""
+    """Stretches of at least `least_readings` in which a meter shows one load other than 0."""
     chunks, rows = spread_clean(clean, behind=1, ahead=1)
     load = F.col("mwsel")
     rows = rows.withColumns(
@@ -100,8 +100,8 @@ def _lower_medians(spans: DataFrame) -> DataFrame:
     """The exact lower median gap of runs of any length, read off their cumulative histograms."""
     histogram = materialize(spans.groupBy(*RUN, "gap_micros").count(), "gap-lengths")
     chunks = Chunks.of(histogram, RUN, ["gap_micros"])
-    counted = Running.sum("count")
-    ranked = with_running(chunks.spread(histogram), chunks, _up_to=counted, _from=counted.backward())
+    total = Running.sum("count")
+    ranked = with_running(chunks.spread(histogram), chunks, _up_to=total, _from=total.backward())
     past_middle = ranked.where(F.col("_up_to") >= F.col("_from") - F.col("count"))
     return past_middle.groupBy(*RUN).agg(F.min("gap_micros").alias("_median"))
 

@@ -10,13 +10,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadswing.functions.values import is_positive
 from loadswing.operators.chunks import CHUNK, Chunks, own_rows
-from loadswing.operators.duty import units_with
+from loadswing.operators.duty import load_band, units_with
 from loadswing.operators.intervals import intervals, spread_clean
-from loadswing.operators.joins import union_all
+from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.kernels import each_chunk, map_chunks, pick
 from loadswing.settings import CLEAN_READINGS, RUN
 from loadswing.sources.files import materialize
@@ -26,7 +27,10 @@ FATIGUE_EXPONENT = 3
 
 
 def single_cycles(clean: DataFrame) -> DataFrame:
-    """One row per cycle of each run: `low_mw`, `high_mw`, and whether it is `closed` or a half."""
+    """One row per cycle of each run: `low_mw`, `high_mw`, and whether it is `closed` or a half.
+
+    `local_time` is that of the later of its two extremes.
+    """
     points, counted = clean.select(*CLEAN_READINGS.columns), []
     for attempt in count():
         # A cycle that one pass leaves split by a cut lies within a chunk of the next.
@@ -47,6 +51,7 @@ def single_cycles(clean: DataFrame) -> DataFrame:
             break
     return union_all(counted).select(
         *RUN,
+        "local_time",
         F.least("mwsel", "previous_mw").alias("low_mw"),
         F.greatest("mwsel", "previous_mw").alias("high_mw"),
         "closed",
@@ -63,12 +68,22 @@ def range_histogram(cycles: DataFrame, bin_mw: float = 10.0) -> DataFrame:
     )
 
 
+def from_to_matrix(cycles: DataFrame, units: DataFrame) -> DataFrame:
+    """Weigh each unit model's cycles by the bands of the rating between which they swing."""
+    rated = units.where(is_positive("rated_mw")).select("unit", "unit_model", "rated_mw")
+    bands = load_band("low_mw").alias("low_band"), load_band("high_mw").alias("high_band")
+    return (
+        lookup(cycles, rated, ["unit"], "inner")
+        .groupBy("unit_model", *bands)
+        .agg(F.sum(_weight()).alias("weighted_cycles"))
+    )
+
+
 def fatigue_damage(cycles: DataFrame, units: DataFrame) -> DataFrame:
     """Each rated unit's damage, where one closed cycle over its full rating counts 1."""
-    weight = F.when(F.col("closed"), 1.0).otherwise(0.5)
     stress = F.pow(F.col("high_mw") - F.col("low_mw"), FATIGUE_EXPONENT)
     totals = cycles.groupBy("unit").agg(
-        F.sum(weight).alias("weighted_cycles"), F.sum(weight * stress).alias("_stress")
+        F.sum(_weight()).alias("weighted_cycles"), F.sum(_weight() * stress).alias("_stress")
     )
     mean_stress = F.col("_stress") / F.col("weighted_cycles")
     damage = units_with(units, "rated_mw").join(totals, "unit", "left")
@@ -80,8 +95,12 @@ def fatigue_damage(cycles: DataFrame, units: DataFrame) -> DataFrame:
     ).fillna(0.0, ["weighted_cycles", "damage"])
 
 
+def _weight() -> Column:
+    return F.when(F.col("closed"), 1.0).otherwise(0.5)
+
+
 def _close_cycles(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Closed cycles, then the half cycles of a whole run or the residue of a chunk (null `closed`)."""
+    """The closed cycles, and a whole run's half cycles or a chunk's residue (null `closed`)."""
     loads = table["mwsel"].to_numpy()
     values, is_whole = loads.tolist(), table[CHUNK].is_null().to_numpy()
     closed, halves, residue = [], [], []
@@ -90,7 +109,8 @@ def _close_cycles(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         for row in (start + _extremes(loads[start:end])).tolist():
             while len(stack) >= 3:
                 a, b, c, d = values[stack[-3]], values[stack[-2]], values[stack[-1]], values[row]
-                if not (a <= c and b <= d if b > c else a >= c and b >= d):
+                is_enclosed = a <= c < b <= d or a >= c > b >= d
+                if not is_enclosed:
                     break
                 closed.append((stack.pop(), stack.pop()))
             stack.append(row)

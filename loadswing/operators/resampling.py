@@ -21,11 +21,12 @@ def resample(clean: DataFrame, step: timedelta = timedelta(minutes=1)) -> DataFr
     at, grid, gap = F.col("_at"), F.col("_grid"), F.col("gap_micros")
     first = floor_micros(at - F.when(is_bridged(), gap).otherwise(1), length) + length
     last = floor_micros(at, length)
+    grid_times = F.when(first <= last, F.sequence(first, last, F.lit(length)))
     on_line = F.col("previous_mw") + load_change() * ((gap - (at - grid)) / gap)
     return (
         intervals(clean)
         .withColumn("_at", to_micros("local_time"))
-        .withColumn("_grid", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(length)))))
+        .withColumn("_grid", F.explode(grid_times))
         .select(
             *RUN,
             from_micros(grid).alias("grid_time"),

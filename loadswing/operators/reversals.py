@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,15 @@ def deadband_reversals(clean: DataFrame, band_mw: float = 10.0) -> DataFrame:
     )
 
 
-def _follow(
-    loads: Sequence[float], rows: Sequence[int], band: float
-) -> tuple[list[tuple[int, int]], list[int]]:
-    """Run the filter over `rows`. Return its (extreme, confirming) rows and its memory."""
+class _Outcome(NamedTuple):
+    """The rows of each extreme and of the reading that confirmed it, and the rows remembered."""
+
+    confirmed: list[tuple[int, int]]
+    memory: list[int]
+
+
+def _follow(loads: Sequence[float], rows: Sequence[int], band: float) -> _Outcome:
+    """Run the filter over `rows`."""
     low = high = rows[0]
     heading, confirmed = 0, []
     for row in rows:
@@ -68,7 +74,7 @@ def _follow(
             high = row
         elif heading <= 0 and load < loads[low]:
             low = row
-    return confirmed, sorted({low, high})
+    return _Outcome(confirmed, sorted({low, high}))
 
 
 def _memories(band: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
@@ -87,13 +93,14 @@ def _replays(band: float, memories: pa.Table, bounds: np.ndarray) -> pa.Table:
             if numbers[row] != numbers[row - 1]:
                 rows += memory
                 receivers += [numbers[row]] * len(memory)
-            memory = _follow(loads, [*memory, row], band)[1]
+            memory = _follow(loads, [*memory, row], band).memory
     return pick(memories, rows, **{CHUNK: receivers})
 
 
 def _reversals(band: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
     loads = table["mwsel"].to_numpy().tolist()
-    pairs = [pair for chunk in each_chunk(bounds) for pair in _follow(loads, range(*chunk), band)[0]]
+    followed = [_follow(loads, range(*chunk), band) for chunk in each_chunk(bounds)]
+    pairs = [pair for outcome in followed for pair in outcome.confirmed]
     extremes, confirming = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
     witnesses = pick(table, confirming)
     found = pick(

@@ -38,7 +38,11 @@ def sweep_rules(readings: DataFrame, rules: Mapping[int, CycleRules]) -> DataFra
     if not rules:
         return sweep_rules(readings, {0: STANDARD_RULES}).where(F.lit(False))
     chunks, rows = _spread_with_frames(readings, rules.values())
-    states = {rule: [f"_state_{at}_{n}" for n in range(3)] for at, rule in enumerate(rules.values())}
+    # For each rule, the columns with the trend of a row and of the two after it.
+    states = {
+        rule: [f"_state_{at}_{ahead}" for ahead in range(3)]
+        for at, rule in enumerate(rules.values())
+    }
     rows = rows.withColumns({names[0]: _trend(rule) for rule, names in states.items()})
     in_order = chunks.window()
     rows = rows.withColumns(
@@ -48,8 +52,11 @@ def sweep_rules(readings: DataFrame, rules: Mapping[int, CycleRules]) -> DataFra
     def marking(rule_id: int, rule: CycleRules) -> Column:
         extremes = _framed("rolling5_min", rule), _framed("rolling5_max", rule)
         marks = detector.markers([F.col(name) for name in states[rule]], *extremes)
-        fields = {"rule_id": F.lit(rule_id).cast("long"), "_min_peak": F.lit(rule.min_peak), **marks}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
+        return F.struct(
+            F.lit(rule_id).cast("long").alias("rule_id"),
+            F.lit(float(rule.min_peak)).alias("_min_peak"),
+            *(mark.alias(name) for name, mark in marks.items()),
+        )
 
     by_rule = F.inline(F.array(*(marking(*entry) for entry in rules.items())))
     marked = detector.with_row_tally(rows, chunks).select("*", by_rule)

@@ -7,10 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadswing.functions.times import HOUR, SECOND, micros, micros_between
+from loadswing.functions.times import HOUR, MINUTE, SECOND, micros, micros_between
 from loadswing.functions.values import all_present
 from loadswing.operators.chunks import Chunks
+from loadswing.operators.duty import units_with
 from loadswing.operators.intervals import intervals, is_bridged, load_change
+from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.summaries import with_cycle_total
 from loadswing.settings import RUN
@@ -87,6 +89,23 @@ def start_types(readings: DataFrame) -> DataFrame:
     return ordered.select(*RUN, "start_time", idle_hours).withColumn("start_type", start_type)
 
 
+def start_up_times(starts: DataFrame, clean: DataFrame, units: DataFrame) -> DataFrame:
+    """For each of `start_types` on a rated unit, the minutes until it first gave half its rating.
+
+    They are null if the run never did.
+    """
+    ratings = units_with(units, "rated_mw")
+    reached = (
+        lookup(clean, ratings, ["unit"], "inner")
+        .where(F.col("mwsel") >= F.col("rated_mw") / 2)
+        .groupBy(*RUN)
+        .agg(F.min("local_time").alias("_reached"))
+    )
+    minutes = (micros_between("start_time", "_reached") / MINUTE).alias("minutes_to_half_load")
+    timed = lookup(starts, ratings, ["unit"], "semi").join(reached, list(RUN), "left")
+    return timed.select(*RUN, "start_time", "start_type", minutes)
+
+
 def run_profile(clean: DataFrame, falls: DataFrame) -> DataFrame:
     """Each run's span, hours, energy (by trapezoids), load movement and number of cycles."""
 
@@ -125,13 +144,14 @@ def assign_missing_runs(readings: DataFrame, reach: timedelta = timedelta(minute
 
     def offer(side: str) -> Column:
         offset = micros_between("local_time", f"{side}.local_time")
-        terms = F.struct(F.abs(offset).alias("distance"), offset.alias("offset"), f"{side}.run_number")
-        return F.when(F.abs(offset) <= micros(reach), terms)
+        distance = F.abs(offset)
+        terms = F.struct(distance.alias("distance"), offset.alias("offset"), f"{side}.run_number")
+        return F.when(distance <= micros(reach), terms)
 
     flanked = with_running(
         chunks.spread(timed),
         chunks,
-        # The complement reverses the order of run numbers and, unlike the negative, cannot overflow.
+        # The complement reverses the order of run numbers and, unlike negation, cannot overflow.
         _earlier=Running.max(candidate(F.bitwise_not(run))),
         _later=Running.min(candidate(run)).backward(),
     )

@@ -84,7 +84,9 @@ def active_runs(readings: DataFrame) -> DataFrame:
         F.max(F.when(is_today, F.hll_sketch_estimate(name))).alias(f"{name}_day")
         for name in subjects
     ]
-    of_week = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_7d") for name in subjects]
+    of_week = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_7d") for name in subjects
+    ]
     weeks = in_weeks.groupBy(F.date_add("_day", F.col("_age")).alias("event_day"))
     return weeks.agg(*of_day, *of_week).where(F.isnotnull("units_day"))
 

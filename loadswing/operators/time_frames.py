@@ -26,7 +26,9 @@ from loadswing.settings import CLEAN_READINGS, STANDARD_RULES, CycleRules, Serie
 Measure = tuple[Callable[[Column], Running], str]
 
 
-def with_trailing(rows: DataFrame, series: Series, span: timedelta, **measures: Measure) -> DataFrame:
+def with_trailing(
+    rows: DataFrame, series: Series, span: timedelta, **measures: Measure
+) -> DataFrame:
     """Add each measure over the series' rows from `span` earlier, included, up to the row itself.
 
     Keys and times must not be null.
@@ -60,7 +62,7 @@ def with_trailing(rows: DataFrame, series: Series, span: timedelta, **measures:
 def count_cycles_by_time(
     clean: DataFrame, span: timedelta = timedelta(minutes=5), rules: CycleRules = STANDARD_RULES
 ) -> DataFrame:
-    """Count cycles with a frame of `span` in place of a number of rows, whatever the logging rate."""
+    """Count cycles with a frame of `span` in place of a number of rows, at any logging rate."""
     series = CLEAN_READINGS
     frame = F.col("_frame")
     framed = with_trailing(clean, series, span, _frame=(Running.moments, series.value)).select(

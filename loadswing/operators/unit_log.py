@@ -14,6 +14,7 @@ from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.running import Running
 from loadswing.operators.time_frames import with_trailing
 from loadswing.settings import RUN, Series
+from loadswing.sources.files import materialize
 
 TRIP_CONTEXT = timedelta(minutes=10)
 
@@ -100,7 +101,7 @@ def cycles_before_trips(
     merged = union_all([trips.withColumnRenamed("trip_time", "local_time"), relevant])
     # Only trips have an entry id, so they sort before the readings of their own instant.
     history = with_trailing(
-        merged,
+        materialize(merged, "trip-history"),
         Series(keys=("unit",), tiebreakers=("entry_id", "reading_id")),
         span,
         readings=(Running.sum, "_reading"),
@@ -116,7 +117,9 @@ def cycles_before_trips(
     )
 
 
-def trip_context(readings: DataFrame, trips: DataFrame, span: timedelta = TRIP_CONTEXT) -> DataFrame:
+def trip_context(
+    readings: DataFrame, trips: DataFrame, span: timedelta = TRIP_CONTEXT
+) -> DataFrame:
     """Pair each of `timed_trips` with the unit's readings from `span` before it up to the trip."""
     placed = readings.withColumn("_at", to_micros("local_time"))
     placed = placed.withColumn("_span", floor_micros("_at", micros(span)))
@@ -136,7 +139,7 @@ def trip_context(readings: DataFrame, trips: DataFrame, span: timedelta = TRIP_C
 
 
 def _by_span(trips: DataFrame, span: timedelta) -> DataFrame:
-    """Each trip under its own clock span and the one before, which turns a range into a join key."""
+    """Each trip under its own clock span and the one before, which makes a range a join key."""
     own = floor_micros("_trip_at", micros(span))
     timed = trips.select("entry_id", "unit", "trip_time", to_micros("trip_time").alias("_trip_at"))
     return timed.withColumn("_span", F.explode(F.array(own, own - micros(span))))

@@ -65,7 +65,7 @@ def unit_rule_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def turning_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reduce each run to its peaks and troughs, each traced to the reading where the load turned."""
+    """Reduce each run to its peaks and troughs, each traced to where the load really turned."""
     return cycle_details.turning_points(read_readings(spark, sf_dir))
 
 
@@ -79,6 +79,11 @@ def cycle_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cycle_details.cycle_catalog(read_readings(spark, sf_dir))
 
 
+def grading_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how many of each unit's cycles the counts leave out, and for which reason."""
+    return cycle_details.grading_outcomes(cycle_catalog(spark, sf_dir))
+
+
 def deepest_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find each unit's five deepest graded drops, for inspection."""
     return cycle_details.deepest_cycles(read_readings(spark, sf_dir))
@@ -87,7 +92,8 @@ def deepest_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incremental_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the stored events and summary week by week, redoing only the runs each week touches."""
     readings = read_readings(spark, sf_dir)
-    return WeeklyRefresh(spark, scratch_folder(spark, "refresh"), readings.schema).catch_up(readings)
+    refresh = WeeklyRefresh(spark, scratch_folder(spark, "refresh"), readings.schema)
+    return refresh.catch_up(readings)
 
 
 def backfill_event_days(spark: SparkSession, sf_dir: str) -> DataFrame:

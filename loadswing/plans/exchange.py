@@ -58,7 +58,8 @@ def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def events_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the events table with the annotated lines of the CSV exports, and return it."""
     readings = accepted(read_exports(spark, _export_folder(spark, sf_dir)))
-    events = cycle_analysis.store_events(readings, scratch_folder(spark, "events"), EXPORTED_READINGS)
+    output = scratch_folder(spark, "events")
+    events = cycle_analysis.store_events(readings, output, EXPORTED_READINGS)
     return events.drop("file_name", "extras")
 
 

@@ -22,6 +22,12 @@ def start_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runs.start_types(read_readings(spark, sf_dir))
 
 
+def start_up_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time each start until half load, since a cold unit loaded fast takes the most strain."""
+    readings, units = read_readings(spark, sf_dir), read_units(spark, sf_dir)
+    return runs.start_up_times(runs.start_types(readings), clean(readings), units)
+
+
 def fleet_cycle_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total the cycle counts by unit, by site, by model and for the whole fleet."""
     return fleet.roll_up(count_cycles(read_readings(spark, sf_dir)), read_units(spark, sf_dir))

@@ -59,10 +59,10 @@ def load_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def operating_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Label each reading idle, start-up, hold, hunting or shutdown, without fixed thresholds."""
+    """Label each reading as idle, ramping, holding or hunting, without fixed thresholds."""
     return label_regimes(clean(read_readings(spark, sf_dir)))
 
 
 def recurring_dip_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Discover the shapes of disturbance that recur across the fleet, and list where each occurs."""
+    """Discover the shapes of disturbance that recur across the fleet, and where each occurs."""
     return recurring_dips(clean(read_readings(spark, sf_dir)))

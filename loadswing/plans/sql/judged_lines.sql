@@ -29,15 +29,16 @@ WITH lines AS (
     WHERE line_no > 1 AND raw_line <> ''
 ), typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
-            AND time_text NOT LIKE '0000%' THEN try_cast(time_text AS TIMESTAMP) END AS local_time,
+        CASE WHEN time_text NOT LIKE '0000%' AND regexp_full_match(
+            time_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'
+        ) THEN try_cast(time_text AS TIMESTAMP) END AS local_time,
         CASE WHEN regexp_full_match(run_text, '[+-]?\d+')
             THEN try_cast(run_text AS BIGINT) END AS run_number,
         regexp_full_match(load_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?inf') AS is_number
     FROM bound
 )
 SELECT file_id, line_no, raw_line, local_time, unit, run_number,
-    CASE WHEN isfinite(try_cast(load_text AS DOUBLE)) THEN try_cast(load_text AS DOUBLE) END AS mwsel,
+    CASE WHEN isfinite(try_cast(load_text AS DOUBLE)) THEN load_text::DOUBLE END AS mwsel,
     CASE
         WHEN NOT coalesce(list_has_all(header, ['local_time', 'unit', 'runnumber', 'mwsel']), false)
             THEN 'bad_header'

@@ -1,7 +1,8 @@
 WITH curve AS (
     SELECT site_id, bucket_start, count(*) AS active_units, sum(unit_mw) AS total_mw
     FROM (
-        SELECT unit, time_bucket(INTERVAL 5 MINUTES, local_time) AS bucket_start, avg(mwsel) AS unit_mw
+        SELECT unit, time_bucket(INTERVAL 5 MINUTES, local_time) AS bucket_start,
+            avg(mwsel) AS unit_mw
         FROM {clean_readings}
         GROUP BY ALL
     ) JOIN plant_units USING (unit)

@@ -1,7 +1,7 @@
 WITH loaded AS (
     SELECT *,
-        local_time > lag(local_time) OVER (PARTITION BY unit ORDER BY local_time) + INTERVAL 30 MINUTES
-            AS opens
+        local_time > lag(local_time) OVER (PARTITION BY unit ORDER BY local_time)
+            + INTERVAL 30 MINUTES AS opens
     FROM load_readings
     WHERE unit IS NOT NULL AND local_time IS NOT NULL AND isfinite(mwsel) AND mwsel > 0
 )

@@ -23,6 +23,11 @@ def rainflow_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rainflow.range_histogram(_single_cycles(spark, sf_dir))
 
 
+def rainflow_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tabulate between which load levels each unit model cycles, as life assessments need."""
+    return rainflow.from_to_matrix(_single_cycles(spark, sf_dir), read_units(spark, sf_dir))
+
+
 def fatigue_damage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each unit's load history into one fatigue figure, in cycles over its full rating."""
     return rainflow.fatigue_damage(_single_cycles(spark, sf_dir), read_units(spark, sf_dir))

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
-from loadswing.functions.values import as_column
-from loadswing.sources.files import exists, make_folder, read_note, write_note
+from loadswing.functions.values import as_column, quoted
+from loadswing.sources.files import exists, read_note, write_note
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -29,6 +29,13 @@ def replace_catalog_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def replace_database_table(rows: DataFrame, url: str, name: str, connections: int = 16) -> None:
+    """Replace a table in the database at a JDBC `url`. Maps, which SQL lacks, become JSON text."""
+    maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
+    flat = rows.withColumns({column: F.to_json(quoted(column)) for column in maps})
+    flat.write.jdbc(url, name, "overwrite", {"numPartitions": str(connections)})
+
+
 def partition_names(rows: DataFrame, partition: Column | str) -> list[str]:
     """The distinct values of a day or bucket column, spelt as in folder names."""
     names = rows.select(as_column(partition).alias("value")).distinct()
@@ -44,18 +51,18 @@ class _PartitionedFolder:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions without listing the others."""
-        make_folder(self.spark, self.path)
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        declared = declared.toNullable()
+        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
+            return self.spark.range(1).where(F.lit(False)).select().to(declared)
         reader = self.spark.read.schema(declared).option("basePath", self.path)
-        folders = [self.path] if partitions is None else map(self._folder, self._stored(partitions))
-        return reader.parquet(*folders).to(declared.toNullable())
+        return reader.parquet(*folders).to(declared)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"
 
-    def _stored(self, partitions: Iterable[str]) -> list[str]:
-        return [name for name in partitions if exists(self.spark, self._folder(name))]
-
     def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
         """Replace the folders that `rows` fall into. Large ones are written by many tasks."""
         writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
@@ -125,9 +132,11 @@ class RevisableTable(_PartitionedFolder):
         if staged is None or staged["change"] == read_note(self.spark, f"{self.path}/_published"):
             return
         rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staging/rows")
-        stale = set(self._stored(staged["partitions"]))
+        replaced = {name for name in staged["partitions"] if exists(self.spark, self._folder(name))}
         self._overwrite(rows)
-        for emptied in stale and stale - set(partition_names(rows, self.partition)):
+        if replaced:
+            # Spark leaves a partition alone if no new row falls into it.
             nothing = rows.drop(self.partition).where(F.lit(False))
-            nothing.write.parquet(self._folder(emptied), mode="overwrite")
+            for emptied in replaced.difference(partition_names(rows, self.partition)):
+                nothing.write.parquet(self._folder(emptied), mode="overwrite")
         write_note(self.spark, f"{self.path}/_published", staged["change"])

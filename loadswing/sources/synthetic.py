@@ -27,12 +27,15 @@ def generate_readings(
     A run starts from 0, ramps up and down in turn by random steps, and never goes below 0. A step
     is a hash of the seed and its place, so the result does not depend on the cluster.
     """
+    if runs < 1 or samples < 1:
+        raise ValueError("runs and samples must be at least 1")
     first, minute = F.col("_first"), F.col("_minute")
     last = F.least(first + _READINGS_PER_ROW, F.lit(samples)) - 1
+    run_numbers = F.sequence(F.lit(1), F.lit(runs).cast("long"))
+    portions = F.sequence(F.lit(0), F.lit(samples - 1), F.lit(_READINGS_PER_ROW))
     slots = (
-        units.select("unit", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run_number"))
-        .withColumn("run_number", F.col("run_number").cast("long"))
-        .withColumn("_first", F.explode(F.sequence(*map(F.lit, (0, samples - 1, _READINGS_PER_ROW)))))
+        units.select("unit", F.explode(run_numbers).alias("run_number"))
+        .withColumn("_first", F.explode(portions))
         .repartition(*RUN, "_first")
         .withColumn("_minute", F.explode(F.sequence(first, last)))
     )

@@ -124,7 +124,9 @@ class LiveDetector:
 class CycleSummaryStream(StreamJob):
     """Keeps `cycle_summary`: the counts of every run over all rows received so far."""
 
-    def __init__(self, spark: SparkSession, output: str, rules: CycleRules = STANDARD_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, rules: CycleRules = STANDARD_RULES
+    ) -> None:
         super().__init__(spark, output)
         self.detector = LiveDetector(spark, output, rules)
         self.summary = RevisableTable(
@@ -136,11 +138,9 @@ class CycleSummaryStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         regraded, _ = self.detector.absorb(batch, batch_id)
-        totals = (
-            self.detector.run_days.read()
-            .join(regraded, list(RUN), "semi")
-            .groupBy(*RUN)
-            .agg(*summed_counts(), F.sum("readings").alias("readings"), F.min("day").alias("first_day"))
+        days = self.detector.run_days.read().join(regraded, list(RUN), "semi")
+        totals = days.groupBy(*RUN).agg(
+            *summed_counts(), F.sum("readings").alias("readings"), F.min("day").alias("first_day")
         )
         self.summary.upsert(materialize(with_start_stop(totals), "changed-runs"), RUN)
 
@@ -149,9 +149,11 @@ class CycleSummaryStream(StreamJob):
 
 
 class CycleAlertStream(StreamJob):
-    """Keeps `cycle_alerts`: the deep drops, corrected or withdrawn when later rows overturn them."""
+    """Keeps `cycle_alerts`: the deep drops, corrected or withdrawn if later rows undo them."""
 
-    def __init__(self, spark: SparkSession, output: str, rules: CycleRules = STANDARD_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, rules: CycleRules = STANDARD_RULES
+    ) -> None:
         super().__init__(spark, output)
         self.detector = LiveDetector(spark, output, rules)
         self.alerts = RevisableTable(spark, f"{output}/cycle_alerts", f"{_ALERT}, day date", "day")

@@ -33,7 +33,9 @@ class UnitStatusStream(StreamJob):
     kept in Spark's state store: six readings per run, read and written only when the run changes.
     """
 
-    def __init__(self, spark: SparkSession, output: str, units: DataFrame, buckets: int = 8) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, units: DataFrame, buckets: int = 8
+    ) -> None:
         super().__init__(spark, output)
         self.ratings, self.buckets = units_with(units, "rated_mw"), buckets
         self.board = RevisableTable(spark, f"{output}/unit_status", _STATUS, "bucket")
@@ -41,12 +43,16 @@ class UnitStatusStream(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The last frames of the runs that a batch touches."""
         rows = feed.where(all_present(*RUN, "local_time")).select(
-            *RUN, to_micros("local_time").alias("at"), "reading_id", finite_or_null("mwsel").alias("mwsel")
+            *RUN,
+            to_micros("local_time").alias("at"),
+            "reading_id",
+            finite_or_null("mwsel").alias("mwsel"),
         )
+        schema = rows.schema.toNullable()
         # Trimming before the shuffle keeps a busy run from flooding the task that holds its state.
-        trimmed = rows.mapInPandas(lambda tables: map(_last_frames, tables), rows.schema.toNullable())
+        trimmed = rows.mapInPandas(lambda tables: map(_last_frames, tables), schema)
         return trimmed.groupBy(*RUN).applyInPandasWithState(
-            _advance_frame, trimmed.schema, _FRAME_STATE, "update", GroupStateTimeout.NoTimeout
+            _advance_frame, schema, _FRAME_STATE, "update", GroupStateTimeout.NoTimeout
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +66,8 @@ class UnitStatusStream(StreamJob):
             F.pmod(F.xxhash64("unit"), F.lit(self.buckets)).alias("bucket"),
         )
         runs = materialize(runs, "run-status")
-        self.board.revise(partition_names(runs, "bucket"), lambda stored: self._latest(stored, runs))
+        buckets = partition_names(runs, "bucket")
+        self.board.revise(buckets, lambda stored: self._latest(stored, runs))
 
     def result(self) -> DataFrame:
         return self.board.read().drop("reading_id", "bucket")

@@ -16,7 +16,8 @@ _LOGGED = "day date, batch bigint"
 _READING = f"reading_id bigint, unit string, local_time timestamp_ntz, mwsel double, {_LOGGED}"
 _TRIP = f"entry_id bigint, unit string, trip_time timestamp_ntz, {_LOGGED}"
 _PAIR = (
-    f"entry_id bigint, reading_id bigint, unit string, seconds_before double, mwsel double, {_LOGGED}"
+    "entry_id bigint, reading_id bigint, unit string, "
+    f"seconds_before double, mwsel double, {_LOGGED}"
 )
 
 
@@ -47,7 +48,8 @@ class TripContextStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         time, reach = F.col("local_time"), interval(TRIP_CONTEXT)
-        days = partition_names(batch, F.explode(F.array(day_of(time - reach), day_of(time + reach))))
+        days_in_reach = F.explode(F.array(day_of(time - reach), day_of(time + reach)))
+        days = partition_names(batch, days_in_reach)
         is_new, is_old = F.col("batch") == batch_id, F.col("batch") < batch_id
 
         arrived = batch.where(F.isnotnull("reading_id")).drop("entry_id", "entry_kind")

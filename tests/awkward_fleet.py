@@ -11,7 +11,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_UNITS = ("A", "B", "C", "D", "E", "F", "G", "H", "a", " A", "", "NA", "Å-1", "😀", "\uffff", "x,\"y\\")
+_UNITS = (*"ABCDEFGH", "a", " A", "", "NA", "Å-1", "😀", "\uffff", 'x,"y\\')
 # Just before a daylight-saving gap, and before midnights that end a week or a backfilled range.
 _STARTS = (
     datetime(2025, 3, 9, 1, 45),
@@ -19,6 +19,7 @@ _STARTS = (
     datetime(2025, 3, 19, 23, 50),
     datetime(2025, 3, 23, 23, 40),
 )
+_REMARKS = ("", ' a,"b" \\', "two\r\nlines", "点検 " * 7000, "#", "NA")
 _TYPES = {"int": pa.int32(), "id": pa.int64(), "time": pa.timestamp("us"), "text": pa.string()}
 
 
@@ -28,7 +29,8 @@ def write_awkward_fleet(folder: Path, seed: int = 1) -> None:
     places = [reading[1:4] for reading in readings]
     tables = {
         "load_readings": (
-            "reading_id:id local_time:time unit:text run_number:id mwsel received_at:time remark:text",
+            "reading_id:id local_time:time unit:text run_number:id mwsel "
+            "received_at:time remark:text",
             readings,
         ),
         "csv_exports": (
@@ -44,7 +46,8 @@ def write_awkward_fleet(folder: Path, seed: int = 1) -> None:
             _with_copies(random, _steps(random, places)),
         ),
         "plant_units": (
-            "unit:text site_id:id unit_model:text rated_mw ramp_limit cycle_allowance:id rule_id:id",
+            "unit:text site_id:id unit_model:text rated_mw ramp_limit "
+            "cycle_allowance:id rule_id:id",
             _register(random),
         ),
         "unit_log": (
@@ -53,10 +56,7 @@ def write_awkward_fleet(folder: Path, seed: int = 1) -> None:
         ),
         "dip_reviews": (
             "review_id:id reading_id:id reviewed_at:time verdict:text",
-            [
-                (n, random.choice(readings)[0], _STARTS[0], random.choice(["real", "sensor", "?", None]))
-                for n in range(1500)
-            ],
+            _verdicts(random, readings),
         ),
         "cycle_rules": (
             "rule_id:id rule_name:text frame_rows:int rise_z fall_z min_peak",
@@ -90,7 +90,8 @@ def _loads(random: Random) -> Iterator[float]:
     """Holds, frozen values, ramps and hunting, without end."""
     while True:
         level, length = round(random.uniform(10, 130), 2), random.randint(1, 14)
-        low = random.choice([0.0, 0.0, -0.4, level / 4, level / 2, round(level * random.random(), 2)])
+        any_share = round(level * random.random(), 2)
+        low = random.choice([0.0, 0.0, -0.4, level / 4, level / 2, any_share])
         yield from random.choice(
             [
                 [round(level + random.gauss(0, 1), 2) for _ in range(length)],
@@ -113,11 +114,12 @@ def _readings(random: Random) -> list[tuple]:
             for delivery in range(_rarely(random, 1, 2, 3, 12)):
                 sent = _rarely(random, load + delivery % 2, None, nan, inf, -inf)
                 received = time + timedelta(hours=_rarely(random, 0, 1, 30, 200, chance=0.1))
-                remark = _rarely(random, None, "", ' a,"b" \\', "two\r\nlines", "点検 " * 7000, "#", "NA")
+                remark = _rarely(random, None, *_REMARKS)
                 place = (_rarely(random, value, chance=0.02) for value in (time, unit, run))
                 rows.append((*place, sent, received, remark))
             time += timedelta(seconds=_rarely(random, pace, 600, 601, 1800, 1801, 0.5))
-    rows += [(datetime(1969, 12, 31, 23, 50 + n, 30), "C", 9, 25.0 * n, _STARTS[0], None) for n in range(4)]
+    for n in range(4):
+        rows.append((datetime(1969, 12, 31, 23, 50 + n, 30), "C", 9, 25.0 * n, _STARTS[0], None))
     rows += [(_STARTS[0], "D", 9, None, _STARTS[0], None), (None, "E", 9, 50.0, _STARTS[0], None)]
     random.shuffle(rows)
     return [(n - 5, *row) for n, row in enumerate(rows)]
@@ -132,8 +134,9 @@ def _exports(random: Random, readings: list[tuple]) -> list[tuple]:
         "Local_time,Unit,RunNumber,Load",
         'Local_time,Unit,RunNumber,"MWSEL',
     ]
-    faults = ["", "NA", '"null"', " 1", "+7", "1.", ".5e1", "1e999", "-inf", "Inf", "0x1", "1d", "٣"]
-    faults += ['a"b', '"a""b"', '"open', "a,b", str(2**63), "2025-02-30 00:00:00", "a\rb", "1\u2028"]
+    faults = ["", "NA", '"null"', " 1", "+7", "1.", ".5e1", "1e999", "-inf", "Inf", "0x1", "1d"]
+    faults += ["٣", 'a"b', '"a""b"', '"open', "a,b", str(2**63), "2025-02-30 00:00:00"]
+    faults += ["a\rb", "1\u2028"]
     faults += ["2025-03-01T00:00:00", "2025-03-01 24:00:00", "2025-03-01 00:00:00.1234567"]
     texts = [None, "", "\n", headers[0], f"\n{headers[0]}\n", f"{headers[0]}\r\n,,,\r\n\r\n,,,1\r"]
     for part in range(20):
@@ -194,10 +197,15 @@ def _register(random: Random) -> list[tuple]:
 def _log(random: Random, places: list[tuple]) -> list[tuple]:
     kinds = ["trip", "trip", " TRIP ", "Overhaul ", "trip\n", "remark", None]
     delays = [timedelta(0), timedelta(minutes=10), timedelta(hours=24), timedelta(days=-30)]
-    entries = []
-    for n, (time, unit, run) in enumerate(random.choices(places, k=90)):
-        entries.append((n, time and time + random.choice(delays), unit, run, random.choice(kinds), ""))
-    return entries
+    return [
+        (n, time and time + random.choice(delays), unit, run, random.choice(kinds), "")
+        for n, (time, unit, run) in enumerate(random.choices(places, k=90))
+    ]
+
+
+def _verdicts(random: Random, readings: list[tuple]) -> list[tuple]:
+    kinds = ["real", "sensor", "?", None]
+    return [(n, random.choice(readings)[0], _STARTS[0], random.choice(kinds)) for n in range(1500)]
 
 
 def _events(random: Random) -> list[tuple]:

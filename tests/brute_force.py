@@ -63,7 +63,8 @@ def least_segmentation_cost(loads: Sequence[float], penalty: float = 400) -> flo
     sums, squares = centred.cumsum(), (centred**2).cumsum()
     best = np.zeros(len(centred))
     for end in range(1, len(best)):
-        errors = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+        lengths = np.arange(end, 0, -1)
+        errors = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / lengths
         best[end] = (best[:end] + errors).min() + penalty
     return best[-1]
 

@@ -20,8 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
-            "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "256k",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

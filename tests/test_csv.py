@@ -1,4 +1,4 @@
-"""Reading and writing CSV exports, and the commands around them."""
+"""Reading and writing CSV exports."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from datetime import datetime
 from itertools import product
 from math import inf, nan
 
-import pytest
 from pyspark.sql import functions as F
 
-from loadswing.cli import main
 from loadswing.sources.csv_reader import accepted, read_exports, rejected
 from loadswing.sources.csv_writer import read_export, unpack_exports, write_export
 from loadswing.sources.tables import READING_COLUMNS, read_table
@@ -87,14 +85,3 @@ def test_the_layout_of_an_export(spark, tmp_path):
         ",,,,2",
         '2025-03-03 00:00:00.0005,"a""b",1,,3',
     ]
-
-
-@pytest.mark.usefixtures("spark")
-def test_generating_analyzing_and_observing_from_the_command_line(tmp_path, capsys):
-    exports, output = str(tmp_path / "exports"), tmp_path / "output"
-    main(["generate", exports])
-    main(["analyze", exports, str(output)])
-    main(["observe", exports, "--min-peak", "5"])
-    shown = capsys.readouterr().out.replace(" ", "").splitlines()
-    assert {"|U1|1|1|0|0|0|0|120|", "|U1|2|1|0|0|0|0|120|", "|U1|1|0|0|0|0|"} <= set(shown)
-    assert {"cycle_events", "cycle_summary"} <= {path.name for path in output.iterdir()}

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadswing.jobs import cycle_analysis
@@ -13,7 +14,7 @@ from loadswing.jobs.backfill import backfill_days
 from loadswing.jobs.curation import FixedReadings, store_clean_readings
 from loadswing.jobs.refresh import WeeklyRefresh
 from loadswing.operators.cleaning import clean
-from loadswing.sources.stored import RevisableTable, replace_catalog_table
+from loadswing.sources.stored import RevisableTable, replace_database_table
 from loadswing.sources.tables import read_readings, read_table
 from tests.helpers import assert_same_rows, readings_of, stated, table_of
 
@@ -31,16 +32,27 @@ def test_a_second_write_replaces_the_first(spark, tmp_path):
         readings = readings_of(spark, {unit: [0, 100, 0, 100]})
         events = cycle_analysis.store_events(readings, str(tmp_path))
         summary = cycle_analysis.store_summary(readings, str(tmp_path))
-        in_catalog = replace_catalog_table(summary, "cycle_summary")
+        cycle_analysis.publish_results(spark, str(tmp_path))
     assert_same_rows(events.select("unit"), [("second",)] * 4)
     assert_same_rows(summary, [("second", 1, 2, 0, 0, 0, 0)])
-    assert_same_rows(in_catalog, summary.collect())
+    assert_same_rows(spark.table("cycle_events"), events.collect())
+    assert_same_rows(spark.table("cycle_summary"), summary.collect())
+
+
+def test_a_database_is_handed_maps_as_json(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *how: sent.append((self._df, how)))
+    replace_database_table(spark.sql("SELECT map('a', 'b') AS extras"), "jdbc:none", "events")
+    ((rows, how),) = sent
+    assert how[:3] == ("jdbc:none", "events", "overwrite")
+    assert_same_rows(rows, [('{"a":"b"}',)])
 
 
 def test_the_analysis_recovers_from_a_stop_between_its_tables(spark, tmp_path, monkeypatch):
     exports, output = tmp_path / "exports", str(tmp_path / "output")
     exports.mkdir()
-    (exports / "a.csv").write_text("Local_time,Unit,RunNumber,MWSEL\n,A,1,0\n,A,1,100\n,,1,5\nbad\n")
+    # The last line is made up to be rejected.
+    (exports / "a.csv").write_text("Local_time,Unit,RunNumber,MWSEL\n,A,1,0\n,A,1,100\n,,1,5\nbad")
     cycle_analysis.analyze_exports(spark, str(exports), output)
 
     (exports / "b.csv").write_text("MWSEL,Shift,RunNumber,Unit,Local_Time\n0,late,1,A,\n100,,1,A,")
@@ -70,7 +82,7 @@ def test_every_reading_is_kept_or_quarantined(session, awkward_fleet, tmp_path):
 
 def test_cleaning_refuses_a_wrong_schema(spark, tmp_path):
     readings = readings_of(spark, {"A": [1]}).drop("unit").withColumn("mwsel", F.lit("1"))
-    with pytest.raises(ValueError, match="unit must be string but is missing; mwsel must be double"):
+    with pytest.raises(ValueError, match="unit must be string but is missing; mwsel .* is string"):
         store_clean_readings(readings, str(tmp_path))
 
 
@@ -123,7 +135,8 @@ def test_the_refresh_resumes_at_the_first_unfinished_week(spark, awkward_fleet,
     weeks = sorted(set(applied))
     assert applied == weeks[:2] + weeks[1:]
     assert_same_rows(summary, stated("incremental_summary_refresh", awkward_fleet))
-    assert_same_rows(refresh.events.read().drop("first_batch"), stated("detect_cycles", awkward_fleet))
+    events = refresh.events.read().drop("first_batch")
+    assert_same_rows(events, stated("detect_cycles", awkward_fleet))
 
 
 def test_a_backfill_replaces_only_its_days(spark, awkward_fleet, tmp_path):

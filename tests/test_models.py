@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadswing.functions.times import plant_time
@@ -20,6 +21,7 @@ from loadswing.models.shapes import cluster_shapes, run_shapes, shape_oddness
 from loadswing.operators.cleaning import clean
 from loadswing.plans import learning
 from loadswing.plans.learning import HELD_OUT_FROM
+from loadswing.settings import RUN
 from loadswing.sources.tables import read_log, read_readings, read_table, read_units
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_run, minute, readings_of, stated, table_of
@@ -148,8 +150,9 @@ def test_trip_risk_on_held_out_runs(spark, large_sample):
     spans = [span for span in stated("run_spans", large_sample) if span.unit in registered]
     expected = [(*span[:2], span.start_time.date() >= HELD_OUT_FROM) for span in spans]
     assert_same_rows([(row.unit, row.run_number, row.held_out) for row in found], expected)
-    risks = [[row.risk for row in found if row.held_out and row.tripped == it] for it in (True, False)]
-    assert brute_force.area_under_roc(*risks) >= 0.62
+    tripped = [row.risk for row in found if row.held_out and row.tripped]
+    sound = [row.risk for row in found if row.held_out and not row.tripped]
+    assert brute_force.area_under_roc(tripped, sound) >= 0.62
 
 
 def test_a_runs_history_ignores_all_from_its_start_on(spark, strained, awkward_fleet):
@@ -157,11 +160,10 @@ def test_a_runs_history_ignores_all_from_its_start_on(spark, strained, awkward_f
     readings, log = read_readings(spark, awkward_fleet), read_log(spark, awkward_fleet)
     is_past = F.col("local_time") < plant_time(str(cutoff))
     blinded = readings.withColumn("mwsel", F.when(is_past, F.col("mwsel")))
-    histories = (
-        history_at_starts(blinded, log.where(is_past)),
-        history_at_starts(read_readings(strained, awkward_fleet), read_log(strained, awkward_fleet)),
-    )
-    assert_same_rows(*([row for row in it.collect() if row.start_time <= cutoff] for it in histories))
+    started = F.col("start_time") <= plant_time(str(cutoff))
+    expected = history_at_starts(blinded, log.where(is_past)).where(started).collect()
+    tables = read_readings(strained, awkward_fleet), read_log(strained, awkward_fleet)
+    assert_same_rows(history_at_starts(*tables).where(started), expected)
 
 
 def test_the_weibull_fit_maximises_the_censored_likelihood(spark, awkward_fleet):
@@ -189,7 +191,8 @@ def test_the_weibull_fit_maximises_the_censored_likelihood(spark, awkward_fleet)
 
 
 def test_the_forecast_beats_repeating_the_last_load(spark, large_sample):
-    errors = [F.sqrt(F.avg((F.col(it) - F.col("mwsel")) ** 2)) for it in ("forecast_mw", "previous_mw")]
+    guesses = ("forecast_mw", "previous_mw")
+    errors = [F.sqrt(F.avg((F.col(guess) - F.col("mwsel")) ** 2)) for guess in guesses]
     forecast_error, naive_error = learning.load_forecast(spark, large_sample).agg(*errors).first()
     assert forecast_error <= 0.95 * naive_error
 
@@ -197,7 +200,8 @@ def test_the_forecast_beats_repeating_the_last_load(spark, large_sample):
 def test_the_forecast_uses_no_present_or_later_load(spark, strained, awkward_fleet):
     cutoff = "2025-03-24 00:10:00"
     wanted = f"place > 6 AND local_time BETWEEN '{HELD_OUT_FROM}' AND '{cutoff}'"
-    expected = {row.reading_id: row.previous_mw for row in stated("clean_intervals", awkward_fleet, wanted)}
+    forecastable = stated("clean_intervals", awkward_fleet, wanted)
+    expected = {row.reading_id: row.previous_mw for row in forecastable}
     load = F.when(F.col("local_time") < plant_time(cutoff), F.col("mwsel")).otherwise(999.0)
     versions = (
         clean(read_readings(strained, awkward_fleet)),
@@ -217,11 +221,11 @@ def test_regimes_recover_a_planted_schedule(session):
         top, hold = generator.uniform(50, 400), 30 if unit else 700
         phases = [
             ("idle", np.zeros(15)),
-            ("start-up", np.linspace(0.08, 0.92, 12)),
+            ("ramp-up", np.linspace(0.08, 0.92, 12)),
             ("hold", np.ones(hold)),
             ("hunting", np.tile([0.4, 1.0], 8)),
             ("hold", np.ones(25)),
-            ("shutdown", np.linspace(0.92, 0.08, 12)),
+            ("ramp-down", np.linspace(0.92, 0.08, 12)),
             ("idle", np.zeros(10)),
         ]
         curve = np.concatenate([shares for _, shares in phases])
@@ -230,13 +234,28 @@ def test_regimes_recover_a_planted_schedule(session):
     found = sorted(label_regimes(readings_of(session, loads)).collect())
     assert [row.reading_id for row in found] == list(range(len(truth)))
     assert all(0.2 <= row.confidence <= 1 for row in found)
-    hits = Counter(regime for regime, row in zip(truth, found) if row.regime == regime)
+    hits = Counter(regime for regime, row in zip(truth, found) if row.regime.endswith(regime))
     assert all(hits[regime] >= 0.85 * count for regime, count in Counter(truth).items())
 
 
 def test_regimes_label_every_clean_reading(spark, awkward_fleet):
     labelled = learning.operating_regimes(spark, awkward_fleet).dropna().select("reading_id")
-    assert_same_rows(labelled, [(row.reading_id,) for row in stated("clean_readings", awkward_fleet)])
+    expected = [(row.reading_id,) for row in stated("clean_readings", awkward_fleet)]
+    assert_same_rows(labelled, expected)
+
+
+def test_regimes_keep_their_meaning_on_a_mixed_fleet(spark, sample):
+    labelled = learning.operating_regimes(spark, sample)
+    change = F.col("mwsel") - F.lag("mwsel").over(Window.partitionBy(*RUN).orderBy("local_time"))
+    typical = labelled.withColumn("change", change).groupBy("regime").agg(
+        F.median("mwsel").alias("load"),
+        F.median("change").alias("change"),
+        F.median(F.abs("change")).alias("swing"),
+    )
+    regimes = {row.regime: row for row in typical.collect()}
+    assert regimes["idle"].load < 1 < regimes["low hold"].load < regimes["high hold"].load
+    assert regimes["ramp-down"].change < -3 and regimes["ramp-up"].change > 3
+    assert regimes["hunting"].swing > 10 * regimes["high hold"].swing
 
 
 def test_planted_dips_recur_whatever_their_length(session):

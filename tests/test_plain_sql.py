@@ -25,7 +25,8 @@ def results(request, fleets):
     def run(name, fleet):
         return QUERIES[name](*fleets[fleet]).collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["fleet"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -38,8 +38,8 @@ def skewed(spark, rows=300_000):
 def test_only_long_series_are_cut_and_evenly(spark):
     rows = skewed(spark)
     spread = Chunks.of(rows, ["key"], ["time", "id"], behind=5, ahead=2).spread(rows)
-    sizes = spread.groupBy("key", CHUNK).agg(F.count("*").alias("seen"), F.count_if(OWN).alias("own"))
-    sizes = sizes.collect()
+    counts = F.count("*").alias("seen"), F.count_if(OWN).alias("own")
+    sizes = spread.groupBy("key", CHUNK).agg(*counts).collect()
     assert sum(size.own for size in sizes) == 300_000
     assert sum(size.seen for size in sizes) < 310_000
     assert max(size.seen for size in sizes) < 1.5 * chunking.DEFAULT_CHUNK_ROWS
@@ -95,9 +95,9 @@ def test_running_aggregates(session):
 
 def test_the_floored_sum_follows_its_recursion(session):
     steps = [2, -5, 3, -1, -(2**63), -(2**63)] + Random(0).choices(range(-9, 10), k=300)
-    rows = table_of(session, [(1, *row) for row in enumerate(steps)], "key int, at int, step bigint")
+    rows = table_of(session, [(1, *row) for row in enumerate(steps)], "key int, at int, step long")
     levels = list(accumulate(steps, lambda level, step: max(level + step, 0), initial=0))
-    expected = [(1, at, step, levels[at + 1], levels[at] + step < 0) for at, step in enumerate(steps)]
+    expected = [(1, n, step, levels[n + 1], levels[n] + step < 0) for n, step in enumerate(steps)]
     assert levels[1:5] == [2, 0, 3, 2]
     assert_same_rows(with_floored_sum(rows, Series(("key",), "at", "step"), "level"), expected)
 
@@ -109,7 +109,8 @@ def test_kernels_get_whole_chunks_in_order(spark):
         return pick(table, bounds[:-1], size=np.diff(bounds), in_order=in_order)
 
     rows = skewed(spark, 900_000)
-    described = map_chunks(rows, Chunks(("key",), ("id",)), describe, "size bigint, in_order boolean")
+    uncut = Chunks(keys=("key",), order=("id",))
+    described = map_chunks(rows, uncut, describe, "size bigint, in_order boolean")
     expected = [(key, size, True) for key, size in rows.groupBy("key").count().collect()]
     assert_same_rows(described.select("key", "size", "in_order"), expected)
 
@@ -117,7 +118,7 @@ def test_kernels_get_whole_chunks_in_order(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(strained, how):
     rows = skewed(strained, 3000).withColumn("key", F.nullif("key", F.lit(4)))
-    table = table_of(strained, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key bigint, tag string")
+    table = table_of(strained, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key long, tag string")
     salted = salted_join(rows, table, ["key"], how, rows_per_salt=50)
     assert_same_rows(salted, rows.join(table, "key", how).collect())
 

@@ -43,19 +43,31 @@ def test_rainflow_histogram(session, awkward_fleet, cycles):
     bins = defaultdict(list)
     for run, found in cycles.items():
         for low, high, closed in found:
-            bins[*run, floor((high - low) / 10)].append((high - low, closed))
-    expected = [
-        (*key, sum(closed for _, closed in found), sum(not closed for _, closed in found), max(found)[0])
-        for key, found in bins.items()
-    ]
+            bins[(*run, floor((high - low) / 10))].append((high - low, closed))
+    expected = []
+    for key, found in bins.items():
+        ranges, closed = zip(*found)
+        expected.append((*key, closed.count(True), closed.count(False), max(ranges)))
     assert_same_rows(wear.rainflow_cycles(session, awkward_fleet), expected)
 
 
 def test_rainflow_with_residues_longer_than_a_chunk(coarse):
     widening = [float((-1) ** n * n) for n in range(1200)]
-    loads = {"widening": widening, "unwound at the end": [*widening[::-1], 5000.0], "flat": [3.0] * 900}
+    loads = {"widening": widening, "unwound": [*widening[::-1], 5000.0], "flat": [3.0] * 900}
     expected = [(unit, 1, *cycle) for unit in loads for cycle in brute_force.rainflow(loads[unit])]
-    assert_same_rows(single_cycles(readings_of(coarse, loads)), expected)
+    assert_same_rows(single_cycles(readings_of(coarse, loads)).drop("local_time"), expected)
+
+
+def test_rainflow_matrix(spark, awkward_fleet, cycles):
+    units = {row.unit: row for row in read_units(spark, awkward_fleet).collect()}
+    weights = Counter()
+    for (name, _), found in cycles.items():
+        if name in units and 0 < (rating := units[name].rated_mw or 0) < inf:
+            for low, high, closed in found:
+                bands = [min(max(floor(10 * load / rating), 0), 10) for load in (low, high)]
+                weights[(units[name].unit_model, *bands)] += 1.0 if closed else 0.5
+    expected = [(*cell, weight) for cell, weight in weights.items()]
+    assert_same_rows(wear.rainflow_matrix(spark, awkward_fleet), expected)
 
 
 def test_fatigue_damage(spark, awkward_fleet, cycles):
@@ -79,15 +91,16 @@ def test_rule_calibration(spark, awkward_fleet, cycles):
             found = full - 1 + over_75 + over_50
             closed = [cycle for cycle in cycles.get((unit, run), []) if cycle[2]]
             target = sum(high > 20 and low < high / 2 for low, high, _ in closed)
-            scores[models[unit], rule].update(n=1, found=found, target=target, off=abs(found - target))
-    worst_first = sorted(scores, key=lambda key: (scores[key]["off"], key[1]), reverse=True)
-    expected = [(*key, *scores[key].values(), dict(worst_first)[key[0]] == key[1]) for key in scores]
+            error = abs(found - target)
+            scores[models[unit], rule].update(runs=1, found=found, target=target, error=error)
+    best = dict(sorted(scores, key=lambda key: (scores[key]["error"], key[1]), reverse=True))
+    expected = [(*key, *scores[key].values(), key in best.items()) for key in scores]
     assert_same_rows(wear.rule_calibration(spark, awkward_fleet), expected)
 
 
 def test_deadband_reversals(session, awkward_fleet):
     random = Random(0)
-    drifts = {f"drift {n}": np.cumsum(random.choices(range(-n, n + 1), k=400)) for n in (1, 2, 3, 6)}
+    drifts = {f"±{n}": np.cumsum(random.choices(range(-n, n + 1), k=400)) for n in (1, 2, 3, 6)}
     readings = clean(read_readings(session, awkward_fleet)).drop("deliveries")
     readings = readings.unionByName(readings_of(session, drifts))
     expected = []

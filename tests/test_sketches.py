@@ -37,7 +37,8 @@ def test_load_percentiles(spark, folder):
 
 def test_drop_percentiles(spark, folder):
     drops = defaultdict(list)
-    for row in stated("partial_drop", folder, "partial_drop IS NOT NULL AND local_time IS NOT NULL"):
+    is_timed_drop = "partial_drop IS NOT NULL AND local_time IS NOT NULL"
+    for row in stated("partial_drop", folder, is_timed_drop):
         drops[row.local_time.date()].append(row.partial_drop)
     found = fleet.approx_drop_percentiles(spark, folder).collect()
     assert len(found) == len(drops) * len(DROP_PERCENTS)
@@ -50,8 +51,8 @@ def test_drop_percentiles(spark, folder):
 
 
 def test_active_runs(spark, folder):
-    active = read_readings(spark, folder).selectExpr("unit", "run_number", "date(local_time) AS day")
-    active = active.dropna().distinct().collect()
+    dated = read_readings(spark, folder).selectExpr("unit", "run_number", "date(local_time) AS day")
+    active = dated.dropna().distinct().collect()
     found = fleet.approx_active_runs(spark, folder).collect()
     assert sorted(row.event_day for row in found) == sorted({row.day for row in active})
     for row in found:

@@ -70,10 +70,11 @@ def run_with_a_stop(spark, name: str, source: str, folder: Path):
 
 @pytest.fixture(scope="module")
 def finished(spark, awkward_fleet, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
     with ThreadPoolExecutor(len(JOBS)) as pool:
         yield {
-            name: pool.submit(run_with_a_stop, spark, name, awkward_fleet, tmp_path_factory.mktemp(name))
-            for name in JOBS
+            name: pool.submit(run_with_a_stop, spark, name, awkward_fleet, folder)
+            for name, folder in folders.items()
         }
 
 
