@@ -77,7 +77,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
-    """Store the clean readings and their quarantine, and start the table that fixes go into."""
+    """Store the clean readings and their quarantine, and rebuild the table that fixes go into."""
     kept = store_clean_readings(read_readings(spark, options.tables), options.output)
     FixedReadings(spark, options.output).start_from(kept)
 

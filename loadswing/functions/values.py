@@ -7,6 +7,7 @@ from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType, StructType
 
 
 def as_column(value: Column | str) -> Column:
@@ -37,6 +38,16 @@ def all_present(*names: str) -> Column:
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in names))
 
 
+def row_hash(schema: StructType) -> Column:
+    """A hash to spread rows by. It leaves out floats, whose sums can vary when a task is rerun."""
+    exact = [
+        quoted(field.name)
+        for field in schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]
+    return F.xxhash64(*exact)
+
+
 def uniform_hash(*values: Column | str) -> Column:
     """A draw from [0, 1) fixed by `values`. Unlike `rand`, it survives retries and reshuffles."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

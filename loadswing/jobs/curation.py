@@ -47,10 +47,10 @@ class FixedReadings:
         self.applied = RevisableTable(spark, f"{output}/applied_fixes", f"{_FIX}, day date", "day")
 
     def start_from(self, clean_readings: DataFrame) -> None:
-        """Replace the table with clean readings, and forget all fixes."""
-        unfixed = F.lit(None).cast("long").alias("fix_id")
-        self.applied.replace(self.applied.read([]))
-        self.readings.replace(_by_day(clean_readings.select(*READING_KEY, "mwsel", unfixed)))
+        """Replace the table with clean readings. The fixes merged so far stay in force."""
+        no_fix = F.lit(None).cast("long").alias("fix_id")
+        unfixed = _by_day(clean_readings.select(*READING_KEY, "mwsel", no_fix))
+        self.readings.replace(apply_fixes(unfixed, self.applied.read()))
 
     def merge(self, fixes: DataFrame, batch_name: str) -> None:
         """Rewrite the days that `fixes` name. Unusable fixes go to `fix_quarantine`."""

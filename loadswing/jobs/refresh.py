@@ -16,10 +16,10 @@ from loadswing.functions.grading import COUNT_SCHEMA
 from loadswing.functions.times import monday_of, plant_time
 from loadswing.jobs.cycle_analysis import EVENTS_TABLE, SUMMARY_TABLE
 from loadswing.operators.detector import DERIVED_SCHEMA, detect_cycles
-from loadswing.operators.joins import lookup
+from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.summaries import summarize_events
 from loadswing.settings import RUN
-from loadswing.sources.files import materialize, read_note, write_note
+from loadswing.sources.files import materialize, read_note, short_lived_scratch, write_note
 from loadswing.sources.stored import RevisableTable, partition_names
 
 _HOME = "first_batch"
@@ -36,7 +36,9 @@ class WeeklyRefresh:
         self.spark, self.output = spark, output
         added = StructType.fromDDL(f"{DERIVED_SCHEMA}, {_HOME} date")
         events_schema = StructType([*schema, *added])
-        self.events = RevisableTable(spark, f"{output}/{EVENTS_TABLE}", events_schema, _HOME)
+        self.events = RevisableTable(
+            spark, f"{output}/{EVENTS_TABLE}", events_schema, _HOME, regroup=False
+        )
         self.summary = RevisableTable(spark, f"{output}/{SUMMARY_TABLE}", _SUMMARY_SCHEMA, _HOME)
 
     def catch_up(self, readings: DataFrame) -> DataFrame:
@@ -48,33 +50,34 @@ class WeeklyRefresh:
         for week, size in sorted(weeks.collect()):
             record = f"{self.output}/done_batches/{week}"
             if read_note(self.spark, record) != size:
-                self.apply_batch(readings.where(_received_in(week)), week)
+                with short_lived_scratch(self.spark):
+                    self.apply_batch(readings.where(_received_in(week)), week)
                 write_note(self.spark, record, size)
         return self.summary.read().drop(_HOME)
 
     def apply_batch(self, batch: DataFrame, week: date) -> None:
         """Redo the runs that have rows in `batch`, which holds all rows received in `week`."""
-        known = self.summary.read().select(*RUN, _HOME)
-        touched = batch.select(*RUN).distinct().join(known, list(RUN), "left")
-        home = F.coalesce(_HOME, F.lit(week))
-        touched = materialize(touched.withColumn(_HOME, home), "touched-runs")
-        homes = partition_names(touched, _HOME)
-        arrived = lookup(batch, touched, RUN).withColumn(_HOME, home)
+        runs = batch.select(*RUN).distinct().join(self.summary.read(), list(RUN), "left")
+        home = F.coalesce(_HOME, F.lit(week)).alias("_home")
+        touched = materialize(runs.select(*RUN, home), "touched-runs")
+        homes = partition_names(touched, "_home")
 
         def redo_events(stored: DataFrame) -> DataFrame:
-            stored = stored.where(~_received_in(week))
-            earlier = lookup(stored, touched, RUN, "semi")
-            redone = detect_cycles(arrived.unionByName(earlier.select(arrived.columns)))
-            return lookup(stored, touched, RUN, "anti").unionByName(redone)
+            # An earlier attempt may have stored rows of this week already.
+            rows = lookup(union_all([stored.where(~_received_in(week)), batch]), touched, RUN)
+            is_due = _received_in(week) | F.isnotnull("_home")
+            its_home = F.coalesce("_home", F.lit(week)).alias(_HOME)
+            redone = detect_cycles(rows.where(is_due).select(*batch.columns, its_home))
+            return rows.where(~is_due).drop("_home").unionByName(redone)
 
         def redo_summary(stored: DataFrame) -> DataFrame:
             redone = summarize_events(
-                lookup(self.events.read(homes), touched, RUN, "semi"),
+                self.events.read(homes),
                 F.count("*").alias("readings"),
                 F.count_distinct(monday_of("received_at")).alias("batches"),
                 monday_of(F.max("received_at")).alias("last_batch"),
                 keys=(*RUN, _HOME),
-            )
+            ).join(touched.drop("_home"), list(RUN))
             return stored.join(touched, list(RUN), "anti").unionByName(redone)
 
         self.events.revise(homes, redo_events)

@@ -45,11 +45,12 @@ def nearest_runs(
     shapes: DataFrame, neighbours: int = 5, recall: float = 0.96, leaf_shapes: int = LEAF_SHAPES
 ) -> DataFrame:
     """For each run of `run_shapes`, its nearest other runs with their true distance and rank."""
-    levels = min(ceil(log2(max(shapes.count() / leaf_shapes, 1))), _MAX_SHARED_LEVELS)
+    total = max(shapes.count(), 1)
+    levels = min(ceil(log2(max(total / leaf_shapes, 1))), _MAX_SHARED_LEVELS)
     points = shapes.select(*RUN, "shape", uniform_hash(*RUN).alias("draw"))
-    per_cell = max(_SAMPLE_PER_CELL, neighbours + 1)
-    shuffled = points.orderBy(F.xxhash64("draw"))
-    sample = shuffled.limit(max(per_cell * 2**levels, AUDITED_RUNS)).toArrow()
+    wanted = max(max(_SAMPLE_PER_CELL, 2 * neighbours) * 2**levels, AUDITED_RUNS)
+    lot = uniform_hash("draw")
+    sample = points.where(lot < wanted / total).orderBy(lot).toArrow()
 
     found = []
     for attempt in range(_MAX_PASSES):
@@ -69,15 +70,11 @@ def nearest_runs(
 
 
 def _nearest(pairs: DataFrame, neighbours: int) -> DataFrame:
+    """Each run's nearest pairs, once however many trees found them."""
     other = ("other_unit", "other_run_number")
-    rank = F.row_number().over(Window.partitionBy(*RUN).orderBy("distance", *other))
-    return (
-        pairs.repartition(*RUN)
-        .groupBy(*RUN, *other)
-        .agg(F.min("distance").alias("distance"))
-        .select(*RUN, rank.alias("neighbour_rank"), *other, "distance")
-        .where(F.col("neighbour_rank") <= neighbours)
-    )
+    rank = F.dense_rank().over(Window.partitionBy(*RUN).orderBy("distance", *other))
+    ranked = pairs.select(*RUN, rank.alias("neighbour_rank"), *other, "distance")
+    return ranked.where(F.col("neighbour_rank") <= neighbours).distinct()
 
 
 def _recall(found: DataFrame, points: DataFrame, audited: pa.Table, neighbours: int) -> float:

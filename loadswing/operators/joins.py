@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, FractionalType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from loadswing.functions.values import all_present, quoted
+from loadswing.functions.values import all_present, quoted, row_hash
 from loadswing.sources.files import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.loadswing.broadcastBytes"
@@ -49,7 +49,7 @@ def salted_join(
     hot = F.broadcast(checkpoint(largest))
     salts = F.coalesce("_salts", F.lit(1))
 
-    content = _content_hash(rows)
+    content = row_hash(rows.schema)
     salt = F.when(all_present(*keys), F.pmod(content, salts)).otherwise(content)
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
 
@@ -63,16 +63,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), tables)
 
 
-def _content_hash(rows: DataFrame) -> Column:
-    """The same for a row when a lost task is run again; so no floats, whose sums can vary."""
-    exact = [
-        quoted(field.name)
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
-    ]
-    return F.xxhash64(*exact)
-
-
 def _size_in_bytes(table: DataFrame) -> int:
     row_size = F.lit(8 * (len(table.columns) + 2)).cast("long")
     for field in table.schema:

@@ -59,7 +59,7 @@ def overlapping_runs(readings: DataFrame) -> DataFrame:
     earlier = (
         numbered.where(reach > F.col("_number"))
         .withColumn("_first", F.explode(portions))
-        .repartition(*RUN, "_first")
+        .repartition(readings.sparkSession.sparkContext.defaultParallelism, *RUN, "_first")
         .withColumn("_number", F.explode(partners))
     )
     pairs = earlier.alias("a").join(numbered.alias("b"), ["unit", "_number"])

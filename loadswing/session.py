@@ -11,8 +11,13 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress so well that even a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Streaming state belongs on disk, not in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Window plans generate many small classes; the default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression dominates the time to build a wide plan.

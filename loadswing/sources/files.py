@@ -5,13 +5,18 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made within the innermost `short_lived_scratch`, if there is one.
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,14 +56,32 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach. It lasts until the application ends."""
+    """A new folder that all executors can reach. By default it lasts until the application ends."""
     path = f"{_shared_folder(spark).rstrip('/')}/loadswing-{purpose}-{uuid.uuid4().hex}"
     system, located = _locate(spark, path)
     system.mkdirs(located)
-    system.deleteOnExit(located)
+    made = _short_lived.get()
+    if made is None:
+        system.deleteOnExit(located)
+    else:
+        made.append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so that batches leave none."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            system, located = _locate(spark, path)
+            system.delete(located, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

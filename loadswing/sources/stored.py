@@ -6,14 +6,14 @@ Each table must have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from loadswing.functions.values import as_column, quoted
+from loadswing.functions.values import as_column, quoted, row_hash
 from loadswing.sources.files import exists, read_note, write_note
 
 
@@ -44,12 +44,20 @@ def partition_names(rows: DataFrame, partition: Column | str) -> list[str]:
 
 @dataclass(frozen=True)
 class _PartitionedFolder:
+    """A table with one subfolder per value of the column `partition`.
+
+    With `regroup`, rows are shuffled into equal ranges of partitions before a write. A busy day is
+    then written by many tasks, and no task leaves a small file in every folder. It is not worth the
+    shuffle where a write fills only a few folders.
+    """
+
     spark: SparkSession
     path: str
     schema: StructType | str
     partition: str
+    regroup: bool = True
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions without listing the others."""
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         declared = declared.toNullable()
@@ -63,10 +71,11 @@ class _PartitionedFolder:
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"
 
-    def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
-        """Replace the folders that `rows` fall into. Large ones are written by many tasks."""
-        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    def _overwrite(self, rows: DataFrame, *subfolders: str, mode: str = "dynamic") -> None:
+        """Replace the folders that `rows` fall into, or in `static` mode all of them."""
+        if self.regroup:
+            rows = rows.repartitionByRange(self.partition, row_hash(rows.schema))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self.partition, *subfolders).parquet(self.path)
 
 
@@ -82,18 +91,21 @@ class RevisableTable(_PartitionedFolder):
     """A table that is changed by rewriting some of its partitions.
 
     The new content is staged in full before any partition is replaced. If the job stops while
-    replacing them, the next use of the table finishes that from the staged copy.
+    replacing them, `read` takes those partitions from the staged copy, and the next revision first
+    finishes replacing them.
     """
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        self._publish_staged()
-        return super().read(partitions)
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        stored, pending = super().read(partitions), self._pending_change()
+        if pending is None:
+            return stored
+        name = F.col(self.partition).cast("string")
+        rows = stored.where(~name.isin(pending["partitions"])).unionByName(self._staged_rows())
+        return rows if partitions is None else rows.where(name.isin(*partitions))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition).parquet(self.path)
+        self._overwrite(rows, mode="static")
 
     def revise(
         self,
@@ -106,10 +118,11 @@ class RevisableTable(_PartitionedFolder):
         Repeating the latest `change_id` does nothing, so a revision that adds to what is stored
         takes effect once even if its batch is replayed.
         """
-        stored = self.read(partitions)
+        self._publish_staged()
         change = uuid.uuid4().hex if change_id is None else str(change_id)
         if not partitions or change == read_note(self.spark, f"{self.path}/_published"):
             return
+        stored = self.read(partitions)
         revised = revision(stored).to(stored.schema)
         revised.write.parquet(f"{self.path}/_staging/rows", mode="overwrite")
         write_note(self.spark, f"{self.path}/_staged", {"change": change, "partitions": partitions})
@@ -127,11 +140,19 @@ class RevisableTable(_PartitionedFolder):
             lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows),
         )
 
-    def _publish_staged(self) -> None:
+    def _pending_change(self) -> dict | None:
         staged = read_note(self.spark, f"{self.path}/_staged")
-        if staged is None or staged["change"] == read_note(self.spark, f"{self.path}/_published"):
+        published = read_note(self.spark, f"{self.path}/_published")
+        return staged if staged and staged["change"] != published else None
+
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staging/rows")
+
+    def _publish_staged(self) -> None:
+        staged = self._pending_change()
+        if staged is None:
             return
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staging/rows")
+        rows = self._staged_rows()
         replaced = {name for name in staged["partitions"] if exists(self.spark, self._folder(name))}
         self._overwrite(rows)
         if replaced:

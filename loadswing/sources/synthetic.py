@@ -36,7 +36,7 @@ def generate_readings(
     slots = (
         units.select("unit", F.explode(run_numbers).alias("run_number"))
         .withColumn("_first", F.explode(portions))
-        .repartition(*RUN, "_first")
+        .repartition(units.sparkSession.sparkContext.defaultParallelism, *RUN, "_first")
         .withColumn("_minute", F.explode(F.sequence(first, last)))
     )
     digest = F.md5(F.concat_ws(":", F.lit(seed), *RUN, minute))

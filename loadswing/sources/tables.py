@@ -9,6 +9,9 @@ READING_COLUMNS = (
     "reading_id bigint, local_time timestamp_ntz, unit string, run_number bigint, mwsel double"
 )
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 2**30
+
 # The tables that can also be read as streams, which cannot infer a schema.
 SCHEMAS = {
     "load_readings": f"{READING_COLUMNS}, received_at timestamp_ntz, remark string",
@@ -46,6 +49,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

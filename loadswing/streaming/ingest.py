@@ -36,7 +36,7 @@ class CsvIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.lines = BatchLog(spark, f"{output}/csv_lines", _LINE, "table")
+        self.lines = BatchLog(spark, f"{output}/csv_lines", _LINE, "table", regroup=False)
         self.manifest = RevisableTable(spark, f"{output}/manifest", _MANIFEST, "first_batch")
 
     def prepare(self, feed: DataFrame) -> DataFrame:

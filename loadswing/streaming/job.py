@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadswing.sources.files import short_lived_scratch
+
 
 class StreamJob(ABC):
     """Applies each micro-batch to tables under `output`, where its checkpoint lies too.
@@ -33,7 +35,12 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Process a batch at `every` interval, or else all that is there now and then stop."""
-        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.apply_batch)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                self.apply_batch(batch, batch_id)
+
+        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(apply)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
         if every is None:
             return writer.trigger(availableNow=True).start()

@@ -89,10 +89,14 @@ def test_cleaning_refuses_a_wrong_schema(spark, tmp_path):
 def test_fixes_may_come_in_any_batches_and_twice(spark, awkward_fleet, tmp_path):
     fixes = read_table(spark, awkward_fleet, "reading_fixes")
     table = FixedReadings(spark, str(tmp_path))
-    table.start_from(clean(read_readings(spark, awkward_fleet)))
+    readings = clean(read_readings(spark, awkward_fleet))
+    table.start_from(readings)
     for part in (1, 0, 1):
         table.merge(fixes.where(F.col("fix_id") % 2 == part), batch_name=str(part))
-    assert_same_rows(table.read(), stated("merge_reading_fixes", awkward_fleet))
+    expected = stated("merge_reading_fixes", awkward_fleet)
+    assert_same_rows(table.read(), expected)
+    table.start_from(readings)
+    assert_same_rows(table.read(), expected)
     quarantine = spark.read.parquet(str(tmp_path / "fix_quarantine")).collect()
     assert len({row.fix_id for row in quarantine}) == len(quarantine)
     assert {row.reason for row in quarantine} == {"missing_key", "unknown_kind", "missing_load"}
@@ -113,6 +117,8 @@ def test_a_revision_cut_off_while_publishing_is_finished_once(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(RevisableTable, "_overwrite", lose_a_partition_and_stop)
         table.revise(["1", "2"], add_one_and_empty_the_second, change_id=7)
+    assert_same_rows(table.read(), [(11, 1), (30, 3)])
+    assert_same_rows(table.read(["2", "3"]), [(30, 3)])
     table.revise(["1", "2"], add_one_and_empty_the_second, change_id=7)
     assert_same_rows(spark.read.parquet(table.path), [(11, 1), (30, 3)])
 

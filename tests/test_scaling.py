@@ -20,6 +20,7 @@ from loadswing.operators.kernels import map_chunks, pick
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.setpoints import with_floored_sum
 from loadswing.settings import Series
+from loadswing.sources.files import SHARED_FOLDER_SETTING, materialize, short_lived_scratch
 from loadswing.sources.tables import read_readings
 from tests.helpers import assert_same_rows, table_of
 
@@ -139,6 +140,17 @@ def test_components_of_a_long_chain_and_a_wide_star(session):
     assert_same_rows(least_connected(graph, "site"), expected)
 
 
+def test_scratch_lies_in_the_shared_folder_and_a_batch_removes_only_its_own(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    lasting = materialize(session.range(3), "lasting")
+    with short_lived_scratch(session):
+        materialize(lasting, "brief")
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 3
+
+
 @pytest.mark.parametrize("operator", [count_cycles, detect_cycles])
 def test_ordinary_runs_take_one_shuffle_one_sort_and_no_python(spark, data_dir, operator):
     plan = plan_of(operator(read_readings(spark, str(data_dir / "sf0.001"))))
