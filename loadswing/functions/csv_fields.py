@@ -1,7 +1,7 @@
 """The dialect of the plants' CSV exports, as expressions over one line.
 
 Spark's own CSV reader binds a schema by position, trims, and guesses at malformed values. Exports
-vary in layout from file to file and must be judged strictly, line by line.
+vary in layout from file to file and must be checked strictly, line by line.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ def load_exports(spark: SparkSession, input_folder: str, output: str) -> LoadedL
 
 
 def destination() -> Column:
-    """The table that a judged line belongs in."""
+    """The table that a parsed line belongs in."""
     return F.when(F.isnull("reason"), "readings").otherwise("quarantine")
 
 

@@ -55,11 +55,11 @@ class FixedReadings:
     def merge(self, fixes: DataFrame, batch_name: str) -> None:
         """Rewrite the days that `fixes` name. Unusable fixes go to `fix_quarantine`."""
         require_columns(fixes, _FIX)
-        judged = fixes.withColumn("reason", unusable_reason())
-        unusable = judged.where(F.isnotnull("reason")).distinct()
+        checked = fixes.withColumn("reason", unusable_reason())
+        unusable = checked.where(F.isnotnull("reason")).distinct()
         replace_table(unusable, f"{self.output}/fix_quarantine/batch={batch_name}")
 
-        days = partition_names(judged.where(F.isnull("reason")), day_of("local_time"))
+        days = partition_names(checked.where(F.isnull("reason")), day_of("local_time"))
         self.applied.revise(days, lambda known: _by_day(winning_fixes(union_all([known, fixes]))))
         self.readings.revise(days, lambda stored: apply_fixes(stored, self.applied.read(days)))
 

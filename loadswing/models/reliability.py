@@ -30,7 +30,7 @@ _FIT = "unit_model string, runs bigint, failures bigint, weibull_shape double, w
 def trip_risk(
     readings: DataFrame, units: DataFrame, log: DataFrame, held_out_from: date
 ) -> DataFrame:
-    """The `risk` that each run of a registered unit trips, judged at its start.
+    """The `risk` that each run of a registered unit trips, as known at its start.
 
     A logistic regression weighs the unit's wear since its last overhaul, how hard it usually
     cycles, and how often it has tripped.

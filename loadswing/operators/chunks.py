@@ -7,6 +7,12 @@ The cuts are placed on marks: a thin, hash-chosen selection of the rows' positio
 partitioner would draw. Every mark is a real row, so reaching `k` marks past a cut takes in at least
 `k` rows. That gives each chunk the neighbouring rows that frames, `lag` and `lead` need, within the
 same single shuffle. Marks only decide where the work is divided; every row is processed.
+
+An operator that needs each row's predecessor reads:
+
+    chunks = Chunks.of(rows, keys, order, behind=1)
+    spread = chunks.spread(rows)
+    result = own_rows(spread.withColumn("previous", F.lag("value").over(chunks.window())))
 """
 
 from __future__ import annotations
@@ -63,6 +69,7 @@ class Chunks:
         behind: int = 0,
         ahead: int = 0,
         mark_by: Sequence[str] | None = None,
+        scale: int = 1,
         staggered: bool = False,
     ) -> Chunks:
         """Find cuts for the series of `rows` in one pass over their key and order columns.
@@ -73,10 +80,11 @@ class Chunks:
 
         Marks are chosen by a hash of `mark_by`, by default the keys and the order. Where the order
         is costly to derive, naming source columns lets Spark pick the marks before that work.
-        `staggered` moves every cut by half a chunk, for work that must get across the usual ones.
+        For a later pass that must get across the usual cuts, `scale` makes the chunks larger and
+        `staggered` moves every cut by half a chunk.
         """
         whole = cls(tuple(keys), tuple(order))
-        least_rows = _least_chunk_rows(rows.sparkSession)
+        least_rows = _least_chunk_rows(rows.sparkSession) * scale
         stride = min(_MARKS_PER_CHUNK, least_rows)
         draw = uniform_hash(*(mark_by or (*keys, *order))).alias("_draw")
         marks = rows.select(*keys, whole._position(), draw)

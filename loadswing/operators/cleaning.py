@@ -50,8 +50,8 @@ def left_out(readings: DataFrame, kept: DataFrame) -> DataFrame:
         .when(finite_or_null("mwsel").isNull(), "missing_load")
         .when(F.col("reading_id") != F.col("_kept_id"), "superseded")
     )
-    judged = lookup(readings, winners, READING_KEY).withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).drop("_kept_id")
+    checked = lookup(readings, winners, READING_KEY).withColumn("reason", reason)
+    return checked.where(F.isnotnull("reason")).drop("_kept_id")
 
 
 def quality_report(readings: DataFrame, units: DataFrame) -> DataFrame:

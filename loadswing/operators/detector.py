@@ -38,6 +38,17 @@ DERIVED_SCHEMA = (
 DERIVED_COLUMNS = tuple(column.split()[0] for column in DERIVED_SCHEMA.split(","))
 FALL_COLUMNS = ("max_group", "min_mwsel", "partial_drop", "cycle_type")
 
+# These depend on the whole series so far, which takes a second pass over the series that are cut.
+_HISTORY_COLUMNS = {
+    "running_avg",
+    "running_std",
+    "zscore",
+    "cycle_group",
+    "max_group",
+    "partial_drop",
+    "cycle_type",
+}
+
 # A row ends a cycle if the next one is a peak, which the row after that decides.
 LOOK_AHEAD = 2
 
@@ -55,7 +66,9 @@ def detect_cycles(
     steady, and its other derived columns are null.
     """
     chunks, rows = mark_turns(readings, series, rules)
-    events = _with_history(own_rows(rows), chunks, series, rules, derived)
+    events = own_rows(rows)
+    if _HISTORY_COLUMNS.intersection(derived):
+        events = _with_history(events, chunks, series, rules)
     strays = (
         readings.where(~all_present(*series.keys))
         .drop(*derived)
@@ -102,6 +115,7 @@ def with_turns(rows: DataFrame, in_order: WindowSpec, value: str, rules: CycleRu
 
 
 def frame_statistics(value: str, in_order: WindowSpec, frame_rows: int) -> dict[str, Column]:
+    """The statistics of the `frame_rows` rows that end with each row. Nulls take up a place."""
     frame = in_order.rowsBetween(1 - frame_rows, Window.currentRow)
     return {
         "rolling5_avg": F.avg(value).over(frame),
@@ -204,13 +218,8 @@ def _finite_value(series: Series) -> Column:
     return finite_or_null(F.col(series.value).cast("double"))
 
 
-def _with_history(
-    rows: DataFrame, chunks: Chunks, series: Series, rules: CycleRules, derived: Sequence[str]
-) -> DataFrame:
-    """Add the columns that depend on the whole series so far, if `derived` asks for any."""
-    history = {"running_avg", "running_std", "zscore", "cycle_group", *FALL_COLUMNS} - {"min_mwsel"}
-    if history.isdisjoint(derived):
-        return rows
+def _with_history(rows: DataFrame, chunks: Chunks, series: Series, rules: CycleRules) -> DataFrame:
+    """Add `_HISTORY_COLUMNS` to marked rows."""
     rows = with_running(
         rows,
         chunks,

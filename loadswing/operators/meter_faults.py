@@ -29,13 +29,13 @@ def sampling_gaps(clean: DataFrame, factor: int = 3) -> DataFrame:
     gap = F.col("gap_micros")
     spans = own_rows(with_previous(rows, chunks)).where(gap.isNotNull())
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_micros)")
-    judged = spans.withColumn("_usual", median.over(Window.partitionBy(*chunks.partition)))
+    checked = spans.withColumn("_usual", median.over(Window.partitionBy(*chunks.partition)))
     if chunks.any_cut:
         # One row per cut run, so fewer than `MAX_CHUNKS`.
         medians = F.broadcast(_lower_medians(spans.where(F.isnotnull(CHUNK))))
-        judged = judged.join(medians, list(RUN), "left")
-        judged = judged.withColumn("_usual", F.coalesce("_median", "_usual"))
-    return judged.where(gap > factor * F.col("_usual")).select(
+        checked = checked.join(medians, list(RUN), "left")
+        checked = checked.withColumn("_usual", F.coalesce("_median", "_usual"))
+    return checked.where(gap > factor * F.col("_usual")).select(
         *RUN,
         F.col("previous_time").alias("gap_start"),
         F.col("local_time").alias("gap_end"),

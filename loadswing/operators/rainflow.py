@@ -25,6 +25,9 @@ from loadswing.sources.files import materialize
 # The exponent of the material's fatigue curve; 3 is customary for welded steel.
 FATIGUE_EXPONENT = 3
 
+# Nested cycles close one chunk per pass, so a stubborn residue gets larger chunks, up to a point.
+_LARGEST_CHUNK_SCALE = 16
+
 
 def single_cycles(clean: DataFrame) -> DataFrame:
     """One row per cycle of each run: `low_mw`, `high_mw`, and whether it is `closed` or a half.
@@ -33,8 +36,9 @@ def single_cycles(clean: DataFrame) -> DataFrame:
     """
     points, counted = clean.select(*CLEAN_READINGS.columns), []
     for attempt in count():
-        # A cycle that one pass leaves split by a cut lies within a chunk of the next.
-        chunks = Chunks.of(points, RUN, CLEAN_READINGS.order, staggered=attempt % 2 == 1)
+        # Cuts alternate between two places, so that no cycle stays split by one.
+        scale = min(4**attempt, _LARGEST_CHUNK_SCALE)
+        chunks = Chunks.of(points, RUN, ["local_time"], scale=scale, staggered=attempt % 2 == 1)
         found = map_chunks(
             chunks.spread(points), chunks, _close_cycles, "previous_mw double, closed boolean"
         )

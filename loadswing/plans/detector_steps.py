@@ -56,7 +56,7 @@ def zscore_running(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def zscore_rolling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each load's z-score within its frame, on which the trend is judged."""
+    """Each load's z-score within its frame, on which the trend rests."""
     return _readings_with(spark, sf_dir, "zscore5")
 
 

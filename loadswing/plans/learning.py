@@ -16,7 +16,7 @@ from loadswing.operators.cleaning import clean
 from loadswing.operators.summaries import count_cycles
 from loadswing.sources.tables import read_log, read_readings, read_table, read_units
 
-# Predictive models learn from what came before this day, and can be judged on the rest.
+# Predictive models learn from what came before this day, and can be tested on the rest.
 HELD_OUT_FROM = date(2025, 3, 24)
 
 

@@ -1,3 +1,3 @@
 SELECT file_id, line_no, local_time, unit, run_number, mwsel
-FROM {judged_lines}
+FROM {parsed_lines}
 WHERE reason IS NULL

@@ -1 +1 @@
-SELECT file_id, line_no, reason, raw_line FROM {judged_lines} WHERE reason IS NOT NULL
+SELECT file_id, line_no, reason, raw_line FROM {parsed_lines} WHERE reason IS NOT NULL

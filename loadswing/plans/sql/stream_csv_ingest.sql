@@ -7,5 +7,5 @@ FROM (
     FROM csv_exports
     GROUP BY file_name, coalesce(csv_text, '')
 )
-LEFT JOIN {judged_lines} ON file_id = first_file_id
+LEFT JOIN {parsed_lines} ON file_id = first_file_id
 GROUP BY ALL

@@ -17,6 +17,11 @@ EXPORTED_READINGS = Series(tiebreakers=("file_id", "file_name", "line_no"))
 # A file up to this size is read by one task. A larger one is split, which takes an extra pass.
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# What every line becomes: a reading, or else the reason why not and its text.
+LINE_SCHEMA = (
+    "local_time timestamp_ntz, unit string, run_number bigint, mwsel double, "
+    "extras map<string, string>, reason string, raw_line string"
+)
 _READING_COLUMNS = (*csv_fields.HEADER_NAMES.values(), "extras")
 _REJECT_COLUMNS = ("reason", "raw_line")
 
@@ -24,7 +29,7 @@ _REJECT_COLUMNS = ("reason", "raw_line")
 def read_exports(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Judge every non-empty line after the header of each file; see `accepted` and `rejected`.
+    """Parse every non-empty line after the header of each file; see `accepted` and `rejected`.
 
     Lines are identified by `file_name` and `line_no`. A file called `<number>.csv` also has that
     number as its `file_id`.
@@ -34,11 +39,11 @@ def read_exports(
     identity = (number.alias("file_id"), name)
 
     small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    lines = judge_files(small.select(*identity, F.col("value").alias("csv_text")))
+    lines = parse_files(small.select(*identity, F.col("value").alias("csv_text")))
     large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if large.isEmpty():
         return lines
-    return lines.unionByName(_judge_lines(_number_split_lines(large, identity)))
+    return lines.unionByName(_parse_lines(_number_split_lines(large, identity)))
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +59,13 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
     """`read_exports` for files held in a column `csv_text`. The other columns identify the file."""
     identity = files.drop("csv_text").columns
     headed = _with_header(files, F.regexp_extract("csv_text", r"\A([^\n]*?)\r?\n", 1))
     lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "raw_line")
     numbered = headed.select(*identity, "_names", "_places", lines)
-    return _judge_lines(numbered.withColumn("line_no", F.col("line_no").cast("long") + 1))
+    return _parse_lines(numbered.withColumn("line_no", F.col("line_no").cast("long") + 1))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -112,7 +117,8 @@ def _number_split_lines(lines: DataFrame, identity: tuple[Column, ...]) -> DataF
     return joined.select("file_id", "file_name", "_names", "_places", line_no, "raw_line")
 
 
-def _judge_lines(lines: DataFrame) -> DataFrame:
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn numbered lines that know their file's header into rows of `LINE_SCHEMA`."""
     fields, names, places = F.col("_fields"), F.col("_names"), F.col("_places")
     texts = {
         name: csv_fields.unless_missing(F.get(fields, places[at]))
@@ -146,7 +152,7 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
         *(F.when(F.isnull("reason"), value).alias(name) for name, value in reading.items()),
         "reason",
         F.when(F.isnotnull("reason"), F.col("raw_line")).alias("raw_line"),
-    )
+    ).cast(f"struct<{LINE_SCHEMA}>")
     # Spark would parse the line anew in each later filter on these columns, but not past `inline`.
     identity = lines.drop("_names", "_places", "raw_line").columns
     return parsed.select(*identity, F.inline(F.array(verdict)))

@@ -10,15 +10,14 @@ from loadswing.functions.values import all_present, finite_or_null
 from loadswing.jobs.csv_load import LoadedLines, destination, split_stored
 from loadswing.operators.cleaning import READING_KEY
 from loadswing.operators.joins import union_all
-from loadswing.sources.csv_reader import judge_files
+from loadswing.sources.csv_reader import LINE_SCHEMA, parse_files
 from loadswing.sources.files import materialize
 from loadswing.sources.stored import BatchLog, RevisableTable, partition_names, replace_table
 from loadswing.streaming.job import StreamJob
 
 _READING = "unit string, run_number bigint, local_time timestamp_ntz, mwsel double"
 _LINE = (
-    f"file_key string, file_name string, line_no bigint, {_READING}, extras map<string, string>, "
-    "reason string, raw_line string, table string, batch bigint"
+    f"file_key string, file_name string, line_no bigint, {LINE_SCHEMA}, table string, batch bigint"
 )
 _MANIFEST = (
     "first_file_id bigint, file_name string, deliveries bigint, accepted_lines bigint, "
@@ -30,8 +29,9 @@ _MANIFEST = (
 class CsvIngestStream(StreamJob):
     """Loads deliveries (`file_id`, `file_name`, `csv_text`) into `csv_lines` and a `manifest`.
 
-    A file is known by a digest of its name and whole text. Delivering it again only raises its
-    count in the manifest.
+    They come from a landing folder: of CSV files through `stream_exports`, or of Parquet files of
+    deliveries through `stream_table`. A file is known by a digest of its name and whole text, and
+    delivering it again only raises its count in the manifest.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -54,8 +54,8 @@ class CsvIngestStream(StreamJob):
         files = files.join(known, "file_key", "left").fillna({"first_batch": batch_id})
         files = materialize(files, "deliveries")
         unseen = files.where(F.col("first_batch") == batch_id)
-        judged = judge_files(unseen.select("file_key", "file_name", "csv_text"))
-        self.lines.append(judged.withColumn("table", destination()), batch_id)
+        lines = parse_files(unseen.select("file_key", "file_name", "csv_text"))
+        self.lines.append(lines.withColumn("table", destination()), batch_id)
 
         is_accepted = F.col("table") == "readings"
         loaded = self.lines.read().where(F.col("batch") == batch_id)

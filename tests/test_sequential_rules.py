@@ -51,11 +51,11 @@ def test_rainflow_histogram(session, awkward_fleet, cycles):
     assert_same_rows(wear.rainflow_cycles(session, awkward_fleet), expected)
 
 
-def test_rainflow_with_residues_longer_than_a_chunk(coarse):
-    widening = [float((-1) ** n * n) for n in range(1200)]
+def test_rainflow_with_residues_longer_than_the_largest_chunk(strained):
+    widening = [float((-1) ** n * n) for n in range(340)]
     loads = {"widening": widening, "unwound": [*widening[::-1], 5000.0], "flat": [3.0] * 900}
     expected = [(unit, 1, *cycle) for unit in loads for cycle in brute_force.rainflow(loads[unit])]
-    assert_same_rows(single_cycles(readings_of(coarse, loads)).drop("local_time"), expected)
+    assert_same_rows(single_cycles(readings_of(strained, loads)).drop("local_time"), expected)
 
 
 def test_rainflow_matrix(spark, awkward_fleet, cycles):
