@@ -45,6 +45,7 @@ _READING_STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments`, or else the process's own arguments, name."""
     options = _parser().parse_args(arguments)
     options.command(build_session(options.master), options)
 
@@ -146,6 +147,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[SparkSession, Namespace], None], *paths: str) -> ArgumentParser:
+        """A subcommand that takes its name and help from `command`, and `paths` as arguments."""
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(command=command)

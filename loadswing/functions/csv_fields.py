@@ -42,6 +42,7 @@ def split_fields(line: Column) -> Column:
 
 
 def header_names(first_line: Column) -> Column:
+    """The fields of a file's first line, without a byte order mark."""
     return split_fields(F.regexp_replace(first_line, r"\A\uFEFF", ""))
 
 
@@ -70,16 +71,20 @@ def extra_fields(fields: Column, names: Column, places: Column) -> Column:
 
 
 def unless_missing(field: Column) -> Column:
+    """The field, or null if it is one of `MISSING_TOKENS`."""
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def parse_time(field: Column) -> Column:
+    """A real yyyy-MM-dd HH:mm:ss with up to six decimals; null for anything else."""
     return F.when(field.rlike(_TIME), field.try_cast("timestamp_ntz"))
 
 
 def parse_integer(field: Column) -> Column:
+    """An optionally signed 64-bit integer; null for anything else."""
     return F.when(field.rlike(_INTEGER), field.try_cast("long"))
 
 
 def parse_number(field: Column) -> Column:
+    """A decimal number with optional sign and exponent, or inf or -inf; null for anything else."""
     return F.when(field.rlike(_NUMBER), field.try_cast("double"))

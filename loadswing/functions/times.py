@@ -23,14 +23,17 @@ def micros(span: timedelta) -> int:
 
 
 def interval(span: timedelta) -> Column:
+    """A span that can be added to a time, or compared with the difference of two."""
     return F.expr(f"INTERVAL {micros(span)} MICROSECONDS")
 
 
 def plant_time(text: str) -> Column:
+    """A constant time, given as a date or as a date and time."""
     return F.lit(text).cast("timestamp_ntz")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The exact number of microseconds from `start` to `end`."""
     return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * SECOND).cast("long")
 
 
@@ -45,6 +48,7 @@ def from_micros(count: Column | str) -> Column:
 
 
 def floor_micros(count: Column | str, step: int) -> Column:
+    """The greatest multiple of `step` that is not above `count`, also before 1970."""
     return as_column(count) - F.pmod(as_column(count), F.lit(step))
 
 

@@ -35,6 +35,7 @@ def finite_or_null(value: Column | str) -> Column:
 
 
 def all_present(*names: str) -> Column:
+    """Whether none of the named columns is null."""
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in names))
 
 

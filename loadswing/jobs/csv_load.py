@@ -33,6 +33,8 @@ def destination() -> Column:
 
 
 def split_stored(lines: DataFrame) -> LoadedLines:
+    """The two tables within stored lines that have their `destination` as the column `table`."""
+
     def table(name: str) -> DataFrame:
         return lines.where(F.col("table") == name).drop("table")
 

@@ -64,6 +64,7 @@ class FixedReadings:
         self.readings.revise(days, lambda stored: apply_fixes(stored, self.applied.read(days)))
 
     def read(self) -> DataFrame:
+        """The readings as fixed so far. `fix_id` is null on those that no fix has set."""
         return self.readings.read().drop("day")
 
 

@@ -71,6 +71,7 @@ def _disturbed_readings(clean: DataFrame) -> DataFrame:
 
 
 def _spell(readings: DataFrame) -> DataFrame:
+    """Reduce each disturbance to at most `_SLICES` mean depths, and those to its `pattern`."""
     before = F.col("_so_far.total") - 1
     part = F.floor(_SLICES * before / (before + F.col("_to_go.total"))).alias("_slice")
     slices = readings.groupBy(*_EPISODE, part).agg(

@@ -98,6 +98,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 
 def _grow_tree(table: pa.Table, levels: int, seed: int) -> _Tree:
+    """Halve the shapes of `table` `levels` times."""
     shapes, jitter = _matrix(table), table["draw"].to_numpy() * _JITTER
     generator = np.random.default_rng(seed)
     directions, medians = np.zeros((2**levels, SLICES)), np.zeros(2**levels)
@@ -115,6 +116,7 @@ def _grow_tree(table: pa.Table, levels: int, seed: int) -> _Tree:
 
 
 def _leaves(table: pa.Table, tree: _Tree, levels: int) -> np.ndarray:
+    """The node at the bottom of `tree` that each shape falls into."""
     shapes, jitter = _matrix(table), table["draw"].to_numpy() * _JITTER
     (directions, medians), nodes = tree, np.ones(len(shapes), dtype=np.int64)
     for _ in range(levels):

@@ -16,6 +16,7 @@ from loadswing.sources.files import materialize
 
 
 def is_held_out(time: str, held_out_from: date) -> Column:
+    """Whether a row is too recent to be learnt from."""
     return F.col(time) >= plant_time(str(held_out_from))
 
 

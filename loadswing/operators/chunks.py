@@ -104,6 +104,7 @@ class Chunks:
 
     @property
     def any_cut(self) -> bool:
+        """Whether any series needs cutting. If not, operators can skip their work across cuts."""
         return self.ranges is not None
 
     @property

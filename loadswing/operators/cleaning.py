@@ -19,6 +19,7 @@ LATE_AFTER = timedelta(hours=1)
 
 
 def is_valid() -> Column:
+    """Whether a reading has a unit, a run, a time and a finite load, which may be negative."""
     return all_present(*READING_KEY) & is_finite("mwsel")
 
 

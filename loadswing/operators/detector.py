@@ -187,7 +187,9 @@ def grade_turns(
 ) -> DataFrame:
     """Grade the output of `with_row_tally`; keep only the falls and each chunk's last row.
 
-    `variant` names columns that tell apart several markings of the same series.
+    `variant` names columns that tell apart several markings of the same series. With
+    `carry_trough`, the latest turning point is carried along like the peak, and a cycle's last row
+    is graded by it if it is a trough.
     """
     chunks = replace(chunks, keys=(*chunks.keys, *variant))
     is_peak, is_trough, is_last = map(F.isnotnull, ("max_mwsel", "min_mwsel", "readings"))
@@ -207,7 +209,7 @@ def grade_turns(
         # A peak follows every fall, so at most one fall per chunk has its peak in an earlier chunk.
         # Only those falls and the chunks' last rows meet; all other rows stay apart by chunk.
         apart = F.when(F.col("max_group").isNotNull() & ~is_last, F.col(CHUNK))
-        seams = so_far(Window.partitionBy(*chunks.keys, apart).orderBy(*chunks.sort_order()))
+        seams = so_far(Window.partitionBy(*chunks.keys, apart).orderBy(CHUNK, is_last))
         falls = falls.withColumns({name: F.last(name, True).over(seams) for name in carried})
     if carry_trough:
         falls = falls.withColumns({name: F.col("_turn")[name] for name in ("min_mwsel", value)})

@@ -88,4 +88,5 @@ def site_load_curve(
 
 
 def sited_units(units: DataFrame) -> DataFrame:
+    """The units whose site the register knows."""
     return units.where(F.isnotnull("site_id")).select("unit", "site_id")

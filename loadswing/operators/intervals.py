@@ -16,6 +16,7 @@ LONGEST_BRIDGED = timedelta(minutes=10)
 
 
 def spread_clean(clean: DataFrame, behind: int = 0, ahead: int = 0) -> tuple[Chunks, DataFrame]:
+    """Spread clean readings over chunks that each see `behind` and `ahead` further rows."""
     chunks = Chunks.of(clean, CLEAN_READINGS.keys, CLEAN_READINGS.order, behind=behind, ahead=ahead)
     return chunks, chunks.spread(clean)
 
@@ -39,8 +40,10 @@ def intervals(clean: DataFrame) -> DataFrame:
 
 
 def load_change() -> Column:
+    """The change of load over a row's interval."""
     return F.col("mwsel") - F.col("previous_mw")
 
 
 def is_bridged() -> Column:
+    """Whether a row's interval is short enough to assume that the unit ran through it."""
     return F.col("gap_micros") <= micros(LONGEST_BRIDGED)

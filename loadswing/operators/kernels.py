@@ -38,6 +38,7 @@ def map_chunks(rows: DataFrame, chunks: Chunks, kernel: Kernel, adds: str = "")
 
 
 def each_chunk(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first row of each chunk that a kernel gets, and the row after its last."""
     return zip(bounds[:-1].tolist(), bounds[1:].tolist())
 
 

@@ -107,6 +107,7 @@ def _lower_medians(spans: DataFrame) -> DataFrame:
 
 
 def _with_spikes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add `is_spike` and `despiked_mw`. A reading short of neighbours is never a spike."""
     offsets = range(-SPIKE_REACH, SPIKE_REACH + 1)
     near = {f"_near_{at}": F.lead("mwsel", by).over(in_order) for at, by in enumerate(offsets)}
     loads, middle = [F.col(name) for name in near], F.col("_middle")

@@ -77,6 +77,7 @@ def _segment(pieces: DataFrame, chunks: Chunks, penalty: float) -> DataFrame:
 
 
 def _segment_chunks(penalty: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Both searches. A segment's `_cost` is on its first piece; `_merged` counts input rows."""
     given = [table[name].to_numpy() for name in ("readings", "level_mw", "_squares")]
     blocks = [np.arange(start, end, _BLOCK_ROWS) for start, end in each_chunk(bounds)]
     block_bounds = np.concatenate([*blocks, bounds[-1:]])

@@ -78,6 +78,7 @@ def _follow(loads: Sequence[float], rows: Sequence[int], band: float) -> _Outcom
 
 
 def _memories(band: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """The one or two readings that stand for each chunk."""
     loads = table["mwsel"].to_numpy().tolist()
     memories = [_follow(loads, range(*chunk), band)[1] for chunk in each_chunk(bounds)]
     return pick(table, np.concatenate(memories))
@@ -98,6 +99,7 @@ def _replays(band: float, memories: pa.Table, bounds: np.ndarray) -> pa.Table:
 
 
 def _reversals(band: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """The extreme reading of every reversal that one of the chunk's own readings confirms."""
     loads = table["mwsel"].to_numpy().tolist()
     followed = [_follow(loads, range(*chunk), band) for chunk in each_chunk(bounds)]
     pairs = [pair for outcome in followed for pair in outcome.confirmed]

@@ -51,6 +51,7 @@ class Running:
         return replace(self, entire=True, combine=lambda of_series, _: of_series)
 
     def frame(self, window: WindowSpec) -> WindowSpec:
+        """The part of an ordered window that this aggregate covers."""
         end = Window.unboundedFollowing if self.entire else Window.currentRow
         return window.rowsBetween(Window.unboundedPreceding, end)
 
@@ -61,6 +62,8 @@ class Running:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Running:
+        """An aggregate that can be applied to its own results, such as a sum or a maximum."""
+
         def over(values: Column, frame: WindowSpec) -> Column:
             return aggregate(values).over(frame)
 
@@ -116,6 +119,7 @@ class Running:
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -31,6 +31,7 @@ def summarize_events(events: DataFrame, *extras: Column, keys: Sequence[str] = R
 
 
 def with_start_stop(counts: DataFrame) -> DataFrame:
+    """Add to each run's counts the full cycle of its own start and stop."""
     return counts.withColumn("qty_full_cycles", F.col("qty_full_cycles") + START_STOP_CYCLES)
 
 

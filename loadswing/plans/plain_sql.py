@@ -19,4 +19,5 @@ def plain_sql(name: str) -> str:
 
 
 def stated_names() -> list[str]:
+    """The names of all statements: those of queries, and of the parts that they share."""
     return sorted(path.name.removesuffix(".sql") for path in _FOLDER.iterdir())

@@ -149,6 +149,7 @@ class RevisableTable(_PartitionedFolder):
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staging/rows")
 
     def _publish_staged(self) -> None:
+        """Replace the partitions of a change that is staged but not yet published, if any."""
         staged = self._pending_change()
         if staged is None:
             return

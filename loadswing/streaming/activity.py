@@ -87,6 +87,7 @@ class OperatingSessionStream(StreamJob):
 
 
 def _merge_windows(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored windows and the `added` moments as one table of statistics."""
     held = moments.of_statistics(*map(F.col, ("readings", "avg_mw", "std_mw", "min_mw", "max_mw")))
     both = stored.select("unit", "window_start", held.alias("_held"))
     both = both.join(added, ["unit", "window_start"], "full")

@@ -77,6 +77,7 @@ class CsvIngestStream(StreamJob):
         return self.manifest.read().drop("file_key", "first_batch")
 
     def loaded_lines(self) -> LoadedLines:
+        """The readings and the quarantined lines of all files loaded so far."""
         return split_stored(self.lines.read().drop("batch"))
 
 
