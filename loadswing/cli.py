@@ -33,7 +33,7 @@ _PATHS = {
     "tables": "the folder of input tables, such as load_readings.parquet",
     "fixes": "a Parquet table of corrections",
     "results": "the output folder of `analyze` or `refresh`",
-    "output": "the folder to write to",
+    "output": "the folder under which the results are kept",
 }
 _READING_STREAMS = {
     "alerts": CycleAlertStream,
@@ -128,7 +128,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries, and show its first rows or store all of them."""
     result = all_queries()[options.name](spark, options.tables)
     if options.output:
-        replace_table(result, options.output)
+        replace_table(result, f"{options.output}/{options.name}")
     else:
         result.show()
 
@@ -184,5 +184,5 @@ def _parser() -> ArgumentParser:
 
     query = add(_query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", help="the Parquet table to replace with the result")
+    query.add_argument("--output", help="a folder in which to store the result as the table NAME")
     return parser

@@ -82,6 +82,5 @@ def _export_folder(spark: SparkSession, folder: str) -> str:
 
 
 def _exported(readings: DataFrame) -> DataFrame:
-    path = f"{scratch_folder(readings.sparkSession, 'export')}/readings"
-    write_export(readings, path)
+    path = write_export(readings, scratch_folder(readings.sparkSession, "export"))
     return read_export(readings.sparkSession, path, readings.schema)

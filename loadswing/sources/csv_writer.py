@@ -27,15 +27,16 @@ _DIALECT = {
 }
 
 
-def write_export(readings: DataFrame, path: str) -> None:
-    """Replace the folder `path` with headered CSV files that hold one reading per line.
+def write_export(readings: DataFrame, output: str) -> str:
+    """Replace `csv_export` under `output` with headered CSV files, and return that folder.
 
-    Further columns follow the usual four. Nulls, empty text and numbers that are not finite become
-    empty fields, and line breaks in text become spaces.
+    Each reading is one line, and further columns follow the usual four. Nulls, empty text and
+    numbers that are not finite become empty fields, and line breaks in text become spaces.
     """
-    layout = _layout(readings.schema)
+    layout, path = _layout(readings.schema), f"{output}/csv_export"
     texts = readings.select(*(_as_field(field).alias(name) for name, field in layout.items()))
     texts.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    return path
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,8 +10,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_generating_analyzing_and_observing(spark, tmp_path, capsys):
-    exports, output = str(tmp_path / "exports"), str(tmp_path / "output")
-    main(["generate", exports])
+    exports, output = str(tmp_path / "csv_export"), str(tmp_path)
+    main(["generate", output])
     main(["analyze", exports, output])
     main(["observe", exports, "--min-peak", "5"])
     shown = capsys.readouterr().out.replace(" ", "").splitlines()
@@ -23,12 +23,12 @@ def test_generating_analyzing_and_observing(spark, tmp_path, capsys):
 @pytest.mark.parametrize(
     ("commands", "table"),
     [
-        (["export {tables} {out}/csv", "watch {out}/csv {out}"], "manifest"),
+        (["export {tables} {out}", "watch {out}/csv_export {out}"], "manifest"),
         (["clean {tables} {out}", "fix {tables}/reading_fixes.parquet {out} one"], "applied_fixes"),
         (["archive {tables} {out} --tolerance-mw 5"], "reading_archive"),
         (["backfill {tables} {out} 2025-03-16 2025-03-17"], "cycle_events"),
         (["stream {tables} {out} sessions --files-per-batch 1"], "operating_sessions"),
-        (["query {tables} start_types --output {out}/starts"], "starts"),
+        (["query {tables} start_types --output {out}"], "start_types"),
     ],
 )
 def test_command_stores_its_table(spark, awkward_fleet, tmp_path, commands, table):

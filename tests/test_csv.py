@@ -66,9 +66,10 @@ def test_an_export_reads_back_exactly_with_both_readers(strained, tmp_path):
     loads = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e7]
     rows = [(n, times[n % 3], text, -(2**63), loads[n % 4], text) for n, text in enumerate(texts)]
     readings = table_of(strained, rows, f"{READING_COLUMNS}, remark string")
-    path = str(tmp_path / "export")
-    write_export(readings.withColumn("unit", F.lit("replaced later")), path)
-    write_export(readings, path)
+    (tmp_path / "unrelated.txt").touch()
+    write_export(readings.withColumn("unit", F.lit("replaced later")), str(tmp_path))
+    path = write_export(readings, str(tmp_path))
+    assert (tmp_path / "unrelated.txt").exists()
     assert sorted(read_export(strained, path, readings.schema).collect()) == rows
     columns = ("bigint(extras.reading_id)", *readings.columns[1:-1], "extras.remark")
     assert sorted(accepted(read_exports(strained, path)).selectExpr(*columns).collect()) == rows
@@ -77,8 +78,8 @@ def test_an_export_reads_back_exactly_with_both_readers(strained, tmp_path):
 def test_the_layout_of_an_export(spark, tmp_path):
     rows = [(1, datetime(2025, 3, 3), "a\r\nb", 1, 2.5), (2, None, "", None, nan)]
     rows += [(3, datetime(2025, 3, 3, 0, 0, 0, 500), 'a"b', 1, inf)]
-    write_export(table_of(spark, rows, READING_COLUMNS).coalesce(1), str(tmp_path / "export"))
-    (file,) = (tmp_path / "export").glob("*.csv")
+    write_export(table_of(spark, rows, READING_COLUMNS).coalesce(1), str(tmp_path))
+    (file,) = (tmp_path / "csv_export").glob("*.csv")
     assert file.read_text().splitlines() == [
         "Local_time,Unit,RunNumber,MWSEL,reading_id",
         "2025-03-03 00:00:00,a  b,1,2.5,1",

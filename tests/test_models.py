@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from loadswing.models.regimes import label_regimes
 from loadswing.models.reliability import history_at_starts
 from loadswing.models.shapes import cluster_shapes, run_shapes, shape_oddness
 from loadswing.operators.cleaning import clean
-from loadswing.plans import learning
+from loadswing.plans import all_queries, learning
 from loadswing.plans.learning import HELD_OUT_FROM
 from loadswing.settings import RUN
 from loadswing.sources.tables import read_log, read_readings, read_table, read_units
@@ -258,6 +261,14 @@ def test_regimes_keep_their_meaning_on_a_mixed_fleet(spark, sample):
     assert regimes["hunting"].swing > 10 * regimes["high hold"].swing
 
 
+def test_an_empty_fleet_gives_empty_results(spark, awkward_fleet, tmp_path):
+    for table in Path(awkward_fleet).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    queries = [one for one in all_queries().values() if one.__module__ == learning.__name__]
+    with ThreadPoolExecutor(len(queries)) as pool:
+        assert all(pool.map(lambda query: query(spark, str(tmp_path)).isEmpty(), queries))
+
+
 def test_planted_dips_recur_whatever_their_length(session):
     loads, expected = {}, []
     for stretch, top in ((1, 50.0), (2, 120.0), (3, 400.0)):
