@@ -42,7 +42,7 @@ MAX_CHUNKS = 500_000
 # With fewer rows, staggered cuts could still part the same four neighbours.
 _LEAST_CHUNK_ROWS = 6
 _MARKS_PER_CHUNK = 128
-_MAX_FAN_OUT = 32
+_MAX_FAN_OUT = 16
 _POSITION = "_position"
 
 

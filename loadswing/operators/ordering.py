@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import all_present, quoted
-from loadswing.operators.chunks import Chunks, own_rows
-from loadswing.operators.running import Running, with_running
+from loadswing.operators.chunks import CHUNK, Chunks
 from loadswing.settings import RAW_READINGS, Series
 
 
@@ -27,18 +28,43 @@ def number_readings(readings: DataFrame, series: Series = RAW_READINGS) -> DataF
     rows = readings.withColumn("_trailing", leading_key.isNull())
     leading_rows = readings.agg(F.count(leading_key)).first()[0]
 
-    chunks = Chunks.of(rows, ["_trailing"], (*series.keys, *series.order), behind=1)
-    run = F.struct(*series.keys)
-    opens_run = ~run.eqNullSafe(F.lag(run).over(chunks.window()))
-    numbered = with_running(
-        own_rows(chunks.spread(rows).withColumn("_opens_run", opens_run)),
-        chunks,
-        _in_part=Running.count(),
-        _in_run=Running.sum_since(F.lit(1), F.col("_opens_run")),
+    chunks = Chunks.of(rows, ["_trailing"], (*series.keys, *series.order))
+    spread = chunks.spread(rows)
+    by_series = Window.partitionBy(*chunks.partition).orderBy(*map(F.asc_nulls_last, series.keys))
+    numbered = spread.withColumns(
+        {
+            "_place": F.row_number().over(chunks.window()).cast("long"),
+            "_series_start": F.rank().over(by_series),
+        }
     )
-    offset = F.when(F.col("_trailing"), leading_rows).otherwise(0)
+    in_table = F.col("_place") + F.when(F.col("_trailing"), leading_rows).otherwise(0)
+    in_series = F.col("_place") - F.col("_series_start") + 1
+    if chunks.any_cut:
+        # One row per chunk, so no more than `MAX_CHUNKS`.
+        earlier = F.broadcast(_rows_before(spread, chunks, series.keys))
+        numbered = numbered.join(earlier, list(chunks.partition), "left")
+        in_table += F.zeroifnull("_before")
+        in_series += F.zeroifnull(F.when(F.col("_series_start") == 1, F.col("_series_before")))
     return numbered.select(
         *map(quoted, readings.columns),
-        (F.col("_in_part") + offset).alias("table_position"),
-        F.when(all_present(*series.keys), F.col("_in_run.total")).alias("run_position"),
+        in_table.alias("table_position"),
+        F.when(all_present(*series.keys), in_series).alias("run_position"),
+    )
+
+
+def _rows_before(spread: DataFrame, chunks: Chunks, keys: Sequence[str]) -> DataFrame:
+    """For each chunk, the rows before it: all of them, and those of the series it continues."""
+
+    def in_earlier_chunks(*group: str) -> Column:
+        by_chunk = Window.partitionBy(*group).orderBy(CHUNK)
+        return F.sum("count").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+
+    return (
+        spread.groupBy(*chunks.partition, *keys)
+        .count()
+        .withColumn("_series_before", in_earlier_chunks(*keys))
+        .groupBy(*chunks.partition)
+        .agg(F.sum("count").alias("count"), F.max("_series_before").alias("_series_before"))
+        .withColumn("_before", in_earlier_chunks(*chunks.keys))
+        .drop("count")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ class Running:
     """A running aggregate, given in three parts.
 
     `over_rows` computes it over a frame of rows, `over_chunks` merges a frame of such results, and
-    `combine` merges an earlier result with a later one, neither of them null.
+    `combine` merges an earlier result with a later one, neither of them null. If order does not
+    matter to it, `over_group` gives a chunk's closing value without sorting the chunk.
     """
 
     over_rows: Callable[[WindowSpec], Column]
     over_chunks: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    over_group: Column | None = None
     exclusive: bool = False
     reverse: bool = False
     entire: bool = False
@@ -67,7 +70,8 @@ class Running:
         def over(values: Column, frame: WindowSpec) -> Column:
             return aggregate(values).over(frame)
 
-        return cls(lambda frame: over(as_column(value), frame), over, combine)
+        values = as_column(value)
+        return cls(lambda frame: over(values, frame), over, combine, aggregate(values))
 
     @classmethod
     def sum(cls, value: Column | str) -> Running:
@@ -109,13 +113,14 @@ class Running:
     @classmethod
     def latest(cls, value: Column | str) -> Running:
         """The last value met that is not null."""
-        return cls._of(value, lambda values: F.last(values, True), lambda _, later: later)
+        last = cls._of(value, lambda values: F.last(values, True), lambda _, later: later)
+        return replace(last, over_group=None)
 
     @classmethod
     def moments(cls, value: Column | str) -> Running:
         """A struct as described in `loadswing.functions.moments`."""
-        values = as_column(value)
-        return cls(lambda frame: moments.of_values(values, frame), moments.of_parts, moments.merge)
+        of_values = partial(moments.of_values, as_column(value))
+        return cls(of_values, moments.of_parts, moments.merge, of_values())
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -125,13 +130,7 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 def with_running(rows: DataFrame, chunks: Chunks, **aggregates: Running) -> DataFrame:
     """Add a column for each aggregate to rows that `chunks` has spread, without borrowed rows."""
-    local = rows.withColumns(
-        {
-            name: aggregate.over_rows(aggregate.frame(chunks.window(aggregate.reverse)))
-            for name, aggregate in aggregates.items()
-        }
-    )
-    result = local.withColumns(
+    result = _within_chunks(rows, chunks, aggregates).withColumns(
         {
             name: F.lag(name).over(chunks.window(aggregate.reverse))
             for name, aggregate in aggregates.items()
@@ -144,28 +143,44 @@ def with_running(rows: DataFrame, chunks: Chunks, **aggregates: Running) -> Data
         alike = {name: one for name, one in aggregates.items() if one.reverse == reverse}
         if alike:
             # One row per chunk, so no more than `MAX_CHUNKS`.
-            carried = F.broadcast(_carried_values(local, chunks, alike, reverse))
+            carried = F.broadcast(_carried_values(rows, chunks, alike, reverse))
             result = result.join(carried, list(chunks.partition), "left")
     return result.withColumns(
         {name: one.merge(F.col(_carried(name)), F.col(name)) for name, one in aggregates.items()}
     ).drop(*map(_carried, aggregates))
 
 
+def _within_chunks(rows: DataFrame, chunks: Chunks, aggregates: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns(
+        {
+            name: aggregate.over_rows(aggregate.frame(chunks.window(aggregate.reverse)))
+            for name, aggregate in aggregates.items()
+        }
+    )
+
+
+def _closing_values(
+    rows: DataFrame, chunks: Chunks, aggregates: Mapping[str, Running], reverse: bool
+) -> DataFrame:
+    """The aggregates over each whole chunk of the series that are cut."""
+    cut = rows.where(F.isnotnull(CHUNK))
+    if all(aggregate.over_group is not None for aggregate in aggregates.values()):
+        totals = [aggregate.over_group.alias(name) for name, aggregate in aggregates.items()]
+        return cut.groupBy(*chunks.partition).agg(*totals)
+    is_last = F.lead(CHUNK).over(chunks.window(reverse)).isNull()
+    return _within_chunks(cut, chunks, aggregates).withColumn("_is_last", is_last).where("_is_last")
+
+
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
 def _carried_values(
-    local: DataFrame, chunks: Chunks, aggregates: Mapping[str, Running], reverse: bool
+    rows: DataFrame, chunks: Chunks, aggregates: Mapping[str, Running], reverse: bool
 ) -> DataFrame:
     """For each chunk of a cut series, the aggregates over the chunks before it, or over all."""
     in_series = Window.partitionBy(*chunks.keys).orderBy(F.desc(CHUNK) if reverse else CHUNK)
-    closing_rows = (
-        local.where(F.col(CHUNK).isNotNull())
-        .withColumn("_closing", F.lead(CHUNK).over(chunks.window(reverse)).isNull())
-        .where("_closing")
-    )
-    through = closing_rows.withColumns(
+    through = _closing_values(rows, chunks, aggregates, reverse).withColumns(
         {
             name: aggregate.over_chunks(F.col(name), aggregate.frame(in_series))
             for name, aggregate in aggregates.items()
