@@ -39,11 +39,11 @@ def read_exports(
     identity = (number.alias("file_id"), name)
 
     small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    lines = parse_files(small.select(*identity, F.col("value").alias("csv_text")))
+    lines = _number_lines(small.select(*identity, F.col("value").alias("csv_text")))
     large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
-    if large.isEmpty():
-        return lines
-    return lines.unionByName(_parse_lines(_number_split_lines(large, identity)))
+    if not large.isEmpty():
+        lines = lines.unionByName(_number_split_lines(large, identity))
+    return _parse_lines(lines)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,13 +59,14 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """`read_exports` for files held in a column `csv_text`. The other columns identify the file."""
-    identity = files.drop("csv_text").columns
-    headed = _with_header(files, F.regexp_extract("csv_text", r"\A([^\n]*?)\r?\n", 1))
-    lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "raw_line")
-    numbered = headed.select(*identity, "_names", "_places", lines)
-    return _parse_lines(numbered.withColumn("line_no", F.col("line_no").cast("long") + 1))
+def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """`read_exports` for files held in a column `csv_text`. The other columns identify the file.
+
+    The lines of a large file are dealt out to all tasks before they are parsed.
+    """
+    is_large = F.octet_length("csv_text") > whole_file_bytes
+    dealt_out = _number_lines(files.where(is_large)).repartition("line_no")
+    return _parse_lines(_number_lines(files.where(~is_large)).unionByName(dealt_out))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -89,6 +90,15 @@ def _with_header(rows: DataFrame, first_line: Column) -> DataFrame:
     return named.withColumn("_places", csv_fields.header_places(F.col("_names")))
 
 
+def _number_lines(files: DataFrame) -> DataFrame:
+    """Split whole files into lines that have their number in the file, and its header."""
+    identity = files.drop("csv_text").columns
+    headed = _with_header(files, F.regexp_extract("csv_text", r"\A([^\n]*?)\r?\n", 1))
+    lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "raw_line")
+    numbered = headed.select(*identity, "_names", "_places", lines)
+    return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
+
+
 def _number_split_lines(lines: DataFrame, identity: tuple[Column, ...]) -> DataFrame:
     """Give lines that were read in separate blocks their number in the file, and its header."""
     read = lines.select(

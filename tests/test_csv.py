@@ -8,7 +8,7 @@ from math import inf, nan
 
 from pyspark.sql import functions as F
 
-from loadswing.sources.csv_reader import accepted, read_exports, rejected
+from loadswing.sources.csv_reader import accepted, parse_files, read_exports, rejected
 from loadswing.sources.csv_writer import read_export, unpack_exports, write_export
 from loadswing.sources.tables import READING_COLUMNS, read_table
 from tests.helpers import assert_same_rows, stated, table_of
@@ -60,6 +60,13 @@ def test_files_read_in_blocks_give_the_same_lines(spark, awkward_fleet, tmp_path
     assert_same_rows(rejected(lines), stated("csv_rejects", awkward_fleet))
 
 
+def test_large_deliveries_dealt_out_to_tasks_give_the_same_lines(spark, awkward_fleet):
+    files = read_table(spark, awkward_fleet, "csv_exports").select("file_id", "csv_text")
+    lines = parse_files(files, whole_file_bytes=2000).drop("extras")
+    assert_same_rows(accepted(lines), stated("csv_ingest", awkward_fleet))
+    assert_same_rows(rejected(lines), stated("csv_rejects", awkward_fleet))
+
+
 def test_an_export_reads_back_exactly_with_both_readers(strained, tmp_path):
     texts = ["".join(letters) for letters in product(' ",\\#\té\0\ufeff', repeat=3)]
     times = [datetime(2025, 3, 9, 2, 30), datetime(1, 1, 1), datetime(9999, 12, 31, 0, 0, 0, 1)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -20,7 +21,12 @@ from loadswing.operators.kernels import map_chunks, pick
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.setpoints import with_floored_sum
 from loadswing.settings import Series
-from loadswing.sources.files import SHARED_FOLDER_SETTING, materialize, short_lived_scratch
+from loadswing.sources.files import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+)
 from loadswing.sources.tables import read_readings
 from tests.helpers import assert_same_rows, table_of
 
@@ -151,6 +157,12 @@ def test_scratch_lies_in_the_shared_folder_and_a_batch_removes_only_its_own(spar
     assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
 @pytest.mark.parametrize("operator", [count_cycles, detect_cycles])
 def test_ordinary_runs_take_one_shuffle_one_sort_and_no_python(spark, data_dir, operator):
     plan = plan_of(operator(read_readings(spark, str(data_dir / "sf0.001"))))
