@@ -26,25 +26,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     `table` is measured first, so it should be cheap to compute. It is broadcast if it is small
     enough, and joined with salt if not. `how` is left, inner, semi or anti.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if _size_in_bytes(table) <= int(limit):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure `table` in bytes, and tell whether it may be sent to every executor."""
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return _size_in_bytes(table) <= int(limit)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as its size calls for.
 
     Only the hot keys' rows of `table` are copied. Null keys, which match nothing, go anywhere.
+    A caller that has already counted the rows of each key can pass them as `counts`.
     """
     keys = list(keys)
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    sizes = counts.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
     largest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
     hot = F.broadcast(checkpoint(largest))
     salts = F.coalesce("_salts", F.lit(1))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from loadswing.operators.chunks import Chunks
 # A kernel gets several whole chunks in order. Chunk i is the rows bounds[i] to bounds[i + 1].
 Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
 
-_ROWS_PER_CALL = 100_000
+_BYTES_PER_CALL = 4 * 2**20
 
 
 def map_chunks(rows: DataFrame, chunks: Chunks, kernel: Kernel, adds: str = "") -> DataFrame:
@@ -27,14 +27,25 @@ def map_chunks(rows: DataFrame, chunks: Chunks, kernel: Kernel, adds: str = "")
     """
     added = StructType.fromDDL(adds).fields if adds else []
     schema = StructType([*rows.schema.fields, *added]).toNullable()
-    arrow_schema, partition = to_arrow_schema(schema), chunks.partition
+    return map_groups(rows, chunks.partition, kernel, schema, chunks.sort_order())
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    kernel: Kernel,
+    returns: StructType | str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Apply `kernel` to the groups of `keys`, several at a time. The caller bounds their size."""
+    schema = StructType.fromDDL(returns) if isinstance(returns, str) else returns
+    arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_chunks(batches, partition):
+        for table, bounds in _whole_chunks(batches, keys):
             yield from kernel(table, bounds).select(schema.names).cast(arrow_schema).to_batches()
 
-    ordered = rows.repartition(*partition).sortWithinPartitions(*partition, *chunks.sort_order())
-    return ordered.mapInArrow(apply, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
 def each_chunk(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -52,19 +63,19 @@ def _whole_chunks(
     batches: Iterator[pa.RecordBatch], partition: Sequence[str]
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup sorted batches so that no chunk is split between two tables."""
-    waiting, waiting_rows, enough = [], 0, _ROWS_PER_CALL
+    waiting, waiting_bytes, enough = [], 0, _BYTES_PER_CALL
     for batch in batches:
         waiting.append(batch)
-        waiting_rows += batch.num_rows
-        if waiting_rows >= enough:
+        waiting_bytes += batch.nbytes
+        if waiting_bytes >= enough:
             table = pa.Table.from_batches(waiting)
             finished = _bounds(table, partition)[:-1]
             if len(finished) > 1:
                 yield table.slice(0, finished[-1]), finished
             rest = table.slice(finished[-1])
-            waiting, waiting_rows = rest.to_batches(), rest.num_rows
-            enough = max(_ROWS_PER_CALL, 2 * waiting_rows)
-    if waiting_rows:
+            waiting, waiting_bytes = rest.to_batches(), rest.nbytes
+            enough = max(_BYTES_PER_CALL, 2 * waiting_bytes)
+    if waiting_bytes:
         table = pa.Table.from_batches(waiting)
         yield table, _bounds(table, partition)
 
