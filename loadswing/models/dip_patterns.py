@@ -2,25 +2,27 @@
 
 Each disturbance is spelt as a short word, in the manner of SAX (Lin et al., 2003): one letter per
 slice for how far the load is down, with repeated letters merged, so that a shape has the same word
-whether it lasts three readings or thirty. Counting words then finds the recurring shapes with a
+whether it lasts three readings or thousands. Counting words then finds the recurring shapes with a
 single aggregation, where comparing disturbances pairwise would be quadratic.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadswing.operators.chunks import own_rows
 from loadswing.operators.intervals import spread_clean
 from loadswing.operators.joins import lookup
+from loadswing.operators.reversals import deadband_reversals
 from loadswing.operators.running import Running, with_running
 from loadswing.settings import RUN, STANDARD_RULES
 from loadswing.sources.files import materialize
 
-# A reading is down if it lacks this share of a load held within so many rows on both sides of it.
+# A reading is down if it lacks this share of both the peak before it and the one after it.
 DOWN_SHARE = 0.2
-REACH_ROWS = 15
 
 _SLICES = 8
 # From recovered to the disturbance's full depth.
@@ -41,21 +43,44 @@ def recurring_dips(clean: DataFrame, least_units: int = 3) -> DataFrame:
     return lookup(episodes, patterns.where(F.col("units") >= least_units), ["pattern"], "inner")
 
 
+def _with_held_load(clean: DataFrame) -> DataFrame:
+    """Add `_held`: the lower of the peaks on either side of each reading, however far away.
+
+    A peak is one from which the load falls by `DOWN_SHARE`, so a reversal of the load's logarithm.
+    After a run's last such peak, the highest load still to come stands in for the next.
+    """
+    readings = materialize(clean.select(*RUN, "local_time", "reading_id", "mwsel"), "readings")
+    floor = (1 - DOWN_SHARE) * STANDARD_RULES.min_peak
+    relative = readings.withColumn("mwsel", F.log(F.greatest("mwsel", F.lit(floor))))
+    reversals = deadband_reversals(relative, -log(1 - DOWN_SHARE))
+    peaks = reversals.where(F.col("point_kind") == "peak").select("reading_id", "point_kind")
+
+    chunks, rows = spread_clean(readings)
+    peak = Running.latest(F.when(F.isnotnull("point_kind"), F.col("mwsel")))
+    flanked = with_running(
+        lookup(rows, materialize(peaks, "peaks"), ["reading_id"]),
+        chunks,
+        _before=peak,
+        _after=peak.backward(),
+        _to_come=Running.max("mwsel").backward(),
+    )
+    held = F.least(F.coalesce("_before", "mwsel"), F.coalesce("_after", "_to_come")).alias("_held")
+    return materialize(flanked.select(*RUN, "local_time", "mwsel", held), "held-loads")
+
+
 def _disturbed_readings(clean: DataFrame) -> DataFrame:
     """The readings of each disturbance, with their `_shortfall` and their places in the run."""
-    chunks, rows = spread_clean(clean, behind=REACH_ROWS + 2, ahead=REACH_ROWS + 2)
+    chunks, rows = spread_clean(_with_held_load(clean), behind=2, ahead=2)
     in_order, held = chunks.window(), F.col("_held")
 
     def neighbours(name: str) -> tuple[Column, Column]:
         return F.lag(name, 1, False).over(in_order), F.lead(name, 1, False).over(in_order)
 
-    sides = in_order.rowsBetween(-REACH_ROWS, 0), in_order.rowsBetween(0, REACH_ROWS)
     shortfall = F.when(held > STANDARD_RULES.min_peak, 1 - F.col("mwsel") / held).otherwise(0.0)
     was_down, goes_down = neighbours("_down")
     was_disturbed, stays_disturbed = neighbours("_disturbed")
     rows = (
-        rows.withColumn("_held", F.least(*(F.max("mwsel").over(side) for side in sides)))
-        .withColumn("_shortfall", F.least(shortfall, F.lit(1.0)))
+        rows.withColumn("_shortfall", F.least(shortfall, F.lit(1.0)))
         .withColumn("_down", F.col("_shortfall") > DOWN_SHARE)
         # One reading back up between two dips does not end a disturbance.
         .withColumn("_disturbed", F.col("_down") | (was_down & goes_down))

@@ -2,16 +2,17 @@
 
 A tree halves the shapes along random directions until a few hundred are left together (Dasgupta
 and Freund, 2008), and each shape takes its nearest ones from that leaf. Halving at the median keeps
-leaves small even where many shapes are identical. The upper levels, fitted to a sample, decide the
-shuffle; the lower ones are grown inside the tasks. Trees are added until an exact search for some
-of the runs confirms that nearly all true neighbours were found.
+leaves small even where many shapes are identical. A cell that is too large for one task is split a
+few levels at a time by a sample of itself, and the last levels are grown inside the tasks. Trees are
+added until an exact search for some of the runs confirms that nearly all true neighbours were found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import count
 from math import ceil, log2
+from warnings import warn
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,11 @@ from loadswing.sources.files import materialize
 LEAF_SHAPES = 512
 TREES_PER_PASS = 6
 AUDITED_RUNS = 500
-_MAX_PASSES = 40
 
-# These bound the sample that the upper levels are fitted to, and so the trees sent to the tasks.
-_MAX_SHARED_LEVELS = 13
+# A task takes about this many leaves' worth of shapes, at any size of fleet.
+_LEAVES_PER_TASK = 64
+# These bound the sample by which a larger cell is split.
+_CELLS_PER_SPLIT = 256
 _SAMPLE_PER_CELL = 32
 # Added to every projection, scaled by a hash of the run, so that equal shapes can be split.
 _JITTER = 1e-9
@@ -44,29 +46,47 @@ _Tree = tuple[np.ndarray, np.ndarray]
 def nearest_runs(
     shapes: DataFrame, neighbours: int = 5, recall: float = 0.96, leaf_shapes: int = LEAF_SHAPES
 ) -> DataFrame:
-    """For each run of `run_shapes`, its nearest other runs with their true distance and rank."""
+    """For each run of `run_shapes`, its nearest other runs with their true distance and rank.
+
+    If further trees stop helping before `recall` is reached, it warns and returns what it has.
+    """
     total = max(shapes.count(), 1)
-    levels = min(ceil(log2(max(total / leaf_shapes, 1))), _MAX_SHARED_LEVELS)
     points = shapes.select(*RUN, "shape", uniform_hash(*RUN).alias("draw"))
-    wanted = max(max(_SAMPLE_PER_CELL, 2 * neighbours) * 2**levels, AUDITED_RUNS)
-    lot = uniform_hash("draw")
-    sample = points.where(lot < wanted / total).orderBy(lot).toArrow()
-
-    found = []
-    for attempt in range(_MAX_PASSES):
-        seeds = range(attempt * TREES_PER_PASS, (attempt + 1) * TREES_PER_PASS) if levels else [0]
-        forest = {seed: _grow_tree(sample, levels, seed) for seed in seeds}
-        cells = points.mapInArrow(
-            partial(_route, forest, levels), points.schema.toNullable().add("cell", "long")
-        )
+    audited = points.orderBy(uniform_hash("draw")).limit(AUDITED_RUNS).toArrow()
+    trees = TREES_PER_PASS if total >= 2 * leaf_shapes else 1
+
+    found, reached = [], 0.0
+    for first_tree in count(0, trees):
+        roots = F.explode(F.lit(list(range(first_tree, first_tree + trees))).cast("array<long>"))
+        cells = split_cells(points.withColumn("cell", roots), total, _LEAVES_PER_TASK * leaf_shapes)
         pairs = cells.groupBy("cell").applyInArrow(
             lambda cell: _search_cell(cell, neighbours, leaf_shapes), _PAIR
         )
         best = materialize(_nearest(union_all([pairs, *found]), neighbours), "neighbours")
-        if not levels or _recall(best, points, sample[:AUDITED_RUNS], neighbours) >= recall:
-            return best
+        before, reached = reached, _recall(best, points, audited, neighbours) if trees > 1 else 1
+        if not before < reached < recall:
+            break
         found = [best.drop("neighbour_rank")]
-    raise RuntimeError(f"a recall of {recall} was not reached; use larger leaves")
+    if reached < recall:
+        warn(f"only {reached:.0%} of the neighbours are true ones; use larger leaves", stacklevel=2)
+    return best
+
+
+def split_cells(cells: DataFrame, size: float, task_shapes: int) -> DataFrame:
+    """Split each `cell` of about `size` shapes until it has no more than about `task_shapes`.
+
+    A cell is routed in portions of that size, each by the same tree of the cell's sample.
+    """
+    schema = cells.schema.toNullable()
+    while size > task_shapes:
+        portions, size = ceil(size / task_shapes), max(size / _CELLS_PER_SPLIT, task_shapes / 2)
+        sample = cells.where(uniform_hash("draw", "cell") < _SAMPLE_PER_CELL / size)
+        every_portion = F.explode(F.sequence(F.lit(0), F.lit(portions - 1).cast("long")))
+        guides = materialize(sample, "cell-samples").withColumn("portion", every_portion)
+        dealt = cells.withColumn("portion", F.floor(F.col("draw") * portions))
+        together = dealt.groupBy("cell", "portion").cogroup(guides.groupBy("cell", "portion"))
+        cells = materialize(together.applyInArrow(_route, schema), "cells")
+    return cells
 
 
 def _nearest(pairs: DataFrame, neighbours: int) -> DataFrame:
@@ -124,13 +144,16 @@ def _leaves(table: pa.Table, tree: _Tree, levels: int) -> np.ndarray:
     return nodes
 
 
-def _route(
-    forest: dict[int, _Tree], levels: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for seed, tree in forest.items():
-            leaves = _leaves(pa.Table.from_batches([batch]), tree, levels)
-            yield batch.append_column("cell", pa.array(leaves + seed * 2**levels))
+def _route(portion: pa.Table, sample: pa.Table) -> pa.Table:
+    """Move shapes to the leaves of the sample's tree, which is the deeper the larger their cell."""
+    levels = int(log2(max(sample.num_rows / _SAMPLE_PER_CELL, 1)))
+    portion = portion.drop_columns("portion")
+    if not levels or not portion.num_rows:
+        return portion
+    cell = portion["cell"][0].as_py()
+    leaves = _leaves(portion, _grow_tree(sample.sort_by("draw"), levels, cell), levels)
+    names = np.random.default_rng(cell).integers(2**63, size=2 ** (levels + 1))
+    return pick(portion, np.arange(portion.num_rows), cell=names[leaves])
 
 
 def _search_cell(cell: pa.Table, neighbours: int, leaf_shapes: int) -> pa.Table:

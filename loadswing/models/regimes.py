@@ -2,8 +2,8 @@
 
 A reading is described by its level, its drift and its zigzag, all relative to its run's mean load.
 Each regime has a normal distribution of these, and tends to persist. Runs are packed into blocks of
-bounded length that are treated as separate sequences, so every step of the fit is one parallel scan
-that returns a few sums.
+bounded length, so every step of the fit is a parallel scan that returns a few sums. The blocks of a
+long run pass each other their forward and backward messages, so where it is cut changes nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadswing.models.messages import (
+    TRANSFERS,
+    as_lists,
+    block_messages,
+    vectors_of,
+    without_neighbours,
+)
 from loadswing.operators.chunks import own_rows
 from loadswing.operators.intervals import spread_clean
 from loadswing.operators.running import Running, with_running
@@ -42,7 +49,7 @@ _LEAST_VARIANCES = (0.01, 0.3, 0.3)
 
 
 class RegimeModel(NamedTuple):
-    """The chances of a block's first regime and of each change, and each regime's features."""
+    """The chances of a run's first regime and of each change, and each regime's features."""
 
     first: np.ndarray
     transitions: np.ndarray
@@ -50,19 +57,32 @@ class RegimeModel(NamedTuple):
     variances: np.ndarray
 
 
-def label_regimes(clean: DataFrame, iterations: int = 10) -> DataFrame:
+class _Observed(NamedTuple):
+    """A batch's readings, its blocks, and each reading's density per regime over exp(`peak`)."""
+
+    features: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    opens_run: np.ndarray
+    density: np.ndarray
+    peak: np.ndarray
+
+
+def label_regimes(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Fit the model to the whole fleet, and give each reading its likeliest `regime`."""
-    blocks = materialize(_blocks(clean), "regime-blocks")
-    model = fit_regimes(blocks.select(*_FEATURES), iterations)
-    schema = blocks.schema.toNullable().toDDL() + ", state array<bigint>, confidence array<double>"
-    decoded = blocks.mapInArrow(partial(_decode, model), schema)
+    blocks = materialize(_blocks(clean, block_rows), "regime-blocks")
+    most_blocks = blocks.agg(F.max("blocks")).first()[0] or 0
+    model = fit_regimes(blocks, most_blocks)
+    linked = _with_messages(blocks, model, most_blocks)
+    schema = linked.schema.toNullable().toDDL() + ", state array<bigint>, confidence array<double>"
+    decoded = linked.mapInArrow(partial(_decode, model), schema)
     readings = F.inline(F.arrays_zip("reading_id", "local_time", "mwsel", "state", "confidence"))
     regime = F.lit(list(STARTING_POINTS))[F.col("state")].alias("regime")
     labelled = decoded.select(*RUN, readings)
     return labelled.select("reading_id", *RUN, "local_time", "mwsel", regime, "confidence")
 
 
-def fit_regimes(blocks: DataFrame, iterations: int, tolerance: float = 0.005) -> RegimeModel:
+def fit_regimes(blocks: DataFrame, most_blocks: int, tolerance: float = 0.005) -> RegimeModel:
     """Improve the model until the log-likelihood per reading gains less than `tolerance`."""
     states = len(STARTING_POINTS)
     means = np.array(list(STARTING_POINTS.values()))
@@ -70,19 +90,31 @@ def fit_regimes(blocks: DataFrame, iterations: int, tolerance: float = 0.005) ->
     persistent = 0.8 * np.eye(states) + 0.2 / states
     model = RegimeModel(np.full(states, 1 / states), persistent, means, variances)
     fit = -np.inf
-    for _ in range(iterations):
-        terms = blocks.mapInArrow(partial(_expectations, model), "term bigint, amount double")
+    while most_blocks:
+        linked = _with_messages(blocks, model, most_blocks)
+        linked = linked.select("block", "entering", "leaving", *_FEATURES)
+        terms = linked.mapInArrow(partial(_expectations, model), "term bigint, amount double")
         sums = np.array([row[1] for row in sorted(terms.groupBy("term").sum("amount").collect())])
-        if not len(sums):
-            break
         model, last_fit, fit = _maximize(model, sums[2:]), fit, sums[0] / sums[1]
         if fit - last_fit < tolerance:
             break
     return model
 
 
-def _blocks(clean: DataFrame) -> DataFrame:
-    """One row per `BLOCK_ROWS` readings of a run, with an array for each column and feature."""
+def _with_messages(blocks: DataFrame, model: RegimeModel, most_blocks: int) -> DataFrame:
+    states = len(model.first)
+    whole = without_neighbours(blocks.where("blocks = 1"), states)
+    if most_blocks <= 1:
+        return whole
+    cut = blocks.where("blocks > 1")
+    features = cut.select(*RUN, "block", *_FEATURES)
+    transfers = features.mapInArrow(partial(_transfers, model), TRANSFERS)
+    messages = block_messages(transfers, states, most_blocks)
+    return whole.unionByName(cut.join(messages, [*RUN, "block"]))
+
+
+def _blocks(clean: DataFrame, block_rows: int) -> DataFrame:
+    """One row per `block_rows` readings of a run, with an array for each column and feature."""
     chunks, rows = spread_clean(clean, behind=1, ahead=1)
     load = F.col("mwsel")
     changes = {
@@ -109,42 +141,66 @@ def _blocks(clean: DataFrame) -> DataFrame:
         for name, feature in zip(_FEATURES, features)
     ]
     reading = F.struct("local_time", "reading_id", "mwsel", *bounded)
-    block = F.floor((F.col("_place") - 1) / BLOCK_ROWS)
-    packed = rows.groupBy(*RUN, block).agg(F.sort_array(F.collect_list(reading)).alias("_rows"))
-    columns = ("local_time", "reading_id", "mwsel", *_FEATURES)
-    return packed.select(*RUN, *(F.col("_rows")[name].alias(name) for name in columns))
+    block = F.floor((F.col("_place") - 1) / block_rows).alias("block")
+    by_block = rows.groupBy(*RUN, block, F.ceil(F.col("_size") / block_rows).alias("blocks"))
+    packed = by_block.agg(F.sort_array(F.collect_list(reading)).alias("_rows"))
+    columns = (f"_rows.{name}" for name in ("local_time", "reading_id", "mwsel", *_FEATURES))
+    return packed.select(*RUN, "block", "blocks", *columns)
+
+
+def _observe(model: RegimeModel, batch: pa.RecordBatch) -> _Observed:
+    features = np.column_stack([batch[name].flatten().to_numpy() for name in _FEATURES])
+    lengths = batch[_FEATURES[0]].value_lengths().to_numpy()
+    distances = (features[:, None, :] - model.means) ** 2 / model.variances
+    log_density = -0.5 * (distances + np.log(2 * np.pi * model.variances)).sum(axis=2)
+    peak = log_density.max(axis=1, keepdims=True)
+    starts, opens_run = np.cumsum(lengths) - lengths, batch["block"].to_numpy() == 0
+    return _Observed(features, starts, lengths, opens_run, np.exp(log_density - peak), peak)
+
+
+def _transfers(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block: how likely its readings and each last regime are, given each regime before it."""
+    for batch in batches:
+        _, starts, lengths, opens_run, density, _ = _observe(model, batch)
+        into_block = np.where(opens_run[:, None, None], model.first, model.transitions)
+        transfers = into_block * density[starts, None]
+        for step in range(1, lengths.max()):
+            going = lengths > step
+            moved = (transfers[going] @ model.transitions) * density[starts[going] + step, None]
+            transfers[going] = moved / moved.sum(axis=(1, 2), keepdims=True)
+        yield batch.select([*RUN, "block"]).append_column("transfer", as_lists(transfers))
 
 
 def _smooth(
     model: RegimeModel, batch: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]:
+) -> tuple[_Observed, np.ndarray, np.ndarray, float]:
     """The forward-backward algorithm, on all blocks of a batch at once.
 
-    Returns the features, the blocks' first rows, each reading's chances of each regime, the
-    expected number of each transition, and the log-likelihood.
+    Returns what was observed, each reading's chances of each regime, the expected number of each
+    transition, and the log-likelihood.
     """
-    features = np.column_stack([batch[name].flatten().to_numpy() for name in _FEATURES])
-    lengths = batch[_FEATURES[0]].value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
+    _, starts, lengths, opens_run, density, peak = observed = _observe(model, batch)
     steps = [starts[lengths > step] + step for step in range(lengths.max())]
-
-    distances = (features[:, None, :] - model.means) ** 2 / model.variances
-    log_density = -0.5 * (distances + np.log(2 * np.pi * model.variances)).sum(axis=2)
-    peak = log_density.max(axis=1, keepdims=True)
-    density = np.exp(log_density - peak)
+    entering, leaving = (vectors_of(batch[one], len(model.first)) for one in ("entering", "leaving"))
+    entering = entering / entering.sum(axis=1, keepdims=True)
+    expected = np.where(opens_run[:, None], model.first, entering @ model.transitions)
 
     forward, norm = np.empty_like(density), np.empty_like(peak)
     for step, rows in enumerate(steps):
-        joint = density[rows] * (forward[rows - 1] @ model.transitions if step else model.first)
+        joint = density[rows] * (forward[rows - 1] @ model.transitions if step else expected)
         norm[rows] = joint.sum(axis=1, keepdims=True)
         forward[rows] = joint / norm[rows]
-    backward, moves = np.ones_like(density), np.zeros_like(model.transitions)
+
+    backward, moves, lasts = np.empty_like(density), 0, starts + lengths - 1
+    backward[lasts] = leaving / (forward[lasts] * leaving).sum(axis=1, keepdims=True)
     for rows in steps[:0:-1]:
         evidence = density[rows] * backward[rows] / norm[rows]
         backward[rows - 1] = evidence @ model.transitions.T
         moves += forward[rows - 1].T @ evidence
+    seams = starts[~opens_run]
+    moves += entering[~opens_run].T @ (density[seams] * backward[seams] / norm[seams])
     likelihood = float((np.log(norm) + peak).sum())
-    return features, starts, forward * backward, moves * model.transitions, likelihood
+    return observed, forward * backward, moves * model.transitions, likelihood
 
 
 def _expectations(
@@ -152,7 +208,8 @@ def _expectations(
 ) -> Iterator[pa.RecordBatch]:
     """The log-likelihood, the number of readings, and then the sums that `_maximize` needs."""
     for batch in batches:
-        features, starts, chances, moves, likelihood = _smooth(model, batch)
+        observed, chances, moves, likelihood = _smooth(model, batch)
+        features, starts = observed.features, observed.starts[observed.opens_run]
         powers = np.column_stack([np.ones(len(features)), features, features**2])
         per_state = np.column_stack([chances[starts].sum(axis=0), moves, chances.T @ powers])
         sums = np.concatenate([[likelihood, len(features)], per_state.ravel()])
@@ -176,8 +233,8 @@ def _maximize(model: RegimeModel, sums: np.ndarray) -> RegimeModel:
 
 def _decode(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, starts, chances, _, _ = _smooth(model, batch)
-        offsets = np.append(starts, len(chances)).astype(np.int32)
+        observed, chances, _, _ = _smooth(model, batch)
+        offsets = np.append(observed.starts, len(chances)).astype(np.int32)
         verdicts = {"state": chances.argmax(axis=1), "confidence": chances.max(axis=1).clip(max=1)}
         for name, values in verdicts.items():
             batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, values))

@@ -52,9 +52,10 @@ def trip_risk(
 
 def history_at_starts(readings: DataFrame, log: DataFrame) -> DataFrame:
     """For each run, the unit's starts, trips and wear that were known before its `start_time`."""
+    starts = materialize(run_spans(readings).select(*RUN, "start_time"), "starts")
     events = union_all(
         [
-            run_spans(readings).select(
+            starts.select(
                 *RUN, F.col("start_time").alias("_time"), F.lit(START_STOP_CYCLES).alias("_wear")
             ),
             _confirmed_falls(readings).select("unit", "_time", cycle_weight().alias("_wear")),
@@ -64,21 +65,28 @@ def history_at_starts(readings: DataFrame, log: DataFrame) -> DataFrame:
             ),
         ]
     ).dropna(subset=["unit", "_time"])
-    events = materialize(events.fillna({"_overhaul": False, "_wear": 0}), "unit-history")
-    # Only starts have a run number, so they sort before all else that happens at the same time.
-    chunks = Chunks.of(events, ["unit"], ("_time", "run_number", "_overhaul"))
-    is_start = F.isnotnull("run_number")
+    # With one row per instant, nothing that happens as a run starts can count as its past.
+    instants = events.groupBy("unit", "_time").agg(
+        F.count("run_number").alias("_starts"),
+        F.count("entry_id").alias("_trips"),
+        F.zeroifnull(F.sum("_wear")).alias("_wear"),
+        (F.count("_overhaul") > 0).alias("_overhaul"),
+    )
+    instants = materialize(instants, "unit-history")
+    chunks = Chunks.of(instants, ["unit"], ["_time"])
+    overhaul = F.col("_overhaul")
     history = with_running(
-        chunks.spread(events),
+        chunks.spread(instants),
         chunks,
-        starts=Running.count(is_start).before(),
-        trips=Running.count(F.isnotnull("entry_id")).before(),
+        starts=Running.sum("_starts").before(),
+        trips=Running.sum("_trips").before(),
         wear=Running.sum("_wear").before(),
-        _recent=Running.sum_since(F.col("_wear"), F.col("_overhaul")).before(),
+        _recent=Running.sum_since(F.when(overhaul, 0).otherwise(F.col("_wear")), overhaul).before(),
     )
-    figures = history.where(is_start).select(
+    at_starts = history.where("_starts > 0").withColumnRenamed("_time", "start_time")
+    figures = starts.join(at_starts, ["unit", "start_time"]).select(
         *RUN,
-        F.col("_time").alias("start_time"),
+        "start_time",
         "starts",
         "trips",
         F.col("wear").cast("double"),

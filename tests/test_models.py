@@ -14,10 +14,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadswing.functions.times import plant_time
+from loadswing.functions.values import uniform_hash
+from loadswing.models import messages
 from loadswing.models.dip_causes import score_dips
 from loadswing.models.dip_patterns import recurring_dips
 from loadswing.models.forecast import forecast_loads
-from loadswing.models.neighbours import nearest_runs
+from loadswing.models.neighbours import nearest_runs, split_cells
 from loadswing.models.regimes import label_regimes
 from loadswing.models.reliability import history_at_starts
 from loadswing.models.shapes import cluster_shapes, run_shapes, shape_oddness
@@ -25,7 +27,7 @@ from loadswing.operators.cleaning import clean
 from loadswing.plans import all_queries, learning
 from loadswing.plans.learning import HELD_OUT_FROM
 from loadswing.settings import RUN
-from loadswing.sources.tables import read_log, read_readings, read_table, read_units
+from loadswing.sources.tables import SCHEMAS, read_log, read_readings, read_table, read_units
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_run, minute, readings_of, stated, table_of
 
@@ -88,6 +90,24 @@ def test_neighbours_among_noise_with_a_third_of_the_shapes_equal(spark, count):
     assert_are_neighbours(found, {("unit", number): point for number, point in enumerate(points)})
 
 
+def test_cells_are_split_until_they_fit_a_task(spark):
+    shape = F.array(*(uniform_hash("id", F.lit(part)) for part in range(16)))
+    cells = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit([1.0] * 16)).otherwise(shape).alias("shape"),
+        uniform_hash("id").alias("draw"),
+        F.lit(0).cast("long").alias("cell"),
+    )
+    sizes = [size for _, size in split_cells(cells, 60_000, 100).groupBy("cell").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 150
+
+
+def test_an_unreachable_recall_gives_a_warning_and_the_best_result(spark):
+    points = np.outer(np.arange(200), np.ones(16))
+    with pytest.warns(UserWarning, match="true ones"):
+        found = nearest_runs(shape_table(spark, points), recall=1.1, leaf_shapes=100)
+    assert_are_neighbours(found, {("unit", number): point for number, point in enumerate(points)})
+
+
 def test_shape_clusters(spark, sample, shapes):
     found = learning.run_shape_clusters(spark, sample).collect()
     assert sorted(row[:2] for row in found) == sorted(shapes)
@@ -169,6 +189,14 @@ def test_a_runs_history_ignores_all_from_its_start_on(spark, strained, awkward_f
     assert_same_rows(history_at_starts(*tables).where(started), expected)
 
 
+def test_runs_that_start_together_have_the_same_history(session):
+    rows = [(0, minute(0), "A", 1, 5.0), *((run, minute(9), "A", run, 5.0) for run in (2, 3))]
+    readings = table_of(session, [(*row, None, None) for row in rows], SCHEMAS["load_readings"])
+    log = table_of(session, [(1, minute(9), "A", 2, "trip", None)], SCHEMAS["unit_log"])
+    expected = [("A", run, minute(9), 1, 0, 1.0, 1.0) for run in (2, 3)]
+    assert_same_rows(history_at_starts(readings, log).where("run_number > 1"), expected)
+
+
 def test_the_weibull_fit_maximises_the_censored_likelihood(spark, awkward_fleet):
     models = {row.unit: row.unit_model for row in read_units(spark, awkward_fleet).collect()}
     trips = read_log(spark, awkward_fleet).where(F.col("entry_kind").isin("trip", " TRIP "))
@@ -241,6 +269,15 @@ def test_regimes_recover_a_planted_schedule(session):
     assert all(hits[regime] >= 0.85 * count for regime, count in Counter(truth).items())
 
 
+def test_regimes_do_not_depend_on_where_runs_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(messages, "GROUP_BLOCKS", 10)
+    steps = np.random.default_rng(1).normal(0, 3, 1100)
+    readings = readings_of(spark, {"long": 100 + steps.cumsum(), "short": 50 + steps[:40].cumsum()})
+    whole = label_regimes(readings, block_rows=1100).collect()
+    for block_rows in (16, 512):
+        assert_same_rows(label_regimes(readings, block_rows), whole)
+
+
 def test_regimes_label_every_clean_reading(spark, awkward_fleet):
     labelled = learning.operating_regimes(spark, awkward_fleet).dropna().select("reading_id")
     expected = [(row.reading_id,) for row in stated("clean_readings", awkward_fleet)]
@@ -282,3 +319,10 @@ def test_planted_dips_recur_whatever_their_length(session):
             ("total:dad", unit, 1, minute(40 + length), minute(42 + length), 3, 1.0, 3, 3),
         ]
     assert_same_rows(recurring_dips(readings_of(session, loads)), expected)
+
+
+def test_a_dip_of_any_length_comes_back_with_its_true_start_and_end(session):
+    lengths = (3, 20, 30, 60, 600)
+    loads = {str(length): [100] * 40 + [30] * length + [100] * 40 for length in lengths}
+    expected = [("deep:d", str(n), 1, minute(40), minute(39 + n), n, 0.7, 5, 5) for n in lengths]
+    assert_same_rows(recurring_dips(readings_of(session, loads)), expected)
