@@ -20,12 +20,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import ceil, log, sqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from loadswing.functions.values import quoted, uniform_hash
-from loadswing.sources.files import checkpoint
+from loadswing.sources.files import checkpoint, shared_folder
 
 # The chunk's number within its series, from 0; null if the series is whole.
 CHUNK = "_chunk"
@@ -36,13 +38,17 @@ CHUNK_ROWS_SETTING = "spark.loadswing.chunkRows"
 DEFAULT_CHUNK_ROWS = 8192
 # Beyond this many rows in all, both the size and the number of chunks grow with the square root.
 GROWTH_FROM_ROWS = 1_000_000
-# Chunks grow further to stay within this number, which bounds every per-chunk broadcast.
+# Chunks grow further to stay within this number, and to keep their keys and bounds, as measured,
+# within this size. That bounds every broadcast with a row per chunk.
 MAX_CHUNKS = 500_000
+MAX_RANGE_BYTES = 256 * 2**20
 
 # With fewer rows, staggered cuts could still part the same four neighbours.
 _LEAST_CHUNK_ROWS = 6
 _MARKS_PER_CHUNK = 128
 _MAX_FAN_OUT = 16
+# On the high side, so that the marks drawn for a table's guessed size are seldom too few.
+_GUESSED_ROW_BYTES = 100
 _POSITION = "_position"
 
 
@@ -51,13 +57,14 @@ class Chunks:
     """Where the series of a table are cut. Build it with `Chunks.of`.
 
     Without `ranges`, every series is one chunk. `most_per_series` is an estimate, which only shapes
-    the search in `spread`.
+    the search in `spread`. `may_be_cut` is a condition on the keys that all cut series meet.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     ranges: DataFrame | None = None
     most_per_series: int = 1
+    may_be_cut: Column | None = None
 
     @classmethod
     def of(
@@ -83,24 +90,35 @@ class Chunks:
         For a later pass that must get across the usual cuts, `scale` makes the chunks larger and
         `staggered` moves every cut by half a chunk.
         """
+        spark = rows.sparkSession
+        # A cluster without that folder is refused at once, and not on the day that a run grows long.
+        shared_folder(spark)
         whole = cls(tuple(keys), tuple(order))
-        least_rows = _least_chunk_rows(rows.sparkSession) * scale
+        least_rows = _least_chunk_rows(spark) * scale
         stride = min(_MARKS_PER_CHUNK, least_rows)
+        shift = stride // 2 if staggered else 0
         draw = uniform_hash(*(mark_by or (*keys, *order))).alias("_draw")
-        marks = rows.select(*keys, whole._position(), draw)
-        marks = marks.where(F.col("_draw") < stride / least_rows).persist()
-        try:
-            lengths = marks.groupBy(*keys).agg((F.count("*") * least_rows / stride).alias("_rows"))
-            total, longest = lengths.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
-            size = _chunk_rows(least_rows, total)
-            if longest <= size:
-                return whole
-            thinned = marks.where(F.col("_draw") < stride / size).drop("_draw").distinct()
-            shift = stride // 2 if staggered else 0
-            ranges = checkpoint(_ranges(thinned, keys, stride, shift, behind, ahead))
-            return replace(whole, ranges=ranges, most_per_series=ceil(longest / size))
-        finally:
-            marks.unpersist()
+        drawn = rows.select(*keys, whole._position(), whole._range_bytes(rows), draw)
+
+        guess = _chunk_rows(least_rows, _input_bytes(rows) / _GUESSED_ROW_BYTES)
+        while True:
+            marks = drawn.where(F.col("_draw") < stride / guess).persist()
+            try:
+                census = _take_census(marks, keys, stride - shift)
+                per_mark = guess / stride
+                size = _chunk_rows(least_rows, census.marks * per_mark, census.bytes * per_mark)
+                if size < guess / 2:
+                    guess = size
+                    continue
+                size = max(size, guess)
+                if census.longest * per_mark <= size:
+                    return whole
+                thinned = marks.where(F.col("_draw") < stride / size).select(*keys, _POSITION)
+                ranges = checkpoint(_ranges(thinned.distinct(), keys, stride, shift, behind, ahead))
+                most = ceil(census.longest * per_mark / size)
+                return replace(whole, ranges=ranges, most_per_series=most, may_be_cut=census.is_long)
+            finally:
+                marks.unpersist()
 
     @property
     def any_cut(self) -> bool:
@@ -146,6 +164,17 @@ class Chunks:
             placed = placed.select(*columns, F.col("_node").alias(CHUNK), owned.alias(OWN))
         return placed
 
+    def cut_rows(self, rows: DataFrame) -> DataFrame:
+        """Of spread rows, those of the series that are cut. Their keys' range reaches the scan."""
+        return rows.where(self.may_be_cut & F.isnotnull(CHUNK))
+
+    def _range_bytes(self, rows: DataFrame) -> Column:
+        """The size of a chunk's row in `ranges`, with its four bounds, if it were cut at this row."""
+        columns = [*self.keys, *self.order * 4]
+        texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
+        lengths = (F.zeroifnull(F.octet_length(quoted(name))) for name in texts)
+        return sum(lengths, F.lit(16 * len(columns)).cast("long")).alias("_bytes")
+
     def _position(self) -> Column:
         """One value that sorts as the series does."""
         fields = [
@@ -202,10 +231,41 @@ def _least_chunk_rows(spark: SparkSession) -> int:
     return rows
 
 
-def _chunk_rows(least_rows: int, total_rows: float) -> float:
+class _Census(NamedTuple):
+    """The marks in all and in the longest series, their bytes, and a filter for long series."""
+
+    marks: int
+    longest: int
+    bytes: int
+    is_long: Column
+
+
+def _take_census(marks: DataFrame, keys: Sequence[str], long_from: int) -> _Census:
+    series = marks.groupBy(*keys).agg(F.count("*").alias("_marks"), F.sum("_bytes").alias("_bytes"))
+    plain = [key for key in keys if isinstance(marks.schema[key].dataType, (StringType, LongType))]
+    of_long = [F.when(F.col("_marks") > long_from, F.col(key)) for key in plain]
+    spans = [F.array(F.min(key), F.max(key)) for key in of_long]
+    row = series.agg(F.sum("_marks"), F.max("_marks"), F.sum("_bytes"), *spans).first()
+    is_long = F.lit(True)
+    for key, (least, greatest) in zip(plain, row[3:]):
+        # Text that is not UTF-8 does not come back from Python as it was.
+        if "\ufffd" not in f"{least}{greatest}":
+            is_long &= F.col(key).between(least, greatest)
+    return _Census(*(figure or 0 for figure in row[:3]), is_long)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table of files that `rows` come from, which costs no scan."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [leaves.apply(at) for at in range(leaves.size())]
+    files = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return max((size for one in files if (size := one.sizeInBytes()) < 2**62), default=0)
+
+
+def _chunk_rows(least_rows: int, total_rows: float, range_bytes: float = 0) -> float:
     growth = sqrt(max(1.0, total_rows / GROWTH_FROM_ROWS))
     # A series' last chunk may be short, which can double the number; the rest is a margin.
-    return max(least_rows * growth, 2.5 * total_rows / MAX_CHUNKS)
+    return max(least_rows * growth, 2.5 * max(total_rows / MAX_CHUNKS, range_bytes / MAX_RANGE_BYTES))
 
 
 def _ranges(

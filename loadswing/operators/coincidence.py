@@ -17,7 +17,7 @@ from loadswing.operators.components import least_connected
 from loadswing.operators.fleet import sited_units
 from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, with_running
-from loadswing.sources.files import materialize
+from loadswing.sources.files import checkpoint, materialize
 
 TOGETHER = timedelta(seconds=120)
 
@@ -139,6 +139,8 @@ def _direct_links(drops: DataFrame, reach: int) -> DataFrame:
 
     A site's units are numbered, and a unit's companions are collected as bits of 64-bit words.
     Time is cut into slots as long as the reach, where only a unit's first and last drop matter.
+    A slot offers its units to itself, and to each neighbour in the order in which they come into
+    reach. So a unit's companions in a word are one of its running masks, found by bisection.
     """
     members = drops.select("site_id", "unit").distinct()
     chunks = Chunks.of(members, ["site_id"], ["unit"])
@@ -146,24 +148,37 @@ def _direct_links(drops: DataFrame, reach: int) -> DataFrame:
     stays = drops.groupBy("site_id", "unit", floor_micros("_at", reach).alias("_slot")).agg(
         F.min("_at").alias("_first"), F.max("_at").alias("_last")
     )
-    number, slot = F.col("_number"), F.col("_slot")
-    bit = F.expr(f"shiftleft(1L, int(_number % {_WORD_BITS}))").alias("bit")
+    numbers = checkpoint(numbers.select("unit", "_number"))
+    stays = checkpoint(lookup(stays, numbers, ["unit"], "inner"))
+
+    # Looking back, times are negated, so that an offer is always in reach up to some limit.
+    slot, first, last, side = F.col("_slot"), F.col("_first"), F.col("_last"), F.col("_side")
+    offers = stays.withColumn("_side", F.explode(F.lit([-1, 0, 1]))).select(
+        "site_id",
+        (slot - side * reach).alias("_slot"),
+        "_side",
+        F.floor(F.col("_number") / _WORD_BITS).alias("_word"),
+        F.when(side < 0, -last).when(side > 0, first).otherwise(slot).alias("time"),
+        F.expr(f"shiftleft(1L, int(_number % {_WORD_BITS}))").alias("bit"),
+    )
+    word = ("site_id", "_slot", "_side", "_word")
     words = (
-        lookup(stays, numbers.select("unit", "_number"), ["unit"], "inner")
-        .groupBy("site_id", "_slot", F.floor(number / _WORD_BITS).alias("_word"))
-        .agg(F.collect_list(F.struct(bit, "_first", "_last")).alias("_stays"))
-        .withColumn("_slot", F.explode(F.array(slot - reach, slot, slot + reach)))
+        offers.withColumn("mask", F.bit_or("bit").over(Window.partitionBy(*word).orderBy("time")))
+        .groupBy(*word)
+        .agg(F.sort_array(F.collect_set(F.struct("time", "mask"))).alias("_masks"))
+        .select(*word, "_masks.time", "_masks.mask")
     )
 
-    def add_if_near(mask: Column, stay: Column) -> Column:
-        apart = F.greatest(stay["_first"] - F.col("_last"), F.col("_first") - stay["_last"])
-        return F.when(apart <= reach, mask.bitwiseOR(stay["bit"])).otherwise(mask)
-
-    companions = F.aggregate("_stays", F.lit(0).cast("long"), add_if_near)
+    limit, reached = F.when(side < 0, -first).otherwise(last) + reach, F.col("_reached")
+    met = lookup(stays, checkpoint(words), ["site_id", "_slot"], "inner")
+    met = met.withColumn("_reached", F.lit(-1))
+    for power in reversed(range(_WORD_BITS.bit_length())):
+        further = reached + 2**power
+        is_reached = F.get("time", further) <= limit
+        met = met.withColumn("_reached", F.when(is_reached, further).otherwise(reached))
     return (
-        lookup(stays, words, ["site_id", "_slot"], "inner")
-        .groupBy("unit", "_word")
-        .agg(F.bit_count(F.bit_or(companions)).alias("_units"))
+        met.groupBy("unit", "_word")
+        .agg(F.bit_count(F.bit_or(F.get("mask", reached))).alias("_units"))
         .groupBy("unit")
         .agg((F.sum("_units") - 1).alias("links"))
     )

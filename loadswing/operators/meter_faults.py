@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadswing.functions.grading import is_cycle
 from loadswing.functions.times import SECOND
 from loadswing.operators import detector
-from loadswing.operators.chunks import CHUNK, Chunks, own_rows
+from loadswing.operators.chunks import Chunks, own_rows
 from loadswing.operators.intervals import load_change, spread_clean, with_previous
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.summaries import summarize_events, with_cycle_total
@@ -31,8 +31,8 @@ def sampling_gaps(clean: DataFrame, factor: int = 3) -> DataFrame:
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_micros)")
     checked = spans.withColumn("_usual", median.over(Window.partitionBy(*chunks.partition)))
     if chunks.any_cut:
-        # One row per cut run, so fewer than `MAX_CHUNKS`.
-        medians = F.broadcast(_lower_medians(spans.where(F.isnotnull(CHUNK))))
+        # One row per cut run, which `Chunks.of` bounds in number and in bytes.
+        medians = F.broadcast(_lower_medians(chunks.cut_rows(spans)))
         checked = checked.join(medians, list(RUN), "left")
         checked = checked.withColumn("_usual", F.coalesce("_median", "_usual"))
     return checked.where(gap > factor * F.col("_usual")).select(

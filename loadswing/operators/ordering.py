@@ -40,7 +40,7 @@ def number_readings(readings: DataFrame, series: Series = RAW_READINGS) -> DataF
     in_table = F.col("_place") + F.when(F.col("_trailing"), leading_rows).otherwise(0)
     in_series = F.col("_place") - F.col("_series_start") + 1
     if chunks.any_cut:
-        # One row per chunk, so no more than `MAX_CHUNKS`.
+        # One row per chunk, which `Chunks.of` bounds in number and in bytes.
         earlier = F.broadcast(_rows_before(spread, chunks, series.keys))
         numbered = numbered.join(earlier, list(chunks.partition), "left")
         in_table += F.zeroifnull("_before")

@@ -67,7 +67,7 @@ def _segment(pieces: DataFrame, chunks: Chunks, penalty: float) -> DataFrame:
     cuts_are_dear = penalty * F.max(CHUNK) > _AFFORDABLE_CUT_SHARE * F.sum("_cost")
     has_halved = F.sum("_merged") >= 2 * F.count("*")
     cut_runs = found.where(F.isnotnull(CHUNK)).groupBy(*RUN)
-    # One row per cut run, so fewer than `MAX_CHUNKS`.
+    # One row per cut run, which `Chunks.of` bounds in number and in bytes.
     quiet = checkpoint(cut_runs.agg((cuts_are_dear & has_halved).alias("_quiet")).where("_quiet"))
     if quiet.isEmpty():
         return found.select(*_PIECE, "_segment")

@@ -31,7 +31,7 @@ def deadband_reversals(clean: DataFrame, band_mw: float = 10.0) -> DataFrame:
     """The extremes that a later reading confirmed by lying more than `band_mw` back from them."""
     chunks, rows = spread_clean(clean.select(*RUN, "local_time", "reading_id", "mwsel"))
     if chunks.any_cut:
-        memories = map_chunks(rows.where(F.isnotnull(CHUNK)), chunks, partial(_memories, band_mw))
+        memories = map_chunks(chunks.cut_rows(rows), chunks, partial(_memories, band_mw))
         # Two rows per chunk, so `MAX_CHUNKS` bounds what one task chains.
         replays = map_chunks(memories, Chunks(RUN, chunks.order), partial(_replays, band_mw))
         rows = rows.unionByName(replays.withColumn(OWN, F.lit(False)))
@@ -78,9 +78,14 @@ def _follow(loads: Sequence[float], rows: Sequence[int], band: float) -> _Outcom
 
 
 def _memories(band: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """The one or two readings that stand for each chunk."""
-    loads = table["mwsel"].to_numpy().tolist()
-    memories = [_follow(loads, range(*chunk), band)[1] for chunk in each_chunk(bounds)]
+    """The one or two readings that stand for each chunk. Only its local extremes can."""
+    loads, memories = table["mwsel"].to_numpy(), []
+    for start, end in each_chunk(bounds):
+        moves = start + 1 + np.flatnonzero(loads[start + 1 : end] != loads[start : end - 1])
+        rises = loads[moves] > loads[moves - 1]
+        extremes = np.append(start, moves[np.diff(rises, append=~rises[-1:])])
+        followed = _follow(loads[extremes].tolist(), range(len(extremes)), band)
+        memories.append(extremes[followed.memory])
     return pick(table, np.concatenate(memories))
 
 

@@ -142,7 +142,7 @@ def with_running(rows: DataFrame, chunks: Chunks, **aggregates: Running) -> Data
     for reverse in (False, True):
         alike = {name: one for name, one in aggregates.items() if one.reverse == reverse}
         if alike:
-            # One row per chunk, so no more than `MAX_CHUNKS`.
+            # One row per chunk, which `Chunks.of` bounds in number and in bytes.
             carried = F.broadcast(_carried_values(rows, chunks, alike, reverse))
             result = result.join(carried, list(chunks.partition), "left")
     return result.withColumns(
@@ -163,7 +163,7 @@ def _closing_values(
     rows: DataFrame, chunks: Chunks, aggregates: Mapping[str, Running], reverse: bool
 ) -> DataFrame:
     """The aggregates over each whole chunk of the series that are cut."""
-    cut = rows.where(F.isnotnull(CHUNK))
+    cut = chunks.cut_rows(rows)
     if all(aggregate.over_group is not None for aggregate in aggregates.values()):
         totals = [aggregate.over_group.alias(name) for name, aggregate in aggregates.items()]
         return cut.groupBy(*chunks.partition).agg(*totals)

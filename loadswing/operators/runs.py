@@ -7,7 +7,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadswing.functions.times import HOUR, MINUTE, SECOND, micros, micros_between
+from loadswing.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_micros,
+    micros,
+    micros_between,
+    to_micros,
+)
 from loadswing.functions.values import all_present
 from loadswing.operators.chunks import Chunks
 from loadswing.operators.duty import units_with
@@ -16,7 +24,7 @@ from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.summaries import with_cycle_total
 from loadswing.settings import RUN
-from loadswing.sources.files import materialize
+from loadswing.sources.files import checkpoint, materialize
 
 # A start is hot, or warm, if the unit stood for less than this many hours.
 HOT_HOURS = 8
@@ -132,12 +140,17 @@ def run_profile(clean: DataFrame, falls: DataFrame) -> DataFrame:
 def assign_missing_runs(readings: DataFrame, reach: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Give each reading without a run that of the unit's nearest numbered reading within `reach`.
 
-    Ties go to the earlier time, then to the lowest run. Two running aggregates find the nearest
-    candidate on either side, so no pairs of readings are formed.
+    Ties go to the earlier time, then to the lowest run. Only the time slots around such readings
+    are sorted. Two running aggregates find the nearest candidate on either side, without pairs.
     """
-    timed = readings.where(all_present("unit", "local_time"))
+    run, span = F.col("run_number"), micros(reach)
+    slot = floor_micros(to_micros("local_time"), span)
+    placed = readings.where(all_present("unit", "local_time"))
+    around = F.explode(F.array(slot - span, slot, slot + span)).alias("_slot")
+    wanted = checkpoint(placed.where(run.isNull()).select("unit", around).distinct())
+    slotted = placed.select("reading_id", *RUN, "local_time", slot.alias("_slot"))
+    timed = checkpoint(lookup(slotted, wanted, ["unit", "_slot"], "semi"))
     chunks = Chunks.of(timed, ["unit"], ("local_time", "run_number", "reading_id"))
-    run = F.col("run_number")
 
     def candidate(rank: Column) -> Column:
         return F.when(run.isNotNull(), F.struct("local_time", rank.alias("rank"), run))

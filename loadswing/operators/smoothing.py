@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ def smooth(clean: DataFrame, span_rows: int = 6) -> DataFrame:
     smoothed = from_scratch(rows)
     if chunks.any_cut:
         ends = (
-            from_scratch(rows.where(F.isnotnull(CHUNK)))
+            from_scratch(chunks.cut_rows(rows))
             .groupBy(*chunks.partition)
             .agg(
                 F.min_by("mwsel", "_place").alias("_first"),
@@ -40,7 +39,7 @@ def smooth(clean: DataFrame, span_rows: int = 6) -> DataFrame:
                 F.pow(F.lit(1 - weight), F.count("*")).alias("_fade"),
             )
         )
-        # One row per chunk, so no more than `MAX_CHUNKS` in a task or in the broadcast.
+        # One row per chunk, which `Chunks.of` bounds in number and in bytes.
         lags = map_chunks(ends, Chunks(RUN, (CHUNK,)), _chain_chunks, "_lag double")
         faded = F.coalesce(F.col("_lag") * F.pow(F.lit(1 - weight), "_place"), F.lit(0.0))
         smoothed = smoothed.join(F.broadcast(lags), list(chunks.partition), "left")
@@ -49,13 +48,11 @@ def smooth(clean: DataFrame, span_rows: int = 6) -> DataFrame:
 
 
 def _smooth_chunks(weight: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
-    loads, smoothed = table["mwsel"].to_numpy(), np.empty(table.num_rows)
-    for start, end in each_chunk(bounds):
-        steps = accumulate(loads[start:end].tolist(), lambda old, new: old + weight * (new - old))
-        smoothed[start:end] = list(steps)
+    chunk = np.repeat(bounds[:-1], np.diff(bounds))
+    by_chunk = table["mwsel"].to_pandas().groupby(chunk)
+    smoothed = by_chunk.ewm(alpha=weight, adjust=False).mean().to_numpy()
     rows = np.arange(table.num_rows)
-    places = rows - np.repeat(bounds[:-1], np.diff(bounds)) + 1
-    return pick(table, rows, smoothed_mw=smoothed, _place=places)
+    return pick(table, rows, smoothed_mw=smoothed, _place=rows - chunk + 1)
 
 
 def _chain_chunks(ends: pa.Table, bounds: np.ndarray) -> pa.Table:

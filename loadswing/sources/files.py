@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -28,6 +29,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, without the names that Spark's readers pass over. It may be missing."""
+    system, located = _locate(spark, path)
+    found = system.listStatus(located) if system.exists(located) else []
+    names = (status.getPath().getName() for status in found)
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def describe_file(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """A file's name, its size, and when it was last changed in microseconds since 1970."""
+    system, located = _locate(spark, spark._jvm.java.net.URI(uri))
+    status = system.getFileStatus(located)
+    return located.getName(), status.getLen(), 1000 * status.getModificationTime()
+
+
 def write_note(spark: SparkSession, path: str, content: object) -> None:
     """Keep a small JSON value in a file, such as how far a job has come."""
     system, located = _locate(spark, path)
@@ -57,7 +73,7 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that all executors can reach. By default it lasts until the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/loadswing-{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/loadswing-{purpose}-{uuid.uuid4().hex}"
     system, located = _locate(spark, path)
     system.mkdirs(located)
     made = _short_lived.get()
@@ -82,14 +98,18 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             system.delete(located, True)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """Where intermediate results go. Only a local session may leave that unset."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadswing-"))
+    own = Path(tempfile.mkdtemp(prefix="loadswing-")).as_uri()
+    system, located = _locate(spark, own)
+    system.deleteOnExit(located)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -105,5 +125,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but quicker for a small table that is always read whole."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()

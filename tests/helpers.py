@@ -24,10 +24,14 @@ def minute(count: float) -> datetime:
     return START + timedelta(minutes=count)
 
 
-def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    return pa.Table.from_pylist(records, to_arrow_schema(declared))
+
+
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def readings_of(spark: SparkSession, loads: Mapping[str | None, Sequence]) -> DataFrame:

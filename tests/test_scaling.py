@@ -15,6 +15,7 @@ from loadswing import count_cycles, detect_cycles
 from loadswing.functions import moments
 from loadswing.operators import chunks as chunking
 from loadswing.operators.chunks import CHUNK, OWN, Chunks
+from loadswing.operators.coincidence import co_cycling_groups
 from loadswing.operators.components import least_connected
 from loadswing.operators.joins import lookup, salted_join
 from loadswing.operators.kernels import map_chunks, pick
@@ -28,7 +29,7 @@ from loadswing.sources.files import (
     short_lived_scratch,
 )
 from loadswing.sources.tables import read_readings
-from tests.helpers import assert_same_rows, table_of
+from tests.helpers import assert_same_rows, minute, table_of
 
 
 def plan_of(rows) -> str:
@@ -59,6 +60,35 @@ def test_the_number_of_chunks_is_bounded(strained, monkeypatch):
     assert 20 < Chunks.of(rows, ["key"], ["id"]).ranges.count() <= 200
 
 
+def test_long_keys_get_fewer_chunks(strained, monkeypatch):
+    monkeypatch.setattr(chunking, "MAX_RANGE_BYTES", 200_000)
+    rows = strained.range(20_000).selectExpr("repeat(string(id % 2), 1000) AS key", "id")
+    assert 20 < Chunks.of(rows, ["key"], ["id"]).ranges.count() <= 200
+
+
+def test_a_wrong_guess_at_the_size_of_a_table_changes_no_cut(strained, monkeypatch):
+    rows = skewed(strained, 3000)
+    cuts = Chunks.of(rows, ["key"], ["id"]).ranges.collect()
+    monkeypatch.setattr(chunking, "_input_bytes", lambda _: 10**15)
+    assert_same_rows(Chunks.of(rows, ["key"], ["id"]).ranges, cuts)
+
+
+def test_direct_links_at_a_large_site_equal_those_of_all_pairs(spark):
+    random = Random(0)
+    drops = [(str(random.randrange(200)), random.randrange(80) / 4) for _ in range(300)]
+    falls = table_of(
+        spark,
+        [(n, unit, minute(at), 1.0) for n, (unit, at) in enumerate(drops)],
+        "reading_id bigint, unit string, local_time timestamp_ntz, cycle_type double",
+    )
+    near = defaultdict(set)
+    for unit, at in drops:
+        near[unit] |= {other for other, then in drops if abs(then - at) <= 2}
+    units = table_of(spark, [(unit, 1) for unit in near], "unit string, site_id bigint")
+    links = co_cycling_groups(falls, units).select("unit", "links")
+    assert_same_rows(links, [(unit, len(others) - 1) for unit, others in near.items()])
+
+
 def test_each_chunk_sees_its_neighbours_through_every_level_of_the_tree(strained):
     rows = strained.range(8000).selectExpr("id div 9000 AS key", "id")
     chunks = Chunks.of(rows, ["key"], ["id"], behind=10, ahead=3)
@@ -161,6 +191,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+    rows = SimpleNamespace(sparkSession=SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        Chunks.of(rows, ["key"], ["time"])
 
 
 @pytest.mark.parametrize("operator", [count_cycles, detect_cycles])
@@ -176,3 +209,13 @@ def test_counting_reads_the_table_once_and_only_its_five_columns(strained, awkwa
     assert "remark" not in plan and "received_at" not in plan
     assert "PushedFilters: [IsNotNull(unit), IsNotNull(run_number)]" in plan
     assert "SinglePartition" not in plan and "NestedLoop" not in plan
+
+
+def test_the_second_pass_over_a_cut_run_scans_only_its_key(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = plan_of(detect_cycles(read_readings(session, str(data_dir / "sf0.1"))))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    pushed = "GreaterThanOrEqual(unit,TS-000000), LessThanOrEqual(unit,TS-000000)"
+    assert [pushed in scan for scan in scans] == [False, True, False]
+    assert "remark" not in scans[1] and "SinglePartition" not in plan
