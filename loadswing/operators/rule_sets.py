@@ -1,4 +1,4 @@
-"""Counting cycles under several sets of detector settings, in one shuffle of the readings."""
+"""Counting cycles under many sets of detector settings, dozens to a shuffle of the readings."""
 
 from __future__ import annotations
 
@@ -10,33 +10,90 @@ from pyspark.sql import functions as F
 from loadswing.functions import grading
 from loadswing.operators import detector
 from loadswing.operators.chunks import Chunks
-from loadswing.operators.joins import lookup
+from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.summaries import summarize_events, with_start_stop
 from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES, CycleRules
+from loadswing.sources.files import materialize
 
-# Rules become columns of the plan, so their table is configuration and must stay small.
-MAX_RULES = 256
+# Rules become columns of the plan, so more than this many are run in several passes.
+RULES_PER_PASS = 64
 
 _SETTINGS = ("frame_rows", "rise_z", "fall_z", "min_peak")
 
+Rules = Mapping[int, CycleRules]
+
 
 def load_rules(rule_table: DataFrame) -> dict[int, CycleRules]:
     """The rules by id, without those whose frame is too short to have a deviation."""
-    found = rule_table.where(F.col("frame_rows") >= 2).select("rule_id", *_SETTINGS)
-    rows = found.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; run them in several groups")
+    rows = rule_table.where(F.col("frame_rows") >= 2).select("rule_id", *_SETTINGS).collect()
     return {rule_id: CycleRules(*settings) for rule_id, *settings in sorted(rows)}
 
 
-def sweep_rules(readings: DataFrame, rules: Mapping[int, CycleRules]) -> DataFrame:
+def sweep_rules(readings: DataFrame, rules: Rules) -> DataFrame:
     """The cycle counts of every run under every rule.
 
-    The rules share the sort and the window passes, as columns side by side. Rows are split by rule
-    only afterwards, when just the peaks and falls are left.
+    The rules of a pass share the sort and the windows, as columns side by side. Rows are split by
+    rule only afterwards, when just the peaks and falls are left.
     """
     if not rules:
-        return sweep_rules(readings, {0: STANDARD_RULES}).where(F.lit(False))
+        return _sweep(readings, {0: STANDARD_RULES}).where(F.lit(False))
+    return _gather([_sweep(readings, some) for some in _passes(rules)])
+
+
+def count_by_unit_rule(readings: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
+    """The cycle counts of every run under its unit's rule, or the standard one if it has none.
+
+    A unit's readings are shuffled only in the pass of its own rule.
+    """
+    assigned = units.where(F.col("rule_id").isin(*rules)).select("unit", "rule_id")
+    ruled = lookup(readings.select(*RAW_READINGS.columns), assigned, ["unit"])
+    counts = []
+    for some in _passes(rules):
+        is_due = F.col("rule_id").isin(*some)
+        if not counts:
+            is_due |= F.isnull("rule_id")
+        counts.append(_count_by_rule(ruled.where(is_due), some))
+    return _gather(counts)
+
+
+def calibrate_rules(sweep: DataFrame, rainflow: DataFrame, units: DataFrame) -> DataFrame:
+    """Score each rule per unit model against rainflow counting, and mark the best as `chosen`.
+
+    Both sides count a run's deep cycles: those that lose over half of a peak that the standard
+    rules would grade. `sweep` comes from `sweep_rules`, and `rainflow` holds single cycles.
+    """
+    high, low = F.col("high_mw"), F.col("low_mw")
+    is_deep = F.col("closed") & (high > STANDARD_RULES.min_peak) & (low < high * grading.DEEP_GRADE)
+    targets = rainflow.where(is_deep).groupBy(*RUN).agg(F.count("*").alias("_target"))
+    models = units.where(F.isnotnull("unit_model")).select("unit", "unit_model")
+    runs = lookup(sweep.join(targets, list(RUN), "left"), models, ["unit"], "inner")
+
+    counts = zip(grading.GRADES, grading.COUNT_COLUMNS)
+    deep_counts = [F.col(name) for grade, name in counts if grade >= grading.DEEP_GRADE]
+    found = sum(deep_counts) - grading.START_STOP_CYCLES
+    target = F.coalesce("_target", F.lit(0))
+    scores = runs.groupBy("unit_model", "rule_id").agg(
+        F.count("*").alias("runs"),
+        F.sum(found).alias("found_cycles"),
+        F.sum(target).alias("target_cycles"),
+        F.sum(F.abs(found - target)).alias("total_error"),
+    )
+    best_first = Window.partitionBy("unit_model").orderBy("total_error", "rule_id")
+    return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
+
+
+def _passes(rules: Rules) -> list[Rules]:
+    """At least one group of rules. Those with the same frame stay together, as they share it."""
+    ordered = sorted(rules.items(), key=lambda entry: entry[1].frame_rows)
+    starts = range(0, max(1, len(ordered)), RULES_PER_PASS)
+    return [dict(ordered[start : start + RULES_PER_PASS]) for start in starts]
+
+
+def _gather(counts: list[DataFrame]) -> DataFrame:
+    return counts[0] if len(counts) == 1 else union_all(materialize(one, "rules") for one in counts)
+
+
+def _sweep(readings: DataFrame, rules: Rules) -> DataFrame:
     chunks, rows = _spread_with_frames(readings, rules.values())
     # For each rule, the columns with the trend of a row and of the two after it.
     states = {
@@ -64,12 +121,7 @@ def sweep_rules(readings: DataFrame, rules: Mapping[int, CycleRules]) -> DataFra
     return summarize_events(falls, keys=("rule_id", *RUN))
 
 
-def count_by_unit_rule(
-    readings: DataFrame, units: DataFrame, rules: Mapping[int, CycleRules]
-) -> DataFrame:
-    """The cycle counts of every run under its unit's rule, or the standard one if it has none."""
-    assigned = units.where(F.col("rule_id").isin(*rules)).select("unit", "rule_id")
-    ruled = lookup(readings.select(*RAW_READINGS.columns), assigned, ["unit"])
+def _count_by_rule(ruled: DataFrame, rules: Rules) -> DataFrame:
     chunks, rows = _spread_with_frames(ruled, [STANDARD_RULES, *rules.values()])
 
     def reading_under(rule: CycleRules) -> Column:
@@ -89,32 +141,6 @@ def count_by_unit_rule(
     return with_start_stop(falls.groupBy(*RUN, "rule_id").agg(*grading.grade_counts()))
 
 
-def calibrate_rules(sweep: DataFrame, rainflow: DataFrame, units: DataFrame) -> DataFrame:
-    """Score each rule per unit model against rainflow counting, and mark the best as `chosen`.
-
-    Both sides count a run's deep cycles: those that lose over half of a peak that the standard
-    rules would grade. `sweep` comes from `sweep_rules`, and `rainflow` holds single cycles.
-    """
-    high, low = F.col("high_mw"), F.col("low_mw")
-    is_deep = F.col("closed") & (high > STANDARD_RULES.min_peak) & (low < high * grading.DEEP_GRADE)
-    targets = rainflow.where(is_deep).groupBy(*RUN).agg(F.count("*").alias("_target"))
-    models = units.where(F.isnotnull("unit_model")).select("unit", "unit_model")
-    runs = lookup(sweep.join(targets, list(RUN), "left"), models, ["unit"], "inner")
-
-    counts = zip(grading.GRADES, grading.COUNT_COLUMNS)
-    deep_counts = [F.col(name) for grade, name in counts if grade >= grading.DEEP_GRADE]
-    found = sum(deep_counts) - grading.START_STOP_CYCLES
-    target = F.coalesce("_target", F.lit(0))
-    scores = runs.groupBy("unit_model", "rule_id").agg(
-        F.count("*").alias("runs"),
-        F.sum(found).alias("found_cycles"),
-        F.sum(target).alias("target_cycles"),
-        F.sum(F.abs(found - target)).alias("total_error"),
-    )
-    best_first = Window.partitionBy("unit_model").orderBy("total_error", "rule_id")
-    return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
-
-
 def _spread_with_frames(
     readings: DataFrame, rules: Iterable[CycleRules]
 ) -> tuple[Chunks, DataFrame]:

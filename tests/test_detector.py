@@ -20,9 +20,9 @@ from loadswing import (
 )
 from loadswing.operators.detector import DERIVED_COLUMNS, DERIVED_SCHEMA
 from loadswing.operators.ordering import sort_readings
-from loadswing.operators.rule_sets import MAX_RULES, load_rules, sweep_rules
+from loadswing.operators.rule_sets import count_by_unit_rule, load_rules, sweep_rules
 from loadswing.sources.tables import require_columns
-from tests.helpers import START, assert_same_rows, by_run, readings_of
+from tests.helpers import START, assert_same_rows, by_run, readings_of, table_of
 
 # Loads, then the trends, the drops, the grades and the five counts that they give.
 CASES = {
@@ -134,16 +134,24 @@ def test_sorting_puts_nulls_last(spark):
     assert [row.mwsel for row in ordered.collect()] == [4, 2, 3, 1]
 
 
-def test_unusable_settings_are_refused(spark):
+def test_unusable_settings_are_refused():
     with pytest.raises(ValueError, match="two rows"):
         CycleRules(frame_rows=1)
     with pytest.raises(ValueError, match="key"):
         Series(keys=())
-    too_many = spark.range(MAX_RULES + 1).selectExpr(
-        "id AS rule_id", "6 AS frame_rows", "1d AS rise_z", "-1d AS fall_z", "0d AS min_peak"
-    )
-    with pytest.raises(ValueError, match="rules"):
-        load_rules(too_many)
+
+
+def test_three_hundred_rules_are_run_in_several_passes(spark):
+    settings = ("2 + int(id % 3) AS frame_rows", "0.1d AS rise_z", "-0.05d AS fall_z")
+    rules = load_rules(spark.range(300).selectExpr("id AS rule_id", "id AS min_peak", *settings))
+    loads = [0, 150, 0, 150]
+    swept = sweep_rules(readings_of(spark, {"A": loads}), rules)
+    assert_same_rows(swept, [(n, "A", 1, 1 + (n < 150), 0, 0, 0, 0) for n in range(300)])
+
+    units = table_of(spark, [(str(n), n) for n in range(300)], "unit string, rule_id bigint")
+    counted = count_by_unit_rule(readings_of(spark, {str(n): loads for n in range(301)}), units, rules)
+    expected = [(str(n), 1, n, 1 + (n < 150), 0, 0, 0, 0) for n in range(300)]
+    assert_same_rows(counted, [*expected, ("300", 1, None, 2, 0, 0, 0, 0)])
 
 
 def test_a_sweep_without_rules_is_empty(spark):
