@@ -5,26 +5,41 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadswing.jobs.backfill import backfill_days
-from loadswing.jobs.curation import FixedReadings, store_archive, store_clean_readings
-from loadswing.jobs.cycle_analysis import analyze_exports, observe_exports, publish_results
+from loadswing.jobs.curation import (
+    FixedReadings,
+    store_archive,
+    store_clean_readings,
+    store_relabelled_readings,
+)
+from loadswing.jobs.cycle_analysis import (
+    SUMMARY_TABLE,
+    analyze_exports,
+    analyze_readings,
+    observe_exports,
+    publish_results,
+)
+from loadswing.jobs.events_table import VERSIONS_TABLE, events_table
+from loadswing.jobs.history import store_lifetime_history
 from loadswing.jobs.refresh import WeeklyRefresh
+from loadswing.jobs.retention import retire_events
 from loadswing.plans import all_queries
 from loadswing.session import build_session
 from loadswing.settings import RUN, STANDARD_RULES, CycleRules
-from loadswing.sources.csv_reader import stream_exports
 from loadswing.sources.csv_writer import write_export
+from loadswing.sources.files import exists
 from loadswing.sources.stored import replace_table
 from loadswing.sources.synthetic import generate_readings
-from loadswing.sources.tables import read_readings, read_units, stream_table
+from loadswing.sources.tables import SCHEMAS, read_readings, read_units, stream_table
 from loadswing.streaming.activity import LoadWindowStream, OperatingSessionStream
 from loadswing.streaming.cycles import CycleAlertStream, CycleSummaryStream
-from loadswing.streaming.ingest import CsvIngestStream, DistinctReadingStream
+from loadswing.streaming.ingest import DistinctReadingStream, LandingFolderStream
 from loadswing.streaming.status import UnitStatusStream
 from loadswing.streaming.trips import TripContextStream, both_feeds
 
@@ -32,7 +47,7 @@ _PATHS = {
     "exports": "a CSV export, or a folder of them",
     "tables": "the folder of input tables, such as load_readings.parquet",
     "fixes": "a Parquet table of corrections",
-    "results": "the output folder of `analyze` or `refresh`",
+    "results": "the output folder of `analyze`, `annotate` or `refresh`",
     "output": "the folder under which the results are kept",
 }
 _READING_STREAMS = {
@@ -55,6 +70,11 @@ def _analyze(spark: SparkSession, options: Namespace) -> None:
     analyze_exports(spark, options.exports, options.output, _rules(options)).orderBy(*RUN).show()
 
 
+def _annotate(spark: SparkSession, options: Namespace) -> None:
+    """Do what `analyze` does, from the readings table."""
+    analyze_readings(read_readings(spark, options.tables), options.output, rules=_rules(options))
+
+
 def _observe(spark: SparkSession, options: Namespace) -> None:
     """Show the cycles observed in CSV exports, and store nothing."""
     observe_exports(spark, options.exports, _rules(options)).orderBy(*RUN).show()
@@ -62,7 +82,13 @@ def _observe(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Copy the events and summary tables into the catalog, or into a database."""
-    publish_results(spark, options.results, options.jdbc_url)
+    if exists(spark, f"{options.results}/{VERSIONS_TABLE}"):
+        kept = WeeklyRefresh(spark, options.results, StructType.fromDDL(SCHEMAS["load_readings"]))
+        events, summary = kept.current_events(), kept.current_summary()
+    else:
+        events = events_table(spark, options.results).read()
+        summary = spark.read.parquet(f"{options.results}/{SUMMARY_TABLE}")
+    publish_results(events, summary, options.jdbc_url)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
@@ -96,19 +122,39 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring the stored events and summary up to date with the weeks received since last time."""
     readings = read_readings(spark, options.tables)
-    WeeklyRefresh(spark, options.output, readings.schema).catch_up(readings)
+    refresh = WeeklyRefresh(spark, options.output, readings.schema)
+    refresh.catch_up(readings)
+    refresh.vacuum()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Recompute a range of days of an events table that is stored by day."""
+    """Recompute a range of days of the events table that `annotate` keeps."""
     readings = read_readings(spark, options.tables)
     backfill_days(readings, options.output, options.first_day, options.last_day)
 
 
+def _retire(spark: SparkSession, options: Namespace) -> None:
+    """Thin the stored events of the runs that were wholly received before a cut-off."""
+    retire_events(spark, options.output, options.cutoff)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Store the readings under registered unit names, and show the names that did not match."""
+    readings, units = read_readings(spark, options.tables), read_units(spark, options.tables)
+    names = store_relabelled_readings(readings, units, options.output)
+    names.where(F.col("match_kind") != "exact").orderBy(F.desc("readings")).show()
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Merge CSV exports and the readings table into one history, and store lifetime counts."""
+    readings, units = read_readings(spark, options.tables), read_units(spark, options.tables)
+    store_lifetime_history(options.exports, readings, units, options.output)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load CSV exports as they land in a folder, each file once."""
-    job = CsvIngestStream(spark, options.output)
-    job.start(stream_exports(spark, options.exports), options.every).awaitTermination()
+    job = LandingFolderStream(spark, options.output, options.exports)
+    job.start(job.feed(), options.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -155,7 +201,8 @@ def _parser() -> ArgumentParser:
             added.add_argument(path, help=_PATHS[path])
         return added
 
-    for detecting in (add(_analyze, "exports", "output"), add(_observe, "exports")):
+    storing = add(_analyze, "exports", "output"), add(_annotate, "tables", "output")
+    for detecting in (*storing, add(_observe, "exports")):
         for name, default in asdict(STANDARD_RULES).items():
             flag = "--" + name.replace("_", "-")
             detecting.add_argument(flag, type=type(default), default=default)
@@ -164,8 +211,10 @@ def _parser() -> ArgumentParser:
     for name, default in {"units": 1, "runs": 2, "samples": 120, "seed": 42}.items():
         generate.add_argument(f"--{name}", type=int, default=default)
 
-    for command in (_export, _clean, _refresh):
+    for command in (_export, _clean, _reconcile, _refresh):
         add(command, "tables", "output")
+    add(_history, "exports", "tables", "output")
+    add(_retire, "output").add_argument("cutoff", type=datetime.fromisoformat, help="as 2025-03-17")
     add(_publish, "results").add_argument("--jdbc-url")
     add(_fix, "fixes", "output").add_argument("batch", help="a name for the batch's quarantine")
     add(_archive, "tables", "output").add_argument("--tolerance-mw", type=float, default=2.0)

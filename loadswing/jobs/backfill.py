@@ -1,4 +1,4 @@
-"""Recompute some days of an events table that is stored by day."""
+"""Recompute some days of the events table that the analysis keeps."""
 
 from __future__ import annotations
 
@@ -7,13 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadswing.functions.times import day_of, plant_time
-from loadswing.jobs.cycle_analysis import EVENTS_TABLE
+from loadswing.functions.times import plant_time
+from loadswing.jobs.events_table import events_table, with_event_day
 from loadswing.operators.detector import detect_cycles
 from loadswing.operators.joins import lookup
 from loadswing.settings import RUN
 from loadswing.sources.files import materialize
-from loadswing.sources.stored import RevisableTable
 
 
 def backfill_days(readings: DataFrame, output: str, first_day: date, last_day: date) -> DataFrame:
@@ -21,6 +20,7 @@ def backfill_days(readings: DataFrame, output: str, first_day: date, last_day: d
 
     Running statistics and cycle numbers reach back to a run's start, so every run that has a
     reading on those days is annotated whole. Other runs are not annotated, and other days stay.
+    A folder whose events are not stored by day raises `ValueError`.
     """
     if last_day < first_day:
         raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
@@ -31,9 +31,8 @@ def backfill_days(readings: DataFrame, output: str, first_day: date, last_day: d
     runs = readings.where(on_days).select(*RUN, F.lit(True).alias("_touched")).distinct()
     needed = lookup(readings, materialize(runs, "backfilled-runs"), RUN)
     needed = needed.where(on_days | F.col("_touched")).select(readings.columns)
-    events = detect_cycles(needed).where(on_days).withColumn("event_day", day_of(time))
+    events = with_event_day(detect_cycles(needed).where(on_days))
 
-    path = f"{output}/{EVENTS_TABLE}"
-    table = RevisableTable(readings.sparkSession, path, events.schema, "event_day")
+    table = events_table(readings.sparkSession, output, events.schema)
     table.revise(days, lambda _: events)
     return table.read(days)

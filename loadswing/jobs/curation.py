@@ -10,6 +10,7 @@ from loadswing.operators.cleaning import READING_KEY, clean, left_out
 from loadswing.operators.compression import compress
 from loadswing.operators.fixes import apply_fixes, unusable_reason, winning_fixes
 from loadswing.operators.joins import union_all
+from loadswing.operators.unit_names import match_names, name_report, relabel
 from loadswing.sources.stored import RevisableTable, partition_names, replace_table
 from loadswing.sources.tables import READING_COLUMNS, require_columns
 
@@ -27,6 +28,13 @@ def store_clean_readings(readings: DataFrame, output: str) -> DataFrame:
     return kept
 
 
+def store_relabelled_readings(readings: DataFrame, units: DataFrame, output: str) -> DataFrame:
+    """Replace `relabelled_readings`, under registered names, and report on every logged name."""
+    matches = match_names(readings, units)
+    stored = replace_table(relabel(readings, matches), f"{output}/relabelled_readings")
+    return name_report(stored, matches)
+
+
 def store_archive(readings: DataFrame, output: str, tolerance_mw: float = 2.0) -> DataFrame:
     """Replace `reading_archive` with the readings that redraw every run within `tolerance_mw`."""
     return replace_table(compress(clean(readings), tolerance_mw), f"{output}/reading_archive")

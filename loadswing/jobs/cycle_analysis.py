@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadswing.jobs.csv_load import load_exports
+from loadswing.jobs.events_table import EVENT_DAY, EVENTS_TABLE, replace_events, with_event_day
 from loadswing.operators.detector import detect_cycles
 from loadswing.operators.summaries import count_cycles, observed_cycles, summarize_events
 from loadswing.settings import RAW_READINGS, STANDARD_RULES, CycleRules, Series
 from loadswing.sources.csv_reader import EXPORTED_READINGS, accepted, read_exports
 from loadswing.sources.stored import replace_catalog_table, replace_database_table, replace_table
 
-EVENTS_TABLE = "cycle_events"
 SUMMARY_TABLE = "cycle_summary"
 
 
@@ -45,8 +45,9 @@ def store_events(
     series: Series = RAW_READINGS,
     rules: CycleRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Replace only the table of annotated readings, and return it."""
-    return replace_table(detect_cycles(readings, series, rules), f"{output}/{EVENTS_TABLE}")
+    """Replace only the table of annotated readings, which is stored by day, and return it."""
+    events = with_event_day(detect_cycles(readings, series, rules), series.time)
+    return replace_events(events, output).read().drop(EVENT_DAY)
 
 
 def store_summary(
@@ -57,10 +58,9 @@ def store_summary(
     return replace_table(summary, f"{output}/{SUMMARY_TABLE}")
 
 
-def publish_results(spark: SparkSession, output: str, jdbc_url: str | None = None) -> None:
-    """Copy both stored result tables into a database, or else into the session's catalog."""
-    for name in (EVENTS_TABLE, SUMMARY_TABLE):
-        rows = spark.read.parquet(f"{output}/{name}")
+def publish_results(events: DataFrame, summary: DataFrame, jdbc_url: str | None = None) -> None:
+    """Copy both result tables into a database, or else into the session's catalog."""
+    for name, rows in ((EVENTS_TABLE, events), (SUMMARY_TABLE, summary)):
         if jdbc_url:
             replace_database_table(rows, jdbc_url, name)
         else:

@@ -1,11 +1,13 @@
 """Keep the events and the summary current as weekly batches of readings arrive.
 
-Both tables are partitioned by the week in which a run first arrived. That never changes, and a
-batch mostly touches recent runs, so it rewrites a few partitions however long the history is.
+Each batch writes the events of the runs that it touches, and of no others, as a new version. The
+summary names every run's current version, so revising it switches both tables over at once. It is
+partitioned by the week in which a run first arrived, which never changes.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,18 +16,21 @@ from pyspark.sql.types import StructType
 
 from loadswing.functions.grading import COUNT_SCHEMA
 from loadswing.functions.times import monday_of, plant_time
-from loadswing.jobs.cycle_analysis import EVENTS_TABLE, SUMMARY_TABLE
+from loadswing.functions.values import all_present
+from loadswing.jobs.cycle_analysis import SUMMARY_TABLE
+from loadswing.jobs.events_table import VERSIONS_TABLE
 from loadswing.operators.detector import DERIVED_SCHEMA, detect_cycles
 from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.summaries import summarize_events
 from loadswing.settings import RUN
-from loadswing.sources.files import materialize, read_note, short_lived_scratch, write_note
-from loadswing.sources.stored import RevisableTable, partition_names
+from loadswing.sources.files import checkpoint, names_in, read_note, short_lived_scratch, write_note
+from loadswing.sources.stored import RevisableTable, partition_names, replace_table
 
 _HOME = "first_batch"
+_VERSION = "event_version"
 _SUMMARY_SCHEMA = (
     f"unit string, run_number bigint, {COUNT_SCHEMA}, readings bigint, batches bigint, "
-    f"last_batch date, {_HOME} date"
+    f"last_batch date, {_VERSION} string, {_HOME} date"
 )
 
 
@@ -34,12 +39,14 @@ class WeeklyRefresh:
 
     def __init__(self, spark: SparkSession, output: str, schema: StructType) -> None:
         self.spark, self.output = spark, output
-        added = StructType.fromDDL(f"{DERIVED_SCHEMA}, {_HOME} date")
-        events_schema = StructType([*schema, *added])
-        self.events = RevisableTable(
-            spark, f"{output}/{EVENTS_TABLE}", events_schema, _HOME, regroup=False
+        added = StructType.fromDDL(f"{DERIVED_SCHEMA}, {_VERSION} string")
+        self.versions = RevisableTable(
+            spark, f"{output}/{VERSIONS_TABLE}", StructType([*schema, *added]), _VERSION
         )
         self.summary = RevisableTable(spark, f"{output}/{SUMMARY_TABLE}", _SUMMARY_SCHEMA, _HOME)
+        self.summary.check_layout()
+        # Rows of no run never change. These name the version that holds each week's.
+        self._stray_notes = f"{self.versions.path}/_strays"
 
     def catch_up(self, readings: DataFrame) -> DataFrame:
         """Apply the calendar weeks of `received_at` that are not done, and return the summary.
@@ -53,35 +60,54 @@ class WeeklyRefresh:
                 with short_lived_scratch(self.spark):
                     self.apply_batch(readings.where(_received_in(week)), week)
                 write_note(self.spark, record, size)
-        return self.summary.read().drop(_HOME)
+        return self.current_summary()
 
     def apply_batch(self, batch: DataFrame, week: date) -> None:
         """Redo the runs that have rows in `batch`, which holds all rows received in `week`."""
-        runs = batch.select(*RUN).distinct().join(self.summary.read(), list(RUN), "left")
-        home = F.coalesce(_HOME, F.lit(week)).alias("_home")
-        touched = materialize(runs.select(*RUN, home), "touched-runs")
-        homes = partition_names(touched, "_home")
-
-        def redo_events(stored: DataFrame) -> DataFrame:
-            # An earlier attempt may have stored rows of this week already.
-            rows = lookup(union_all([stored.where(~_received_in(week)), batch]), touched, RUN)
-            is_due = _received_in(week) | F.isnotnull("_home")
-            its_home = F.coalesce("_home", F.lit(week)).alias(_HOME)
-            redone = detect_cycles(rows.where(is_due).select(*batch.columns, its_home))
-            return rows.where(~is_due).drop("_home").unionByName(redone)
-
-        def redo_summary(stored: DataFrame) -> DataFrame:
-            redone = summarize_events(
-                self.events.read(homes),
-                F.count("*").alias("readings"),
-                F.count_distinct(monday_of("received_at")).alias("batches"),
-                monday_of(F.max("received_at")).alias("last_batch"),
-                keys=(*RUN, _HOME),
-            ).join(touched.drop("_home"), list(RUN))
-            return stored.join(touched, list(RUN), "anti").unionByName(redone)
-
-        self.events.revise(homes, redo_events)
-        self.summary.revise(homes, redo_summary)
+        version = f"{week}_{uuid.uuid4().hex}"
+        runs = batch.select(*RUN).dropna().distinct().join(self.summary.read(), list(RUN), "left")
+        home = F.coalesce(_HOME, F.lit(week)).alias(_HOME)
+        touched = checkpoint(runs.select(*RUN, _VERSION, home))
+
+        stored = self.versions.read(partition_names(touched, _VERSION))
+        # An earlier attempt may have stored rows of this week already.
+        earlier = lookup(stored.where(~_received_in(week)), touched, [*RUN, _VERSION], "semi")
+        rows = union_all([earlier.select(batch.columns), batch])
+        events = replace_table(detect_cycles(rows), f"{self.versions.path}/{_VERSION}={version}")
+
+        redone = summarize_events(
+            events,
+            F.count("*").alias("readings"),
+            F.count_distinct(monday_of("received_at")).alias("batches"),
+            monday_of(F.max("received_at")).alias("last_batch"),
+        ).join(touched.withColumn(_VERSION, F.lit(version)), list(RUN))
+        self.summary.revise(
+            partition_names(touched, _HOME),
+            lambda counted: counted.join(touched, list(RUN), "anti").unionByName(redone),
+        )
+        write_note(self.spark, f"{self._stray_notes}/{week}", version)
+
+    def current_summary(self) -> DataFrame:
+        return self.summary.read().drop(_VERSION, _HOME)
+
+    def current_events(self) -> DataFrame:
+        """Every reading received so far, annotated as of the latest batch."""
+        return self._current(self.versions.read()).drop(_VERSION)
+
+    def vacuum(self) -> None:
+        """Free the space of superseded rows, in the versions that hold more of those than others."""
+        stored = self.versions.read()
+        current = self._current(stored).groupBy(_VERSION).agg(F.count("*").alias("current"))
+        sizes = stored.groupBy(_VERSION).count().join(current, _VERSION, "left")
+        stale = sizes.where(2 * F.zeroifnull("current") < F.col("count"))
+        self.versions.revise(partition_names(stale, _VERSION), self._current)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        weeks = names_in(self.spark, self._stray_notes)
+        holding = [read_note(self.spark, f"{self._stray_notes}/{week}") for week in weeks]
+        strays = stored.where(~all_present(*RUN) & F.col(_VERSION).isin(holding))
+        keys = [*RUN, _VERSION]
+        return strays.unionByName(lookup(stored, self.summary.read().select(keys), keys, "semi"))
 
 
 def _received_in(week: date) -> Column:

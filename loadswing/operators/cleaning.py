@@ -23,6 +23,16 @@ def is_valid() -> Column:
     return all_present(*READING_KEY) & is_finite("mwsel")
 
 
+def missing_part() -> Column:
+    """The first reason why a reading is not valid; null if it is."""
+    return (
+        F.when(F.isnull("unit"), "missing_unit")
+        .when(F.isnull("run_number"), "missing_run")
+        .when(F.isnull("local_time"), "missing_time")
+        .when(finite_or_null("mwsel").isNull(), "missing_load")
+    )
+
+
 def clean(readings: DataFrame) -> DataFrame:
     """Keep the last valid delivery of each reading, and count its valid `deliveries`.
 
@@ -44,13 +54,7 @@ def left_out(readings: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of `readings` that are not in `kept`, their stored `clean`, each with a `reason`."""
     resent = kept.where(F.col("deliveries") > 1)
     winners = resent.select(*READING_KEY, F.col("reading_id").alias("_kept_id"))
-    reason = (
-        F.when(F.isnull("unit"), "missing_unit")
-        .when(F.isnull("run_number"), "missing_run")
-        .when(F.isnull("local_time"), "missing_time")
-        .when(finite_or_null("mwsel").isNull(), "missing_load")
-        .when(F.col("reading_id") != F.col("_kept_id"), "superseded")
-    )
+    reason = missing_part().when(F.col("reading_id") != F.col("_kept_id"), "superseded")
     checked = lookup(readings, winners, READING_KEY).withColumn("reason", reason)
     return checked.where(F.isnotnull("reason")).drop("_kept_id")
 

@@ -73,17 +73,26 @@ def load_band_hours(clean: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def ramp_rate() -> Column:
+    """How fast the load moved over a row's interval, in MW a minute."""
+    return F.abs(load_change()) / (F.col("gap_micros") / MINUTE)
+
+
+def is_breach() -> Column:
+    """Whether the load moved faster than the row's `ramp_limit`."""
+    return ramp_rate() - F.col("ramp_limit") > RAMP_TOLERANCE
+
+
 def ramp_limit_breaches(clean: DataFrame, units: DataFrame) -> DataFrame:
     """Episodes of consecutive intervals that break the unit's ramp limit in one direction."""
     limited = lookup(clean, units_with(units, "ramp_limit"), ["unit"], "inner")
     chunks, rows = spread_clean(limited, behind=2)
     direction = F.col("direction")
     heading = F.when(load_change() > 0, "up").otherwise("down")
-    too_fast = F.col("_rate") - F.col("ramp_limit") > RAMP_TOLERANCE
     rows = (
         with_previous(rows, chunks)
-        .withColumn("_rate", F.abs(load_change()) / (F.col("gap_micros") / MINUTE))
-        .withColumn("direction", F.when(too_fast, heading))
+        .withColumn("_rate", ramp_rate())
+        .withColumn("direction", F.when(is_breach(), heading))
         .withColumn("_opens", ~direction.eqNullSafe(F.lag(direction).over(chunks.window())))
     )
     start = Running.latest(F.when(F.col("_opens"), F.col("previous_time")))

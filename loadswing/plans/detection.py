@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadswing.jobs.backfill import backfill_days
 from loadswing.jobs.cycle_analysis import store_events, store_summary
 from loadswing.jobs.refresh import WeeklyRefresh
+from loadswing.jobs.retention import retire_events
 from loadswing.operators import cycle_details, rule_sets
 from loadswing.operators.cleaning import clean
 from loadswing.operators.summaries import count_cycles, count_cycles_with_copies, observed_cycles
@@ -18,6 +19,7 @@ from loadswing.sources.files import scratch_folder
 from loadswing.sources.tables import read_readings, read_table, read_units
 
 BACKFILL_DAYS = (date(2025, 3, 17), date(2025, 3, 19))
+RETENTION_CUTOFF = datetime(2025, 3, 17)
 USER_EVENTS = Series(keys=("user_id",), time="ts", value="value", tiebreakers=("event_id", "value"))
 
 
@@ -59,9 +61,9 @@ def rule_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unit_rule_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count cycles in a mixed fleet, where the register gives each unit its own rule."""
-    rules = rule_sets.load_rules(read_table(spark, sf_dir, "cycle_rules"))
     readings, units = read_readings(spark, sf_dir), read_units(spark, sf_dir)
-    return rule_sets.count_by_unit_rule(readings, units, rules)
+    in_use = read_table(spark, sf_dir, "cycle_rules").join(units, "rule_id", "semi")
+    return rule_sets.count_by_unit_rule(readings, units, rule_sets.load_rules(in_use))
 
 
 def turning_points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,8 +100,18 @@ def incremental_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backfill_event_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recompute three days of the stored events, with runs that cross their edges still right."""
-    output = scratch_folder(spark, "backfill")
-    events = backfill_days(read_readings(spark, sf_dir), output, *BACKFILL_DAYS)
+    readings, output = read_readings(spark, sf_dir), scratch_folder(spark, "backfill")
+    store_events(readings, output)
+    events = backfill_days(readings, output, *BACKFILL_DAYS)
     trend = ("running_std", "zscore_norm", "next_state")
     cycle = ("cycle_group", "max_group", "partial_drop", "cycle_type")
     return events.select("reading_id", "event_day", *RUN, *trend, *cycle)
+
+
+def retire_old_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Thin the stored events of long-finished runs to the rows that their cycle counts rest on."""
+    output = scratch_folder(spark, "retention")
+    store_events(read_readings(spark, sf_dir), output)
+    cycle = ("cycle_group", "partial_drop", "cycle_type")
+    kept = retire_events(spark, output, RETENTION_CUTOFF)
+    return kept.select("reading_id", *RUN, "local_time", "mwsel", *cycle, "retired")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadswing.functions.csv_fields import HEADER_NAMES
 from loadswing.jobs import cycle_analysis
 from loadswing.jobs.csv_load import load_exports
-from loadswing.sources import synthetic
+from loadswing.jobs.history import store_lifetime_history
 from loadswing.sources.csv_reader import EXPORTED_READINGS, accepted, read_exports
 from loadswing.sources.csv_writer import read_export, unpack_exports, write_export
 from loadswing.sources.files import scratch_folder
@@ -69,9 +69,11 @@ def summary_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cycle_analysis.analyze_readings(read_readings(spark, sf_dir), output)
 
 
-def generate_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every registered unit two runs of ramping load, as trial input for the jobs."""
-    return synthetic.generate_readings(read_units(spark, sf_dir))
+def lifetime_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the CSV archive and the live readings into one history, and count each unit's life."""
+    exports, output = _export_folder(spark, sf_dir), scratch_folder(spark, "history")
+    readings, units = read_readings(spark, sf_dir), read_units(spark, sf_dir)
+    return store_lifetime_history(exports, readings, units, output)
 
 
 def _export_folder(spark: SparkSession, folder: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadswing.jobs.curation import FixedReadings, store_clean_readings
+from loadswing.jobs.curation import FixedReadings, store_clean_readings, store_relabelled_readings
 from loadswing.operators import meter_faults, runs
 from loadswing.operators.cleaning import clean, quality_report
 from loadswing.operators.fixes import restated_counts
@@ -64,3 +64,9 @@ def despiked_cycle_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean, despike and count, and show how many of each run's raw cycles remain."""
     readings = read_readings(spark, sf_dir)
     return meter_faults.despiked_cycle_counts(clean(readings), readings)
+
+
+def reconcile_unit_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Relabel units that differ from the register in case or padding, and count the phantom runs."""
+    readings, units = read_readings(spark, sf_dir), read_units(spark, sf_dir)
+    return store_relabelled_readings(readings, units, scratch_folder(spark, "names"))

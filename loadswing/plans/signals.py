@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadswing.jobs.curation import store_archive
-from loadswing.operators import plateaus, resampling, reversals, setpoints
+from loadswing.operators import periodicity, plateaus, resampling, reversals, setpoints
 from loadswing.operators.cleaning import clean
 from loadswing.operators.smoothing import smooth
 from loadswing.settings import RUN
@@ -53,3 +53,8 @@ def setpoint_tracking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare each run's load with its setpoint, to tell ordered changes from unordered ones."""
     steps = read_table(spark, sf_dir, "load_steps")
     return setpoints.tracking_errors(clean(read_readings(spark, sf_dir)), steps)
+
+
+def load_periodicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show at which periods, up to an hour, each unit's swings repeat, as they do when it hunts."""
+    return periodicity.load_periodicity(resample_minute_grid(spark, sf_dir))

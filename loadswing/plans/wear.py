@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadswing.operators import duty, rainflow, unit_log
+from loadswing.operators import duty, rainflow, stops, unit_log
 from loadswing.operators.cleaning import clean
 from loadswing.operators.detector import graded_falls
 from loadswing.operators.rule_sets import calibrate_rules
@@ -52,5 +52,11 @@ def cycles_before_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return unit_log.cycles_before_trips(readings, graded_falls(readings), trips)
 
 
+def trip_log_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the sudden stops that nobody logged, and the logged trips that the readings lack."""
+    ends = stops.run_stops(clean(read_readings(spark, sf_dir)), read_units(spark, sf_dir))
+    return stops.audit_trips(ends, read_log(spark, sf_dir))
+
+
 def _single_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return rainflow.single_cycles(clean(read_readings(spark, folder)))

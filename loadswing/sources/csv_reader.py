@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ LINE_SCHEMA = (
 )
 _READING_COLUMNS = (*csv_fields.HEADER_NAMES.values(), "extras")
 _REJECT_COLUMNS = ("reason", "raw_line")
+# Spark spells a local file's address both with and without this.
+_EMPTY_AUTHORITY = ":///"
 
 
 def read_exports(
@@ -34,29 +38,38 @@ def read_exports(
     Lines are identified by `file_name` and `line_no`. A file called `<number>.csv` also has that
     number as its `file_id`.
     """
+    return parse_lines(numbered_lines(spark, path, whole_file_bytes).drop("file_path"))
+
+
+def numbered_lines(
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every `raw_line` with its `file_path` and `line_no`, as `parse_lines` takes them.
+
+    `only` picks files anywhere under `path`, by the addresses that `list_exports` gives.
+    """
     name, size = _file_name(), F.col("_metadata.file_size")
     number = F.regexp_extract(name, r"\A(-?\d+)\.csv\z", 1).try_cast("long")
-    identity = (number.alias("file_id"), name)
+    address = F.regexp_replace("_metadata.file_path", _EMPTY_AUTHORITY, ":/")
+    identity = (number.alias("file_id"), name, address.alias("file_path"))
 
-    small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    lines = _number_lines(small.select(*identity, F.col("value").alias("csv_text")))
-    large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
-    if not large.isEmpty():
-        lines = lines.unionByName(_number_split_lines(large, identity))
-    return _parse_lines(lines)
+    def read(**options: object) -> DataFrame:
+        files = spark.read.text(path, recursiveFileLookup=only is not None, **options)
+        return files if only is None else files.where(address.isin(*only))
 
+    small = read(wholetext=True).where(size <= whole_file_bytes)
+    lines = _number_lines(small.select(*identity, F.col("value").alias("csv_text")))
+    large = read(lineSep="\n").where(size > whole_file_bytes)
+    return lines if large.isEmpty() else lines.unionByName(_number_split_lines(large, identity))
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that land anywhere under `folder`, as a stream of whole deliveries.
 
-    A delivery's `file_id` is the time at which it landed. Spark passes over files of zero bytes.
-    """
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.unix_micros("_metadata.file_modification_time").alias("file_id"),
-        _file_name(),
-        F.col("value").alias("csv_text"),
-    )
+def list_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The addresses of all files under `folder`, the empty ones too, which a scan passes over."""
+    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return [address.replace(_EMPTY_AUTHORITY, ":/") for address in files]
 
 
 def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -66,7 +79,7 @@ def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> D
     """
     is_large = F.octet_length("csv_text") > whole_file_bytes
     dealt_out = _number_lines(files.where(is_large)).repartition("line_no")
-    return _parse_lines(_number_lines(files.where(~is_large)).unionByName(dealt_out))
+    return parse_lines(_number_lines(files.where(~is_large)).unionByName(dealt_out))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -103,31 +116,46 @@ def _number_split_lines(lines: DataFrame, identity: tuple[Column, ...]) -> DataF
     """Give lines that were read in separate blocks their number in the file, and its header."""
     read = lines.select(
         *identity,
-        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
+        "value",
     )
     # The ids count up within a block, but only a stored copy keeps them the same for two readers.
     read = materialize(read, "csv-lines")
-    blocks = read.groupBy("_path", "_block").agg(
+    blocks = read.groupBy("file_path", "_block", "_size").agg(
         F.count("*").alias("_lines"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
         F.max("_id").alias("_last_id"),
-        F.min_by("raw_line", "_id").alias("_first_line"),
+        F.min_by("value", "_id").alias("_first_line"),
     )
-    in_file = Window.partitionBy("_path").orderBy("_block")
+    whole_file = Window.partitionBy("file_path")
+    in_file = whole_file.orderBy("_block")
+    # Counting a line feed for every line gives one byte too many if the last has none. The reader
+    # may also have dropped a byte order mark, of three bytes.
+    ends_open = (F.sum("_bytes").over(whole_file) - F.col("_size")).isin(1, -2)
     placed = blocks.select(
-        "_path",
+        "file_path",
         "_block",
         (F.sum("_lines").over(in_file) - F.col("_last_id")).alias("_shift"),
-        F.first("_first_line").over(in_file).alias("_header"),
+        _without_return(F.first("_first_line").over(in_file)).alias("_header"),
+        F.when(ends_open, F.sum("_lines").over(whole_file)).alias("_open_line"),
     )
-    joined = lookup(read, _with_header(placed, F.col("_header")), ["_path", "_block"], "inner")
-    line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return joined.select("file_id", "file_name", "_names", "_places", line_no, "raw_line")
+    joined = lookup(read, _with_header(placed, F.col("_header")), ["file_path", "_block"], "inner")
+    line_no, line = F.col("_id") + F.col("_shift"), F.col("value")
+    return joined.select(
+        *("file_id", "file_name", "file_path", "_names", "_places"),
+        line_no.alias("line_no"),
+        F.when(line_no == F.col("_open_line"), line).otherwise(_without_return(line)).alias("raw_line"),
+    )
+
+
+def _without_return(line: Column) -> Column:
+    """Take off the carriage return of a line that a line feed followed."""
+    return F.regexp_replace(line, r"\r\z", "")
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn numbered lines that know their file's header into rows of `LINE_SCHEMA`."""
     fields, names, places = F.col("_fields"), F.col("_names"), F.col("_places")
     texts = {

@@ -7,14 +7,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from loadswing.functions.values import as_column, quoted, row_hash
-from loadswing.sources.files import exists, read_note, write_note
+from loadswing.functions.values import as_column, quoted
+from loadswing.sources.files import exists, names_in, read_note, write_note
+
+# A partition of a log is compacted once it has more batch folders than this.
+MAX_BATCH_FOLDERS = 16
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -39,16 +44,20 @@ def replace_database_table(rows: DataFrame, url: str, name: str, connections: in
 def partition_names(rows: DataFrame, partition: Column | str) -> list[str]:
     """The distinct values of a day or bucket column, spelt as in folder names."""
     names = rows.select(as_column(partition).alias("value")).distinct()
-    return sorted(row[0] for row in names.select(F.col("value").cast("string")).collect())
+    return sorted(row[0] for row in names.select(_folder_name("value")).collect())
+
+
+def _folder_name(partition: str) -> Column:
+    return F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_FOLDER))
 
 
 @dataclass(frozen=True)
 class _PartitionedFolder:
     """A table with one subfolder per value of the column `partition`.
 
-    With `regroup`, rows are shuffled into equal ranges of partitions before a write. A busy day is
-    then written by many tasks, and no task leaves a small file in every folder. It is not worth the
-    shuffle where a write fills only a few folders.
+    With `regroup`, rows are rebalanced by partition before a write. A busy day is then written by
+    many tasks, and no task leaves a small file in every folder. It is not worth the shuffle where a
+    write fills only a few folders. Files are sorted by `order`, so that readers can skip by it.
     """
 
     spark: SparkSession
@@ -56,6 +65,12 @@ class _PartitionedFolder:
     schema: StructType | str
     partition: str
     regroup: bool = True
+    order: tuple[str, ...] = ()
+
+    def check_layout(self) -> None:
+        """Raise `ValueError` if the folder holds a table of another layout, which a write would hide."""
+        if not all(name.startswith(f"{self.partition}=") for name in names_in(self.spark, self.path)):
+            raise ValueError(f"{self.path} holds a table that is not stored by {self.partition}")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions without listing the others."""
@@ -74,7 +89,9 @@ class _PartitionedFolder:
     def _overwrite(self, rows: DataFrame, *subfolders: str, mode: str = "dynamic") -> None:
         """Replace the folders that `rows` fall into, or in `static` mode all of them."""
         if self.regroup:
-            rows = rows.repartitionByRange(self.partition, row_hash(rows.schema))
+            rows = rows.hint("rebalance", self.partition)
+        if self.order:
+            rows = rows.sortWithinPartitions(self.partition, *subfolders, *self.order)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self.partition, *subfolders).parquet(self.path)
 
@@ -86,6 +103,36 @@ class BatchLog(_PartitionedFolder):
         """Add a batch. Adding it again replaces what the first attempt wrote."""
         self._overwrite(rows.withColumn("batch", F.lit(batch_id)), "batch")
 
+    def compact(
+        self,
+        partitions: Sequence[str],
+        next_batch: int,
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the batches of those `partitions` that have many into the one before `next_batch`.
+
+        Call it before that batch reads the log. The merged rows are staged first, and a compaction
+        that was stopped is finished from there.
+        """
+        staging = replace(self, path=f"{self.path}/_staging/rows", regroup=True)
+        self._finish_compaction(staging)
+        folders = {name: len(names_in(self.spark, self._folder(name))) for name in partitions}
+        if crowded := [name for name in partitions if folders[name] > MAX_BATCH_FOLDERS]:
+            merged = still_needed(self.read(crowded).where(F.col("batch") < next_batch))
+            last_batch = F.lit(next_batch - 1).cast("long")
+            staging._overwrite(merged.withColumn("batch", last_batch), mode="static")
+            write_note(self.spark, f"{self.path}/_compacting", crowded)
+            self._finish_compaction(staging)
+
+    def _finish_compaction(self, staging: BatchLog) -> None:
+        pending = read_note(self.spark, f"{self.path}/_compacting")
+        if not pending:
+            return
+        for name in pending:
+            folder = replace(self, path=self._folder(name), partition="batch", regroup=False)
+            folder._overwrite(staging.read([name]).drop(self.partition), mode="static")
+        write_note(self.spark, f"{self.path}/_compacting", [])
+
 
 class RevisableTable(_PartitionedFolder):
     """A table that is changed by rewriting some of its partitions.
@@ -99,7 +146,7 @@ class RevisableTable(_PartitionedFolder):
         stored, pending = super().read(partitions), self._pending_change()
         if pending is None:
             return stored
-        name = F.col(self.partition).cast("string")
+        name = _folder_name(self.partition)
         rows = stored.where(~name.isin(pending["partitions"])).unionByName(self._staged_rows())
         return rows if partitions is None else rows.where(name.isin(*partitions))
 
@@ -118,6 +165,7 @@ class RevisableTable(_PartitionedFolder):
         Repeating the latest `change_id` does nothing, so a revision that adds to what is stored
         takes effect once even if its batch is replayed.
         """
+        self.check_layout()
         self._publish_staged()
         change = uuid.uuid4().hex if change_id is None else str(change_id)
         if not partitions or change == read_note(self.spark, f"{self.path}/_published"):
@@ -128,18 +176,6 @@ class RevisableTable(_PartitionedFolder):
         write_note(self.spark, f"{self.path}/_staged", {"change": change, "partitions": partitions})
         self._publish_staged()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that have the keys of `rows`, whichever partition they are in.
-
-        `rows` is read several times, so it should be cheap to compute.
-        """
-        replaced = self.read().join(rows, list(keys), "semi")
-        touched = replaced.select(self.partition).union(rows.select(self.partition))
-        self.revise(
-            partition_names(touched, self.partition),
-            lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows),
-        )
-
     def _pending_change(self) -> dict | None:
         staged = read_note(self.spark, f"{self.path}/_staged")
         published = read_note(self.spark, f"{self.path}/_published")

@@ -1,6 +1,6 @@
 """Jobs that keep tables current from a live feed, on which rows may arrive in any order.
 
 Readings come days late and none may be dropped, so no watermark could bound Spark's streaming
-state. What must be remembered is kept in tables partitioned by day instead, and a batch reads and
-rewrites only the days that it affects.
+state. What must be remembered is kept in tables instead, partitioned by day or by a hash of the
+unit, and a batch reads only the partitions that it affects.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +12,22 @@ from loadswing.functions.times import day_of
 from loadswing.functions.values import all_present
 from loadswing.operators.chunks import CHUNK, own_rows
 from loadswing.operators.detector import FALL_COLUMNS, LOOK_AHEAD, mark_turns, with_grades
-from loadswing.operators.joins import lookup, union_all
+from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, so_far, with_running
 from loadswing.operators.summaries import with_start_stop
 from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES, CycleRules
-from loadswing.sources.files import materialize
+from loadswing.sources.files import checkpoint
 from loadswing.sources.stored import BatchLog, RevisableTable, partition_names
 from loadswing.sources.tables import READING_COLUMNS
-from loadswing.streaming.job import StreamJob
+from loadswing.streaming.job import StreamJob, unit_bucket
 
 _RUN_DAY = (*RUN, "day")
 _COUNTED_RUN = f"unit string, run_number bigint, {COUNT_SCHEMA}, readings bigint"
+_LOGGED = f"{READING_COLUMNS}, bucket bigint, day date, batch bigint"
+# A run's home is the first day of its first batch. It never changes, whatever arrives late.
+_RUN_DAY_FIGURES = (
+    f"{_COUNTED_RUN}, last_peak double, day date, home_day date, bucket bigint, batch bigint"
+)
 _ALERT = (
     "reading_id bigint, unit string, run_number bigint, local_time timestamp_ntz, "
     "max_group double, min_mwsel double, partial_drop double, cycle_type double"
@@ -29,6 +36,14 @@ _ALERT = (
 _UNTIMED_DAY = "9999-12-31"
 
 
+class Regrading(NamedTuple):
+    """The run `days` that were regraded, the `falls` now on them, and all their runs' `figures`."""
+
+    days: DataFrame
+    falls: DataFrame
+    figures: DataFrame
+
+
 class LiveDetector:
     """Regrades as little of each run as a batch can have changed.
 
@@ -36,48 +51,51 @@ class LiveDetector:
     affects only the rows after it and the two before, so a run is regraded from about the day of
     its earliest new row, continuing from the stored peak. A run that has lasted for months costs
     no more than its recent days.
+
+    Both tables only grow by what a batch brings, and are compacted as they go. A batch reads the
+    figures of its units' buckets, and of the log only its days, in files that are sorted by bucket.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: CycleRules) -> None:
-        self.rules = rules
-        self.log = BatchLog(
-            spark, f"{output}/readings", f"{READING_COLUMNS}, day date, batch bigint", "day"
-        )
-        self.run_days = RevisableTable(
-            spark, f"{output}/run_days", f"{_COUNTED_RUN}, last_peak double, day date", "day"
-        )
+        self.rules, self.bucket = rules, unit_bucket(spark, output)
+        self.log = BatchLog(spark, f"{output}/readings", _LOGGED, "day", order=("bucket",))
+        self.run_days = BatchLog(spark, f"{output}/run_days", _RUN_DAY_FIGURES, "bucket")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Take in a batch. Return the regraded run days, and the graded falls now on them."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> Regrading:
+        """Take in a batch, and tell what it has changed."""
         day = F.coalesce(day_of("local_time"), F.lit(_UNTIMED_DAY).cast("date"))
-        arrived = batch.select(*RAW_READINGS.columns, day.alias("day"))
+        arrived = batch.select(*RAW_READINGS.columns, self.bucket, day.alias("day"))
+        new_days = checkpoint(arrived.select(*_RUN_DAY).distinct())
+        buckets = partition_names(new_days, self.bucket)
+        self.run_days.compact(buckets, batch_id, _latest_figures)
+        # Leaving out what an earlier attempt at this batch wrote makes a replay plan the same.
+        stored = self.run_days.read(buckets).where(F.col("batch") < batch_id)
+        known = _latest_figures(stored.join(new_days, list(RUN), "semi"))
+        plan = checkpoint(self._plan(known, new_days))
+
+        needed = plan.where("_needed").select(*_RUN_DAY, "home_day", "_regrade", "_peak_before")
+        days = partition_names(needed, "day")
+        self.log.compact(days, batch_id)
         self.log.append(arrived, batch_id)
+        logged = self.log.read(days).where(F.col("bucket").isin(*map(int, buckets)))
+        readings = lookup(logged.drop("bucket", "batch"), needed, _RUN_DAY, "inner")
+        graded = checkpoint(self._regrade(readings))
 
-        plan = materialize(self._days_to_read(arrived), "regrading")
-        days = partition_names(plan, "day")
-        readings = lookup(self.log.read(days).drop("batch"), plan, _RUN_DAY, "inner")
-        graded = materialize(self._regrade(readings), "regraded")
-
-        regraded = plan.where("_regrade").select(*_RUN_DAY)
-        counted = graded.groupBy(*_RUN_DAY).agg(
+        counted = graded.groupBy(*_RUN_DAY, "home_day").agg(
             *grade_counts(),
             F.sum("readings").alias("readings"),
             F.max_by("_last_peak", "_last_peak_place").alias("last_peak"),
         )
-        self.run_days.revise(days, lambda stored: _replace_days(stored, regraded, counted))
-        return regraded, graded.where(F.isnotnull("cycle_type"))
-
-    def _days_to_read(self, arrived: DataFrame) -> DataFrame:
-        """The run days to `_regrade`, the earlier ones that fill their frames, and the peak before.
-
-        This uses stored figures only of days before a run's earliest new row, which the batch does
-        not change, so a replay plans the same.
-        """
-        new_days = arrived.select(*_RUN_DAY, F.lit(True).alias("_new")).distinct()
-        known = self.run_days.read().join(new_days, list(RUN), "semi")
-        days = union_all([known, new_days]).groupBy(*_RUN_DAY)
-        days = days.agg(*(F.max(name).alias(name) for name in ("readings", "last_peak", "_new")))
+        self.run_days.append(counted.select("*", self.bucket), batch_id)
+        return Regrading(
+            plan.where("_regrade").select(*_RUN_DAY, "home_day"),
+            graded.where(F.isnotnull("cycle_type")),
+            counted.unionByName(plan.where("NOT _regrade").select(counted.columns)),
+        )
 
+    def _plan(self, known: DataFrame, new_days: DataFrame) -> DataFrame:
+        """All days of the batch's runs: which to `_regrade`, which are `_needed`, the peak before."""
+        days = known.join(new_days.withColumn("_new", F.lit(True)), list(_RUN_DAY), "full")
         by_run = Window.partitionBy(*RUN)
         later_days = by_run.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -85,14 +103,14 @@ class LiveDetector:
             between = F.sum(F.when(~F.col(flag), F.col("readings"))).over(later_days)
             return F.coalesce(between, F.lit(0))
 
+        homes = ("home_day", "day")
         settled_peak_day = F.when(~F.col("_regrade") & F.isnotnull("last_peak"), F.col("day"))
         return (
             days.withColumn("_changed", F.count("_new").over(so_far(by_run.orderBy("day"))) > 0)
             .withColumn("_regrade", rows_before_reaching("_changed") < LOOK_AHEAD)
             .withColumn("_needed", rows_before_reaching("_regrade") < self.rules.frame_rows - 1)
             .withColumn("_peak_before", F.max_by("last_peak", settled_peak_day).over(by_run))
-            .where("_needed")
-            .select(*_RUN_DAY, "_regrade", "_peak_before")
+            .withColumn("home_day", F.coalesce(*(F.min(day).over(by_run) for day in homes)))
         )
 
     def _regrade(self, readings: DataFrame) -> DataFrame:
@@ -112,7 +130,7 @@ class LiveDetector:
         peak_place = F.when(F.isnotnull("max_mwsel"), F.col("_place"))
         return (
             with_grades(rows, "mwsel", self.rules.min_peak)
-            .groupBy(*_RUN_DAY, *fall)
+            .groupBy(*_RUN_DAY, "home_day", *fall)
             .agg(
                 F.count("*").alias("readings"),
                 F.max_by("max_mwsel", peak_place).alias("_last_peak"),
@@ -130,22 +148,23 @@ class CycleSummaryStream(StreamJob):
         super().__init__(spark, output)
         self.detector = LiveDetector(spark, output, rules)
         self.summary = RevisableTable(
-            spark, f"{output}/cycle_summary", f"{_COUNTED_RUN}, first_day date", "first_day"
+            spark, f"{output}/cycle_summary", f"{_COUNTED_RUN}, home_day date", "home_day"
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(all_present(*RUN)).select(*RAW_READINGS.columns)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        regraded, _ = self.detector.absorb(batch, batch_id)
-        days = self.detector.run_days.read().join(regraded, list(RUN), "semi")
-        totals = days.groupBy(*RUN).agg(
-            *summed_counts(), F.sum("readings").alias("readings"), F.min("day").alias("first_day")
+        regraded, _, figures = self.detector.absorb(batch, batch_id)
+        runs = figures.groupBy(*RUN, "home_day")
+        totals = with_start_stop(runs.agg(*summed_counts(), F.sum("readings").alias("readings")))
+        self.summary.revise(
+            partition_names(regraded, "home_day"),
+            lambda stored: stored.join(regraded, list(RUN), "anti").unionByName(totals),
         )
-        self.summary.upsert(materialize(with_start_stop(totals), "changed-runs"), RUN)
 
     def result(self) -> DataFrame:
-        return self.summary.read().drop("first_day")
+        return self.summary.read().drop("home_day")
 
 
 class CycleAlertStream(StreamJob):
@@ -162,7 +181,7 @@ class CycleAlertStream(StreamJob):
         return feed.where(all_present(*RUN, "local_time")).select(*RAW_READINGS.columns)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        regraded, falls = self.detector.absorb(batch, batch_id)
+        regraded, falls, _ = self.detector.absorb(batch, batch_id)
         self.alerts.revise(
             partition_names(regraded, "day"),
             lambda stored: _replace_days(stored, regraded, falls.where(is_deep())),
@@ -172,5 +191,10 @@ class CycleAlertStream(StreamJob):
         return self.alerts.read().drop("day")
 
 
+def _latest_figures(run_days: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*_RUN_DAY).orderBy(F.desc("batch")))
+    return run_days.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def _replace_days(stored: DataFrame, run_days: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.join(run_days, list(_RUN_DAY), "anti").unionByName(rows.select(stored.columns))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,16 @@ from loadswing.functions.times import day_of
 from loadswing.functions.values import all_present, finite_or_null
 from loadswing.jobs.csv_load import LoadedLines, destination, split_stored
 from loadswing.operators.cleaning import READING_KEY
-from loadswing.operators.joins import union_all
-from loadswing.sources.csv_reader import LINE_SCHEMA, parse_files
-from loadswing.sources.files import materialize
+from loadswing.operators.joins import lookup, union_all
+from loadswing.sources.csv_reader import (
+    LINE_SCHEMA,
+    WHOLE_FILE_BYTES,
+    list_exports,
+    numbered_lines,
+    parse_files,
+    parse_lines,
+)
+from loadswing.sources.files import describe_file, materialize, read_note, write_note
 from loadswing.sources.stored import BatchLog, RevisableTable, partition_names, replace_table
 from loadswing.streaming.job import StreamJob
 
@@ -19,6 +28,7 @@ _READING = "unit string, run_number bigint, local_time timestamp_ntz, mwsel doub
 _LINE = (
     f"file_key string, file_name string, line_no bigint, {LINE_SCHEMA}, table string, batch bigint"
 )
+_LANDED = "file_path string, file_name string, size bigint, file_id bigint, batch bigint"
 _MANIFEST = (
     "first_file_id bigint, file_name string, deliveries bigint, accepted_lines bigint, "
     "rejected_lines bigint, first_time timestamp_ntz, last_time timestamp_ntz, "
@@ -29,9 +39,8 @@ _MANIFEST = (
 class CsvIngestStream(StreamJob):
     """Loads deliveries (`file_id`, `file_name`, `csv_text`) into `csv_lines` and a `manifest`.
 
-    They come from a landing folder: of CSV files through `stream_exports`, or of Parquet files of
-    deliveries through `stream_table`. A file is known by a digest of its name and whole text, and
-    delivering it again only raises its count in the manifest.
+    A file is known by a digest of its name and whole text, and delivering it again only raises its
+    count in the manifest. For deliveries that are plain files, see `LandingFolderStream`.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -45,16 +54,26 @@ class CsvIngestStream(StreamJob):
         return feed.select(key.alias("file_key"), "file_name", "file_id", text.alias("csv_text"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.groupBy("file_key", "file_name").agg(
+        self._load(batch, batch_id, "csv_text", parse_files)
+
+    def _load(
+        self,
+        deliveries: DataFrame,
+        batch_id: int,
+        content: str,
+        parse: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """`parse` gets the key, the name and the column `content` of each file that is new."""
+        files = deliveries.groupBy("file_key", "file_name").agg(
             F.min("file_id").alias("first_file_id"),
             F.count("*").alias("deliveries"),
-            F.first("csv_text").alias("csv_text"),
+            F.first(content).alias(content),
         )
         known = self.manifest.read().select("file_key", "first_batch")
         files = files.join(known, "file_key", "left").fillna({"first_batch": batch_id})
         files = materialize(files, "deliveries")
         unseen = files.where(F.col("first_batch") == batch_id)
-        lines = parse_files(unseen.select("file_key", "file_name", "csv_text"))
+        lines = parse(unseen.select("file_key", "file_name", content))
         self.lines.append(lines.withColumn("table", destination()), batch_id)
 
         is_accepted = F.col("table") == "readings"
@@ -69,7 +88,7 @@ class CsvIngestStream(StreamJob):
         )
         self.manifest.revise(
             partition_names(files, "first_batch"),
-            lambda stored: _manifest_entries(union_all([stored, files.drop("csv_text"), loaded])),
+            lambda stored: _manifest_entries(union_all([stored, files.drop(content), loaded])),
             batch_id,
         )
 
@@ -81,6 +100,55 @@ class CsvIngestStream(StreamJob):
         return split_stored(self.lines.read().drop("batch"))
 
 
+class LandingFolderStream(CsvIngestStream):
+    """Keeps the same tables for CSV files that land anywhere under `folder`. Start it on its `feed`.
+
+    Deliveries are taken from a listing, so empty files are in the manifest too, and a large file is
+    read in blocks. A delivery's `file_id` is the time at which it landed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> None:
+        super().__init__(spark, output)
+        self.folder, self.whole_file_bytes = folder, whole_file_bytes
+        self.landed = RevisableTable(spark, f"{output}/landed_files", _LANDED, "batch")
+
+    def feed(self) -> DataFrame:
+        """A stream that has a batch whenever files have landed. Its rows are never read."""
+        return self.spark.readStream.text(self.folder, recursiveFileLookup=True)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        landed = self._new_files(batch_id)
+        paths = [row.file_path for row in landed.collect()]
+        lines = numbered_lines(self.spark, self.folder, self.whole_file_bytes, paths)
+        lines = materialize(lines.drop("file_id", "file_name"), "landed-lines")
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "line_no", "raw_line")) for half in (0, 1))
+        digests = lines.groupBy("file_path").agg(F.array(*halves).alias("digest"))
+        key = F.sha2(F.to_json(F.struct("file_name", "size", "digest")), 256)
+        deliveries = landed.join(digests, "file_path", "left").withColumn("file_key", key)
+
+        def parse(files: DataFrame) -> DataFrame:
+            return parse_lines(lookup(lines, files, ["file_path"], "inner").drop("file_path"))
+
+        self._load(deliveries, batch_id, "file_path", parse)
+
+    def _new_files(self, batch_id: int) -> DataFrame:
+        """The files that no earlier batch took. A replayed batch gets the same ones again."""
+        note = f"{self.output}/_listed_batch"
+        if read_note(self.spark, note) != batch_id:
+            paths = [(path,) for path in list_exports(self.spark, self.folder)]
+            listed = self.spark.createDataFrame(paths, "file_path string")
+            new = listed.join(self.landed.read().where(F.col("batch") < batch_id), "file_path", "anti")
+            rows = [(path, *describe_file(self.spark, path), batch_id) for (path,) in new.collect()]
+            self.landed.revise([str(batch_id)], lambda _: self.spark.createDataFrame(rows, _LANDED))
+            write_note(self.spark, note, batch_id)
+        return self.landed.read([str(batch_id)])
+
+
 class DistinctReadingStream(StreamJob):
     """Appends to `distinct_readings` each reading not yet seen with the same load.
 
@@ -99,7 +167,9 @@ class DistinctReadingStream(StreamJob):
         arrived = batch.where(is_placed).select(
             *READING_KEY, finite_or_null("mwsel").alias("mwsel"), day_of("local_time").alias("day")
         )
-        seen = self.readings.read(partition_names(arrived, "day")).where(F.col("batch") < batch_id)
+        days = partition_names(arrived, "day")
+        self.readings.compact(days, batch_id)
+        seen = self.readings.read(days).where(F.col("batch") < batch_id)
         distinct = arrived.distinct()
         same = [distinct[name].eqNullSafe(seen[name]) for name in distinct.columns]
         self.readings.append(distinct.join(seen, same, "anti"), batch_id)

@@ -5,10 +5,28 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadswing.sources.files import short_lived_scratch
+from loadswing.sources.files import read_note, short_lived_scratch, write_note
+
+BUCKETS_SETTING = "spark.loadswing.streamBuckets"
+_LEAST_BUCKETS = 8
+
+
+def unit_bucket(spark: SparkSession, output: str) -> Column:
+    """The `bucket` of a row's unit, in the tables of the job that writes to `output`.
+
+    There is one per core of the cluster unless the session says otherwise. Their number is settled
+    when the job first starts.
+    """
+    buckets = read_note(spark, f"{output}/_buckets")
+    if buckets is None:
+        usual = max(_LEAST_BUCKETS, spark.sparkContext.defaultParallelism)
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(usual)))
+        write_note(spark, f"{output}/_buckets", buckets)
+    return F.pmod(F.xxhash64("unit"), F.lit(buckets)).alias("bucket")
 
 
 class StreamJob(ABC):

@@ -2,71 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loadswing.functions import grading
-from loadswing.functions.times import from_micros, to_micros
 from loadswing.functions.values import all_present, finite_or_null
 from loadswing.operators.duty import units_with
 from loadswing.settings import RUN, STANDARD_RULES
-from loadswing.sources.files import materialize
-from loadswing.sources.stored import RevisableTable, partition_names
-from loadswing.streaming.job import StreamJob
+from loadswing.sources.files import checkpoint
+from loadswing.sources.stored import BatchLog, RevisableTable, partition_names
+from loadswing.sources.tables import READING_COLUMNS
+from loadswing.streaming.job import StreamJob, unit_bucket
 
 _STATUS = (
     "unit string, run_number bigint, local_time timestamp_ntz, mwsel double, "
     "zscore_norm bigint, load_share double, reading_id bigint, bucket bigint"
 )
-_FRAME = ("at", "reading_id", "mwsel")
-_FRAME_STATE = "at array<bigint>, reading_id array<bigint>, mwsel array<double>"
+_FRAME_ROW = f"{READING_COLUMNS}, bucket bigint, batch bigint"
 
 
 class UnitStatusStream(StreamJob):
-    """Keeps `unit_status`, one row per unit in `buckets` partitions.
+    """Keeps `unit_status`, one row per unit.
 
-    A late row can make any of a unit's runs its latest again, so the last frame of every run is
-    kept in Spark's state store: six readings per run, read and written only when the run changes.
+    A late row can make any of a unit's runs its latest again, so the last frame of every run is kept
+    in the table `last_frames`. Nothing is held in the executors' memory between batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, units: DataFrame, buckets: int = 8
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, units: DataFrame) -> None:
         super().__init__(spark, output)
-        self.ratings, self.buckets = units_with(units, "rated_mw"), buckets
+        self.ratings, self.bucket = units_with(units, "rated_mw"), unit_bucket(spark, output)
+        self.frames = BatchLog(spark, f"{output}/last_frames", _FRAME_ROW, "bucket")
         self.board = RevisableTable(spark, f"{output}/unit_status", _STATUS, "bucket")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """The last frames of the runs that a batch touches."""
-        rows = feed.where(all_present(*RUN, "local_time")).select(
-            *RUN,
-            to_micros("local_time").alias("at"),
-            "reading_id",
-            finite_or_null("mwsel").alias("mwsel"),
-        )
-        schema = rows.schema.toNullable()
-        # Trimming before the shuffle keeps a busy run from flooding the task that holds its state.
-        trimmed = rows.mapInPandas(lambda tables: map(_last_frames, tables), schema)
-        return trimmed.groupBy(*RUN).applyInPandasWithState(
-            _advance_frame, schema, _FRAME_STATE, "update", GroupStateTimeout.NoTimeout
-        )
+        return feed.where(all_present(*RUN, "local_time"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.max(F.struct(*_FRAME))
+        load = finite_or_null("mwsel").alias("mwsel")
+        rows = batch.select("reading_id", "local_time", *RUN, load, self.bucket)
+        arrived = checkpoint(_last_frames(rows))
+        buckets = partition_names(arrived, "bucket")
+        self.frames.compact(buckets, batch_id, _last_frames)
+        self.frames.append(arrived, batch_id)
+
+        frames = _last_frames(self.frames.read(buckets).join(arrived, list(RUN), "semi"))
+        latest = F.max(F.struct("local_time", "reading_id", "mwsel"))
         score = grading.zscore(latest["mwsel"], F.avg("mwsel"), F.stddev_samp("mwsel"))
-        runs = batch.groupBy(*RUN).agg(
-            from_micros(latest["at"]).alias("local_time"),
-            latest["reading_id"].alias("reading_id"),
-            latest["mwsel"].alias("mwsel"),
+        runs = frames.groupBy(*RUN, "bucket").agg(
+            *(latest[name].alias(name) for name in ("local_time", "reading_id", "mwsel")),
             grading.trend(score, STANDARD_RULES).alias("zscore_norm"),
-            F.pmod(F.xxhash64("unit"), F.lit(self.buckets)).alias("bucket"),
         )
-        runs = materialize(runs, "run-status")
-        buckets = partition_names(runs, "bucket")
         self.board.revise(buckets, lambda stored: self._latest(stored, runs))
 
     def result(self) -> DataFrame:
@@ -86,16 +71,8 @@ class UnitStatusStream(StreamJob):
         )
 
 
-def _last_frames(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(["at", "reading_id"]).groupby(list(RUN)).tail(STANDARD_RULES.frame_rows)
-
-
-def _advance_frame(
-    run: tuple[str, int], arrivals: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    frame = list(zip(*state.get)) if state.exists else []
-    for rows in arrivals:
-        frame += zip(*(rows[name].tolist() for name in _FRAME))
-        frame = sorted(frame)[-STANDARD_RULES.frame_rows :]
-    state.update(tuple(map(list, zip(*frame))))
-    yield pd.DataFrame([(*run, *reading) for reading in frame], columns=[*RUN, *_FRAME])
+def _last_frames(rows: DataFrame) -> DataFrame:
+    """Spark applies this limit in every task before the shuffle, so a busy run floods none."""
+    newest_first = Window.partitionBy(*RUN).orderBy(F.desc("local_time"), F.desc("reading_id"))
+    aged = rows.withColumn("_age", F.row_number().over(newest_first))
+    return aged.where(F.col("_age") <= STANDARD_RULES.frame_rows).drop("_age")

@@ -50,6 +50,8 @@ class TripContextStream(StreamJob):
         time, reach = F.col("local_time"), interval(TRIP_CONTEXT)
         days_in_reach = F.explode(F.array(day_of(time - reach), day_of(time + reach)))
         days = partition_names(batch, days_in_reach)
+        for log in (self.readings, self.trips, self.pairs):
+            log.compact(days, batch_id)
         is_new, is_old = F.col("batch") == batch_id, F.col("batch") < batch_id
 
         arrived = batch.where(F.isnotnull("reading_id")).drop("entry_id", "entry_kind")

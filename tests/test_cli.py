@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from loadswing.cli import main
+from loadswing.sources.synthetic import generate_readings
+from loadswing.sources.tables import read_units
+from tests.helpers import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,6 +23,11 @@ def test_generating_analyzing_and_observing(spark, tmp_path, capsys):
     assert spark.table("cycle_events").count() == 240
 
 
+def test_trial_readings_match_their_sql(strained, awkward_fleet):
+    generated = generate_readings(read_units(strained, awkward_fleet))
+    assert_same_rows(generated, stated("ramp_readings", awkward_fleet))
+
+
 @pytest.mark.parametrize(
     ("commands", "table"),
     [
@@ -27,6 +35,9 @@ def test_generating_analyzing_and_observing(spark, tmp_path, capsys):
         (["clean {tables} {out}", "fix {tables}/reading_fixes.parquet {out} one"], "applied_fixes"),
         (["archive {tables} {out} --tolerance-mw 5"], "reading_archive"),
         (["backfill {tables} {out} 2025-03-16 2025-03-17"], "cycle_events"),
+        (["annotate {tables} {out}", "retire {out} 2025-03-17"], "cycle_events"),
+        (["reconcile {tables} {out}"], "relabelled_readings"),
+        (["generate {out}", "history {out}/csv_export {tables} {out}"], "lifetime_cycles"),
         (["stream {tables} {out} sessions --files-per-batch 1"], "operating_sessions"),
         (["query {tables} start_types --output {out}"], "start_types"),
     ],

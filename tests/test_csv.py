@@ -60,6 +60,18 @@ def test_files_read_in_blocks_give_the_same_lines(spark, awkward_fleet, tmp_path
     assert_same_rows(rejected(lines), stated("csv_rejects", awkward_fleet))
 
 
+def test_a_carriage_return_ends_no_line_by_itself_at_any_file_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    for number, (mark, end) in enumerate(product(["", "\ufeff"], ["\r", "\r\n"])):
+        text = f"{mark}Local_time,Unit,RunNumber,MWSEL\r\n,é,1,5\r\n,A,1,6{end}"
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    for whole_file_bytes in (0, 1000):
+        lines = read_exports(session, str(tmp_path), whole_file_bytes).drop("file_name")
+        assert_same_rows(rejected(lines), [(file, 3, "bad_load", ",A,1,6\r") for file in (0, 2)])
+        assert accepted(lines).count() == 6
+
+
 def test_large_deliveries_dealt_out_to_tasks_give_the_same_lines(spark, awkward_fleet):
     files = read_table(spark, awkward_fleet, "csv_exports").select("file_id", "csv_text")
     lines = parse_files(files, whole_file_bytes=2000).drop("extras")

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from loadswing.cli import main
 from loadswing.jobs import cycle_analysis
 from loadswing.jobs.backfill import backfill_days
 from loadswing.jobs.curation import FixedReadings, store_clean_readings
+from loadswing.jobs.events_table import events_table
+from loadswing.jobs.history import store_lifetime_history
 from loadswing.jobs.refresh import WeeklyRefresh
+from loadswing.jobs.retention import retire_events
 from loadswing.operators.cleaning import clean
-from loadswing.sources.stored import RevisableTable, replace_database_table
-from loadswing.sources.tables import read_readings, read_table
+from loadswing.operators.summaries import summarize_events
+from loadswing.sources import stored as stored_tables
+from loadswing.sources.csv_writer import unpack_exports
+from loadswing.sources.stored import BatchLog, RevisableTable, replace_database_table
+from loadswing.sources.tables import read_readings, read_table, read_units
 from tests.helpers import assert_same_rows, readings_of, stated, table_of
 
 
@@ -32,7 +39,7 @@ def test_a_second_write_replaces_the_first(spark, tmp_path):
         readings = readings_of(spark, {unit: [0, 100, 0, 100]})
         events = cycle_analysis.store_events(readings, str(tmp_path))
         summary = cycle_analysis.store_summary(readings, str(tmp_path))
-        cycle_analysis.publish_results(spark, str(tmp_path))
+        cycle_analysis.publish_results(events, summary)
     assert_same_rows(events.select("unit"), [("second",)] * 4)
     assert_same_rows(summary, [("second", 1, 2, 0, 0, 0, 0)])
     assert_same_rows(spark.table("cycle_events"), events.collect())
@@ -141,8 +148,99 @@ def test_the_refresh_resumes_at_the_first_unfinished_week(spark, awkward_fleet,
     weeks = sorted(set(applied))
     assert applied == weeks[:2] + weeks[1:]
     assert_same_rows(summary, stated("incremental_summary_refresh", awkward_fleet))
-    events = refresh.events.read().drop("first_batch")
+    assert_same_rows(refresh.current_events(), stated("detect_cycles", awkward_fleet))
+
+    before = refresh.versions.read().count()
+    refresh.vacuum()
+    assert refresh.versions.read().count() < before
+    main(["publish", str(tmp_path)])
+    assert_same_rows(spark.table("cycle_events"), stated("detect_cycles", awkward_fleet))
+
+
+def test_a_refresh_writes_the_events_of_its_own_runs_only(spark, tmp_path):
+    readings = readings_of(spark, {"idle": [1] * 50, "busy": [0, 100, 0, 100], "new": [5], None: [7]})
+    week = F.when(F.col("reading_id") < 53, "2025-03-03").otherwise("2025-03-10")
+    readings = readings.withColumn("received_at", week.cast("timestamp_ntz"))
+    WeeklyRefresh(spark, str(tmp_path), readings.schema).catch_up(readings)
+    first, second = (
+        dict(spark.read.parquet(str(version)).groupBy("unit").count().collect())
+        for version in sorted((tmp_path / "cycle_event_versions").glob("event_version=*"))
+    )
+    assert (first, second) == ({"idle": 50, "busy": 3}, {"busy": 4, "new": 1, None: 1})
+    with pytest.raises(ValueError, match="not stored by event_day"):
+        backfill_days(readings, str(tmp_path), date(2025, 3, 3), date(2025, 3, 3))
+
+
+def test_a_backfill_mends_the_table_of_the_analysis(spark, awkward_fleet, tmp_path):
+    readings, days = read_readings(spark, awkward_fleet), (date(2025, 3, 17), date(2025, 3, 19))
+    is_spoilt = F.col("local_time").cast("date").between(*days)
+    spoilt = readings.withColumn("remark", F.when(is_spoilt, "spoilt").otherwise(F.col("remark")))
+    cycle_analysis.analyze_readings(spoilt, str(tmp_path))
+    mended = {f"event_day={days[0] + timedelta(days=n)}" for n in range(3)}
+    others = [day for day in (tmp_path / "cycle_events").glob("event_day=*") if day.name not in mended]
+    before = list(map(data_files, others))
+
+    backfill_days(readings, str(tmp_path), *days)
+    assert before and all(before) and list(map(data_files, others)) == before
+    events = spark.read.parquet(str(tmp_path / "cycle_events")).drop("event_day")
     assert_same_rows(events, stated("detect_cycles", awkward_fleet))
+    with pytest.raises(ValueError, match="not stored by first_batch"):
+        WeeklyRefresh(spark, str(tmp_path), readings.schema)
+
+
+def test_a_backfill_refuses_a_table_of_another_layout(spark, tmp_path):
+    readings = readings_of(spark, {"A": [1, 2]})
+    readings.write.parquet(str(tmp_path / "cycle_events"))
+    with pytest.raises(ValueError, match="not stored by event_day"):
+        backfill_days(readings, str(tmp_path), date(2025, 3, 3), date(2025, 3, 3))
+
+
+def test_retention_survives_a_stop_and_keeps_the_counts(spark, awkward_fleet, tmp_path, monkeypatch):
+    output, cutoff = str(tmp_path), datetime(2030, 1, 1)
+    graded = cycle_analysis.store_events(read_readings(spark, awkward_fleet), output)
+    graded = graded.where(F.isnotnull("cycle_type")).count()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(RevisableTable, "_overwrite", stop)
+        retire_events(spark, output, cutoff)
+    retire_events(spark, output, cutoff)
+    files = set(tmp_path.rglob("*.parquet"))
+    kept, summary = retire_events(spark, output, cutoff), stated("cycle_summary", awkward_fleet)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert_same_rows(summarize_events(kept), summary)
+    assert spark.read.parquet(events_table(spark, output).path).count() == graded + len(summary)
+
+
+def test_every_row_of_both_sources_is_in_the_history_or_its_quarantine(spark, awkward_fleet, tmp_path):
+    exports, readings = str(tmp_path / "exports"), read_readings(spark, awkward_fleet)
+    unpack_exports(read_table(spark, awkward_fleet, "csv_exports"), exports)
+    store_lifetime_history(exports, readings, read_units(spark, awkward_fleet), str(tmp_path))
+    history, quarantine = (
+        spark.read.parquet(str(tmp_path / table)).select("reading_id", "file_id", "line_no")
+        for table in ("reading_history", "history_quarantine")
+    )
+    lines = [(None, row.file_id, row.line_no) for row in stated("parsed_lines", awkward_fleet)]
+    live = [(row.reading_id, None, None) for row in readings.collect()]
+    assert_same_rows(history.union(quarantine), lines + live)
+
+
+def test_a_compaction_that_was_stopped_is_finished(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_BATCH_FOLDERS", 2)
+    log, write = BatchLog(spark, str(tmp_path), "n int, part int, batch bigint", "part"), BatchLog._overwrite
+    for batch in range(3):
+        log.append(table_of(spark, [(batch, 1), (batch, 2 + batch)], "n int, part int"), batch)
+
+    def lose_a_batch_and_stop(table, *arguments, **options):
+        if table.partition == "batch":
+            for file in data_files(tmp_path / "part=1" / "batch=0"):
+                file.unlink()
+            stop()
+        write(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(BatchLog, "_overwrite", lose_a_batch_and_stop)
+        log.compact(["1", "2"], next_batch=3)
+    log.compact(["1", "2"], next_batch=3)
+    assert_same_rows(log.read(), [*((n, 1, 2) for n in range(3)), *((n, 2 + n, n) for n in range(3))])
 
 
 def test_a_backfill_replaces_only_its_days(spark, awkward_fleet, tmp_path):

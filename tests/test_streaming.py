@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -10,18 +11,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from loadswing import count_cycles
 from loadswing.functions.times import interval
-from loadswing.sources.csv_reader import stream_exports
+from loadswing.sources import stored
 from loadswing.sources.tables import read_units, stream_table
 from loadswing.streaming.activity import LoadWindowStream, OperatingSessionStream
 from loadswing.streaming.cycles import CycleAlertStream, CycleSummaryStream
-from loadswing.streaming.ingest import CsvIngestStream, DistinctReadingStream
+from loadswing.streaming.ingest import CsvIngestStream, DistinctReadingStream, LandingFolderStream
 from loadswing.streaming.status import UnitStatusStream
 from loadswing.streaming.trips import TripContextStream, both_feeds
-from tests.helpers import assert_same_rows, minute, readings_of, stated
+from tests.helpers import assert_same_rows, minute, readings_of, stated, table_of
 
 JOBS = {
     "stream_cycle_alerts": (CycleAlertStream, ["load_readings"]),
@@ -71,8 +73,10 @@ def run_with_a_stop(spark, name: str, source: str, folder: Path):
 @pytest.fixture(scope="module")
 def finished(spark, awkward_fleet, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
-    with ThreadPoolExecutor(len(JOBS)) as pool:
-        yield {
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(JOBS)) as pool:
+        # Logs are then compacted by the replay, and again by the last batch.
+        patch.setattr(stored, "MAX_BATCH_FOLDERS", 1)
+        return {
             name: pool.submit(run_with_a_stop, spark, name, awkward_fleet, folder)
             for name, folder in folders.items()
         }
@@ -116,12 +120,38 @@ def test_a_long_run_is_regraded_only_from_its_recent_days(spark, tmp_path):
     job = CycleSummaryStream(spark, str(tmp_path))
     for number, wanted in enumerate([(place < 18) & (place != 14), place.isin(14, 18, 19, 20)]):
         job.apply_batch(readings.where(wanted), number)
-    regraded, _ = job.detector.absorb(readings.where(place > 20), 2)
+    regraded = job.detector.absorb(readings.where(place > 20), 2).days
     assert regraded.select("day").distinct().count() <= 5
     job.apply_batch(readings.where(place > 20), 2)
     assert_same_rows(job.result(), count_cycles(readings).collect())
 
 
+def test_logs_are_compacted(finished):
+    for name in ("stream_cycle_summary", "stream_unit_status", "stream_distinct_readings"):
+        batches = Path(finished[name].result().output).glob("*/*=*/batch=*")
+        assert max(Counter(folder.parent for folder in batches).values()) < BATCHES
+
+
+@pytest.mark.parametrize("kind", [CycleSummaryStream, CycleAlertStream, UnitStatusStream])
+def test_a_small_batch_after_a_long_history_reads_no_table_whole(spark, tmp_path, monkeypatch, kind):
+    readings = readings_of(spark, {str(unit): [50, 100, 0, 100] for unit in range(20)}).withColumn(
+        "local_time", F.col("local_time") + interval(timedelta(days=1)) * F.expr("reading_id div 4")
+    )
+    units = [table_of(spark, [], "unit string, rated_mw double")] * (kind is UnitStatusStream)
+    job, opened, read = kind(spark, str(tmp_path), *units), set(), DataFrameReader.parquet
+    job.apply_batch(readings.where("reading_id < 79"), 0)
+
+    def read_and_tell(reader, *paths):
+        opened.update(Path(path) for path in paths if "_staging" not in path)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_tell)
+    job.apply_batch(readings.where("reading_id = 79"), 1)
+    assert opened and all("=" in folder.name for folder in opened)
+    assert set(Counter(folder.parent for folder in opened).values()) == {1}
+    assert job.result().count() == 20
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     readings = readings_of(spark, {"A": [1.0] * 1500})
     job = OperatingSessionStream(spark, str(tmp_path))
@@ -131,14 +161,16 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_same_rows(job.result(), [("A", minute(1420), minute(1480), 3, 1.0)])
 
 
-def test_files_that_land_in_a_folder_are_loaded_once(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [1000, 10], ids=["whole", "in blocks"])
+def test_files_that_land_in_a_folder_are_loaded_once(spark, tmp_path, whole_file_bytes):
     # The last line is made up to be rejected.
     first = "Local_time,Unit,RunNumber,MWSEL\n2025-03-03 00:00:00,A,1,5\nbroken\n"
-    job = CsvIngestStream(spark, str(tmp_path / "output"))
-    for day, text in enumerate([first, first, first.replace("broken", ",A,1,6")]):
-        (tmp_path / "landing" / str(day)).mkdir(parents=True)
-        (tmp_path / "landing" / str(day) / "plant a.csv").write_text(text)
-        manifest = job.catch_up(stream_exports(spark, str(tmp_path / "landing")))
+    landing = tmp_path / "landing"
+    job = LandingFolderStream(spark, str(tmp_path / "output"), str(landing), whole_file_bytes)
+    for day, text in enumerate([first, first, "", first.replace("broken", ",A,1,6")]):
+        (landing / str(day)).mkdir(parents=True)
+        (landing / str(day) / "plant a.csv").write_text(text)
+        manifest = job.catch_up(job.feed())
     counts = manifest.select("file_name", "deliveries", "accepted_lines", "rejected_lines")
-    assert_same_rows(counts, [("plant a.csv", 2, 1, 1), ("plant a.csv", 1, 2, 0)])
+    assert_same_rows(counts, [("plant a.csv", *row) for row in [(2, 1, 1), (1, 0, 0), (1, 2, 0)]])
     assert job.loaded_lines().readings.count() == 3
