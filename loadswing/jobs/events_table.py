@@ -33,7 +33,9 @@ def events_table(
 ) -> RevisableTable:
     """The table under `output`. Without `schema`, it must have been stored by `replace_events`."""
     if exists(spark, f"{output}/{VERSIONS_TABLE}"):
-        raise ValueError(f"{output} is kept by the weekly refresh, and is not stored by {EVENT_DAY}")
+        raise ValueError(
+            f"{output} is kept by the weekly refresh, and is not stored by {EVENT_DAY}"
+        )
     path = f"{output}/{EVENTS_TABLE}"
     if schema is None:
         stored = read_note(spark, f"{path}/_schema")

@@ -1,4 +1,4 @@
-"""Merge the CSV archive and the live readings into one history, and count each unit's whole life."""
+"""Merge the CSV archive and the live readings into one history, and count each unit's life."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ def store_lifetime_history(
     rows = relabel(both, match_names(both, units))
 
     best = F.max(F.struct(*_ORIGIN, "logged_unit", "mwsel")).alias("_best")
-    merged = rows.where(is_valid()).groupBy(*READING_KEY).agg(best, F.count("*").alias("deliveries"))
+    by_reading = rows.where(is_valid()).groupBy(*READING_KEY)
+    merged = by_reading.agg(best, F.count("*").alias("deliveries"))
     kept = merged.select(*READING_KEY, "_best.*", "deliveries")
     history = replace_table(kept, f"{output}/reading_history")
 
@@ -53,8 +54,8 @@ def lifetime_cycles(history: DataFrame) -> DataFrame:
         F.min("local_time").alias("first_time"),
         F.max("local_time").alias("last_time"),
     )
-    runs = count_cycles(history, CLEAN_READINGS)
-    return spans.join(runs.groupBy("unit").agg(F.count("*").alias("runs"), *summed_counts()), "unit")
+    runs = count_cycles(history, CLEAN_READINGS).groupBy("unit")
+    return spans.join(runs.agg(F.count("*").alias("runs"), *summed_counts()), "unit")
 
 
 def _left_out(rows: DataFrame, history: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ class WeeklyRefresh:
         return self._current(self.versions.read()).drop(_VERSION)
 
     def vacuum(self) -> None:
-        """Free the space of superseded rows, in the versions that hold more of those than others."""
+        """Free the space of superseded rows, in the versions that hold mostly such rows."""
         stored = self.versions.read()
         current = self._current(stored).groupBy(_VERSION).agg(F.count("*").alias("current"))
         sizes = stored.groupBy(_VERSION).count().join(current, _VERSION, "left")

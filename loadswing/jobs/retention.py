@@ -19,9 +19,9 @@ from loadswing.sources.stored import partition_names
 def retire_events(spark: SparkSession, output: str, cutoff: datetime) -> DataFrame:
     """Remove the expired rows of the stored `cycle_events`, and return it with the flag `retired`.
 
-    A run is retired if all its rows were received before `cutoff`. It keeps its graded rows, and its
-    first row so that its start still counts. A row of no run expires by its own time of receipt. Only
-    days with expired rows are rewritten, so the same cut-off again rewrites nothing.
+    A run is retired if all its rows were received before `cutoff`. It keeps its graded rows, and
+    its first row so that its start still counts. A row of no run expires by its own time of
+    receipt. Only days with expired rows are rewritten, so the same cut-off again rewrites nothing.
     """
     table = events_table(spark, output)
     is_old = F.col("received_at") < plant_time(str(cutoff))

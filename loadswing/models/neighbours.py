@@ -1,10 +1,11 @@
 """The runs whose load curves look most alike, found with a forest of random projection trees.
 
-A tree halves the shapes along random directions until a few hundred are left together (Dasgupta
-and Freund, 2008), and each shape takes its nearest ones from that leaf. Halving at the median keeps
+A tree halves the shapes along random directions until a few hundred are left together (Dasgupta and
+Freund, 2008), and each shape takes its nearest ones from that leaf. Halving at the median keeps
 leaves small even where many shapes are identical. A cell that is too large for one task is split a
-few levels at a time by a sample of itself, and the last levels are grown inside the tasks. Trees are
-added until an exact search for some of the runs confirms that nearly all true neighbours were found.
+few levels at a time by a sample of itself, and the last levels are grown inside the tasks. Trees
+are added until an exact search for some of the runs confirms that nearly all true neighbours were
+found.
 """
 
 from __future__ import annotations

@@ -181,7 +181,8 @@ def _smooth(
     """
     _, starts, lengths, opens_run, density, peak = observed = _observe(model, batch)
     steps = [starts[lengths > step] + step for step in range(lengths.max())]
-    entering, leaving = (vectors_of(batch[one], len(model.first)) for one in ("entering", "leaving"))
+    states = len(model.first)
+    entering, leaving = vectors_of(batch["entering"], states), vectors_of(batch["leaving"], states)
     entering = entering / entering.sum(axis=1, keepdims=True)
     expected = np.where(opens_run[:, None], model.first, entering @ model.transitions)
 

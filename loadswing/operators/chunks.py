@@ -18,7 +18,7 @@ An operator that needs each row's predecessor reads:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import ceil, log, sqrt
 from typing import NamedTuple
 
@@ -91,7 +91,7 @@ class Chunks:
         `staggered` moves every cut by half a chunk.
         """
         spark = rows.sparkSession
-        # A cluster without that folder is refused at once, and not on the day that a run grows long.
+        # A cluster without that folder is refused at once, not on the day that a run grows long.
         shared_folder(spark)
         whole = cls(tuple(keys), tuple(order))
         least_rows = _least_chunk_rows(spark) * scale
@@ -116,7 +116,7 @@ class Chunks:
                 thinned = marks.where(F.col("_draw") < stride / size).select(*keys, _POSITION)
                 ranges = checkpoint(_ranges(thinned.distinct(), keys, stride, shift, behind, ahead))
                 most = ceil(census.longest * per_mark / size)
-                return replace(whole, ranges=ranges, most_per_series=most, may_be_cut=census.is_long)
+                return cls(whole.keys, whole.order, ranges, most, census.is_long)
             finally:
                 marks.unpersist()
 
@@ -169,7 +169,7 @@ class Chunks:
         return rows.where(self.may_be_cut & F.isnotnull(CHUNK))
 
     def _range_bytes(self, rows: DataFrame) -> Column:
-        """The size of a chunk's row in `ranges`, with its four bounds, if it were cut at this row."""
+        """The size of a chunk's keys and four bounds in `ranges`, were it cut at this row."""
         columns = [*self.keys, *self.order * 4]
         texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
         lengths = (F.zeroifnull(F.octet_length(quoted(name))) for name in texts)
@@ -265,7 +265,8 @@ def _input_bytes(rows: DataFrame) -> int:
 def _chunk_rows(least_rows: int, total_rows: float, range_bytes: float = 0) -> float:
     growth = sqrt(max(1.0, total_rows / GROWTH_FROM_ROWS))
     # A series' last chunk may be short, which can double the number; the rest is a margin.
-    return max(least_rows * growth, 2.5 * max(total_rows / MAX_CHUNKS, range_bytes / MAX_RANGE_BYTES))
+    bounded = 2.5 * max(total_rows / MAX_CHUNKS, range_bytes / MAX_RANGE_BYTES)
+    return max(least_rows * growth, bounded)
 
 
 def _ranges(

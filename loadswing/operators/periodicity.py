@@ -26,8 +26,8 @@ _SUMS = "unit string, lag_minutes int, pairs bigint, products double, early doub
 def load_periodicity(grid: DataFrame, longest_lag: int = 60) -> DataFrame:
     """Per unit and `lag_minutes`: the `pairs` of changes that far apart, and their `correlation`.
 
-    `grid` holds runs on whole minutes, as `resample` gives them. A change needs two minutes in a row.
-    A pair may span a gap, but not two runs. No mean is subtracted.
+    `grid` holds runs on whole minutes, as `resample` gives them. A change needs two minutes in a
+    row. A pair may span a gap, but not two runs. No mean is subtracted.
     """
     block = _LAGS_PER_BLOCK * longest_lag
     minute = F.col("_minute")

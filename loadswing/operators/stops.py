@@ -48,10 +48,11 @@ def audit_trips(stops: DataFrame, log: DataFrame) -> DataFrame:
     trips = entries_of(log, "trip").where(all_present(*RUN))
     logged = trips.groupBy(*RUN).agg(F.count_distinct("entry_id").alias("logged_trips"))
     runs = logged.join(stops, list(RUN), "full")
+    runs = runs.fillna({"logged_trips": 0, "stop_kind": "no_readings"})
     is_sudden, has_trips = F.col("stop_kind") == "sudden", F.col("logged_trips") > 0
     finding = (
         F.when(is_sudden & has_trips, "confirmed")
         .when(is_sudden, "unlogged")
         .when(has_trips, "unconfirmed")
     )
-    return runs.fillna({"logged_trips": 0, "stop_kind": "no_readings"}).withColumn("finding", finding)
+    return runs.withColumn("finding", finding)

@@ -1,6 +1,7 @@
 """Matching the unit names in readings to the register.
 
-A run that is logged under two spellings counts as two runs, and each adds a full cycle for its start.
+A run that is logged under two spellings counts as two runs, and each adds a full cycle for its
+start.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def match_names(readings: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def relabel(readings: DataFrame, matches: DataFrame) -> DataFrame:
-    """All readings under their resolved `unit`, with the name that they came with as `logged_unit`."""
+    """All readings under their resolved `unit`, with their original name as `logged_unit`."""
     repairs = matches.where(F.col("match_kind") == "repaired").drop("match_kind")
     logged = readings.withColumn("logged_unit", F.col("unit"))
     repaired = lookup(logged, repairs, ["logged_unit"])
@@ -51,7 +52,7 @@ def relabel(readings: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def name_report(relabelled: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add each name's readings, its runs, and its `phantom_runs`, which its true name has as well."""
+    """Add each name's readings and runs, and the `phantom_runs` that its true name has too."""
     runs = relabelled.groupBy("logged_unit", "unit", "run_number").count()
     is_repaired = F.col("unit") != F.col("logged_unit")
     genuine = runs.where(~is_repaired).select("unit", "run_number", F.lit(True).alias("_exists"))

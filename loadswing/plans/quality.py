@@ -67,6 +67,6 @@ def despiked_cycle_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reconcile_unit_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Relabel units that differ from the register in case or padding, and count the phantom runs."""
+    """Relabel units that differ from the register in case or padding, and count phantom runs."""
     readings, units = read_readings(spark, sf_dir), read_units(spark, sf_dir)
     return store_relabelled_readings(readings, units, scratch_folder(spark, "names"))

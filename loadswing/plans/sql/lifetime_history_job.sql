@@ -12,7 +12,8 @@ WITH logged AS (
 ), signal AS (
     SELECT *, dense_rank() OVER (ORDER BY unit, run_number) AS series, local_time AS place FROM kept
 )
-SELECT unit, count(*) FILTER (NOT live) AS archive_readings, count(*) FILTER (live) AS live_readings,
+SELECT unit, count(*) FILTER (NOT live) AS archive_readings,
+    count(*) FILTER (live) AS live_readings,
     min(local_time) AS first_time, max(local_time) AS last_time,
     count(DISTINCT run_number) AS runs,
     count(DISTINCT run_number) + count(*) FILTER (cycle_type = 1) AS qty_full_cycles,

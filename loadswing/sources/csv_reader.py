@@ -143,10 +143,11 @@ def _number_split_lines(lines: DataFrame, identity: tuple[Column, ...]) -> DataF
     )
     joined = lookup(read, _with_header(placed, F.col("_header")), ["file_path", "_block"], "inner")
     line_no, line = F.col("_id") + F.col("_shift"), F.col("value")
+    raw_line = F.when(line_no == F.col("_open_line"), line).otherwise(_without_return(line))
     return joined.select(
         *("file_id", "file_name", "file_path", "_names", "_places"),
         line_no.alias("line_no"),
-        F.when(line_no == F.col("_open_line"), line).otherwise(_without_return(line)).alias("raw_line"),
+        raw_line.alias("raw_line"),
     )
 
 

@@ -68,8 +68,9 @@ class _PartitionedFolder:
     order: tuple[str, ...] = ()
 
     def check_layout(self) -> None:
-        """Raise `ValueError` if the folder holds a table of another layout, which a write would hide."""
-        if not all(name.startswith(f"{self.partition}=") for name in names_in(self.spark, self.path)):
+        """Raise `ValueError` for a stored table of another layout, which a write would hide."""
+        names = names_in(self.spark, self.path)
+        if not all(name.startswith(f"{self.partition}=") for name in names):
             raise ValueError(f"{self.path} holds a table that is not stored by {self.partition}")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:

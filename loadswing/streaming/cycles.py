@@ -94,7 +94,7 @@ class LiveDetector:
         )
 
     def _plan(self, known: DataFrame, new_days: DataFrame) -> DataFrame:
-        """All days of the batch's runs: which to `_regrade`, which are `_needed`, the peak before."""
+        """The runs' days: which to `_regrade`, which are `_needed`, and the peak before."""
         days = known.join(new_days.withColumn("_new", F.lit(True)), list(_RUN_DAY), "full")
         by_run = Window.partitionBy(*RUN)
         later_days = by_run.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)

@@ -101,14 +101,18 @@ class CsvIngestStream(StreamJob):
 
 
 class LandingFolderStream(CsvIngestStream):
-    """Keeps the same tables for CSV files that land anywhere under `folder`. Start it on its `feed`.
+    """Keeps the same tables for CSV files that land under `folder`. Start it on its `feed`.
 
     Deliveries are taken from a listing, so empty files are in the manifest too, and a large file is
     read in blocks. A delivery's `file_id` is the time at which it landed.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+        self,
+        spark: SparkSession,
+        output: str,
+        folder: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> None:
         super().__init__(spark, output)
         self.folder, self.whole_file_bytes = folder, whole_file_bytes
@@ -142,7 +146,8 @@ class LandingFolderStream(CsvIngestStream):
         if read_note(self.spark, note) != batch_id:
             paths = [(path,) for path in list_exports(self.spark, self.folder)]
             listed = self.spark.createDataFrame(paths, "file_path string")
-            new = listed.join(self.landed.read().where(F.col("batch") < batch_id), "file_path", "anti")
+            taken = self.landed.read().where(F.col("batch") < batch_id)
+            new = listed.join(taken, "file_path", "anti")
             rows = [(path, *describe_file(self.spark, path), batch_id) for (path,) in new.collect()]
             self.landed.revise([str(batch_id)], lambda _: self.spark.createDataFrame(rows, _LANDED))
             write_note(self.spark, note, batch_id)

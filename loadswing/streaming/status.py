@@ -24,8 +24,8 @@ _FRAME_ROW = f"{READING_COLUMNS}, bucket bigint, batch bigint"
 class UnitStatusStream(StreamJob):
     """Keeps `unit_status`, one row per unit.
 
-    A late row can make any of a unit's runs its latest again, so the last frame of every run is kept
-    in the table `last_frames`. Nothing is held in the executors' memory between batches.
+    A late row can make any of a unit's runs its latest again, so the last frame of every run is
+    kept in the table `last_frames`. Nothing is held in the executors' memory between batches.
     """
 
     def __init__(self, spark: SparkSession, output: str, units: DataFrame) -> None:

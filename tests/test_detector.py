@@ -149,7 +149,9 @@ def test_three_hundred_rules_are_run_in_several_passes(spark):
     assert_same_rows(swept, [(n, "A", 1, 1 + (n < 150), 0, 0, 0, 0) for n in range(300)])
 
     units = table_of(spark, [(str(n), n) for n in range(300)], "unit string, rule_id bigint")
-    counted = count_by_unit_rule(readings_of(spark, {str(n): loads for n in range(301)}), units, rules)
+    counted = count_by_unit_rule(
+        readings_of(spark, {str(n): loads for n in range(301)}), units, rules
+    )
     expected = [(str(n), 1, n, 1 + (n < 150), 0, 0, 0, 0) for n in range(300)]
     assert_same_rows(counted, [*expected, ("300", 1, None, 2, 0, 0, 0, 0)])
 

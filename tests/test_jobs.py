@@ -158,7 +158,9 @@ def test_the_refresh_resumes_at_the_first_unfinished_week(spark, awkward_fleet,
 
 
 def test_a_refresh_writes_the_events_of_its_own_runs_only(spark, tmp_path):
-    readings = readings_of(spark, {"idle": [1] * 50, "busy": [0, 100, 0, 100], "new": [5], None: [7]})
+    readings = readings_of(
+        spark, {"idle": [1] * 50, "busy": [0, 100, 0, 100], "new": [5], None: [7]}
+    )
     week = F.when(F.col("reading_id") < 53, "2025-03-03").otherwise("2025-03-10")
     readings = readings.withColumn("received_at", week.cast("timestamp_ntz"))
     WeeklyRefresh(spark, str(tmp_path), readings.schema).catch_up(readings)
@@ -177,7 +179,9 @@ def test_a_backfill_mends_the_table_of_the_analysis(spark, awkward_fleet, tmp_pa
     spoilt = readings.withColumn("remark", F.when(is_spoilt, "spoilt").otherwise(F.col("remark")))
     cycle_analysis.analyze_readings(spoilt, str(tmp_path))
     mended = {f"event_day={days[0] + timedelta(days=n)}" for n in range(3)}
-    others = [day for day in (tmp_path / "cycle_events").glob("event_day=*") if day.name not in mended]
+    others = [
+        day for day in (tmp_path / "cycle_events").glob("event_day=*") if day.name not in mended
+    ]
     before = list(map(data_files, others))
 
     backfill_days(readings, str(tmp_path), *days)
@@ -195,7 +199,7 @@ def test_a_backfill_refuses_a_table_of_another_layout(spark, tmp_path):
         backfill_days(readings, str(tmp_path), date(2025, 3, 3), date(2025, 3, 3))
 
 
-def test_retention_survives_a_stop_and_keeps_the_counts(spark, awkward_fleet, tmp_path, monkeypatch):
+def test_retention_survives_a_stop_and_keeps_counts(spark, awkward_fleet, tmp_path, monkeypatch):
     output, cutoff = str(tmp_path), datetime(2030, 1, 1)
     graded = cycle_analysis.store_events(read_readings(spark, awkward_fleet), output)
     graded = graded.where(F.isnotnull("cycle_type")).count()
@@ -210,7 +214,7 @@ def test_retention_survives_a_stop_and_keeps_the_counts(spark, awkward_fleet, tm
     assert spark.read.parquet(events_table(spark, output).path).count() == graded + len(summary)
 
 
-def test_every_row_of_both_sources_is_in_the_history_or_its_quarantine(spark, awkward_fleet, tmp_path):
+def test_every_row_is_in_the_history_or_its_quarantine(spark, awkward_fleet, tmp_path):
     exports, readings = str(tmp_path / "exports"), read_readings(spark, awkward_fleet)
     unpack_exports(read_table(spark, awkward_fleet, "csv_exports"), exports)
     store_lifetime_history(exports, readings, read_units(spark, awkward_fleet), str(tmp_path))
@@ -225,7 +229,8 @@ def test_every_row_of_both_sources_is_in_the_history_or_its_quarantine(spark, aw
 
 def test_a_compaction_that_was_stopped_is_finished(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "MAX_BATCH_FOLDERS", 2)
-    log, write = BatchLog(spark, str(tmp_path), "n int, part int, batch bigint", "part"), BatchLog._overwrite
+    log = BatchLog(spark, str(tmp_path), "n int, part int, batch bigint", "part")
+    write = BatchLog._overwrite
     for batch in range(3):
         log.append(table_of(spark, [(batch, 1), (batch, 2 + batch)], "n int, part int"), batch)
 
@@ -240,7 +245,9 @@ def test_a_compaction_that_was_stopped_is_finished(spark, tmp_path, monkeypatch)
         patch.setattr(BatchLog, "_overwrite", lose_a_batch_and_stop)
         log.compact(["1", "2"], next_batch=3)
     log.compact(["1", "2"], next_batch=3)
-    assert_same_rows(log.read(), [*((n, 1, 2) for n in range(3)), *((n, 2 + n, n) for n in range(3))])
+    assert_same_rows(
+        log.read(), [*((n, 1, 2) for n in range(3)), *((n, 2 + n, n) for n in range(3))]
+    )
 
 
 def test_a_backfill_replaces_only_its_days(spark, awkward_fleet, tmp_path):

@@ -133,7 +133,7 @@ def test_logs_are_compacted(finished):
 
 
 @pytest.mark.parametrize("kind", [CycleSummaryStream, CycleAlertStream, UnitStatusStream])
-def test_a_small_batch_after_a_long_history_reads_no_table_whole(spark, tmp_path, monkeypatch, kind):
+def test_a_small_batch_after_long_history_reads_no_table_whole(spark, tmp_path, monkeypatch, kind):
     readings = readings_of(spark, {str(unit): [50, 100, 0, 100] for unit in range(20)}).withColumn(
         "local_time", F.col("local_time") + interval(timedelta(days=1)) * F.expr("reading_id div 4")
     )

@@ -30,6 +30,7 @@ TABLES = {
     ),
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, value double",
 }
+HEADER = "Local_time,Unit,RunNumber,MWSEL"
 DAY = 24 * 60
 TICK = 1 / 60_000_000
 
@@ -419,7 +420,7 @@ CASES = {
             run("a", [40, 0, 100, nan], at=[2, 2, 3, 3]),
             plant_units=[unit("A")],
             csv_exports=[
-                (file, "a.csv", minute(9), f"Local_time,Unit,RunNumber,MWSEL\n{minute(at)},A ,1,{load}")
+                (file, "a.csv", minute(9), f"{HEADER}\n{minute(at)},A ,1,{load}")
                 for file, (at, load) in enumerate([(0, 0), (1, 5), (1, 100), (2, 70)], 8)
             ],
         ),
