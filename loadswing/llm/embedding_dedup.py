@@ -2,8 +2,8 @@
 
 Equal vectors are merged first. The few members of an ordinary cell are compared directly. Vectors
 that share crowded cells form a crowd, whose links are counted and never listed: those within half
-the threshold's angle of its centre are all linked to each other by the triangle inequality, and only
-the others are compared with the rest of the crowd, tile by tile.
+the threshold's angle of its centre are all linked to each other by the triangle inequality, and
+only the others are compared with the rest of the crowd, tile by tile.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from loadswing.sources.files import checkpoint, materialize
 
 # `node` is connected to `other`, and each of its copies has `links` more direct links.
 _FINDINGS = "node long, other long, links long"
+_ENTRIES = "key long, node long, is_home boolean"
 _VECTORS_PER_SLICE = 512
 _ROUNDING_MARGIN = 1e-9
 
@@ -93,8 +94,8 @@ def _merge_equal(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = rows.where(is_usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     content = {"digest": F.xxhash64("embedding"), "check": F.xxhash64(F.lit(1), "embedding")}
     usable = materialize(usable.withColumns(content), "embeddings")
-    firsts = usable.groupBy(*content).agg(F.min("vec_id").alias("node"), F.count("*").alias("count"))
-    firsts = checkpoint(firsts)
+    equal = usable.groupBy(*content)
+    firsts = checkpoint(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("count")))
 
     members = salted_join(usable.drop("embedding"), firsts, list(content), counts=firsts)
     originals = firsts.join(usable.select(F.col("vec_id").alias("node"), "embedding"), "node")
@@ -127,7 +128,7 @@ def _index_entries(vectors: DataFrame, index: LatticeIndex) -> DataFrame:
                     alike = part.filter(pc.equal(lengths, length))
                     yield entries(alike["node"].to_numpy(), _matrix(alike["unit"])[0])
 
-    return vectors.select("node", "unit").mapInArrow(hash_all, "key long, node long, is_home boolean")
+    return vectors.select("node", "unit").mapInArrow(hash_all, _ENTRIES)
 
 
 def _links_in_cells(cosine: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:

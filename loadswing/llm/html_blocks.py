@@ -35,10 +35,11 @@ _FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 

@@ -44,10 +44,10 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
-    The component is the least `doc_id` that links lead to, and that document is the one kept. A text
-    that is null or has no words is linked with nothing, and so is a row without a `doc_id`, which
-    has no component and is kept. Rows with the same `doc_id` count as linked. `bucket_rows` and
-    `block_shingles` only divide the work.
+    The component is the least `doc_id` that links lead to, and that document is the one kept. A
+    text that is null or has no words is linked with nothing, and so is a row without a `doc_id`,
+    which has no component and is kept. Rows with the same `doc_id` count as linked. `bucket_rows`
+    and `block_shingles` only divide the work.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
     signed = texts.select("node", fingerprint("text", rule).alias("print"))
@@ -87,7 +87,8 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
         return single
     repeated = attach(documents, affected.where("kept").select("node"), "semi", node=node)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(row_hash(documents.schema)))
-    numbered = repeated.select(F.struct(*map(quoted, documents.columns)), place).toDF("row", "place")
+    whole_row = F.struct(*map(quoted, documents.columns))
+    numbered = repeated.select(whole_row.alias("row"), place.alias("place"))
     return single.union(numbered.where("place = 1").select("row.*"))
 
 

@@ -2,8 +2,8 @@
 
 Every document has a fixed `draw`. A source's target is some whole passes over it, plus the
 documents whose draw lies below a threshold. That threshold is found in a histogram of sizes by
-draw, of which only the bucket that holds it is refined. Thresholds are nested: a larger budget takes
-everything that a smaller one does, so small trial mixes are true subsets of the full one.
+draw, of which only the bucket that holds it is refined. Thresholds are nested: a larger budget
+takes everything that a smaller one does, so small trial mixes are true subsets of the full one.
 
 The steps are `measure_documents`, `source_sizes`, `share_budgets`, `find_thresholds` and then
 `count_copies` or `take_mix`. Null is a source like any other.
@@ -28,7 +28,7 @@ _DRAW_BITS = 62
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """A stored table of each row's `doc_id`, `source`, `draw` and `size` in words (null text: 0)."""
+    """Store each row's `doc_id`, `source`, `draw` and `size` in words (null text: 0)."""
     size = word_count("text").alias("size")
     return materialize(documents.select("doc_id", "source", _draw().alias("draw"), size), "sizes")
 
@@ -51,8 +51,8 @@ def share_budgets(sources: DataFrame, budgets: Sequence[float], max_copies: int)
     """Give each source (with `source_size` and `weight`) its `target` under each `budget`.
 
     A budget is a multiple of the size of all sources. Targets follow the weights, but stop at
-    `max_copies` times the source, and the excess goes to the others by weight. A source whose weight
-    is null or not positive gets nothing. What no source can supply stays unspent.
+    `max_copies` times the source, and the excess goes to the others by weight. A source whose
+    weight is null or not positive gets nothing. What no source can supply stays unspent.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")
     weighted = checkpoint(sources.select("source", "source_size", weight))

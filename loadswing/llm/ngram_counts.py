@@ -30,7 +30,7 @@ from loadswing.sources.files import make_folder, materialize, scratch_folder, wr
 
 # A block holds n-grams as columns of token ids, with either their counts or their corrections.
 _BLOCKS = "shard int, grams binary, counts binary, corrections binary"
-# A finished shard names its file and tallies its n-grams by count: 1, 2, 3, 4, more; then their sum.
+# A shard names its file and tallies its n-grams by count: 1, 2, 3, 4, more; then their sum.
 _RESULTS = f"{_BLOCKS}, file string, tally array<long>"
 _CORRECTIONS = 5
 
@@ -41,11 +41,13 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def train_ngram_model(documents: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
+def train_ngram_model(
+    documents: DataFrame, order: int = 3, folder: str | None = None
+) -> NgramModel:
     """Count every `text` (null: empty; repeated rows again) into a model of `order` tokens.
 
-    The model is kept in `folder` for `NgramModel.load`, or else until the application ends. It takes
-    about seven bytes per distinct n-gram.
+    The model is kept in `folder` for `NgramModel.load`, or else until the application ends. It
+    takes about seven bytes per distinct n-gram.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -120,7 +122,8 @@ def _add_up(blocks: DataFrame, length: int, folder: str, shard_bits: int) -> Dat
         counts = sums(_unpack(corrected["corrections"], _CORRECTIONS), gram[occurrences.size :])
         counts[:3] = plain - counts[:3]
 
-        file = write_hash_array(folder, keys, counts, shard_bits, np.uint32 if length else np.uint64)
+        tail = np.uint32 if length else np.uint64
+        file = write_hash_array(folder, keys, counts, shard_bits, tail)
         tally = [*np.bincount(counts[0].clip(1, 5), minlength=6)[1:], counts[0].sum()]
         results = [{"shard": shard, "file": file, "tally": tally}]
         if length == 0:

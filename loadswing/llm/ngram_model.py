@@ -76,7 +76,7 @@ class NgramModel:
         return ids, counts
 
     def weights(self, length: int, keys: np.ndarray) -> np.ndarray:
-        """Three rows: each n-gram's discounted count, and as a context its total and its discounts."""
+        """Three rows: each n-gram's discounted count, and its total and discounts as context."""
         weights = np.zeros((3, len(keys)))
         for _, which, _, rows in self._find(length, keys):
             weights[:, which] = rows
@@ -108,8 +108,9 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     """Add `n_tokens`, `n_known`, `base_score`, `score` and `perplexity` for every `text`.
 
     `score` is the log10 probability of the text under the model, in which all unknown words are one
-    token. `base_score` is the same under add-one unigram counts, as a yardstick. A null or empty text
-    is the end mark alone. Repeated rows stay. An untrained model knows nothing and gives scores of 0.
+    token. `base_score` is the same under add-one unigram counts, as a yardstick. A null or empty
+    text is the end mark alone. Repeated rows stay. An untrained model knows nothing and gives
+    scores of 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     returns = "n_tokens long, n_known long, base_score double, score double"
@@ -168,5 +169,5 @@ def _score(model: NgramModel, batch: pa.Array) -> dict[str, np.ndarray]:
 def _interpolate(
     own: np.ndarray, total: np.ndarray, freed: np.ndarray, shorter: np.ndarray | float
 ) -> np.ndarray:
-    """What discounting frees goes to the shorter context. An unseen context leaves it everything."""
+    """What discounting frees goes to the shorter context. An unseen one leaves it everything."""
     return np.where(total > 0, (own + freed * shorter) / total.clip(min=1), shorter)

@@ -129,8 +129,9 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 def _telling_features(parts: list[Sentences], labels: np.ndarray) -> np.ndarray:
     """The features that gather in positive texts more than chance explains, by a likelihood ratio.
 
-    By chance, a word falls into a text in proportion to its length. A telling word mostly falls into
-    a positive text of any length. So it says little that a long positive text has some rare word.
+    By chance, a word falls into a text in proportion to its length. A telling word mostly falls
+    into a positive text of any length. So it says little that a long positive text has some rare
+    word.
     """
     lengths = np.concatenate([np.diff(part.word_bounds[part.bounds]) for part in parts]).clip(min=1)
     favour = labels * lengths.sum() / (labels.sum() * lengths)

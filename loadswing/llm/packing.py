@@ -84,14 +84,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, as a trainer reads it: its `ids`, and its `doc_ids` and their `offsets`."""
+    """One row per sequence, as a trainer reads it: its `ids`, `doc_ids` and their `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -135,7 +136,7 @@ def _tightest_pair(stock: np.ndarray, to_beat: int, room: int) -> tuple[int, int
 
 
 def _seats(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """For each filling and length in it: which pieces of that length it takes, and where they sit."""
+    """For each filling and length in it: which such pieces it takes, and where they sit."""
     rows, seated, sequence = [], Counter(), 0
     for filling, repeats in best_two_fit(histogram, capacity):
         offset = 0

@@ -85,7 +85,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    placed = assign_shards(described, SHARDS)
+    return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def text_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their three-word shingles, and keep the first of each."""
+    """Group the documents that share 85% of their three-word shingles, and keep one of each."""
     documents = read_table(spark, sf_dir, "documents")
     return near_duplicates(documents, Resemblance(shingle_words=3, percent=85))
 

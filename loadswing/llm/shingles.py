@@ -32,8 +32,8 @@ _MOST_CHUNK_SYMBOLS = 5
 class Resemblance:
     """Two texts are linked if they share `percent` of all their distinct shingles.
 
-    A-Z is lower-cased first. A text with fewer than `shingle_words` words is one shingle, and a text
-    without words has none. The signature is made just long enough that a pair exactly at the
+    A-Z is lower-cased first. A text with fewer than `shingle_words` words is one shingle, and a
+    text without words has none. The signature is made just long enough that a pair exactly at the
     threshold lies beyond its `radius` with a chance of at most `miss_rate`.
     """
 
@@ -82,7 +82,7 @@ def fingerprint(text: Column | str, rule: Resemblance) -> Column:
     def sign(batch: pa.Array) -> dict[str, object]:
         hashes, bounds = _distinct_shingles(batch, rule.shingle_words)
         odd = hashes.astype(np.uint32) | 1
-        least = np.stack([reduce_within(np.minimum, odd * by, bounds) for by in multipliers], axis=1)
+        least = np.stack([reduce_within(np.minimum, odd * by, bounds) for by in multipliers], 1)
         cut = hash_together([least]) >> np.uint64(64 - SYMBOL_BITS)
         packed = (cut.reshape(-1, symbols) << shifts).sum(axis=1).view(np.int64)
         return {

@@ -69,7 +69,7 @@ class Texts:
         return self._translate([byte in characters for byte in range(256)]).view(bool)
 
     def kinds(self) -> np.ndarray:
-        """For each byte, the bits `LETTER`, `CAPITAL` and `DIGIT` of its character, in any script."""
+        """Per byte, the bits `LETTER`, `CAPITAL` and `DIGIT` of its character, in any script."""
         kinds = self._translate([_kind_of(byte) for byte in range(256)])
         wide = np.flatnonzero(self.data >= 0x80)
         encoded = self.data[wide]
@@ -88,7 +88,7 @@ class Texts:
         return self.runs(self.in_word())
 
     def split_after(self, closes: np.ndarray) -> Spans:
-        """The stretches that end with a byte for which `closes` holds, as it must for line feeds."""
+        """The stretches that end where `closes` holds, as it must for every line feed."""
         ends = np.flatnonzero(closes) + 1
         return self._spans(np.append(0, ends)[:-1], ends)
 

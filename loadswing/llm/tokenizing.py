@@ -10,9 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text before it merges bytes.
-_SPLIT_PATTERN = (
-    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-)
+_SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # The bytes that stand for themselves in such a vocabulary. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -27,7 +25,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content for token in added]
         ranks = _byte_ranks(self._tokenizer)
         self._by_rank = ranks and tiktoken.Encoding(
             "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}

@@ -45,7 +45,8 @@ def train_toxicity(
     examples = labelled.groupBy("toxic", "digest", size).agg(F.min("doc_id").alias("doc_id"))
     # Steps are finer towards small draws, so the bound is met closely at any size of corpus.
     step = F.floor(-_DRAW_STEPS * F.log(1 - uniform_hash("digest")))
-    examples = checkpoint(examples.where(2 * F.col("size") <= sample_bytes).withColumn("step", step))
+    fitting = examples.where(2 * F.col("size") <= sample_bytes)
+    examples = checkpoint(fitting.withColumn("step", step))
 
     steps = examples.groupBy("toxic", "step").agg(F.sum("size").alias("bytes"), F.count("*"))
     steps = steps.toDF("toxic", "step", "bytes", "texts").toArrow().to_pandas()
@@ -56,8 +57,9 @@ def train_toxicity(
         last.get(False, -1)
     )
     drawn = examples.where(is_drawn).select("doc_id", "digest", "toxic")
-    sample = lookup(texts, drawn, ["doc_id", "digest"], "inner").withColumn("text", readable("text"))
-    sample = sample.distinct().toArrow().sort_by([("digest", "ascending"), ("toxic", "ascending")])
+    sample = lookup(texts, drawn, ["doc_id", "digest"], "inner")
+    sample = sample.withColumn("text", readable("text")).distinct().toArrow()
+    sample = sample.sort_by([("digest", "ascending"), ("toxic", "ascending")])
 
     is_toxic = sample["toxic"].to_numpy().astype(bool)
     in_all = np.bincount(steps.toxic.to_numpy(int), steps.texts.to_numpy(float), 2)
@@ -92,14 +94,12 @@ def _scores(model: NoisyOr, threshold: float) -> Column:
     return per_text(score, "text", _SCORES)
 
 
-def _quote(texts: Texts, scores: np.ndarray, threshold: float) -> list[list[dict]]:
+def _quote(texts: Texts, scores: np.ndarray, threshold: float) -> list[list[tuple]]:
     spans = sentence_spans(texts)
     before = bounds_of(np.add.reduceat(texts.opens_character(), spans.starts, dtype=np.int64))
     owner, quoted = owners(spans.bounds), [[] for _ in texts.bounds[1:]]
     for at in np.flatnonzero(scores >= threshold):
         sentence = texts.data[spans.starts[at] : spans.ends[at] - 1].tobytes().decode()
         start = before[at] - before[spans.bounds[owner[at]]]
-        quoted[owner[at]].append(
-            {"start": start, "end": start + len(sentence), "score": scores[at], "sentence": sentence}
-        )
+        quoted[owner[at]].append((start, start + len(sentence), scores[at], sentence))
     return quoted

@@ -63,8 +63,8 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Rules from rows of `pattern` and `verdict`. Null and empty patterns are ignored.
 
     A pattern is sought in the host, path and query, whatever the case of A-Z. In it, `*` stands for
-    any text and `^` for the edge of a run of letters and digits. A leading `||` ties it to the start
-    of a label of the host, and a closing `|` to the end.
+    any text and `^` for the edge of a run of letters and digits. A leading `||` ties it to the
+    start of a label of the host, and a closing `|` to the end.
     """
     pattern = _lower(F.col("pattern"))
     body = _escaped(F.regexp_replace(pattern, r"^\|\||\|\z", ""))
@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """File each rule under the `token` of its own that the fewest URLs have; the longer on a tie."""
+    """File each rule under its `token` that the fewest URLs have; the longer on a tie."""
     choices = rules.withColumn("token", F.explode("tokens")).drop("tokens")
     wanted = lookup(url_tokens, choices.select("token").distinct(), ["token"], "semi")
     counts = materialize(wanted.groupBy("token").count(), "token-counts")
@@ -123,7 +123,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def _rules(rows: DataFrame, name: Column, regex: Column, literal: Column, kind: str) -> DataFrame:
-    """In `literal`, a run of letters that touches a `*` may be part of a longer token of the URL."""
+    """In `literal`, a run of letters that touches a `*` may be part of a longer URL token."""
     whole = F.regexp_extract_all(_lower(literal), F.lit("(?<![a-z0-9*])[a-z0-9]++(?![*])"), 0)
     return rows.where(F.isnotnull("verdict")).select(
         name.alias("rule"),

@@ -42,7 +42,9 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 def prose(random: Random, length: int, vocabulary: int = 5000) -> str:
     """Sentences of invented words, a few of which are very common."""
     ranks = (int(vocabulary ** random.random()) for _ in range(length))
-    words = ("".join("ta ne ri lo mu sa ke di po vu".split()[int(n)] for n in str(r)) for r in ranks)
+    words = (
+        "".join("ta ne ri lo mu sa ke di po vu".split()[int(n)] for n in str(r)) for r in ranks
+    )
     return "".join(word + random.choices([" ", ". ", ".\n"], [20, 2, 1])[0] for word in words)
 
 

@@ -17,7 +17,9 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def turned(random: np.random.Generator, vectors: np.ndarray, cosine: np.ndarray | float) -> np.ndarray:
+def turned(
+    random: np.random.Generator, vectors: np.ndarray, cosine: np.ndarray | float
+) -> np.ndarray:
     aside = random.normal(size=vectors.shape)
     aside = units(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
@@ -58,7 +60,9 @@ def test_links_and_components_equal_those_of_all_pairs(request, session_name, si
         chain.append(turned(random, chain[-1], 0.97))
     crowd = turned(random, spread[[1] * 200], random.uniform(0.96, 1, (200, 1)))
     pairs = turned(random, spread[2:40], 0.99)
-    vectors = random.permutation(np.vstack([spread, *chain, crowd, crowd[[0, 1] * 50], pairs, pairs]))
+    vectors = random.permutation(
+        np.vstack([spread, *chain, crowd, crowd[[0, 1] * 50], pairs, pairs])
+    )
     is_linked = vectors @ vectors.T >= 0.95
     least = least_reachable(range(len(vectors)), np.argwhere(is_linked).tolist())
 

@@ -25,9 +25,13 @@ CASES = {
     "no markup": ("just  1 < 2 text", "just 1 < 2 text"),
     "all furniture": ("<nav>Home</nav><footer>Imprint</footer>", ""),
     "references": ("<p>a &amp;lt; b&nbsp;&#233;&#xE9; &lt;p&gt;", "a &lt; b éé <p>"),
-    "inline tags": ("<P>un<b>broken</B>\n <a href='a>b'>link</a> here<br>next", "unbroken link here\nnext"),
+    "inline tags": (
+        "<P>un<b>broken</B>\n <a href='a>b'>link</a> here<br>next", "unbroken link here\nnext"
+    ),
     "scripts": ('<title>t</title><script>"</p>"</script><!-- <p>no --><p>a<style>p{}', "a"),
-    "unclosed": ("<article><p><b>one<p class=ad>buy<p>two</i></div><ul><li>x<li>y", "one\ntwo\nx\ny"),
+    "unclosed": (
+        "<article><p><b>one<p class=ad>buy<p>two</i></div><ul><li>x<li>y", "one\ntwo\nx\ny"
+    ),
     "inside the article": (
         "<article><header><h1>Title</h1><p>By someone</p></header><p>one<button>Like</button></p>"
         "<div class='ad-slot'>buy</div><form>Sign up</form><p hidden>no</p><p>two</p>"
@@ -57,7 +61,9 @@ def test_worked_pages(extracted, name):
     assert extracted[name] == CASES[name][1]
 
 
-@given(st.lists(st.sampled_from("< > </ <div <p> </div> <a> </a> <nav> <li> <!-- &# ' = x".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <div <p> </div> <a> </a> <nav> <li> <!-- &# ' = x".split()))
+)
 @settings(deadline=None, max_examples=500)
 def test_any_tag_soup_can_be_read(parts):
     page = read_page("".join(parts))

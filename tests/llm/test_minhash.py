@@ -33,7 +33,9 @@ def by_all_pairs(texts: dict[int, str | None], rule: Resemblance) -> list[tuple]
         return common and 100 * common >= rule.percent * (len(one) + len(other) - common)
 
     sets = {n: shingles(words_of(text, lower=True)) for n, text in texts.items()}
-    least = least_reachable(sets, (p for p in combinations(sets, 2) if are_linked(*map(sets.get, p))))
+    least = least_reachable(
+        sets, (p for p in combinations(sets, 2) if are_linked(*map(sets.get, p)))
+    )
     return sorted((n, len(sets[n]), least[n], least[n] == n) for n in sets)
 
 
@@ -76,14 +78,17 @@ def test_components_equal_those_of_all_pairs(request, session_name, rule, sizes)
 def test_the_sample_corpus_equals_all_pairs(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    assert sorted(text_duplicates(spark, folder).collect()) == by_all_pairs(texts, Resemblance(3, 85))
+    found = text_duplicates(spark, folder).collect()
+    assert sorted(found) == by_all_pairs(texts, Resemblance(3, 85))
 
 
 @pytest.mark.parametrize("chunk_errors", [0, 1, 2])
 def test_the_join_finds_every_pair_within_the_radius_and_no_other(spark, chunk_errors):
     random, rule, rows = Random(2), Resemblance(chunk_errors=chunk_errors), []
     for pair in range(100):
-        signature = [random.getrandbits(SYMBOL_BITS * rule.chunk_symbols) for _ in range(rule.chunks)]
+        signature = [
+            random.getrandbits(SYMBOL_BITS * rule.chunk_symbols) for _ in range(rule.chunks)
+        ]
         orders = [random.sample(range(rule.chunk_symbols), rule.chunk_symbols) for _ in signature]
         changed = list(signature)
         # Errors that are spread evenly are the hardest case.

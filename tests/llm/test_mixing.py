@@ -27,16 +27,24 @@ def test_what_a_source_cannot_supply_is_shared_again(spark):
     expected = {0.08: (15, 6, 3, 0, 0), 1.5: (20, 140, 290, 0, 0), 9.0: (20, 140, 400, 0, 0)}
     assert_same_rows(
         targets.select("source", "budget", "target"),
-        [(row[0], budget, float(one)) for budget in expected for row, one in zip(rows, expected[budget])],
+        [
+            (row[0], budget, float(target))
+            for budget, shares in expected.items()
+            for row, target in zip(rows, shares)
+        ],
     )
 
 
 def test_thresholds_equal_a_sort_and_are_nested(session):
     random, budgets = Random(1), [0.3, 0.9, 1.5]
     texts = [*ODD_TEXTS, *("w " * random.randrange(60) for _ in range(600))]
-    measured = mixing.measure_documents(documents_of(session, texts, ["hot", "hot", None, "a", "b"]))
+    measured = mixing.measure_documents(
+        documents_of(session, texts, ["hot", "hot", None, "a", "b"])
+    )
     sources = mixing.weigh_in_turn(mixing.source_sizes(measured), (5, 2, 1))
-    thresholds = mixing.find_thresholds(measured, mixing.share_budgets(sources, budgets, 2), buckets=16)
+    thresholds = mixing.find_thresholds(
+        measured, mixing.share_budgets(sources, budgets, 2), buckets=16
+    )
 
     smaller = Counter()
     for budget in budgets:
@@ -44,7 +52,8 @@ def test_thresholds_equal_a_sort_and_are_nested(session):
         for row in mixing.count_copies(measured, thresholds, budget).orderBy("draw").collect():
             passes, rest = divmod(row.target, row.source_size)
             assert row.size == len(words_of(texts[row.doc_id]))
-            assert not row.size or row.copies == passes + (before[row.source] + row.size / 2 <= rest)
+            is_below = before[row.source] + row.size / 2 <= rest
+            assert not row.size or row.copies == passes + is_below
             before[row.source] += row.size
             copies[row.doc_id] = row.copies
         assert smaller < copies
@@ -66,7 +75,8 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
 
 def test_every_source_of_the_sample_comes_near_its_target(spark, data_dir):
     mix = source_mix(spark, str(data_dir / "sf0.01"))
-    totals = mix.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.max("size")).collect()
+    by_source = mix.groupBy("source", "source_size", "target")
+    totals = by_source.agg(F.sum("taken"), F.max("size")).collect()
     assert all(abs(taken - target) <= largest / 2 for *_, target, taken, largest in totals)
     assert sum(row.target for row in totals) == pytest.approx(1.5 * sum(row[1] for row in totals))
     assert mix.where("taken > 2 * size").isEmpty()

@@ -104,7 +104,9 @@ def test_a_hash_array_is_mapped_and_finds_just_its_keys(tmp_path):
     random, folder = np.random.default_rng(1), tmp_path.as_uri()
     keys = np.sort(random.integers(2**61, size=100_000, dtype=np.uint64))
     counts = random.integers(40, size=(2, 50_000))
-    array = HashArray.map(folder, write_hash_array(folder, keys[::2], counts, 3, np.uint32), np.copy)
+    array = HashArray.map(
+        folder, write_hash_array(folder, keys[::2], counts, 3, np.uint32), np.copy
+    )
     found, positions = array.find(keys, 3)
     assert found.tolist() == list(range(0, 100_000, 2))
     assert np.array_equal(array.rows[:, array.codes[positions]], counts)

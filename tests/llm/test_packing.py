@@ -75,7 +75,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, text):
     assert encoder.encode(text).tolist() == ids_of(text)
 
 
-def test_special_tokens_vast_gaps_and_other_tokenizers_are_encoded_too(encoder, ids_of, tokenizer_file):
+def test_special_tokens_vast_gaps_and_other_tokenizers(encoder, ids_of, tokenizer_file):
     for text in ("a <|endoftext|> b", " " * 1_100_000 + "x"):
         assert encoder.encode(text).tolist() == ids_of(text)
     other = tokenizer_file.replace("byte_bpe_50k", "word_bpe_49k")
@@ -106,14 +106,17 @@ def test_documents_can_be_read_back_from_the_sequences(session, tokenizer_file,
 
 
 def test_the_layout_does_not_depend_on_partitioning(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, 7, 1 + id % 30) AS length")
+    pieces = spark.range(3000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 7, 1 + id % 30) AS length"
+    )
     layouts = (sorted(pack_pieces(pieces.repartition(n), 32).collect()) for n in (1, 5))
     assert next(layouts) == next(layouts)
 
 
 def test_the_sample_corpus_packs_with_hardly_a_gap(spark, data_dir, ids_of):
     folder = str(data_dir / "sf0.01")
-    ids = {row.doc_id: [*ids_of(row.text), 2] for row in read_table(spark, folder, "documents").collect()}
+    documents = read_table(spark, folder, "documents").collect()
+    ids = {row.doc_id: [*ids_of(row.text), 2] for row in documents}
     sequences = defaultdict(list)
     for row in packed_sequences(spark, folder).orderBy("offset").collect():
         own = np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4")

@@ -59,7 +59,9 @@ def test_each_fault_sets_its_bit_and_clean_text_none(spark):
 
 
 def test_a_fifth_of_repeated_words_is_the_most_that_passes(spark):
-    texts = ["a b c d e " + " ".join(f"w{n}" for n in range(rest)) + " a b c d e" for rest in (40, 39)]
+    texts = [
+        "a b c d e " + " ".join(f"w{n}" for n in range(rest)) + " a b c d e" for rest in (40, 39)
+    ]
     judged = quality.apply_policy(quality.quality_ledger(documents_of(spark, texts)), quality.BASE)
     assert [row.kept for row in judged.orderBy("doc_id").collect()] == [True, False]
 

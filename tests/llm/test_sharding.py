@@ -59,6 +59,7 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 def test_the_query_sizes_texts_in_bytes_and_runs_no_python(spark, tmp_path):
     documents_of(spark, [None, "", "é"]).write.parquet(str(tmp_path / "documents.parquet"))
     shards = document_shards(spark, str(tmp_path))
-    assert [row[:3] for row in sorted(shards.collect())] == [(0, 8, 0), (1, 8, 0), (2, 10, 235179326)]
+    described = [row[:3] for row in sorted(shards.collect())]
+    assert described == [(0, 8, 0), (1, 8, 0), (2, 10, 235179326)]
     assert "Python" not in plan_of(shards) and "SinglePartition" not in plan_of(shards)
     assert assign_shards(documents_of(spark, []), 24).count() == 0

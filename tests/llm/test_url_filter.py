@@ -24,7 +24,9 @@ CASES = {
     "http://internet/": ("internet", "/", None, "allow", None),
     "http://É.org/fr/": ("É.org", "/fr/", "org/fr/", "allow", None),
     "http://a.com/b://example.com/de/": ("a.com", "/b://example.com/de/", None, "allow", None),
-    "http://casino.example.net/en/": ("casino.example.net", "/en/", "example.net/en/", "allow", None),
+    "http://casino.example.net/en/": (
+        "casino.example.net", "/en/", "example.net/en/", "allow", None
+    ),
     "http://m.Casino-win.com/": ("m.casino-win.com", "/", None, "block", "^casino^"),
     "http://a.com/alphabets#casino": ("a.com", "/alphabets", None, "allow", None),
     "http://a.com/setup.EXE": ("a.com", "/setup.EXE", None, "block", ".exe|"),
@@ -58,8 +60,12 @@ def test_the_index_finds_what_trying_every_rule_finds(session):
 
     urls = [(drawn("ab cd e . . -", 4), "/" + drawn("ab cd E / . ?", 5)) for _ in range(600)]
     sites = [(drawn("ab cd e .", 2), "/" + drawn("ab c E /", 2), verdict()) for _ in range(25)]
-    bodies = (drawn("ab cd e", 1) + drawn("ab d e / . * ^", 3) + drawn("a e ^", 1) for _ in range(60))
-    patterns = [(random.choice(["", "||", "^"]) + b + random.choice(["", "|"]), verdict()) for b in bodies]
+    bodies = (
+        drawn("ab cd e", 1) + drawn("ab d e / . * ^", 3) + drawn("a e ^", 1) for _ in range(60)
+    )
+    patterns = [
+        (random.choice(["", "||", "^"]) + b + random.choice(["", "|"]), verdict()) for b in bodies
+    ]
     rules = site_rules(table_of(session, [*sites, (None, None, "block")], SITES)).union(
         pattern_rules(table_of(session, [*patterns, (None, "block"), ("", "block")], PATTERNS))
     )
@@ -79,7 +85,9 @@ def test_the_index_finds_what_trying_every_rule_finds(session):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = pattern_rules(table_of(spark, [("||shop.com/rare", "block"), ("part", "block")], PATTERNS))
+    rules = pattern_rules(
+        table_of(spark, [("||shop.com/rare", "block"), ("part", "block")], PATTERNS)
+    )
     tokens = table_of(spark, [("com",), ("com",), ("shop",)], "token string")
     filed = dict(index_rules(rules, tokens).select("rule", "token").collect())
     assert filed == {"||shop.com/rare": "shop", "part": ""}
@@ -88,4 +96,5 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 def test_empty_tables(spark):
     rules = site_rules(table_of(spark, [], SITES))
     assert judge_urls(table_of(spark, [], PAGES), rules).count() == 0
-    assert judge_urls(table_of(spark, [(1, "x://a/")], PAGES), rules, "block").first().verdict == "block"
+    page = table_of(spark, [(1, "x://a/")], PAGES)
+    assert judge_urls(page, rules, "block").first().verdict == "block"
