@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from loadswing.llm.hash_arrays import by_shard, offer_to_workers, write_hash_array
 from loadswing.llm.ngram_model import MANIFEST, SLICE_BYTES, Level, NgramModel, tokens_of
+from loadswing.llm.shipping import ship
 from loadswing.llm.text import hash_together, readable, slices, windows
 from loadswing.session import setting
 from loadswing.sources.files import make_folder, materialize, scratch_folder, write_note
@@ -79,7 +80,7 @@ def train_ngram_model(
 
 def _count(texts: DataFrame, model: NgramModel, length: int, shard_bits: int) -> DataFrame:
     """Blocks with the plain counts of the n-grams of one length; for 0, of the token hashes."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = ship(texts.sparkSession, model)
     schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
     def counted(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:

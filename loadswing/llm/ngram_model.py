@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadswing.llm.frames import add_fields
 from loadswing.llm.hash_arrays import HashArray, by_shard, offer_to_workers
+from loadswing.llm.shipping import ship
 from loadswing.llm.text import Texts, distinct_keys, hash_together, owners, per_text, sum_within
 from loadswing.sources.files import read_note
 
@@ -112,7 +113,7 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     text is the end mark alone. Repeated rows stay. An untrained model knows nothing and gives
     scores of 0.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = ship(documents.sparkSession, model)
     returns = "n_tokens long, n_known long, base_score double, score double"
     scores = per_text(lambda batch: _score(shared.value, batch), "text", returns, SLICE_BYTES)
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loadswing.functions.values import quoted, row_hash
 from loadswing.llm.frames import number_within
+from loadswing.llm.shipping import ship
 from loadswing.llm.text import bounds_of, owners, places, readable, slices
 from loadswing.llm.tokenizing import Encoder
 from loadswing.operators.joins import lookup
@@ -41,7 +42,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = ship(documents.sparkSession, Encoder(tokenizer_file))
     end = np.array([end_id], _ID_TYPE)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
