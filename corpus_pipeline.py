@@ -24,8 +24,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled `docs` finds toxic. Null and empty texts stay."""
-    return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a model of the labelled `documents` finds toxic. Null and empty texts stay."""
+    examples, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return drop_toxic(docs, train_toxicity(examples, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
