@@ -1,10 +1,10 @@
 """The exact check on full shingle sets, within clusters of candidates of any size.
 
-A cluster that fits one block is settled by one task. A larger one is thinned and split by the rarest
-shingles of its members, as in prefix filtering (Xiao et al., 2008). Each family that remains is
-compared with its most typical member, which settles a huge group of near copies in linear time, and
-only the members that this leaves unlinked are compared with all others, tile by tile. No step loses
-a link.
+A cluster that fits one block is settled by one task. A larger one is thinned and split by the
+rarest shingles of its members, as in prefix filtering (Xiao et al., 2008). Each family that remains
+is compared with its most typical member, which settles a huge group of near copies in linear time,
+and only the members that this leaves unlinked are compared with all others, tile by tile. No step
+loses a link.
 """
 
 from __future__ import annotations
@@ -13,22 +13,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadswing.llm.graph import LINKS, TILE, connected_components, spanning_stars, tiles
-from loadswing.llm.text import bounds_of, owners
+from loadswing.llm.text import as_lists, bounds_of, owners, places
 from loadswing.operators.joins import lookup, salted_join
-from loadswing.operators.kernels import each_chunk, map_groups
+from loadswing.operators.kernels import each_chunk, map_groups, pick
 from loadswing.sources.files import checkpoint, materialize
 
 BLOCK_SHINGLES = 2**18
 # Every set also counts as this many shingles, which bounds the number of sets in a block.
 _SET_OVERHEAD = 2**11
+_BLOCKS_PER_PORTION = 2
 _MATRIX_CELLS = 2**22
 
 # One node can have several sets, if rows with different texts share an id.
 _SET = ["node", "digest"]
+_SHINGLE = ["family", "shingle"]
+_PORTION = ["family", "portion"]
+_ADDRESS = [*_PORTION, "shard"]
+_TALLIED = ["shingles", "held", "least"]
+_TALLIES = (
+    "family long, portion long, shard long, "
+    "shingles array<long>, held array<long>, least array<long>"
+)
+_OPENINGS = (
+    "node long, family long, digest long, shingles array<long>, other long, typicality double"
+)
 
 
 def confirm_links(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -42,27 +54,32 @@ def confirm_links(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHI
 
     sets = materialize(sets.where("size > 0"), "candidates")
     weight = F.least((F.col("size") + _SET_OVERHEAD) / block_shingles, F.lit(0.5))
-    weights = sets.groupBy("family").agg(F.sum(weight).alias("weight"))
-    large = checkpoint(weights.where("weight > 1").select("family"))
+    portions = F.ceil(F.sum("size") / (_BLOCKS_PER_PORTION * block_shingles)).alias("portions")
+    sizes = sets.groupBy("family").agg(F.sum(weight).alias("blocks"), portions)
+    large = materialize(sizes.where("blocks > 1").drop("blocks"), "clusters")
     links = map_groups(lookup(sets, large, ["family"], "anti"), ["family"], compare, LINKS)
     if large.isEmpty():
         return links
 
-    members = _with_centres(lookup(sets, large, ["family"], "semi"), percent)
+    portion = F.pmod(F.xxhash64("node"), "portions")
+    dealt = lookup(sets, large, ["family"], "inner").withColumn("portion", portion)
+    members = _with_centres(dealt, percent)
     to_centres = members.where("is_settled").select("node", "centre")
     return links.union(to_centres).union(map_groups(tiles(members, weight), TILE, compare, LINKS))
 
 
 def _with_centres(sets: DataFrame, percent: int) -> DataFrame:
-    """Split clusters into families. A member `is_settled` if it links with its family's `centre`."""
+    """Split clusters into families. A member `is_settled` if it links with their `centre`."""
     openings = _openings(sets, percent)
-    firsts = openings.groupBy("shingle").agg(F.min("node").alias("other"))
-    shared = salted_join(openings.select("shingle", "node"), firsts, ["shingle"])
-    families = connected_components(shared.select("node", "other")).toDF("node", "family")
+    opened = openings.select("family", "node", F.explode("shingles").alias("shingle"))
+    firsts = opened.groupBy(*_SHINGLE).agg(F.min("node").alias("other"))
+    across_blocks = salted_join(opened, firsts, _SHINGLE).select("node", "other")
+    links = across_blocks.union(openings.select("node", "other"))
+    families = connected_components(links).toDF("node", "family")
 
     ranked = checkpoint(openings.select(*_SET, "typicality").distinct().join(families, "node"))
     best = ranked.groupBy("family").agg(F.max(F.struct("typicality", *_SET)).alias("best"))
-    sets = sets.drop("family")
+    sets = sets.drop(*_PORTION, "portions")
     centres = sets.join(best.select("family", "best.*"), _SET).select(
         "family", F.col("node").alias("centre"), F.col("shingles").alias("central")
     )
@@ -74,26 +91,75 @@ def _with_centres(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _openings(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's shingles that can be the rarest one that it shares with a linked set.
+    """The sets with an opening: a shingle that can be the rarest that two linked sets share.
 
-    Such a shingle must have a second holder, and must be followed by enough commoner ones to reach
-    the threshold with its smallest holder. `typicality` is how widely the set's shingles are held.
+    Each portion of a cluster tallies its own shingles, and sends one list to each shard of their
+    hashes. The shards add those up, and answer with the shingles that have a second holder. So one
+    that all members hold travels once per portion.
+
+    A set is linked to an `other` of its portion that shares an opening, and lists the `shingles`
+    that it is the portion's first to open with. `typicality` is how widely its shingles are held.
     """
-    held = sets.select(*_SET, "family", "size", F.explode("shingles").alias("shingle"))
-    held = held.withColumn("shingle", F.xxhash64("family", "shingle")).drop("family")
-    holders = held.groupBy("shingle").agg(F.count("*").alias("count"), F.min("size").alias("least"))
-    holders = materialize(holders.where("count > 1"), "holders")
-    commonest_first = Window.partitionBy(*_SET).orderBy(F.desc("count"), "shingle")
-    ranked = salted_join(held, holders, ["shingle"], "inner", counts=holders).withColumns(
-        {
-            "most_common": F.row_number().over(commonest_first).cast("long"),
-            "typicality": F.sum("count").over(Window.partitionBy(*_SET)) / F.col("size"),
-        }
-    )
-    most_common, size = F.col("most_common"), F.col("size")
-    least_union = size + F.greatest("least", most_common) - most_common
-    possible = ranked.where(100 * most_common >= percent * least_union)
-    return materialize(possible.select(*_SET, "shingle", "typicality"), "openings")
+    tallies = map_groups(sets, _PORTION, _tally_portions, _TALLIES)
+    answers = map_groups(tallies, ["family", "shard"], _answer_tallies, _TALLIES)
+    portions = sets.groupBy(*_PORTION).cogroup(answers.groupBy(*_PORTION))
+    found = portions.applyInArrow(lambda own, told: _open_portion(own, told, percent), _OPENINGS)
+    return materialize(found, "openings")
+
+
+def _tally_portions(sets: pa.Table, _: np.ndarray) -> pa.Table:
+    """By how many of a portion's sets each shingle is `held`, and the size of the `least` one."""
+    rows = _flatten(sets.select([*_PORTION, "portions", "size", "shingles"]))
+    rows["shard"] = rows["shingles"] % rows["portions"]
+    sizes = rows.groupby([*_ADDRESS, "shingles"], as_index=False, sort=False)["size"]
+    return _in_lists(sizes.agg(held="count", least="min"))
+
+
+def _answer_tallies(tallies: pa.Table, _: np.ndarray) -> pa.Table:
+    rows = _flatten(tallies)
+    alike = rows.groupby(["family", "shingles"], sort=False)
+    totals = rows.assign(held=alike["held"].transform("sum"), least=alike["least"].transform("min"))
+    return _in_lists(totals[totals["held"] > 1])
+
+
+def _flatten(table: pa.Table) -> pd.DataFrame:
+    """One row per shingle. Other lists must run alongside `shingles`."""
+    owner = owners(bounds_of(pc.list_value_length(table["shingles"]).to_numpy()))
+    columns = [
+        pc.list_flatten(column) if pa.types.is_list(column.type) else column.take(owner)
+        for column in table.columns
+    ]
+    return pa.table(columns, table.column_names).to_pandas()
+
+
+def _in_lists(rows: pd.DataFrame) -> pa.Table:
+    groups = pa.Table.from_pandas(rows).group_by(_ADDRESS, use_threads=False)
+    listed = groups.aggregate([(name, "list") for name in _TALLIED])
+    return listed.rename_columns({f"{name}_list": name for name in _TALLIED})
+
+
+def _open_portion(sets: pa.Table, answers: pa.Table, percent: int) -> pa.Table:
+    """An opening leaves enough commoner shingles to reach the threshold with its least holder."""
+    nodes, sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
+    shared = _flatten(answers).sort_values(["held", "shingles"], ascending=False)
+    shingles, held, least = (shared[name].to_numpy() for name in _TALLIED)
+    rank = pd.Index(shingles).get_indexer(pc.list_flatten(sets["shingles"]).to_numpy())
+    owner, rank = owners(bounds_of(sizes))[rank >= 0], rank[rank >= 0]
+    rank = rank[np.lexsort([rank, owner])]
+    typicality = np.bincount(owner, held[rank], len(sizes)) / sizes
+
+    most_common = places(bounds_of(np.bincount(owner))) + 1
+    least_union = sizes[owner] + np.maximum(least[rank], most_common) - most_common
+    is_opening = 100 * most_common >= percent * least_union
+    owner, rank = owner[is_opening], rank[is_opening]
+    _, firsts, which = np.unique(rank, return_index=True, return_inverse=True)
+    stars, others = spanning_stars(owner, owner[firsts[which]]), nodes.copy()
+    others[stars["node"].to_numpy()] = nodes[stars["other"].to_numpy()]
+
+    firsts.sort()
+    listed = as_lists(shingles[rank[firsts]], np.searchsorted(owner[firsts], range(len(sizes) + 1)))
+    found = pick(sets, range(len(sizes)), other=others, typicality=typicality, shingles=listed)
+    return found.drop_columns(["size", "portions", "portion"]).take(np.unique(owner))
 
 
 def _links_in_groups(table: pa.Table, bounds: np.ndarray, percent: int) -> pa.Table:
