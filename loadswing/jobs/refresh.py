@@ -1,8 +1,9 @@
 """Keep the events and the summary current as weekly batches of readings arrive.
 
-Each batch writes the events of the runs that it touches, and of no others, as a new version. The
-summary names every run's current version, so revising it switches both tables over at once. It is
-partitioned by the week in which a run first arrived, which never changes.
+A batch resumes each run that it touches just before its earliest new row, and writes the events
+from there on as a new version. The summary lists up to where each version holds a run's events, so
+revising it switches both tables over at once. It is partitioned by the week in which a run first
+arrived, which never changes.
 """
 
 from __future__ import annotations
@@ -10,27 +11,30 @@ from __future__ import annotations
 import uuid
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadswing.functions.grading import COUNT_SCHEMA
+from loadswing.functions.grading import COUNT_SCHEMA, grade_counts, summed_counts
 from loadswing.functions.times import monday_of, plant_time
 from loadswing.functions.values import all_present
 from loadswing.jobs.cycle_analysis import SUMMARY_TABLE
 from loadswing.jobs.events_table import VERSIONS_TABLE
-from loadswing.operators.detector import DERIVED_SCHEMA, detect_cycles
+from loadswing.operators.chunks import position
+from loadswing.operators.detector import DERIVED_SCHEMA, LOOK_AHEAD, detect_cycles, history_of
 from loadswing.operators.joins import lookup, union_all
-from loadswing.operators.summaries import summarize_events
-from loadswing.settings import RUN
+from loadswing.operators.summaries import with_start_stop
+from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES
 from loadswing.sources.files import checkpoint, names_in, read_note, short_lived_scratch, write_note
 from loadswing.sources.stored import RevisableTable, partition_names, replace_table
 
 _HOME = "first_batch"
 _VERSION = "event_version"
+_PARTS = "event_parts"
+_POSITION = "struct<missing_0 boolean, value_0 timestamp_ntz, missing_1 boolean, value_1 bigint>"
 _SUMMARY_SCHEMA = (
     f"unit string, run_number bigint, {COUNT_SCHEMA}, readings bigint, batches bigint, "
-    f"last_batch date, {_VERSION} string, {_HOME} date"
+    f"last_batch date, {_PARTS} array<struct<{_VERSION} string, until {_POSITION}>>, {_HOME} date"
 )
 
 
@@ -65,30 +69,26 @@ class WeeklyRefresh:
     def apply_batch(self, batch: DataFrame, week: date) -> None:
         """Redo the runs that have rows in `batch`, which holds all rows received in `week`."""
         version = f"{week}_{uuid.uuid4().hex}"
-        runs = batch.select(*RUN).dropna().distinct().join(self.summary.read(), list(RUN), "left")
-        home = F.coalesce(_HOME, F.lit(week)).alias(_HOME)
-        touched = checkpoint(runs.select(*RUN, _VERSION, home))
-
-        stored = self.versions.read(partition_names(touched, _VERSION))
+        plan, place = self._plan(batch, week), position(RAW_READINGS.order)
         # An earlier attempt may have stored rows of this week already.
-        earlier = lookup(stored.where(~_received_in(week)), touched, [*RUN, _VERSION], "semi")
-        rows = union_all([earlier.select(batch.columns), batch])
-        events = replace_table(detect_cycles(rows), f"{self.versions.path}/{_VERSION}={version}")
-
-        redone = summarize_events(
-            events,
-            F.count("*").alias("readings"),
-            F.count_distinct(monday_of("received_at")).alias("batches"),
-            monday_of(F.max("received_at")).alias("last_batch"),
-        ).join(touched.withColumn(_VERSION, F.lit(version)), list(RUN))
+        stored = self._events_of(plan).where(~_received_in(week))
+        settled = stored.where(place < F.col("_redo_from")).groupBy(*RUN)
+        past = checkpoint(settled.agg(history_of(), *_tallies()))
+
+        rows = union_all([stored.where(place >= F.col("_read_from")).select(batch.columns), batch])
+        annotated = detect_cycles(checkpoint(rows), past=past.select(*RUN, "_past"))
+        events = replace_table(annotated, f"{self.versions.path}/{_VERSION}={version}")
+
+        tallies = union_all([past, events.groupBy(*RUN).agg(*_tallies())])
+        redone = _totals(tallies).join(plan.withColumn(_PARTS, _parts_after(version)), list(RUN))
         self.summary.revise(
-            partition_names(touched, _HOME),
-            lambda counted: counted.join(touched, list(RUN), "anti").unionByName(redone),
+            partition_names(plan, _HOME),
+            lambda counted: union_all([counted.join(plan, list(RUN), "anti"), redone]),
         )
         write_note(self.spark, f"{self._stray_notes}/{week}", version)
 
     def current_summary(self) -> DataFrame:
-        return self.summary.read().drop(_VERSION, _HOME)
+        return self.summary.read().drop(_PARTS, _HOME)
 
     def current_events(self) -> DataFrame:
         """Every reading received so far, annotated as of the latest batch."""
@@ -106,8 +106,66 @@ class WeeklyRefresh:
         weeks = names_in(self.spark, self._stray_notes)
         holding = [read_note(self.spark, f"{self._stray_notes}/{week}") for week in weeks]
         strays = stored.where(~all_present(*RUN) & F.col(_VERSION).isin(holding))
-        keys = [*RUN, _VERSION]
-        return strays.unionByName(lookup(stored, self.summary.read().select(keys), keys, "semi"))
+        return strays.unionByName(_in_parts(stored, self.summary.read().select(*RUN, _PARTS)))
+
+    def _events_of(self, runs: DataFrame) -> DataFrame:
+        versions = partition_names(runs, F.explode(f"{_PARTS}.{_VERSION}"))
+        return _in_parts(self.versions.read(versions), runs)
+
+    def _plan(self, batch: DataFrame, week: date) -> DataFrame:
+        """Per touched run: the first row that can change, and the first in that row's frame."""
+        place = position(RAW_READINGS.order)
+        firsts = batch.where(all_present(*RUN)).groupBy(*RUN).agg(F.min(place).alias("_first_new"))
+        runs = firsts.join(self.summary.read().select(*RUN, _PARTS, _HOME), list(RUN), "left")
+        touched = checkpoint(runs.withColumn(_HOME, F.coalesce(_HOME, F.lit(week))))
+
+        back = F.row_number().over(Window.partitionBy(*RUN).orderBy(place.desc()))
+        reach = (
+            self._events_of(touched)
+            .where(place < F.col("_first_new"))
+            .withColumn("_back", back)
+            .where(F.col("_back") < LOOK_AHEAD + STANDARD_RULES.frame_rows)
+            .groupBy(*RUN)
+            .agg(
+                F.min(F.when(F.col("_back") <= LOOK_AHEAD, place)).alias("_redo_from"),
+                F.min(place).alias("_read_from"),
+            )
+        )
+        starts = {name: F.coalesce(name, "_first_new") for name in ("_redo_from", "_read_from")}
+        return checkpoint(touched.join(reach, list(RUN), "left").withColumns(starts))
+
+
+def _in_parts(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stored events that the parts of `runs` hold, with the other columns of `runs`."""
+    parts = runs.select("*", F.inline(_PARTS)).drop(_PARTS)
+    is_current = F.isnull("until") | (position(RAW_READINGS.order) < F.col("until"))
+    return lookup(stored, parts, [*RUN, _VERSION], "inner").where(is_current).drop("until")
+
+
+def _parts_after(version: str) -> Column:
+    """A run's earlier parts end where it was resumed, and the new one is open."""
+
+    def ended(part: Column) -> Column:
+        return part.withField("until", F.least(part["until"], "_redo_from"))
+
+    new = F.struct(F.lit(version).alias(_VERSION), F.lit(None).cast(_POSITION).alias("until"))
+    return F.coalesce(F.concat(F.transform(_PARTS, ended), F.array(new)), F.array(new))
+
+
+def _tallies() -> list[Column]:
+    weeks = F.collect_set(monday_of("received_at")).alias("_weeks")
+    return [*grade_counts(), F.count("*").alias("readings"), weeks]
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    weeks = F.array_distinct(F.flatten(F.collect_list("_weeks")))
+    totals = tallies.groupBy(*RUN).agg(
+        *summed_counts(),
+        F.sum("readings").alias("readings"),
+        F.size(weeks).alias("batches"),
+        F.array_max(weeks).alias("last_batch"),
+    )
+    return with_start_stop(totals)
 
 
 def _received_in(week: date) -> Column:

@@ -98,7 +98,7 @@ class Chunks:
         stride = min(_MARKS_PER_CHUNK, least_rows)
         shift = stride // 2 if staggered else 0
         draw = uniform_hash(*(mark_by or (*keys, *order))).alias("_draw")
-        drawn = rows.select(*keys, whole._position(), whole._range_bytes(rows), draw)
+        drawn = rows.select(*keys, position(order).alias(_POSITION), whole._range_bytes(rows), draw)
 
         guess = _chunk_rows(least_rows, _input_bytes(rows) / _GUESSED_ROW_BYTES)
         while True:
@@ -175,14 +175,6 @@ class Chunks:
         lengths = (F.zeroifnull(F.octet_length(quoted(name))) for name in texts)
         return sum(lengths, F.lit(16 * len(columns)).cast("long")).alias("_bytes")
 
-    def _position(self) -> Column:
-        """One value that sorts as the series does."""
-        fields = [
-            f"isnull({name}) AS missing_{at}, {name} AS value_{at}"
-            for at, name in enumerate(map(quoted, self.order))
-        ]
-        return F.expr(f"struct({', '.join(fields)}) AS {_POSITION}")
-
     def _nodes(self, level: int, fan_out: int) -> DataFrame:
         """The ranges at one level of the tree, where level 0 holds the chunks themselves.
 
@@ -219,6 +211,15 @@ class Chunks:
         return F.expr(f"{is_before} AND if({lower}, {reaches(lower)}, true)")
 
 
+def position(order: Sequence[str]) -> Column:
+    """One value that sorts as the columns `order` do, nulls last."""
+    fields = [
+        f"isnull({name}) AS missing_{at}, {name} AS value_{at}"
+        for at, name in enumerate(map(quoted, order))
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the borrowed rows once the windows that need them are computed."""
     return rows.where(F.col(OWN)).drop(OWN)

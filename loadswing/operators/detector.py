@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from loadswing.functions import grading, moments
 from loadswing.functions.grading import FALLING, RISING, STEADY
 from loadswing.functions.values import all_present, finite_or_null, quoted
-from loadswing.operators.chunks import CHUNK, OWN, Chunks, own_rows
+from loadswing.operators.chunks import CHUNK, OWN, Chunks, own_rows, position
+from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, so_far, with_running
 from loadswing.settings import RAW_READINGS, STANDARD_RULES, CycleRules, Series
 
@@ -58,15 +59,22 @@ def detect_cycles(
     series: Series = RAW_READINGS,
     rules: CycleRules = STANDARD_RULES,
     derived: Sequence[str] = DERIVED_COLUMNS,
+    past: DataFrame | None = None,
 ) -> DataFrame:
     """Return every reading with its own columns followed by the `derived` ones.
 
     `derived` may name any of `DERIVED_COLUMNS`, and `cycle_end`. A value that is not finite becomes
     null and keeps its place in the frames. A reading with a null key belongs to no series: it is
     steady, and its other derived columns are null.
+
+    To resume series, pass as `past` their keys with the `history_of` their settled events. The last
+    of those events must be among `readings` to fill the frames. They are not returned.
     """
     chunks, rows = mark_turns(readings, series, rules)
     events = own_rows(rows)
+    if past is not None:
+        is_settled = position(series.order) <= F.col("_past.position")
+        events = lookup(events, past, series.keys).where(~is_settled.eqNullSafe(True))
     if _HISTORY_COLUMNS.intersection(derived):
         events = _with_history(events, chunks, series, rules)
     strays = (
@@ -79,6 +87,16 @@ def detect_cycles(
     return events.unionByName(strays, allowMissingColumns=True).select(*kept, *derived)
 
 
+def history_of(series: Series = RAW_READINGS) -> Column:
+    """An aggregate of a series' events so far, from which `detect_cycles` can resume."""
+    return F.struct(
+        F.max(position(series.order)).alias("position"),
+        moments.of_values(F.col(series.value)).alias("_moments"),
+        F.max("cycle_group").alias("cycle_group"),
+        F.max_by("max_group", "cycle_group").alias("max_group"),
+    ).alias("_past")
+
+
 def graded_falls(
     readings: DataFrame, series: Series = RAW_READINGS, rules: CycleRules = STANDARD_RULES
 ) -> DataFrame:
@@ -222,13 +240,17 @@ def _finite_value(series: Series) -> Column:
 
 def _with_history(rows: DataFrame, chunks: Chunks, series: Series, rules: CycleRules) -> DataFrame:
     """Add `_HISTORY_COLUMNS` to marked rows."""
-    rows = with_running(
-        rows,
-        chunks,
-        _moments=Running.moments(series.value),
-        cycle_group=Running.count(F.col("max_mwsel").isNotNull()),
-        max_group=Running.latest("max_mwsel"),
-    )
+    history = {
+        "_moments": Running.moments(series.value),
+        "cycle_group": Running.count(F.col("max_mwsel").isNotNull()),
+        "max_group": Running.latest("max_mwsel"),
+    }
+    rows = with_running(rows, chunks, **history)
+    if "_past" in rows.columns:
+        past = F.col("_past")
+        rows = rows.withColumns(
+            {name: running.merge(past[name], F.col(name)) for name, running in history.items()}
+        )
     deviation = moments.deviation(F.col("_moments"))
     rows = rows.withColumns(
         {

@@ -157,7 +157,7 @@ def test_the_refresh_resumes_at_the_first_unfinished_week(spark, awkward_fleet,
     assert_same_rows(spark.table("cycle_events"), stated("detect_cycles", awkward_fleet))
 
 
-def test_a_refresh_writes_the_events_of_its_own_runs_only(spark, tmp_path):
+def test_a_refresh_writes_only_its_own_rows_and_the_two_before(spark, tmp_path):
     readings = readings_of(
         spark, {"idle": [1] * 50, "busy": [0, 100, 0, 100], "new": [5], None: [7]}
     )
@@ -168,7 +168,7 @@ def test_a_refresh_writes_the_events_of_its_own_runs_only(spark, tmp_path):
         dict(spark.read.parquet(str(version)).groupBy("unit").count().collect())
         for version in sorted((tmp_path / "cycle_event_versions").glob("event_version=*"))
     )
-    assert (first, second) == ({"idle": 50, "busy": 3}, {"busy": 4, "new": 1, None: 1})
+    assert (first, second) == ({"idle": 50, "busy": 3}, {"busy": 3, "new": 1, None: 1})
     with pytest.raises(ValueError, match="not stored by event_day"):
         backfill_days(readings, str(tmp_path), date(2025, 3, 3), date(2025, 3, 3))
 
