@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadswing.operators.joins import lookup, salted_join
-from loadswing.sources.files import checkpoint, materialize
+from loadswing.sources.files import materialize
 
 LINKS = "node long, other long"
 TILE = ("family", "low_block", "high_block")
@@ -55,7 +55,7 @@ def tiles(members: DataFrame, weight: Column) -> DataFrame:
     sizes = members.groupBy("family").agg(
         blocks_for(~is_settled).alias("_open"), blocks_for(is_settled).alias("_settled")
     )
-    sized = lookup(members, checkpoint(sizes.where("_open > 0")), ["family"], "inner")
+    sized = lookup(members, materialize(sizes.where("_open > 0"), "blocks"), ["family"], "inner")
     draw, open_blocks = F.xxhash64("node"), F.col("_open")
     block = F.when(is_settled, open_blocks + F.pmod(draw, "_settled"))
     partners = F.when(is_settled, open_blocks).otherwise(open_blocks + F.col("_settled"))
@@ -69,20 +69,26 @@ def tiles(members: DataFrame, weight: Column) -> DataFrame:
     ).drop("_partner")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, area: str = "node") -> DataFrame:
     """Give every `node` that is linked to another the least node of its `component`.
 
-    Each pass lets every link skip ahead to its target's least neighbour, and then contracts the
-    links that share a task. Links are dealt out by their greater end, so the many links into the
-    least node of a huge component never meet. Every pass is checkpointed.
+    Each pass contracts the links that share a task, stores them, and lets every link skip ahead to
+    its target's least neighbour. Links are dealt out by `node`, so a hub in which very many meet
+    must be their `other`, as the least node of a component is from the first pass on.
+
+    If a column `area` marks bounded groups of links that few components leave, the first pass deals
+    by that instead, and settles all the others.
     """
-    stars = _contract(links.mapInArrow(_contract_batches, LINKS))
-    while not _are_stars(stars):
-        onward = stars.groupBy("node").agg(F.min("other")).toDF("other", "_onward")
-        skipping = salted_join(stars, onward, ["other"])
-        stars = _contract(skipping.select("node", F.coalesce("_onward", "other").alias("other")))
-    roots = stars.select("other").distinct().select("other", "other")
-    return stars.union(roots).toDF("node", "component")
+    dealt = links.repartition(area).select("node", "other")
+    while True:
+        stars = materialize(dealt.mapInArrow(_contract, LINKS), "links")
+        nodes = materialize(_neighbourhoods(stars), "nodes")
+        # It is done when every node that has a lesser neighbour has no other.
+        if nodes.where("least < node AND count > 1").isEmpty():
+            return nodes.select("node", F.col("least").alias("component"))
+        targets = nodes.withColumnRenamed("node", "other")
+        skipping = salted_join(stars, targets, ["other"], "inner", counts=targets)
+        dealt = skipping.select("node", F.col("least").alias("other")).repartition("node")
 
 
 def neighbours_in_groups(
@@ -112,11 +118,7 @@ def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> pa.Table:
     return pa.table({"node": names[moved], "other": names[roots[moved]]})
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    return checkpoint(links.repartition("node").mapInArrow(_contract_batches, LINKS))
-
-
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def contracted(waiting: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(waiting)
         return spanning_stars(table["node"].to_numpy(), table["other"].to_numpy()).to_batches()
@@ -132,8 +134,7 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from contracted(waiting)
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a lesser one has no other link."""
-    ends = links.select(F.posexplode(F.array("other", "node")).alias("points", "end"))
-    is_tangled = (F.count("*") > 1) & (F.max("points") == 1)
-    return not ends.groupBy("end").agg(is_tangled.alias("tangled")).where("tangled").count()
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's `count` of links, and the `least` of itself and its neighbours."""
+    ends = links.select(F.explode(F.array("node", "other")).alias("node"), "other")
+    return ends.groupBy("node").agg(F.count("*").alias("count"), F.min("other").alias("least"))

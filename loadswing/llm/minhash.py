@@ -6,7 +6,7 @@ therefore indexed once for every choice of symbols that may differ, with those b
 a pair is certain to share a key. The clusters that this join finds are then checked on full sets.
 
 Equal sets are merged before the search. Only links that span a cluster are ever written, never its
-pairs, and nothing about single documents passes through Spark's driver but a list of ids, if small.
+pairs, and full sets are built for candidates alone.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from loadswing.llm.graph import (
     neighbours_in_groups,
     spanning_stars,
 )
-from loadswing.llm.set_overlap import BLOCK_SHINGLES, confirm_links
+from loadswing.llm.set_overlap import BLOCK_SHINGLES, confirmed_components
 from loadswing.llm.shingles import SYMBOL_BITS, Resemblance, fingerprint, shingle_set
 from loadswing.operators.joins import lookup, salted_join
 from loadswing.operators.kernels import map_groups
@@ -46,29 +46,35 @@ def near_duplicates(
 
     The component is the least `doc_id` that links lead to, and that document is the one kept. A
     text that is null or has no words is linked with nothing, and so is a row without a `doc_id`,
-    which has no component and is kept. Rows with the same `doc_id` count as linked. `bucket_rows`
-    and `block_shingles` only divide the work.
+    which has no component and is kept. A repeated row gets its result again. Different texts whose
+    first copies share a `doc_id` count as linked. The two sizes only divide the work.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
     signed = texts.select("node", fingerprint("text", rule).alias("print"))
     prints = materialize(signed.select("node", "print.*"), "fingerprints")
 
     # With the signature's hash, two sets are told apart by 128 bits.
-    usable = prints.where("n_shingles > 0 AND node IS NOT NULL")
-    usable = usable.withColumn("check", F.xxhash64("signature", "n_shingles"))
-    firsts = usable.groupBy("digest", "check").agg(F.min("node").alias("other"))
-    matched = materialize(salted_join(usable, firsts, ["digest", "check"]).distinct(), "sets")
-    copies = matched.where("node != other").select("node", "other")
-
-    candidates = hamming_links(matched.where("node = other"), rule, bucket_rows)
-    clusters = checkpoint(connected_components(candidates).toDF("node", "family"))
+    is_usable = (F.col("n_shingles") > 0) & F.isnotnull("node")
+    prints = prints.withColumn("check", F.when(is_usable, F.xxhash64("signature", "n_shingles")))
+    usable = prints.where(is_usable)
+    distinct = usable.groupBy("digest", "check").agg(
+        F.min("node").alias("other"),
+        F.first("signature").alias("signature"),
+        F.count("*").alias("count"),
+    )
+    distinct = materialize(distinct, "sets")
+
+    candidates = hamming_links(distinct.withColumnRenamed("other", "node"), rule, bucket_rows)
+    clusters = connected_components(candidates).toDF("node", "family")
     spelled = lookup(texts, clusters, ["node"], "inner").distinct()
     sets = spelled.select("node", "family", shingle_set("text", rule).alias("set"))
-    confirmed = confirm_links(sets.select("node", "family", "set.*"), rule.percent, block_shingles)
+    sets = sets.select("node", "family", "set.*")
+    components = confirmed_components(sets, rule.percent, block_shingles).toDF("other", "component")
 
-    components = connected_components(confirmed.union(copies))
-    component = F.coalesce("component", "node")
-    return salted_join(prints.select("node", "n_shingles"), components, ["node"]).select(
+    linked = distinct.join(components, "other", "left").where("count > 1 OR component IS NOT NULL")
+    rows, linked = prints.drop("signature"), linked.drop("signature")
+    component = F.coalesce("component", "other", "node")
+    return salted_join(rows, linked, ["digest", "check"], counts=distinct).select(
         F.col("node").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -79,8 +85,8 @@ def near_duplicates(
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows that `near_duplicates` keeps, unchanged. Of rows with one `doc_id`, one stays."""
     marked = near_duplicates(documents, rule).where(F.isnotnull("doc_id"))
-    counted = marked.groupBy(F.col("doc_id").alias("node"), "kept").count()
-    affected = checkpoint(counted.where("NOT kept OR count > 1"))
+    counted = marked.groupBy("doc_id").agg(F.max("kept"), F.count("*")).toDF("node", "kept", "rows")
+    affected = checkpoint(counted.where("NOT kept OR rows > 1"))
     node = F.col("doc_id").cast("long")
     single = attach(documents, affected.select("node"), "anti", node=node)
     if affected.where("kept").isEmpty():
@@ -120,6 +126,6 @@ def hamming_links(
         pairs = neighbours_in_groups(bounds, lambda a, b: (rows[a] != rows[b]).sum(1) <= radius)
         return spanning_stars(*nodes[pairs])
 
-    groups = salted_join(mates.where("NOT is_crowded"), signatures, ["node"], "inner")
+    groups = mates.where("NOT is_crowded").join(signatures, "node")
     measured = map_groups(groups, ["leader"], within_radius, LINKS)
     return measured.union(mates.where("is_crowded").select("node", "leader"))

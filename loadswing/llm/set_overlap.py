@@ -13,24 +13,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadswing.llm.graph import LINKS, TILE, connected_components, spanning_stars, tiles
 from loadswing.llm.text import as_lists, bounds_of, owners, places
-from loadswing.operators.joins import lookup, salted_join
+from loadswing.operators.joins import lookup
 from loadswing.operators.kernels import each_chunk, map_groups, pick
-from loadswing.sources.files import checkpoint, materialize
+from loadswing.sources.files import materialize
 
 BLOCK_SHINGLES = 2**18
 # Every set also counts as this many shingles, which bounds the number of sets in a block.
 _SET_OVERHEAD = 2**11
 _BLOCKS_PER_PORTION = 2
+_PORTIONS_PER_AREA = 32
 _MATRIX_CELLS = 2**22
 
 # One node can have several sets, if rows with different texts share an id.
 _SET = ["node", "digest"]
-_SHINGLE = ["family", "shingle"]
 _PORTION = ["family", "portion"]
 _ADDRESS = [*_PORTION, "shard"]
 _TALLIED = ["shingles", "held", "least"]
@@ -39,12 +39,14 @@ _TALLIES = (
     "shingles array<long>, held array<long>, least array<long>"
 )
 _OPENINGS = (
-    "node long, family long, digest long, shingles array<long>, other long, typicality double"
+    f"{LINKS}, area long, family long, digest long, shingles array<long>, typicality double"
 )
 
 
-def confirm_links(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Links that connect, within each `family`, just what all pairs at the threshold would connect.
+def confirmed_components(
+    sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The `component` that all pairs of its `family` would give each `node`, if not its own id.
 
     `sets` has `node`, `family`, and the set's `size`, `digest` and `shingles`.
     """
@@ -57,34 +59,38 @@ def confirm_links(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHI
     portions = F.ceil(F.sum("size") / (_BLOCKS_PER_PORTION * block_shingles)).alias("portions")
     sizes = sets.groupBy("family").agg(F.sum(weight).alias("blocks"), portions)
     large = materialize(sizes.where("blocks > 1").drop("blocks"), "clusters")
-    links = map_groups(lookup(sets, large, ["family"], "anti"), ["family"], compare, LINKS)
+    in_small = map_groups(lookup(sets, large, ["family"], "anti"), ["family"], compare, LINKS)
+    components = in_small.toDF("node", "component")
     if large.isEmpty():
-        return links
+        return components
 
     portion = F.pmod(F.xxhash64("node"), "portions")
-    dealt = lookup(sets, large, ["family"], "inner").withColumn("portion", portion)
+    area = F.xxhash64("family", F.floor(portion / _PORTIONS_PER_AREA))
+    dealt = lookup(sets, large, ["family"], "inner").withColumns({"portion": portion, "area": area})
     members = _with_centres(dealt, percent)
-    to_centres = members.where("is_settled").select("node", "centre")
-    return links.union(to_centres).union(map_groups(tiles(members, weight), TILE, compare, LINKS))
+    to_centres = members.where("is_settled").select("node", "centre", "area")
+    in_tiles = map_groups(tiles(members, weight), TILE, compare, f"{LINKS}, area long")
+    return components.union(connected_components(in_tiles.union(to_centres), "area"))
 
 
 def _with_centres(sets: DataFrame, percent: int) -> DataFrame:
     """Split clusters into families. A member `is_settled` if it links with their `centre`."""
     openings = _openings(sets, percent)
-    opened = openings.select("family", "node", F.explode("shingles").alias("shingle"))
-    firsts = opened.groupBy(*_SHINGLE).agg(F.min("node").alias("other"))
-    across_blocks = salted_join(opened, firsts, _SHINGLE).select("node", "other")
-    links = across_blocks.union(openings.select("node", "other"))
-    families = connected_components(links).toDF("node", "family")
-
-    ranked = checkpoint(openings.select(*_SET, "typicality").distinct().join(families, "node"))
+    opened = openings.select("family", "area", "node", F.explode("shingles").alias("shingle"))
+    # A shingle has at most one row per portion here.
+    first = F.min("node").over(Window.partitionBy("family", "shingle"))
+    links = openings.select("node", "other", "area").union(opened.select("node", first, "area"))
+    families = connected_components(links, "area").toDF("node", "family")
+
+    typical = openings.select(*_SET, "typicality").join(families, "node").distinct()
+    ranked = materialize(typical, "families")
     best = ranked.groupBy("family").agg(F.max(F.struct("typicality", *_SET)).alias("best"))
     sets = sets.drop(*_PORTION, "portions")
     centres = sets.join(best.select("family", "best.*"), _SET).select(
         "family", F.col("node").alias("centre"), F.col("shingles").alias("central")
     )
     members = sets.join(ranked.drop("typicality"), _SET)
-    beside = lookup(members, checkpoint(centres), ["family"], "inner")
+    beside = lookup(members, materialize(centres, "centres"), ["family"], "inner")
     common = F.size(F.array_intersect("shingles", "central")).cast("long")
     is_linked = (100 + percent) * common >= percent * (F.col("size") + F.size("central"))
     return materialize(beside.withColumn("is_settled", is_linked).drop("central"), "families")
@@ -171,7 +177,9 @@ def _links_in_groups(table: pa.Table, bounds: np.ndarray, percent: int) -> pa.Ta
         common = _intersections(shingles[starts[first] : starts[end]], own_sizes)
         is_linked = (100 + percent) * common >= percent * (own_sizes + own_sizes[:, None])
         stars.append(spanning_stars(*nodes[first + np.argwhere(is_linked).T]))
-    return pa.concat_tables(stars).combine_chunks()
+    links = pa.concat_tables(stars).combine_chunks()
+    groups = np.repeat(bounds[:-1], list(map(len, stars)))
+    return pick(table.drop_columns("shingles"), groups, node=links["node"], other=links["other"])
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
