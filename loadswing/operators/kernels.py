@@ -42,7 +42,7 @@ def map_groups(
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_chunks(batches, keys):
+        for table, bounds in whole_groups(batches, keys):
             yield from kernel(table, bounds).select(schema.names).cast(arrow_schema).to_batches()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
@@ -59,10 +59,10 @@ def pick(table: pa.Table, rows: Sequence[int] | np.ndarray, **columns: Sequence)
     return pa.table({**dict(zip(picked.column_names, picked.columns)), **columns})
 
 
-def _whole_chunks(
+def whole_groups(
     batches: Iterator[pa.RecordBatch], partition: Sequence[str]
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup sorted batches so that no chunk is split between two tables."""
+    """Regroup sorted batches into tables that split no group, each with its groups' bounds."""
     waiting, waiting_bytes, enough = [], 0, _BYTES_PER_CALL
     for batch in batches:
         waiting.append(batch)
