@@ -1,15 +1,18 @@
-"""Counts by hashed key as sorted arrays in Arrow files, which workers map into memory.
+"""Counts by hashed key as sorted arrays in files, which workers map into memory.
 
-The leading bits of a key choose its file, and the next ones a short stretch of that file's array,
+The leading bits of a key choose its shard, and the next ones a short stretch of that shard's array,
 so only the key's tail has to be stored. Rows of counts repeat a great deal, and are stored once.
 With 32-bit tails, an entry takes about six bytes, and one absent key in a billion is taken for
 another. With 64-bit tails, keys are compared whole.
+
+A shard is what one task can add up in memory. A file holds several neighbouring shards and is
+searched as a whole, so a worker needs few mappings and keeps nothing of them on its heap.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
@@ -21,73 +24,140 @@ from pyspark.sql import SparkSession
 
 from loadswing.llm.text import bounds_of, distinct_keys, hash_together
 
+COUNTS_PER_KEY = 5
+
 _KEYS_PER_STRETCH = 8
+# Linux allows a process some 65,000 mappings, which all levels of a model have to share.
+_MOST_FILE_BITS = 12
+# Every array starts at a multiple of this, so one view of the file serves all arrays of a type.
+_ROW_BYTES = 8 * COUNTS_PER_KEY
+# A file ends with this much per shard: two widths, and where each of its four arrays starts.
+_DIRECTORY_FIELDS = 6
 
 
 @dataclass(frozen=True)
-class HashArray:
-    """One mapped file. The key at `tails[i]` has the values `rows[codes[i]]`."""
+class Layout:
+    """How many leading bits of a key name its shard, and how many of those its file."""
 
-    starts: np.ndarray
-    tails: np.ndarray
-    codes: np.ndarray
-    rows: np.ndarray
+    shard_bits: int
+    file_bits: int
 
     @classmethod
-    def map(cls, folder: str, name: str, decode: Callable[[np.ndarray], np.ndarray]) -> HashArray:
-        """Map a file of a folder that `offer_to_workers` was given. `decode` converts its rows."""
-        stored = pa.ipc.open_file(pa.memory_map(f"{_on_this_machine(folder)}/{name}")).get_batch(0)
-        starts, tails, codes, *counts = (column.values.to_numpy() for column in stored.columns)
-        return cls(starts, tails, codes, decode(np.stack(counts)))
-
-    def find(self, keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are stored, and at which positions."""
-        stretch = _stretch(keys, shard_bits, len(self.starts) - 1)
-        at, end = (self.starts[stretch + side].astype(np.int64) for side in (0, 1))
-        tails, position = keys.astype(self.tails.dtype), np.full(len(keys), -1)
-        seeking = np.flatnonzero(at < end)
-        at = at[seeking]
-        while seeking.size:
-            is_here = self.tails[at] == tails[seeking]
-            position[seeking[is_here]] = at[is_here]
-            goes_on = np.flatnonzero(~is_here & (at + 1 < end[seeking]))
-            seeking, at = seeking[goes_on], at[goes_on] + 1
-        found = np.flatnonzero(position >= 0)
-        return found, position[found]
+    def of(cls, shard_bits: int) -> Layout:
+        """One task writes a file, so their number grows too, with the square root of the shards."""
+        return cls(shard_bits, min(shard_bits, 3 + shard_bits // 2, _MOST_FILE_BITS))
+
+    @property
+    def shards_per_file(self) -> int:
+        return 2 ** (self.shard_bits - self.file_bits)
 
 
-def write_hash_array(
-    folder: str, keys: np.ndarray, counts: np.ndarray, shard_bits: int, tail: type
-) -> str:
-    """Store one shard's sorted `keys` with their columns of `counts`, and return the file's name.
+class HashArrayWriter:
+    """Writes one file, shard by shard.
 
-    Each attempt of a task writes a file of its own, so only a finished one is ever named.
+    Each attempt of a task takes a `name` of its own, so only a finished file is ever used.
     """
-    stretches = 2 ** max(1, (len(keys) // _KEYS_PER_STRETCH).bit_length())
-    starts = bounds_of(np.bincount(_stretch(keys, shard_bits, stretches), minlength=stretches))
-    codes, examples = distinct_keys(hash_together(counts))
-    arrays = {
-        "starts": starts.astype(np.min_scalar_type(len(keys))),
-        "tails": keys.astype(tail),
-        "codes": codes.astype(np.min_scalar_type(len(examples))),
-        **{f"counts_{at}": column[examples] for at, column in enumerate(counts)},
-    }
-    stored = pa.record_batch(
-        {name: pa.LargeListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
-    )
-    name = f"{uuid.uuid4().hex}.arrow"
-    system, path = FileSystem.from_uri(f"{folder}/{name}")
-    with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, stored.schema) as file:
-        file.write_batch(stored)
-    return name
-
-
-def by_shard(keys: np.ndarray, shard_bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has some of the keys, and the indices of those."""
-    shards = (keys >> np.uint64(64 - shard_bits)).astype(np.min_scalar_type(2**shard_bits - 1))
-    order, bounds = np.argsort(shards, kind="stable"), bounds_of(np.bincount(shards))
-    for shard in np.flatnonzero(np.diff(bounds)).tolist():
-        yield shard, order[bounds[shard] : bounds[shard + 1]]
+
+    def __init__(self, folder: str, layout: Layout, tail: type) -> None:
+        self.name, self._layout, self._tail = f"{uuid.uuid4().hex}.counts", layout, tail
+        system, path = FileSystem.from_uri(f"{folder}/{self.name}")
+        self._stream = system.open_output_stream(path)
+        self._directory = np.zeros((_DIRECTORY_FIELDS, layout.shards_per_file), np.int64)
+        # Shards that are never added point here, at stretches that are all empty.
+        self._append(np.zeros(2, np.uint32))
+
+    def add(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Store a shard's sorted `keys` with their columns of `counts`, and return their ids."""
+        bits = max(1, (len(keys) // _KEYS_PER_STRETCH).bit_length())
+        stretch, rest = _split(keys, self._layout.shard_bits, np.uint64(bits))
+        codes, examples = distinct_keys(hash_together(counts))
+        codes = codes.astype(np.min_scalar_type(len(examples)))
+        arrays = (
+            bounds_of(np.bincount(stretch, minlength=2**bits)).astype(np.uint32),
+            _tails(rest, self._tail),
+            codes,
+            counts[:, examples].T.astype(np.int64),
+        )
+        place = shard % self._layout.shards_per_file
+        self._directory[:, place] = bits, codes.itemsize, *map(self._append, arrays)
+        return _ids(np.arange(len(keys)), shard, self._layout)
+
+    def close(self) -> None:
+        with self._stream:
+            self._stream.write(self._directory.tobytes())
+
+    def _append(self, array: np.ndarray) -> int:
+        start = self._stream.tell()
+        self._stream.write(array.tobytes() + bytes(-array.nbytes % _ROW_BYTES))
+        return start
+
+
+class HashArray:
+    """One mapped file, of a folder that `offer_to_workers` was given."""
+
+    def __init__(self, folder: str, name: str, layout: Layout, tail: type) -> None:
+        with pa.memory_map(f"{_on_this_machine(folder)}/{name}") as file:
+            mapped = np.frombuffer(file.read_buffer(), np.int64)
+        arrays, directory = np.split(mapped, [-_DIRECTORY_FIELDS * layout.shards_per_file])
+        self.layout, self.directory = layout, directory.reshape(_DIRECTORY_FIELDS, -1)
+        self.starts, self.tails = arrays.view(np.uint32), arrays.view(tail)
+        self.four_bytes_at = np.ndarray(arrays.nbytes - 3, np.uint32, arrays, strides=1)
+        self.rows = arrays.reshape(-1, COUNTS_PER_KEY)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the keys are stored, and the id and the row of counts of each of those."""
+        shard = leading(keys, self.layout.shard_bits)
+        place = shard & (self.layout.shards_per_file - 1)
+        bits, code_bytes, starts_at, tails_at, codes_at, rows_at = self.directory
+        stretch, rest = _split(keys, self.layout.shard_bits, bits[place].view(np.uint64))
+        stretch += (starts_at // self.starts.itemsize)[place]
+        first = (tails_at // self.tails.itemsize)[place]
+        at = self._search(rest, first + self.starts[stretch], first + self.starts[stretch + 1])
+
+        found = np.flatnonzero(at >= 0)
+        positions, place = (at - first)[found], place[found]
+        codes = self.four_bytes_at[codes_at[place] + positions * code_bytes[place]]
+        rows = (rows_at // _ROW_BYTES)[place] + (codes & (256**code_bytes - 1)[place])
+        return found, _ids(positions, shard[found], self.layout), self.rows.take(rows, axis=0)
+
+    def _search(self, rest: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Where from `low` up to `high` each key's tail is stored, or -1.
+
+        Hashes are spread evenly, so the search starts where the tail's size suggests.
+        """
+        result, seeking = np.full(len(rest), -1), np.flatnonzero(low < high)
+        rest, low, high = rest[seeking], low[seeking], high[seeking]
+        tails, at = _tails(rest, self.tails.dtype), low + (leading(rest, 16) * (high - low) >> 16)
+        stored = self.tails[at]
+        last = np.where(stored < tails, high - 1, low)
+        while seeking.size:
+            is_here = stored == tails
+            here, goes_on = np.flatnonzero(is_here), np.flatnonzero(~is_here & (at != last))
+            result[seeking[here]] = at[here]
+            seeking, tails, at, last = seeking[goes_on], tails[goes_on], at[goes_on], last[goes_on]
+            at += np.sign(last - at)
+            stored = self.tails[at]
+        return result
+
+
+def leading(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The number that the first `bits` bits of each key spell."""
+    return (keys >> np.uint64(64 - bits)).view(np.int64)
+
+
+def group_by_leading(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups keys by their `leading` bits, and those groups' numbers and bounds."""
+    groups = leading(keys, bits).astype(np.min_scalar_type(2**bits - 1))
+    order = np.argsort(groups, kind="stable")
+    groups = groups[order]
+    starts = np.flatnonzero(np.diff(groups, prepend=~groups[:1]))
+    return order, groups[starts].astype(np.int32), np.append(starts, len(keys))
+
+
+def by_file(keys: np.ndarray, layout: Layout) -> Iterator[tuple[int, np.ndarray]]:
+    """Each file that has some of the keys, and the indices of those."""
+    order, files, bounds = group_by_leading(keys, layout.file_bits)
+    return zip(files.tolist(), np.split(order, bounds[1:-1]))
 
 
 def offer_to_workers(spark: SparkSession, folder: str) -> None:
@@ -102,6 +172,16 @@ def _on_this_machine(folder: str) -> str:
     return path if address.scheme == "file" else SparkFiles.get(path.rpartition("/")[2])
 
 
-def _stretch(keys: np.ndarray, shard_bits: int, stretches: int) -> np.ndarray:
-    unused_bits = np.uint64(65 - stretches.bit_length())
-    return ((keys << np.uint64(shard_bits)) >> unused_bits).view(np.int64)
+def _split(keys: np.ndarray, shard_bits: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's stretch, named by `bits` bits after its shard's, and the rest moved to the top."""
+    within = keys << np.uint64(shard_bits)
+    return (within >> (np.uint64(64) - bits)).view(np.int64), within << bits
+
+
+def _tails(rest: np.ndarray, tail: type) -> np.ndarray:
+    return leading(rest, np.iinfo(tail).bits).astype(tail)
+
+
+def _ids(positions: np.ndarray, shard: np.ndarray | int, layout: Layout) -> np.ndarray:
+    """Small numbers from 1 that tell all stored keys apart."""
+    return 1 + (positions << layout.shard_bits) + shard

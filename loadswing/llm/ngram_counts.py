@@ -2,7 +2,7 @@
 
 Tasks count the n-grams of their texts, and send them in compact blocks to shards by a hash of
 the whole n-gram. So no word or phrase, however common, makes a shard larger than another. Each
-shard adds up its blocks and writes one sorted hash array.
+shard's blocks are added up into one sorted hash array.
 
 Kneser-Ney counts a shorter n-gram by its distinct predecessors, and needs the counts of what
 continues it. Both are first taken from its plain count, as if every longer n-gram occurred once.
@@ -12,8 +12,10 @@ Only the few that occur more often then send corrections down, so lengths are co
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import asdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +24,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadswing.llm.hash_arrays import by_shard, offer_to_workers, write_hash_array
-from loadswing.llm.ngram_model import MANIFEST, SLICE_BYTES, Level, NgramModel, tokens_of
+from loadswing.llm.byte_planes import pack, unpack
+from loadswing.llm.hash_arrays import (
+    COUNTS_PER_KEY,
+    HashArrayWriter,
+    Layout,
+    group_by_leading,
+    offer_to_workers,
+)
+from loadswing.llm.ngram_model import MANIFEST, SLICE_BYTES, Level, NgramModel, tail_type, tokens_of
 from loadswing.llm.shipping import ship
 from loadswing.llm.text import hash_together, readable, slices, windows
+from loadswing.operators.kernels import each_chunk, whole_groups
 from loadswing.session import setting
 from loadswing.sources.files import make_folder, materialize, scratch_folder, write_note
 
-# A block holds n-grams as columns of token ids, with either their counts or their corrections.
-_BLOCKS = "shard int, grams binary, counts binary, corrections binary"
-# A shard names its file and tallies its n-grams by count: 1, 2, 3, 4, more; then their sum.
+# A block holds `size` n-grams as columns of token ids, with their counts or their corrections.
+_BLOCKS = "shard int, size long, grams binary, numbers binary, corrects boolean"
+# Other rows name the file that ends with a shard, and tally its n-grams by count: 1, 2, 3, 4 and
+# more; then comes the sum of their counts.
 _RESULTS = f"{_BLOCKS}, file string, tally array<long>"
-_CORRECTIONS = 5
 
 _TEXT_BYTES_PER_SHARD = 6 * 2**20
 _LEAST_SHARD_BITS = 3
 # Used where there are too few n-grams to estimate discounts.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def train_ngram_model(
@@ -58,16 +69,16 @@ def train_ngram_model(
     shard_bits = max(_LEAST_SHARD_BITS, ((size or 0) // _TEXT_BYTES_PER_SHARD).bit_length())
     texts = documents.select(readable("text").alias("text"))
 
-    model, sent_on = NgramModel([None] * (order + 1)), []
+    model, sent_on = NgramModel(Layout.of(shard_bits), [None] * (order + 1)), []
     for length in (0, *range(order, 0, -1)):
         # The vocabulary sends on the counts of single tokens, and every other level corrections.
-        blocks = sent_on[0] if length == 1 else _count(texts, model, length, shard_bits)
+        blocks = sent_on[0] if length == 1 else _count(texts, model, length)
         if 0 < length < order:
             blocks = blocks.union(sent_on[-1])
         own_folder = make_folder(spark, f"{folder}/level-{length}-{uuid.uuid4().hex}")
-        with setting(spark, _FREE_SHUFFLES, "true"):
-            results = materialize(_add_up(blocks, length, own_folder, shard_bits), "ngrams")
-        model.levels[length] = _level(results, own_folder, shard_bits, rows * (length < 2))
+        with setting(spark, _FREE_SHUFFLES, "true"), setting(spark, _BATCH_BYTES, str(SLICE_BYTES)):
+            results = materialize(_add_up(blocks, length, own_folder, model.layout), "ngrams")
+        model.levels[length] = _level(results, own_folder, model.layout, rows * (length < 2))
         sent_on.append(results.where(F.isnull("file")).drop("file", "tally"))
         offer_to_workers(spark, own_folder)
 
@@ -78,10 +89,9 @@ def train_ngram_model(
     return model
 
 
-def _count(texts: DataFrame, model: NgramModel, length: int, shard_bits: int) -> DataFrame:
+def _count(texts: DataFrame, model: NgramModel, length: int) -> DataFrame:
     """Blocks with the plain counts of the n-grams of one length; for 0, of the token hashes."""
-    shared = ship(texts.sparkSession, model)
-    schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
+    shared, shard_bits = ship(texts.sparkSession, model), model.layout.shard_bits
 
     def counted(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, tokens, bounds = tokens_of(batch)
@@ -95,49 +105,74 @@ def _count(texts: DataFrame, model: NgramModel, length: int, shard_bits: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
-                blocks = _blocks(*counted(batch["text"][part]), "counts", shard_bits)
-                yield pa.RecordBatch.from_pylist(blocks, schema)
+                yield _blocks(*counted(batch["text"][part]), shard_bits)
 
     return texts.mapInArrow(count, _BLOCKS)
 
 
-def _add_up(blocks: DataFrame, length: int, folder: str, shard_bits: int) -> DataFrame:
-    """Write each shard's file, and return its name and tally and the blocks for the next length."""
-    schema, width = to_arrow_schema(StructType.fromDDL(_RESULTS)), max(1, length)
-
-    def finish_shard(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        counted, corrected = (table.filter(table[kind].is_valid()) for kind in schema.names[2:4])
-        grams = _unpack([*counted["grams"], *corrected["grams"]], width)
-        keys = hash_together(grams)
-        order, starts = _group(keys)
-        gram = np.empty(len(order), np.int64)
-        gram[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-        keys, grams = keys[order[starts]], grams.take(order[starts], axis=1)
-
-        def sums(columns: np.ndarray, of: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(of, one, len(keys)).astype(np.int64) for one in columns])
-
-        occurrences = _unpack(counted["counts"], 1)
-        plain = sums(occurrences, gram[: occurrences.size])[0]
-        counts = sums(_unpack(corrected["corrections"], _CORRECTIONS), gram[occurrences.size :])
-        counts[:3] = plain - counts[:3]
-
-        tail = np.uint32 if length else np.uint64
-        file = write_hash_array(folder, keys, counts, shard_bits, tail)
-        tally = [*np.bincount(counts[0].clip(1, 5), minlength=6)[1:], counts[0].sum()]
-        results = [{"shard": shard, "file": file, "tally": tally}]
-        if length == 0:
-            ids = 1 + (np.arange(len(keys)) << shard_bits) + shard
-            results += _blocks(ids[None], plain[None], "counts", shard_bits)
-        elif length > 1:
-            results += _corrections(grams, plain, counts[0], shard_bits)
-        return pa.Table.from_pylist(results, schema)
-
-    return blocks.groupBy("shard").applyInArrow(finish_shard, _RESULTS)
-
-
-def _corrections(grams: np.ndarray, plain: np.ndarray, own: np.ndarray, shard_bits: int) -> list:
+def _add_up(blocks: DataFrame, length: int, folder: str, layout: Layout) -> DataFrame:
+    """Write a level's files. Return their names and tallies, and the blocks for the next length."""
+    schema, per_file = to_arrow_schema(StructType.fromDDL(_RESULTS)), layout.shards_per_file
+
+    def as_result(sent: pa.RecordBatch) -> pa.RecordBatch:
+        blank = [pa.nulls(len(sent), kind) for kind in schema.types[sent.num_columns :]]
+        return pa.record_batch([*sent.columns, *blank], schema=schema)
+
+    def write_file(shards: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(6, np.int64)
+        with closing(HashArrayWriter(folder, layout, tail_type(length))) as writer:
+            for table in shards:
+                shard = table["shard"][0].as_py()
+                keys, grams, plain, counts = _sum_blocks(table, max(1, length))
+                ids = writer.add(shard, keys, counts)
+                tally += [*np.bincount(counts[0].clip(1, 5), minlength=6)[1:], counts[0].sum()]
+                if length == 0:
+                    yield as_result(_blocks(ids[None], plain[None], layout.shard_bits))
+                elif length > 1:
+                    corrections = _corrections(grams, plain, counts[0])
+                    yield as_result(_blocks(*corrections, layout.shard_bits, corrects=True))
+        named = {"shard": shard, "file": writer.name, "tally": tally}
+        yield pa.RecordBatch.from_pylist([named], schema)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = (
+            table.slice(first, end - first)
+            for table, bounds in whole_groups(batches, ["shard"])
+            for first, end in each_chunk(bounds)
+        )
+        for _, of_file in groupby(shards, lambda table: table["shard"][0].as_py() // per_file):
+            yield from write_file(of_file)
+
+    by_file = blocks.repartition(F.expr(f"shard div {per_file}"))
+    return by_file.sortWithinPartitions("shard").mapInArrow(write_files, _RESULTS)
+
+
+def _sum_blocks(blocks: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    """One shard's sorted keys, and their n-grams, their plain counts and their five counts."""
+    blocks = blocks.sort_by("corrects")
+    sizes, counted = blocks["size"].to_numpy(), np.count_nonzero(~blocks["corrects"].to_numpy())
+    grams = unpack(blocks["grams"], sizes, width)
+    keys = hash_together(grams)
+    order, starts = _group(keys)
+    gram = np.empty(len(order), np.int64)
+    gram[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    keys, grams = keys[order[starts]], grams.take(order[starts], axis=1)
+
+    def sums(columns: np.ndarray, of: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(columns), len(keys)), np.int64)
+        for total, column in zip(totals, columns):
+            np.add.at(total, of, column.astype(np.int64))
+        return totals
+
+    occurrences = unpack(blocks["numbers"][:counted], sizes[:counted], 1)
+    corrections = unpack(blocks["numbers"][counted:], sizes[counted:], COUNTS_PER_KEY)
+    plain = sums(occurrences, gram[: occurrences.size])[0]
+    counts = sums(corrections, gram[occurrences.size :])
+    np.subtract(plain, counts[:3], out=counts[:3])
+    return keys, grams, plain, counts
+
+
+def _corrections(grams: np.ndarray, plain: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
     """What repeated n-grams change in the five counts of their two parts.
 
     The first three are to be taken from the part's plain count, and the last two added to nothing.
@@ -147,15 +182,14 @@ def _corrections(grams: np.ndarray, plain: np.ndarray, own: np.ndarray, shard_bi
     nothing = np.zeros_like(plain)
     as_ending = np.stack([plain - 1, nothing, nothing, nothing, nothing])
     as_context = np.stack([nothing, plain - own, plain - (own == 1), own == 2, own > 2])
-    parts = np.hstack([grams[1:], grams[:-1]])
-    return _blocks(parts, np.hstack([as_ending, as_context]), "corrections", shard_bits)
+    return np.hstack([grams[1:], grams[:-1]]), np.hstack([as_ending, as_context])
 
 
-def _level(results: DataFrame, folder: str, shard_bits: int, starts: int) -> Level:
+def _level(results: DataFrame, folder: str, layout: Layout, starts: int) -> Level:
     """Gather a level's files and estimate its discounts. The start mark is never predicted."""
-    files, tally = [None] * 2**shard_bits, np.zeros(6, np.int64)
+    files, tally = [None] * 2**layout.file_bits, np.zeros(6, np.int64)
     for shard, file, part in results.select("shard", "file", "tally").dropna().collect():
-        files[shard] = file
+        files[shard // layout.shards_per_file] = file
         tally += part
     if starts:
         tally[[min(starts, 5) - 1, 5]] -= (1, starts)
@@ -178,28 +212,20 @@ def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
 
 
-def _blocks(grams: np.ndarray, values: np.ndarray, kind: str, shard_bits: int) -> list[dict]:
-    keys, grams, values = hash_together(grams), _narrow(grams), _narrow(values)
-    return [
-        {"shard": shard, "grams": _pack(grams.take(which, 1)), kind: _pack(values.take(which, 1))}
-        for shard, which in by_shard(keys, shard_bits)
-    ]
+def _blocks(
+    grams: np.ndarray, numbers: np.ndarray, shard_bits: int, corrects: bool = False
+) -> pa.RecordBatch:
+    order, shards, bounds = group_by_leading(hash_together(grams), shard_bits)
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "size": np.diff(bounds),
+            "grams": pack(_narrow(grams).take(order, axis=1), bounds),
+            "numbers": pack(_narrow(numbers).take(order, axis=1), bounds),
+            "corrects": np.full(len(shards), corrects),
+        }
+    )
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    """The numbers' width, then their lowest bytes, and so on, which Spark's codecs shrink well."""
-    planes = columns.reshape(-1, 1).view(np.uint8).T
-    return bytes([columns.itemsize]) + planes.tobytes()
-
-
-def _unpack(blocks: Iterable[pa.BinaryScalar], width: int) -> np.ndarray:
-    parts = [np.empty((width, 0), np.uint8)]
-    for block in blocks:
-        packed = np.frombuffer(block.as_buffer(), np.uint8)
-        numbers = np.stack(packed[1:].reshape(packed[0], -1), axis=1)
-        parts.append(numbers.view(f"u{packed[0]}").reshape(width, -1))
-    return np.hstack(parts)

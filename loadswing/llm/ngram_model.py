@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadswing.llm.frames import add_fields
-from loadswing.llm.hash_arrays import HashArray, by_shard, offer_to_workers
+from loadswing.llm.hash_arrays import HashArray, Layout, by_file, offer_to_workers
 from loadswing.llm.shipping import ship
 from loadswing.llm.text import Texts, distinct_keys, hash_together, owners, per_text, sum_within
 from loadswing.sources.files import read_note
 
-# Larger slices than usual, so that each holds many keys for every shard of the model.
+# Larger slices than usual, so that each holds many keys for every file of the model.
 SLICE_BYTES = 6 * 2**20
 MANIFEST = "model.json"
 
@@ -33,7 +33,7 @@ UNKNOWN = 0
 
 @dataclass
 class Level:
-    """The files of the n-grams of one length by shard, and the discounts of counts 1, 2 and more.
+    """The files of the n-grams of one length, and the discounts of counts 1, 2 and more.
 
     Every n-gram has five counts: its own, the total of the n-grams that continue it, and how many
     of those have a count of 1, of 2, and of more. `totals` are the last four for the whole level.
@@ -52,6 +52,7 @@ class NgramModel:
     `train_tokens` and `distinct_tokens` include the end mark.
     """
 
+    layout: Layout
     levels: list[Level | None]
     train_tokens: int = 0
     distinct_tokens: int = 0
@@ -66,43 +67,42 @@ class NgramModel:
         levels = [Level(**level) for level in manifest.pop("levels")]
         for level in levels:
             offer_to_workers(spark, level.folder)
-        return cls(levels, **manifest)
+        return cls(Layout(**manifest.pop("layout")), levels, **manifest)
 
     def identify(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the count of each token. An id is its place in the vocabulary, from 1."""
         ids, counts = np.full(len(hashes), UNKNOWN, np.uint64), np.zeros(len(hashes))
-        shards = len(self.levels[0].files)
-        for shard, which, positions, rows in self._find(0, hash_together([hashes])):
-            ids[which], counts[which] = 1 + positions * shards + shard, rows[0]
+        for which, known, rows in self._find(0, hash_together([hashes])):
+            ids[which], counts[which] = known, rows[:, 0]
         return ids, counts
 
     def weights(self, length: int, keys: np.ndarray) -> np.ndarray:
         """Three rows: each n-gram's discounted count, and its total and discounts as context."""
-        weights = np.zeros((3, len(keys)))
-        for _, which, _, rows in self._find(length, keys):
-            weights[:, which] = rows
+        own, total, freed = weights = np.zeros((3, len(keys)))
+        discounts = np.append(0, self.levels[length].discounts)
+        for which, _, rows in self._find(length, keys):
+            own[which] = rows[:, 0] - discounts[rows[:, 0].clip(0, 3)]
+            if length + 1 < len(self.levels):
+                total[which] = rows[:, 1]
+                freed[which] = rows[:, 2:] @ self.levels[length + 1].discounts
         return weights
 
     def _find(self, length: int, keys: np.ndarray) -> Iterator[tuple]:
         level = self.levels[length]
-        shard_bits = len(level.files).bit_length() - 1
-        for shard, which in by_shard(keys, shard_bits):
-            if not level.files[shard]:
+        for file, which in by_file(keys, self.layout):
+            if not level.files[file]:
                 continue
-            if (length, shard) not in self._mapped:
-                self._mapped[length, shard] = HashArray.map(
-                    level.folder, level.files[shard], lambda counts: self._discount(length, counts)
+            if (length, file) not in self._mapped:
+                self._mapped[length, file] = HashArray(
+                    level.folder, level.files[file], self.layout, tail_type(length)
                 )
-            array = self._mapped[length, shard]
-            found, positions = array.find(keys[which], shard_bits)
-            yield shard, which[found], positions, array.rows.take(array.codes[positions], axis=1)
-
-    def _discount(self, length: int, counts: np.ndarray) -> np.ndarray:
-        if length == 0:
-            return counts[:1]
-        own = counts[0] - np.append(0, self.levels[length].discounts)[counts[0].clip(0, 3)]
-        longer = self.levels[min(length + 1, len(self.levels) - 1)]
-        return np.stack([own, counts[1], longer.discounts @ counts[2:]])
+            found, ids, rows = self._mapped[length, file].find(keys[which])
+            yield which[found], ids, rows
+
+
+def tail_type(length: int) -> type:
+    """The vocabulary compares whole keys, so that no two words share an id."""
+    return np.uint32 if length else np.uint64
 
 
 def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from contextlib import closing
 from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loadswing.llm.hash_arrays import HashArray, write_hash_array
+from loadswing.llm import ngram_counts
+from loadswing.llm.byte_planes import pack, unpack
+from loadswing.llm.hash_arrays import HashArray, HashArrayWriter, Layout, leading
 from loadswing.llm.ngram_counts import train_ngram_model
 from loadswing.llm.ngram_model import NgramModel, score_texts
 from loadswing.llm.queries import language_model_scores
@@ -100,17 +104,46 @@ def test_a_stored_model_scores_alike(spark, tmp_path):
     assert score_texts(documents, NgramModel.load(spark, folder)).collect() == fresh
 
 
-def test_a_hash_array_is_mapped_and_finds_just_its_keys(tmp_path):
-    random, folder = np.random.default_rng(1), tmp_path.as_uri()
-    keys = np.sort(random.integers(2**61, size=100_000, dtype=np.uint64))
-    counts = random.integers(40, size=(2, 50_000))
-    array = HashArray.map(
-        folder, write_hash_array(folder, keys[::2], counts, 3, np.uint32), np.copy
-    )
-    found, positions = array.find(keys, 3)
-    assert found.tolist() == list(range(0, 100_000, 2))
-    assert np.array_equal(array.rows[:, array.codes[positions]], counts)
-    assert not array.tails.flags.writeable
+def test_thousands_of_shards_share_few_files_and_score_alike(spark, monkeypatch):
+    texts = [prose(Random(n), 80) for n in range(20)]
+    monkeypatch.setattr(ngram_counts, "_LEAST_SHARD_BITS", 11)
+    model = train_ngram_model(documents_of(spark, texts[:15]))
+    assert {len(level.files) for level in model.levels} == {256}
+    textbook = TextbookModel(texts[:15], 3)
+    for row in score_texts(documents_of(spark, texts), model).collect():
+        found = (row.n_tokens, row.n_known, row.base_score, row.score)
+        assert found == pytest.approx(textbook.scores(row.text), rel=1e-12)
+
+
+def test_no_size_of_corpus_needs_more_than_4096_files_per_level():
+    assert max(Layout.of(shard_bits).file_bits for shard_bits in range(3, 31)) == 12
+
+
+@pytest.mark.parametrize("tail", [np.uint32, np.uint64])
+def test_a_hash_array_is_mapped_and_finds_just_its_keys(tmp_path, tail):
+    random, folder, layout = np.random.default_rng(1), tmp_path.as_uri(), Layout(5, 3)
+    keys = np.sort(random.integers(2**61, size=800_000, dtype=np.uint64))
+    # One shard stays empty, and the others need codes of one, two and four bytes.
+    stored = np.flatnonzero(leading(keys, 5) != 1)[::2]
+    shards = leading(keys[stored], 5)
+    counts = random.integers(np.array([2, 1, 5, 2**40])[shards], size=(5, len(stored)))
+    with closing(HashArrayWriter(folder, layout, tail)) as writer:
+        ids = [writer.add(n, keys[stored][shards == n], counts[:, shards == n]) for n in (0, 2, 3)]
+    array = HashArray(folder, writer.name, layout, tail)
+    found, found_ids, rows = array.find(keys)
+    assert np.array_equal(found, stored) and np.array_equal(rows.T, counts)
+    assert np.array_equal(found_ids, np.concatenate(ids)) and len(set(found_ids)) == len(stored)
+    assert not array.tails.flags.writeable and not array.rows.flags.writeable
+
+
+def test_blocks_of_different_widths_unpack_together():
+    narrow = np.arange(15, dtype=np.uint8).reshape(3, 5)
+    wide = np.random.default_rng(2).integers(2**63, size=(3, 4), dtype=np.uint64)
+    blocks = pa.chunked_array([pack(narrow, np.array([0, 1, 5])), pack(wide, np.array([0, 3, 4]))])
+    sizes = np.array([1, 4, 3, 1])
+    assert np.array_equal(unpack(blocks, sizes, 3), np.hstack([narrow, wide]))
+    assert np.array_equal(unpack(blocks[3:], sizes[3:], 3), wide[:, 3:])
+    assert unpack(blocks[4:], sizes[4:], 3).shape == (3, 0)
 
 
 def test_held_out_texts_of_the_sample_are_less_likely_than_seen_ones(spark, data_dir):
