@@ -31,13 +31,13 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, templates: int = 32)
     Blocks are joined by line feeds, with character references decoded and white space reduced to
     single spaces. A page that has none of its host's winning paths, or has no host in its `url`, is
     extracted by its own best path, and `by_consensus` is false. Null or empty `html`, and a page
-    that is all furniture, give an empty text. A repeated row votes again.
+    that is all furniture, give an empty text. A repeated row votes again. A host may have any
+    number of winning paths: `templates` only divides the work.
     """
     parsed = materialize(score_containers(pages), "pages")
-    winners = checkpoint(winning_paths(parsed, min_votes, templates))
-    agreed = F.get(F.array_intersect("winners", "containers.path"), 0)
-    chosen = lookup(parsed, winners, ["host"]).withColumns(
-        {"container": F.coalesce(agreed, "best_path"), "by_consensus": agreed.isNotNull()}
+    agreed = _with_agreed_path(parsed, checkpoint(winning_paths(parsed, min_votes)), templates)
+    chosen = agreed.withColumns(
+        {"container": F.coalesce("agreed", "best_path"), "by_consensus": F.isnotnull("agreed")}
     )
     on_path = F.filter("containers", lambda one: one["path"] == F.col("container"))
     blocks = F.transform(on_path, lambda one: F.slice("blocks", one["first"] + 1, one["count"]))
@@ -58,11 +58,10 @@ def score_containers(pages: DataFrame) -> DataFrame:
     return read.select("page_id", "url", "host", "layout.*")
 
 
-def winning_paths(parsed: DataFrame, min_votes: int, templates: int) -> DataFrame:
-    """Per `host`, its `winners`: the paths that most of the pages that have them vote for.
+def winning_paths(parsed: DataFrame, min_votes: int) -> DataFrame:
+    """Each `host`'s winners: every `path` that most of the pages that have it vote for.
 
-    The most convincing comes first, so a host with several templates has a winner for each, up to
-    `templates` of them.
+    A host with several templates has a winner for each. The greater `standing` is more convincing.
     """
     offered = parsed.where(F.isnotnull("host")).select(
         "host", "best_path", F.explode(F.array_distinct("containers.path")).alias("path")
@@ -71,8 +70,31 @@ def winning_paths(parsed: DataFrame, min_votes: int, templates: int) -> DataFram
         F.count_if(F.col("path") == F.col("best_path")).alias("votes"), F.count("*").alias("pages")
     )
     elected = tally.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = elected.withColumn("rank", rank).where(F.col("rank") <= templates)
     standing = F.struct((F.col("votes") / F.col("pages")).alias("share"), "votes", "path")
-    winners = F.sort_array(F.collect_list(standing), asc=False)["path"]
-    return leading.groupBy("host").agg(winners.alias("winners"))
+    return elected.select("host", "path", standing.alias("standing"))
+
+
+def _with_agreed_path(parsed: DataFrame, winners: DataFrame, templates: int) -> DataFrame:
+    """Add `agreed`: the most convincing of its host's winners that a page has, if any.
+
+    The first `templates` winners of a host come to its pages as a list. Pages that find none there
+    look up their own paths among all the winners, once for each `skeleton` of paths.
+    """
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("standing")))
+    leading = winners.withColumn("rank", rank).where(F.col("rank") <= templates + 1)
+    in_order = F.sort_array(F.collect_list("standing"), asc=False)["path"]
+    lists = checkpoint(leading.groupBy("host").agg(in_order.alias("leading")))
+    listed = F.get(F.array_intersect("leading", "containers.path"), 0)
+    pages = lookup(parsed, lists, ["host"]).withColumn("agreed", listed)
+    has_more = F.size("leading") > templates
+    if lists.where(has_more).isEmpty():
+        return pages
+
+    paths = F.array_distinct("containers.path")
+    skeleton = F.sha2(F.to_json(F.struct("host", paths.alias("paths"))), 256)
+    pages = pages.withColumn("skeleton", F.when(has_more & F.isnull("agreed"), skeleton))
+    seeking = pages.where(F.isnotnull("skeleton")).drop("agreed")
+    offered = seeking.select("skeleton", "host", F.explode(paths).alias("path"))
+    fitting = lookup(offered, winners, ["host", "path"], "inner")
+    best = checkpoint(fitting.groupBy("skeleton").agg(F.max("standing")["path"].alias("agreed")))
+    return pages.where(F.isnull("skeleton")).unionByName(lookup(seeking, best, ["skeleton"]))

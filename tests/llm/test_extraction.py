@@ -90,6 +90,23 @@ def test_a_host_outvotes_a_misleading_page_in_each_of_its_templates(session):
     ]
 
 
+@pytest.mark.parametrize("session_name, templates", [("spark", 32), ("strained", 1)])
+def test_a_host_with_more_templates_than_fit_a_list_agrees_on_all(request, session_name, templates):
+    def page(n: int, text: str) -> str:
+        return f"<div class={'x' * (1 + n % 50)}><p>{text}</div><div class=y><p>{LONG}</div>"
+
+    texts = {n: LONG * 9 if n >= 50 else "Brief." for n in range(200)}
+    rows = [(n, "http://host/", page(n, text)) for n, text in texts.items()]
+    rows += [rows[0], (200, "http://host/", "Bare.")]
+    pages = table_of(request.getfixturevalue(session_name), rows, PAGES)
+    found = extract_main_text(pages, templates=templates)
+    assert sorted(found.select("page_id", "text", "by_consensus").collect()) == [
+        (0, "Brief.", True),
+        *((n, text, True) for n, text in texts.items()),
+        (200, "Bare.", False),
+    ]
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     folder, expected = str(data_dir / "sf0.1"), []
     for page_id, url, html in read_table(spark, folder, "pages").collect():
