@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import quoted, row_hash, uniform_hash
+from loadswing.operators.chunks import DEFAULT_CHUNK_ROWS, Chunks
 from loadswing.operators.joins import lookup
-from loadswing.sources.files import checkpoint
+from loadswing.operators.running import Running, with_running
+from loadswing.sources.files import checkpoint, materialize
 
 _LANES_PER_PARTITION = 4
+_LANE = ["_group", "_lane"]
+_ORDER_IN_LANE = ["_draw", "_tiebreak"]
 
 
 def add_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -45,8 +49,9 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     """Number the rows of each group from 0 without gaps, in the order of a hash of `identity`.
 
     No group goes to one task. Each is cut into ranges of the hash, as many as its share of the rows
-    calls for, and a range starts counting where those before it end. The numbers do not depend on
-    the partitioning. `group` must not be null. Its column and `identity` are read three times.
+    calls for, and a range starts counting where those before it end. A range that one `identity`
+    overfills is cut further. The numbers do not depend on the partitioning. `group` must not be
+    null. Its column and `identity` are read three times.
     """
     sizes = checkpoint(rows.groupBy(F.col(group).alias("_group")).count())
     total = sizes.agg(F.sum("count")).first()[0] or 1
@@ -62,15 +67,27 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     lane = F.floor(F.col("_draw") * F.col("_lanes"))
     laned = lookup(drawn, shares, ["_group"]).withColumn("_lane", lane)
     so_far = F.sum("count").over(Window.partitionBy("_group").orderBy("_lane"))
-    counts = laned.groupBy("_group", "_lane").count()
-    starts = checkpoint(counts.withColumn("_start", so_far - F.col("count")).drop("count"))
-
-    in_lane = Window.partitionBy("_group", "_lane").orderBy("_draw", "_tiebreak")
-    number = F.col("_start") + F.row_number().over(in_lane) - 1
-    numbered = lookup(laned, starts, ["_group", "_lane"]).select("_row", number.alias(name))
+    is_full = F.col("count") > max(_LANES_PER_PARTITION * total / lanes, DEFAULT_CHUNK_ROWS)
+    marks = {"_before": so_far - F.col("count"), "_is_full": is_full}
+    starts = checkpoint(laned.groupBy(*_LANE).count().withColumns(marks).drop("count"))
+
+    started = lookup(laned, starts, _LANE)
+    place = F.row_number().over(Window.partitionBy(*_LANE).orderBy(*_ORDER_IN_LANE))
+    placed = started.where("NOT _is_full").withColumn("_place", place)
+    if not starts.where("_is_full").isEmpty():
+        in_full = _place_in_full_lanes(started.where("_is_full"))
+        placed = placed.union(in_full.select(placed.columns))
+    numbered = placed.select("_row", F.expr("_before + _place - 1").alias(name))
     return _unpack(numbered, rows, [name])
 
 
+def _place_in_full_lanes(rows: DataFrame) -> DataFrame:
+    """Number rows chunk by chunk. They are stored with a serial number, which parts equal ones."""
+    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "lanes")
+    chunks = Chunks.of(stored, _LANE, [*_ORDER_IN_LANE, "_serial"])
+    return with_running(chunks.spread(stored), chunks, _place=Running.count())
+
+
 def _whole_row(rows: DataFrame) -> Column:
     return F.struct(*map(quoted, rows.columns)).alias("_row")
 
