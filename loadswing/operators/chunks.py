@@ -42,6 +42,8 @@ GROWTH_FROM_ROWS = 1_000_000
 # within this size. That bounds every broadcast with a row per chunk.
 MAX_CHUNKS = 500_000
 MAX_RANGE_BYTES = 256 * 2**20
+# A series with more marks than this has them sorted in chunks as well.
+MAX_MARKS_PER_SORT = 1_000_000
 
 # With fewer rows, staggered cuts could still part the same four neighbours.
 _LEAST_CHUNK_ROWS = 6
@@ -114,7 +116,9 @@ class Chunks:
                 if census.longest * per_mark <= size:
                     return whole
                 thinned = marks.where(F.col("_draw") < stride / size).select(*keys, _POSITION)
-                ranges = checkpoint(_ranges(thinned.distinct(), keys, stride, shift, behind, ahead))
+                longest = census.longest * guess / size
+                numbered = _number_marks(thinned.distinct(), keys, longest, behind, ahead)
+                ranges = checkpoint(_ranges(numbered, keys, stride, shift))
                 most = ceil(census.longest * per_mark / size)
                 return cls(whole.keys, whole.order, ranges, most, census.is_long)
             finally:
@@ -270,23 +274,43 @@ def _chunk_rows(least_rows: int, total_rows: float, range_bytes: float = 0) -> f
     return max(least_rows * growth, bounded)
 
 
-def _ranges(
-    marks: DataFrame, keys: Sequence[str], stride: int, shift: int, behind: int, ahead: int
+def _number_marks(
+    marks: DataFrame, keys: Sequence[str], longest: float, behind: int, ahead: int
 ) -> DataFrame:
-    """One row per chunk of the series that are cut, which is at every `stride`th mark.
+    """Give each mark its `_index` in its series, and the marks that far `_behind` and `_ahead`."""
+    chunks = Chunks(tuple(keys), (_POSITION,))
+    if longest > MAX_MARKS_PER_SORT:
+        # These chunks grow too, up to eightfold for the most marks that a table can have.
+        scale = ceil(MAX_MARKS_PER_SORT / 8 / _least_chunk_rows(marks.sparkSession))
+        chunks = Chunks.of(marks, keys, [_POSITION], behind=behind, ahead=ahead, scale=scale)
+    spread, in_chunk = chunks.spread(marks), chunks.window()
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = spread.withColumns(
+        {
+            "_index": F.count_if(OWN).over(so_far) - 1,
+            "_behind": F.lag(_POSITION, behind).over(in_chunk),
+            "_ahead": F.lead(_POSITION, ahead).over(in_chunk),
+        }
+    )
+    if not chunks.any_cut:
+        return numbered
+    sizes = own_rows(spread).groupBy(*chunks.partition).count()
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(CHUNK)) - F.col("count")
+    # One row per chunk, which `Chunks.of` bounds in number and in bytes.
+    earlier = F.broadcast(sizes.select(*chunks.partition, before.alias("_before")))
+    placed = own_rows(numbered).join(earlier, list(chunks.partition), "left")
+    return placed.withColumn("_index", F.col("_index") + F.zeroifnull("_before"))
+
+
+def _ranges(marks: DataFrame, keys: Sequence[str], stride: int, shift: int) -> DataFrame:
+    """One row per chunk of the series that are cut, which is at every `stride`th numbered mark.
 
     A chunk owns the positions from `_start` up to `_end`, and sees those from `_from` up to
-    `_until`. A null bound is open. There are `stride` marks per chunk, so `MAX_CHUNKS` also bounds
-    the window over a series' marks.
+    `_until`. A null bound is open.
     """
-    in_series = Window.partitionBy(*keys).orderBy(_POSITION)
+    in_series = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(_POSITION))
     index = F.col("_index")
-    openings = marks.select(
-        "*",
-        (F.row_number().over(in_series) - 1).alias("_index"),
-        F.lag(_POSITION, behind).over(in_series).alias("_behind"),
-        F.lead(_POSITION, ahead).over(in_series).alias("_ahead"),
-    ).where((index == 0) | ((index + shift) % stride == 0))
+    openings = marks.where((index == 0) | ((index + shift) % stride == 0))
     return openings.select(
         *keys,
         F.floor((index + shift) / stride).alias(CHUNK),
