@@ -4,6 +4,8 @@ A RANGE frame re-reads all its rows for every row, which is quadratic on a dense
 Here time is cut into blocks as long as the span, so that any frame is the tail of one block plus
 the head of the next (van Herk, 1992). Each row is copied into the following block. There one
 running aggregate goes forward over the block's own rows, and another backward over the copies.
+
+That costs two shuffles and twice the rows, so runs that are short and sparse keep the RANGE frame.
 """
 
 from __future__ import annotations
@@ -11,20 +13,28 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadswing.functions import moments
 from loadswing.functions.times import micros, to_micros
+from loadswing.functions.values import uniform_hash
 from loadswing.operators import detector
 from loadswing.operators.chunks import Chunks
+from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.summaries import summarize_events
 from loadswing.settings import CLEAN_READINGS, STANDARD_RULES, CycleRules, Series
+from loadswing.sources.files import checkpoint, materialize
 
 # A running aggregate whose result does not depend on order, and the column to run it over.
 Measure = tuple[Callable[[Column], Running], str]
 
+# A run goes by blocks from about this many rows in one span, or `_SPANS_PER_RUN` times that in all.
+DENSE_ROWS = 128
+_SPANS_PER_RUN = 1024
+_DRAWS_PER_DENSE_SPAN = 8
+
 
 def with_trailing(
     rows: DataFrame, series: Series, span: timedelta, **measures: Measure
@@ -60,19 +70,65 @@ def with_trailing(
 
 
 def count_cycles_by_time(
-    clean: DataFrame, span: timedelta = timedelta(minutes=5), rules: CycleRules = STANDARD_RULES
+    clean: DataFrame,
+    span: timedelta = timedelta(minutes=5),
+    rules: CycleRules = STANDARD_RULES,
+    dense_rows: int = DENSE_ROWS,
 ) -> DataFrame:
-    """Count cycles with a frame of `span` in place of a number of rows, at any logging rate."""
+    """Count cycles with a frame of `span` in place of a number of rows, at any logging rate.
+
+    A run has at most one row per time. `dense_rows` only divides the work.
+    """
     series = CLEAN_READINGS
+    clean = clean.select(*series.columns)
+    heavy = checkpoint(_dense_or_long(clean, series, span, dense_rows))
+    if heavy.isEmpty():
+        return _count_by_range(clean, series, span, rules)
+    ordinary = lookup(clean, heavy, series.keys, "anti")
+    others = materialize(lookup(clean, heavy, series.keys, "semi"), "dense-runs")
+    counts = _count_by_range(ordinary, series, span, rules)
+    return counts.unionByName(_count_by_blocks(others, series, span, rules))
+
+
+def _dense_or_long(rows: DataFrame, series: Series, span: timedelta, dense_rows: int) -> DataFrame:
+    """The keys of the series that a RANGE frame would be slow on, judged by a hash-drawn few."""
+    is_drawn = uniform_hash(*series.keys, series.time) < _DRAWS_PER_DENSE_SPAN / dense_rows
+    block = F.floor(to_micros(series.time) / micros(span))
+    blocks = rows.where(is_drawn).groupBy(*series.keys, block).count()
+    weight = F.greatest(F.max("count"), F.sum("count") / _SPANS_PER_RUN).alias("weight")
+    weighed = blocks.groupBy(*series.keys).agg(weight)
+    return weighed.where(F.col("weight") >= min(dense_rows, _DRAWS_PER_DENSE_SPAN)).drop("weight")
+
+
+def _count_by_range(
+    rows: DataFrame, series: Series, span: timedelta, rules: CycleRules
+) -> DataFrame:
+    whole = Chunks(series.keys, ("_at",))
+    frame = whole.window().rangeBetween(-micros(span), Window.currentRow)
+    timed = rows.withColumn("_at", to_micros(series.time))
+    framed = timed.withColumn("_frame", moments.of_values(F.col(series.value), frame))
+    return _count(framed, whole, series, rules)
+
+
+def _count_by_blocks(
+    rows: DataFrame, series: Series, span: timedelta, rules: CycleRules
+) -> DataFrame:
+    framed = with_trailing(rows, series, span, _frame=(Running.moments, series.value))
+    chunks = Chunks.of(rows, series.keys, series.order, ahead=detector.LOOK_AHEAD)
+    return _count(framed, chunks, series, rules)
+
+
+def _count(framed: DataFrame, chunks: Chunks, series: Series, rules: CycleRules) -> DataFrame:
+    """Grade and count rows that have the moments of their `_frame`."""
     frame = F.col("_frame")
-    framed = with_trailing(clean, series, span, _frame=(Running.moments, series.value)).select(
-        *series.columns,
-        frame["mean"].alias("rolling5_avg"),
-        moments.deviation(frame).alias("rolling5_std"),
-        frame["low"].alias("rolling5_min"),
-        frame["high"].alias("rolling5_max"),
+    described = framed.withColumns(
+        {
+            "rolling5_avg": frame["mean"],
+            "rolling5_std": moments.deviation(frame),
+            "rolling5_min": frame["low"],
+            "rolling5_max": frame["high"],
+        }
     )
-    chunks = Chunks.of(clean, series.keys, series.order, ahead=detector.LOOK_AHEAD)
-    rows = chunks.spread(detector.with_trend(framed, series.value, rules))
+    rows = chunks.spread(detector.with_trend(described.drop("_frame"), series.value, rules))
     marked = detector.with_row_tally(detector.with_markers(rows, chunks.window()), chunks)
     return summarize_events(detector.grade_turns(marked, chunks, series.value, rules.min_peak))

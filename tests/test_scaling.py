@@ -15,12 +15,14 @@ from loadswing import count_cycles, detect_cycles
 from loadswing.functions import moments
 from loadswing.operators import chunks as chunking
 from loadswing.operators.chunks import CHUNK, OWN, Chunks
+from loadswing.operators.cleaning import clean
 from loadswing.operators.coincidence import co_cycling_groups
 from loadswing.operators.components import least_connected
 from loadswing.operators.joins import lookup, salted_join
 from loadswing.operators.kernels import map_chunks, pick
 from loadswing.operators.running import Running, with_running
 from loadswing.operators.setpoints import with_floored_sum
+from loadswing.operators.time_frames import count_cycles_by_time
 from loadswing.settings import Series
 from loadswing.sources.files import (
     SHARED_FOLDER_SETTING,
@@ -73,6 +75,25 @@ def test_a_wrong_guess_at_the_size_of_a_table_changes_no_cut(strained, monkeypat
     assert_same_rows(Chunks.of(rows, ["key"], ["id"]).ranges, cuts)
 
 
+def test_marks_that_are_sorted_in_chunks_give_the_same_cuts(strained, monkeypatch):
+    rows = skewed(strained, 9000)
+    cuts = Chunks.of(rows, ["key"], ["time", "id"], behind=5, ahead=2).ranges.collect()
+    monkeypatch.setattr(chunking, "MAX_MARKS_PER_SORT", 2000)
+    marks = rows.select("key", chunking.position(["time", "id"]).alias("_position"))
+    sorts = chunking._number_marks(marks, ["key"], 3000, 5, 2).groupBy("key", CHUNK).count()
+    assert sorts.agg(F.max("count")).first()[0] < 500
+    found = Chunks.of(rows, ["key"], ["time", "id"], behind=5, ahead=2).ranges.collect()
+    assert sorted(found) == sorted(cuts)
+
+
+def test_time_frames_count_alike_by_range_and_by_blocks(spark, data_dir):
+    rows = materialize(clean(read_readings(spark, str(data_dir / "sf0.01"))), "clean")
+    by_range = count_cycles_by_time(rows, dense_rows=10**9)
+    assert (plan_of(by_range).count("Exchange"), plan_of(by_range).count("Sort ")) == (1, 1)
+    for dense_rows in (1, 8):
+        assert_same_rows(count_cycles_by_time(rows, dense_rows=dense_rows), by_range.collect())
+
+
 def test_direct_links_at_a_large_site_equal_those_of_all_pairs(spark):
     random = Random(0)
     drops = [(str(random.randrange(200)), random.randrange(80) / 4) for _ in range(300)]
