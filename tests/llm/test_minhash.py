@@ -122,3 +122,11 @@ def test_the_filter_keeps_one_whole_row_of_each_group(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents_of(spark, [])).count() == 0
+
+
+def test_rows_with_one_id_are_thinned_before_they_are_shuffled(spark):
+    documents = spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
+    kept = drop_near_duplicates(documents.selectExpr("doc_id", "concat('word', doc_id) AS text"))
+    steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+    assert kept.count() == 2001
