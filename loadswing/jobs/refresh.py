@@ -25,7 +25,14 @@ from loadswing.operators.detector import DERIVED_SCHEMA, LOOK_AHEAD, detect_cycl
 from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.summaries import with_start_stop
 from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES
-from loadswing.sources.files import checkpoint, names_in, read_note, short_lived_scratch, write_note
+from loadswing.sources.files import (
+    checkpoint,
+    materialize,
+    names_in,
+    read_note,
+    short_lived_scratch,
+    write_note,
+)
 from loadswing.sources.stored import RevisableTable, partition_names, replace_table
 
 _HOME = "first_batch"
@@ -69,14 +76,16 @@ class WeeklyRefresh:
     def apply_batch(self, batch: DataFrame, week: date) -> None:
         """Redo the runs that have rows in `batch`, which holds all rows received in `week`."""
         version = f"{week}_{uuid.uuid4().hex}"
-        plan, place = self._plan(batch, week), position(RAW_READINGS.order)
+        touched = self._touched_runs(batch, week)
+        holding = self.versions.read(partition_names(touched, F.explode(f"{_PARTS}.{_VERSION}")))
+        plan, place = _resume_points(touched, holding), position(RAW_READINGS.order)
         # An earlier attempt may have stored rows of this week already.
-        stored = self._events_of(plan).where(~_received_in(week))
+        stored = _in_parts(holding, plan).where(~_received_in(week))
         settled = stored.where(place < F.col("_redo_from")).groupBy(*RUN)
         past = checkpoint(settled.agg(history_of(), *_tallies()))
 
         rows = union_all([stored.where(place >= F.col("_read_from")).select(batch.columns), batch])
-        annotated = detect_cycles(checkpoint(rows), past=past.select(*RUN, "_past"))
+        annotated = detect_cycles(materialize(rows, "resumed"), past=past.select(*RUN, "_past"))
         events = replace_table(annotated, f"{self.versions.path}/{_VERSION}={version}")
 
         tallies = union_all([past, events.groupBy(*RUN).agg(*_tallies())])
@@ -108,31 +117,31 @@ class WeeklyRefresh:
         strays = stored.where(~all_present(*RUN) & F.col(_VERSION).isin(holding))
         return strays.unionByName(_in_parts(stored, self.summary.read().select(*RUN, _PARTS)))
 
-    def _events_of(self, runs: DataFrame) -> DataFrame:
-        versions = partition_names(runs, F.explode(f"{_PARTS}.{_VERSION}"))
-        return _in_parts(self.versions.read(versions), runs)
-
-    def _plan(self, batch: DataFrame, week: date) -> DataFrame:
-        """Per touched run: the first row that can change, and the first in that row's frame."""
+    def _touched_runs(self, batch: DataFrame, week: date) -> DataFrame:
+        """Per run of `batch`: its first new row, and where its events and its counts are stored."""
         place = position(RAW_READINGS.order)
         firsts = batch.where(all_present(*RUN)).groupBy(*RUN).agg(F.min(place).alias("_first_new"))
         runs = firsts.join(self.summary.read().select(*RUN, _PARTS, _HOME), list(RUN), "left")
-        touched = checkpoint(runs.withColumn(_HOME, F.coalesce(_HOME, F.lit(week))))
-
-        back = F.row_number().over(Window.partitionBy(*RUN).orderBy(place.desc()))
-        reach = (
-            self._events_of(touched)
-            .where(place < F.col("_first_new"))
-            .withColumn("_back", back)
-            .where(F.col("_back") < LOOK_AHEAD + STANDARD_RULES.frame_rows)
-            .groupBy(*RUN)
-            .agg(
-                F.min(F.when(F.col("_back") <= LOOK_AHEAD, place)).alias("_redo_from"),
-                F.min(place).alias("_read_from"),
-            )
+        return checkpoint(runs.withColumn(_HOME, F.coalesce(_HOME, F.lit(week))))
+
+
+def _resume_points(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each touched run the first row that can change, and the first in that row's frame."""
+    place = position(RAW_READINGS.order)
+    back = F.row_number().over(Window.partitionBy(*RUN).orderBy(place.desc()))
+    reach = (
+        _in_parts(stored, touched)
+        .where(place < F.col("_first_new"))
+        .withColumn("_back", back)
+        .where(F.col("_back") < LOOK_AHEAD + STANDARD_RULES.frame_rows)
+        .groupBy(*RUN)
+        .agg(
+            F.min(F.when(F.col("_back") <= LOOK_AHEAD, place)).alias("_redo_from"),
+            F.min(place).alias("_read_from"),
         )
-        starts = {name: F.coalesce(name, "_first_new") for name in ("_redo_from", "_read_from")}
-        return checkpoint(touched.join(reach, list(RUN), "left").withColumns(starts))
+    )
+    starts = {name: F.coalesce(name, "_first_new") for name in ("_redo_from", "_read_from")}
+    return checkpoint(touched.join(reach, list(RUN), "left").withColumns(starts))
 
 
 def _in_parts(stored: DataFrame, runs: DataFrame) -> DataFrame:
