@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -94,8 +94,12 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
         for path in made:
-            system, located = _locate(spark, path)
-            system.delete(located, True)
+            _remove_scratch(spark, path)
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    system, located = _locate(spark, path)
+    system.delete(located, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -115,10 +119,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts the lineage and outlives executors."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Relay:
+    """Scratch tables for a chain of steps, of which each needs only the result before it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: str | None = None
+
+    def store(self, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
+        """Materialize what `step` returns. Then remove its own scratch, and the result before."""
+        folder = scratch_folder(self._spark, purpose)
+        with short_lived_scratch(self._spark):
+            stored = _store_in(folder, step())
+        if self._latest:
+            _remove_scratch(self._spark, self._latest)
+        self._latest = folder
+        return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
