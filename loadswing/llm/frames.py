@@ -20,15 +20,15 @@ _ORDER_IN_LANE = ["_draw", "_tiebreak"]
 
 def add_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Evaluate a struct once, and add its fields as columns."""
-    packed = rows.select(_whole_row(rows), fields.alias("_fields"))
+    packed = rows.select(whole_row(rows), fields.alias("_fields"))
     names = packed.schema["_fields"].dataType.names
-    return _unpack(packed.select("_row", "_fields.*"), rows, names)
+    return unpack(packed.select("_row", "_fields.*"), rows, names)
 
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter by a condition that is evaluated once per row."""
-    packed = rows.select(_whole_row(rows), condition.alias("_kept"))
-    return _unpack(packed.where("_kept"), rows, [])
+    packed = rows.select(whole_row(rows), condition.alias("_kept"))
+    return unpack(packed.where("_kept"), rows, [])
 
 
 def attach(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
@@ -37,12 +37,12 @@ def attach(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column)
     `table` is broadcast if it measures small enough, and is joined with salt if not.
     """
     keyed = rows.select(
-        _whole_row(rows),
+        whole_row(rows),
         row_hash(rows.schema).alias("_spread"),
         *(value.alias(name) for name, value in keys.items()),
     )
     added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
-    return _unpack(lookup(keyed, table, list(keys), how), rows, added)
+    return unpack(lookup(keyed, table, list(keys), how), rows, added)
 
 
 def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     shares = sizes.select("_group", F.ceil(F.col("count") / total * lanes).alias("_lanes"))
 
     drawn = rows.select(
-        _whole_row(rows),
+        whole_row(rows),
         F.col(group).alias("_group"),
         uniform_hash(*identity).alias("_draw"),
         row_hash(rows.schema).alias("_tiebreak"),
@@ -78,7 +78,7 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
         in_full = _place_in_full_lanes(started.where("_is_full"))
         placed = placed.union(in_full.select(placed.columns))
     numbered = placed.select("_row", F.expr("_before + _place - 1").alias(name))
-    return _unpack(numbered, rows, [name])
+    return unpack(numbered, rows, [name])
 
 
 def _place_in_full_lanes(rows: DataFrame) -> DataFrame:
@@ -88,11 +88,13 @@ def _place_in_full_lanes(rows: DataFrame) -> DataFrame:
     return with_running(chunks.spread(stored), chunks, _place=Running.count())
 
 
-def _whole_row(rows: DataFrame) -> Column:
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct `_row`, where no working column can clash with them."""
     return F.struct(*map(quoted, rows.columns)).alias("_row")
 
 
-def _unpack(packed: DataFrame, rows: DataFrame, added: Sequence[str]) -> DataFrame:
+def unpack(packed: DataFrame, rows: DataFrame, added: Sequence[str]) -> DataFrame:
+    """The columns of `rows` out of `_row` again, followed by the columns `added`."""
     replaced = {name.lower() for name in added}
     own = [F.col("_row")[name].alias(name) for name in rows.columns if name.lower() not in replaced]
     return packed.select(*own, *added)

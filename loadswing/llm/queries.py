@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadswing.llm import mixing, quality
+from loadswing.llm import manifest, mixing, quality
+from loadswing.llm.decontamination import benchmark_windows, find_contamination
 from loadswing.llm.embedding_dedup import near_duplicate_vectors
 from loadswing.llm.extraction import extract_main_text
 from loadswing.llm.minhash import near_duplicates
@@ -19,8 +20,10 @@ from loadswing.llm.ngram_model import score_texts
 from loadswing.llm.packing import cut_pieces, pack_pieces
 from loadswing.llm.sharding import assign_shards, shard_of
 from loadswing.llm.shingles import Resemblance
+from loadswing.llm.text import lower_ascii
 from loadswing.llm.toxicity import score_toxicity, train_toxicity
 from loadswing.llm.url_filter import UNWANTED_PATTERNS, judge_urls, pattern_rules, site_rules
+from loadswing.llm.whitening import is_sound, whiten
 from loadswing.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,6 +36,11 @@ MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_MAX_COPIES = 2
 
+# Embeddings are whitened on an integer grid, so that their sums are exact.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
+WHITENED_COMPONENTS = 32
+
 # Host, path and verdict.
 SITE_RULES = (
     ("net", "/", "block"),
@@ -130,6 +138,69 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus's Merkle manifest, and a drill: which proofs fail if a fifth is lower-cased."""
+    offered = F.when(_fold(5) == 0, lower_ascii("text")).otherwise(F.col("text"))
+    leaves = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        "source",
+        manifest.leaf_hash().alias("leaf"),
+        manifest.leaf_hash([*manifest.DOCUMENT_FIELDS[:-1], offered]).alias("offered"),
+    )
+    folded = manifest.build_manifest(leaves).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        manifest.proof_digest().alias("proof_sha256"),
+        manifest.fold_proof("offered").alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which words of every document repeat ten in a row of a benchmark item, and of which items."""
+    windows = benchmark_windows(read_table(spark, sf_dir, "benchmark"), window_words=10)
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return find_contamination(documents, windows).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        *("contaminated", "spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sound embedding on each of the 32 leading components, at a variance of 1.
+
+    `deviation` is its squared distance from the mean on the grid, times n squared. It is exact, or
+    null where a long cannot hold it. A vector with an entry beyond the grid is left out.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        scaled = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_ORIGIN)
+
+    sound = read_table(spark, sf_dir, "embeddings").where(is_sound("embedding"))
+    points = sound.select("vec_id", F.transform("embedding", on_grid).alias("x"))
+    rows, model, identity_error = whiten(points, "x", WHITENED_COMPONENTS)
+
+    n = F.lit(model.fit.weight).cast("long")
+    sums = F.lit(model.fit.sums.tolist()).cast("array<long>")
+    deviation = F.aggregate(
+        F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total)),
+        F.lit(0).cast("long"),
+        lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
+    )
+    measured = rows.withColumn("deviation", deviation)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
 def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack `documents`, with a checksum in place of each piece's ids.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -206,6 +207,11 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """The text with A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def per_text(
     kernel: Callable[[pa.Array], Mapping[str, object]],
     text: Column | str,
