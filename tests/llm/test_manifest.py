@@ -5,7 +5,6 @@ from hashlib import sha256
 from random import Random
 from zlib import crc32
 
-import pytest
 from pyspark.sql import functions as F
 
 from loadswing.llm.manifest import (
