@@ -1,100 +1,170 @@
 """Main-text extraction from web pages, by the consensus of each host.
 
-One page can mislead: its article may be shorter than the teasers beside it. But a host's pages come
-from a few templates. So each page scores its containers and votes for the path of the best, Spark
-counts the votes per host, and every page is then extracted by the winning path that it has.
+One page can mislead: its article may be shorter than the teasers beside it, and a plea to subscribe
+reads like any paragraph. But a host's pages come from a few templates. So each page scores its
+containers and votes for the path of the best, and Spark gathers figures for every path of a host:
+its votes, how often it is suspect, its share of links, and the texts that it repeats. These elect
+the containers, and what to leave out of them. Every page is then extracted by that result.
 
-The HTML is parsed once, into a scratch table of blocks and containers. Only votes are shuffled.
+The HTML is parsed once, into a scratch table. The vote shuffles only hashes and counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate, compress, groupby
+from operator import itemgetter
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadswing.llm.html_blocks import read_page
+from loadswing.llm.ballots import MENU_LINK_SHARE, PAGE_FIELDS, read_page
 from loadswing.llm.text import per_text
 from loadswing.operators.joins import lookup
-from loadswing.sources.files import checkpoint, materialize
+from loadswing.sources.files import materialize
+
+# A stock text stands in at least this share of the articles with its path, so a path has few.
+STOCK_SHARE = 1 / 16
 
-_LAYOUT = {
-    "blocks": "array<string>",
-    "containers": "array<struct<path: string, first: int, count: int>>",
-    "best_path": "string",
-}
+_PATH = ["host", "path"]
 
 
-def extract_main_text(pages: DataFrame, min_votes: int = 3, templates: int = 32) -> DataFrame:
-    """One row per input row: `page_id`, `url`, the article's `text` and its `container` path.
+def extract_main_text(pages: DataFrame, min_votes: int = 3) -> DataFrame:
+    """One row per input row: `page_id`, `url`, the article's `text`, and its `container`'s name.
 
     Blocks are joined by line feeds, with character references decoded and white space reduced to
-    single spaces. A page that has none of its host's winning paths, or has no host in its `url`, is
-    extracted by its own best path, and `by_consensus` is false. Null or empty `html`, and a page
-    that is all furniture, give an empty text. A repeated row votes again. A host may have any
-    number of winning paths: `templates` only divides the work.
+    single spaces. A page follows its own judgement about any path on which fewer than `min_votes`
+    pages of its host have a say, and about all if its `url` has no host. `by_consensus` tells
+    whether its container is one that the host elected. Of several such it takes the one with the
+    greatest share of votes, then the most votes, then the first in the page.
+
+    Null or empty `html`, and a page that is all furniture, give an empty text. A repeated row votes
+    again, but copies of an article never make its own text count as repeated. An empty table stays
+    empty.
     """
-    parsed = materialize(score_containers(pages), "pages")
-    agreed = _with_agreed_path(parsed, checkpoint(winning_paths(parsed, min_votes)), templates)
-    chosen = agreed.withColumns(
-        {"container": F.coalesce("agreed", "best_path"), "by_consensus": F.isnotnull("agreed")}
+    parsed = materialize(read_pages(pages), "pages")
+    results = materialize(elect_paths(parsed, min_votes), "paths")
+    informed = lookup(parsed, _results_by_skeleton(parsed, results), ["skeleton"])
+    chosen = informed.withColumn("chosen", F.coalesce("agreed", "best"))
+    container = F.get("paths", "chosen")
+
+    def is_left_out(part: Column) -> Column:
+        own, result = F.col("paths")[part["at"]], F.col("results")[part["at"]]
+        is_furniture = F.coalesce(result["is_furniture"], own["is_suspect"])
+        is_stock = F.array_contains(result["stock"], part["digest"])
+        return (own["depth"] > container["depth"]) & (is_furniture | is_stock)
+
+    taken = F.filter("parts", lambda part: part["at"] == F.col("chosen"))
+    assemble = F.arrow_udf(_assemble_all, "string")
+    return chosen.select(
+        "page_id",
+        "url",
+        assemble("pieces", "blocks", taken, F.filter("parts", is_left_out)).alias("text"),
+        container["step"].alias("container"),
+        F.isnotnull("agreed").alias("by_consensus"),
     )
-    on_path = F.filter("containers", lambda one: one["path"] == F.col("container"))
-    blocks = F.transform(on_path, lambda one: F.slice("blocks", one["first"] + 1, one["count"]))
-    text = F.array_join(F.flatten(blocks), "\n").alias("text")
-    return chosen.select("page_id", "url", text, "container", "by_consensus")
 
 
-def score_containers(pages: DataFrame) -> DataFrame:
-    """Each page's `host`, its text `blocks`, its `containers` and the `best_path` among them."""
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Each page's `host`, what `read_page` gives, and a `skeleton` for its host and its paths."""
 
     def read_all(batch: pa.Array) -> dict[str, list]:
         read = [read_page(html) for html in batch.to_pylist()]
-        return {name: [page[name] for page in read] for name in _LAYOUT}
+        return {name: [page[name] for page in read] for name in PAGE_FIELDS}
 
-    layout = per_text(read_all, "html", ", ".join(map(" ".join, _LAYOUT.items())))
+    fields = per_text(read_all, "html", ", ".join(map(" ".join, PAGE_FIELDS.items())))
     host = F.nullif(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
-    read = pages.select("page_id", "url", host.alias("host"), layout.alias("layout"))
-    return read.select("page_id", "url", "host", "layout.*")
+    read = pages.select("page_id", "url", host.alias("host"), fields.alias("page"))
+    skeleton = F.unhex(F.sha2(F.concat("host", F.col("page.paths.path").cast("string")), 256))
+    return read.select("page_id", "url", "host", "page.*", skeleton.alias("skeleton"))
 
 
-def winning_paths(parsed: DataFrame, min_votes: int) -> DataFrame:
-    """Each `host`'s winners: every `path` that most of the pages that have it vote for.
+def elect_paths(parsed: DataFrame, min_votes: int) -> DataFrame:
+    """What each `host` has decided about every `path` that at least `min_votes` of its pages have.
 
-    A host with several templates has a winner for each. The greater `standing` is more convincing.
+    A path that most of them vote for is a container, and has a `standing`; a host has one for each
+    of its templates. It `is_furniture` if most find it suspect, or if it is mostly links and mostly
+    repeated. If it is mostly repeated, `stock` lists the digests of the usual texts.
     """
-    offered = parsed.where(F.isnotnull("host")).select(
-        "host", "best_path", F.explode(F.array_distinct("containers.path")).alias("path")
+    voters = parsed.where(F.isnotnull("host"))
+    ballots = voters.select("host", "best", F.posexplode("paths").alias("at", "own"))
+    tally = ballots.groupBy("host", "own.path").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("at") == F.col("best")).alias("votes"),
+        F.count_if("own.is_suspect").alias("objections"),
+    )
+    pages, votes = F.col("pages"), F.col("votes")
+    figures = tally.where(pages >= min_votes).join(_repeats(voters, min_votes), _PATH, "left")
+    standing = F.struct((votes / pages).alias("share"), votes)
+    is_furniture = (2 * F.col("objections") > pages) | F.coalesce("is_linked", F.lit(False))
+    return figures.select(
+        *_PATH,
+        F.when((votes >= min_votes) & (2 * votes > pages), standing).alias("standing"),
+        is_furniture.alias("is_furniture"),
+        "stock",
+    )
+
+
+def _repeats(voters: DataFrame, min_votes: int) -> DataFrame:
+    """The paths that mostly hold a text which `min_votes` different articles have there."""
+    parts = voters.select("host", "article", F.explode(F.transform("parts", _with_path)))
+    uses = parts.select("host", "article", "col.*").distinct()
+    texts = uses.groupBy(*_PATH, "digest").agg(
+        F.count("*").alias("articles"), F.sum("size").alias("size"), F.sum("linked").alias("linked")
     )
-    tally = offered.groupBy("host", "path").agg(
-        F.count_if(F.col("path") == F.col("best_path")).alias("votes"), F.count("*").alias("pages")
+    texts = materialize(texts, "texts")
+    is_repeated = F.isnotnull("digest") & (F.col("articles") >= max(2, min_votes))
+    paths = texts.groupBy(*_PATH).agg(
+        F.sum("articles").alias("uses"),
+        F.sum(F.when(is_repeated, F.col("articles"))).alias("repeats"),
+        (F.sum("linked") > MENU_LINK_SHARE * F.sum("size")).alias("is_linked"),
     )
-    elected = tally.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    standing = F.struct((F.col("votes") / F.col("pages")).alias("share"), "votes", "path")
-    return elected.select("host", "path", standing.alias("standing"))
+    repeating = materialize(paths.where("2 * repeats > uses"), "repeats")
+    stock = F.when(F.col("articles") >= STOCK_SHARE * F.col("uses"), F.col("digest"))
+    repeated = lookup(texts.where(is_repeated), repeating, _PATH, "inner")
+    return repeated.groupBy(*_PATH, "is_linked").agg(F.collect_list(stock).alias("stock"))
+
+
+def _with_path(part: Column) -> Column:
+    path = F.col("paths")[part["at"]]["path"]
+    return part.withField("path", path).dropFields("at", "first", "end")
 
 
-def _with_agreed_path(parsed: DataFrame, winners: DataFrame, templates: int) -> DataFrame:
-    """Add `agreed`: the most convincing of its host's winners that a page has, if any.
+def _results_by_skeleton(parsed: DataFrame, results: DataFrame) -> DataFrame:
+    """For each skeleton, the `results` in the order of its paths, and the container `agreed` on.
 
-    The first `templates` winners of a host come to its pages as a list. Pages that find none there
-    look up their own paths among all the winners, once for each `skeleton` of paths.
+    A page thus gets only what concerns it, however many paths its host has.
     """
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("standing")))
-    leading = winners.withColumn("rank", rank).where(F.col("rank") <= templates + 1)
-    in_order = F.sort_array(F.collect_list("standing"), asc=False)["path"]
-    lists = checkpoint(leading.groupBy("host").agg(in_order.alias("leading")))
-    listed = F.get(F.array_intersect("leading", "containers.path"), 0)
-    pages = lookup(parsed, lists, ["host"]).withColumn("agreed", listed)
-    has_more = F.size("leading") > templates
-    if lists.where(has_more).isEmpty():
-        return pages
-
-    paths = F.array_distinct("containers.path")
-    skeleton = F.sha2(F.to_json(F.struct("host", paths.alias("paths"))), 256)
-    pages = pages.withColumn("skeleton", F.when(has_more & F.isnull("agreed"), skeleton))
-    seeking = pages.where(F.isnotnull("skeleton")).drop("agreed")
-    offered = seeking.select("skeleton", "host", F.explode(paths).alias("path"))
-    fitting = lookup(offered, winners, ["host", "path"], "inner")
-    best = checkpoint(fitting.groupBy("skeleton").agg(F.max("standing")["path"].alias("agreed")))
-    return pages.where(F.isnull("skeleton")).unionByName(lookup(seeking, best, ["skeleton"]))
+    voters = parsed.where(F.isnotnull("host"))
+    skeletons = voters.select("skeleton", "host", "paths.path").distinct()
+    paths = skeletons.select("skeleton", "host", F.posexplode("path").alias("at", "path"))
+    rank = F.when(F.isnotnull("standing"), F.struct("standing", -F.col("at")))
+    decided = lookup(paths, results, _PATH).groupBy("skeleton").agg(
+        F.sort_array(F.collect_list(F.struct("at", "is_furniture", "stock"))).alias("results"),
+        F.max_by("at", rank).alias("agreed"),
+        F.count("is_furniture").alias("decisions"),
+    )
+    return materialize(decided.where("decisions > 0").drop("decisions"), "skeletons")
+
+
+def _assemble_all(pieces: pa.Array, blocks: pa.Array, taken: pa.Array, cut: pa.Array) -> pa.Array:
+    columns = (column.to_pylist() for column in (pieces, blocks, taken, cut))
+    return pa.array(map(_assemble, *columns), pa.string())
+
+
+def _assemble(pieces: list[str], blocks: list[int], taken: list[dict], cut: list[dict]) -> str:
+    """The text of the pieces that lie in one of the parts `taken`, and in none that is `cut`."""
+    inside, outside = _covering(taken, len(pieces)), _covering(cut, len(pieces))
+    kept = compress(zip(blocks, pieces), (one and not other for one, other in zip(inside, outside)))
+    lines = ([text for _, text in line] for _, line in groupby(kept, itemgetter(0)))
+    tidy = (" ".join("".join(line).split()) if line[1:] else line[0].strip() for line in lines)
+    return "\n".join(filter(None, tidy))
+
+
+def _covering(parts: Sequence[dict], pieces: int) -> list[int]:
+    changes = [0] * (pieces + 1)
+    for part in parts:
+        changes[part["first"]] += 1
+        changes[part["end"]] -= 1
+    return list(accumulate(changes))

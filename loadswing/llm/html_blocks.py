@@ -1,4 +1,7 @@
-"""Reading one page of HTML, however broken, into blocks of text and the containers around them."""
+"""Reading one page of HTML, however broken, into pieces of text and the elements around them.
+
+Only what is no running text is skipped: scripts, styles, markup, controls and hidden inline text.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,20 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
+
+from loadswing.llm.html_traits import FURNITURE_TAGS, UNLIKELY, Traits, traits_of
 
 # HTML elements by how they shape a page's text.
-_CONTAINERS = frozenset("article main section div td center form header ul ol".split())
-_BLOCKS = _CONTAINERS | frozenset(
-    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer "
-    "h1 h2 h3 h4 h5 h6 hgroup hr legend li menu nav p pre summary table tbody tfoot th thead "
-    "tr".split()
+CONTAINERS = frozenset("article main section div td center form header".split())
+LISTS = frozenset(("ul", "ol"))
+_BLOCKS = CONTAINERS | LISTS | FURNITURE_TAGS
+_BLOCKS |= frozenset(
+    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "hgroup hr legend li p pre summary table tbody tfoot th thead tr".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+_CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 _NEVER_OPEN = frozenset(
     "area base body br col embed head hr html img input link meta source track wbr".split()
 )
@@ -28,20 +36,7 @@ _CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-
-# What is never part of an article: elements, and words in an element's class, id or role.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
-    "video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ALWAYS_ELEMENTS = CONTAINERS | LISTS | FURNITURE_TAGS
 
 _TOKENS = re.compile(
     r"""
@@ -55,85 +50,37 @@ _TOKENS = re.compile(
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTES = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Classes such as has-sidebar or tag-ads describe a page's state or topic, not the element.
-_QUALIFIERS = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![a-z])(?:has|no|with|without)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # No character has so high a number, and Python refuses to convert thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# A container's score is the unlinked text in it, which counts less for every level further down.
-_DECAY = 0.8
-_BONUS_BY_TAG = {"article": 2.0, "main": 1.3}
-_BONUS_FOR_NAME = 1.2
-_BONUS_FOR_TITLE = 1.6
-_MENU_LINK_SHARE = 0.8
-_PATH_STEPS = 12
-
-
-@dataclass(frozen=True, slots=True)
-class _Traits:
-    step: str
-    is_furniture: bool = False
-    is_header: bool = False
-    bonus: float = 1.0
-
 
 @dataclass(slots=True)
-class _Element:
+class Element:
+    """A container, or anything else with a name. It holds the pieces from `first` up to `end`."""
+
     tag: str
-    traits: _Traits
-    parent: _Element | None
-    first_block: int
-    end_block: int = 0
-    plain: int = 0
-    linked: int = 0
+    traits: Traits
+    parent: int
+    first: int
+    end: int = 0
     links: int = 0
-    has_title: bool = False
-    has_main: bool = False
-    is_dropped: bool = False
-    in_article: bool = False
-    in_header: bool = False
-    depth: int = 0
-    steps: tuple[str, ...] = ("body",)
-    weight: float = 0.0
-    keeps_title: bool = False
 
 
-def read_page(html: str) -> dict[str, object]:
-    """A page's `blocks` of text without its furniture, its `containers`, and the `best_path`.
+class Piece(NamedTuple):
+    """The text of one block, or a part of it if an inline element of the block is suspect.
 
-    A container is its path of tags and classes, with numbers generalised, and the `first` and
-    `count` of its blocks. The best is null if the page has no text.
+    `linked` counts its characters within links, and `rank` is that of its heading, or 0.
     """
-    elements, found = _parse(html)
-    _find_furniture(elements)
-    blocks, kept_before = [], [0]
-    for text, plain, heading, owner in found:
-        if not owner.is_dropped and (heading or not owner.in_header):
-            blocks.append(text)
-            owner.weight += plain + 1
-            owner.keeps_title |= heading == "h1"
-        kept_before.append(len(blocks))
 
-    containers, best_path, best_score = [], None, 0.0
-    for element in reversed(elements):
-        first, end = kept_before[element.first_block], kept_before[element.end_block]
-        is_list = element.tag in ("ul", "ol")
-        if element.parent:
-            element.parent.weight += element.weight * (1 if is_list else _DECAY)
-            element.parent.keeps_title |= element.keeps_title
-        if end > first and not is_list:
-            hidden_steps = element.depth + 1 - len(element.steps)
-            path = (f"{hidden_steps}/" if hidden_steps else "") + "/".join(element.steps)
-            containers.append({"path": path, "first": first, "count": end - first})
-            bonus = element.traits.bonus * (_BONUS_FOR_TITLE if element.keeps_title else 1)
-            if element.weight * bonus > best_score:
-                best_path, best_score = path, element.weight * bonus
-    return {"blocks": blocks, "containers": containers[::-1], "best_path": best_path}
+    text: str
+    block: int
+    linked: int
+    rank: int
+    owner: int
 
 
-def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
+def parse(html: str) -> tuple[list[Element], list[Piece]]:
+    """The elements and the pieces in page order. Element 0 is the body, and is its own parent."""
     parser = _Parser()
     for _, closes, tag, attributes, text in _TOKENS.findall(html.lstrip("\ufeff")):
         if closes:
@@ -145,37 +92,51 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
     return parser.finish()
 
 
+class _Open(NamedTuple):
+    tag: str
+    is_element: bool
+    mutes: bool
+    innermost_block: str
+
+
 class _Parser:
     """Follows the open tags, and closes those that a browser would."""
 
     def __init__(self) -> None:
-        self.current = _Element("body", _Traits("body"), None, 0)
-        self.elements, self.blocks = [self.current], []
-        # Per open tag: its name, whether it is an element or mutes text, and the innermost block.
-        self.stack = [("body", False, False, "body")]
-        self.open_tags = Counter()
-        self.parts, self.linked, self.muted = [], 0, 0
+        self.elements, self.pieces = [Element("body", Traits("body"), 0, 0)], []
+        self.stack, self.open_tags = [_Open("body", False, False, "body")], Counter()
+        self.current = self.block = self.linked = self.muted = 0
+        self.written, self.known_traits = [], {}
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
         if is_block:
             self._end_block()
-            while tag in _CLOSED_BY.get(self.stack[-1][3], ()):
-                self.close(self.stack[-1][3])
-        if tag in _NEVER_OPEN or (not is_block and attributes.endswith("/")):
+            while tag in _CLOSED_BY.get(self.stack[-1].innermost_block, ()):
+                self.close(self.stack[-1].innermost_block)
+        # The slash that ends a link's tag belongs to its unquoted address.
+        if tag in _NEVER_OPEN or (attributes.endswith("/") and not is_block and tag != "a"):
             return
-        is_element = mutes = False
-        if attributes or tag in _CONTAINERS or tag in _FURNITURE_TAGS:
-            traits = _traits(tag, attributes)
-            is_element = tag in _CONTAINERS or (is_block and traits.is_furniture)
-            mutes = traits.is_furniture and not is_block
-            if is_element:
-                self.current = _Element(tag, traits, self.current, len(self.blocks))
-                self.elements.append(self.current)
+        markup = (tag, attributes, self.stack[-1].innermost_block == "h1")
+        if (traits := self.known_traits.get(markup)) is None:
+            traits = self.known_traits[markup] = traits_of(*markup)
+        if is_block:
+            is_element = tag in _ALWAYS_ELEMENTS or traits.is_named or traits.is_hidden
+            mutes = False
+        else:
+            mutes = tag in _CONTROLS or traits.is_hidden
+            # In a listing, classes such as `comment` colour the code.
+            is_code = self.open_tags["pre"] or self.open_tags["code"]
+            is_element = traits.trust == UNLIKELY and not (mutes or is_code)
+        if is_element:
+            self._end_piece()
+            self.elements.append(Element(tag, traits, self.current, len(self.pieces)))
+            self.current = len(self.elements) - 1
         self.muted += mutes
-        self.current.links += tag == "a"
+        self.elements[self.current].links += tag == "a"
         self.open_tags[tag] += 1
-        self.stack.append((tag, is_element, mutes, tag if is_block else self.stack[-1][3]))
+        innermost = tag if is_block else self.stack[-1].innermost_block
+        self.stack.append(_Open(tag, is_element, mutes, innermost))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -189,85 +150,43 @@ class _Parser:
             return
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
-        self.parts.append(text)
+        self.written.append(text)
         if self.open_tags["a"]:
             self.linked += len(text.strip())
 
-    def finish(self) -> tuple[list[_Element], list[tuple]]:
+    def finish(self) -> tuple[list[Element], list[Piece]]:
         self._end_block()
         while len(self.stack) > 1:
             self._pop()
-        self.current.end_block = len(self.blocks)
-        return self.elements, self.blocks
+        self.elements[0].end = len(self.pieces)
+        return self.elements, self.pieces
 
     def _pop(self) -> str:
-        if self.stack[-1][0] in _BLOCKS:
+        tag, is_element, mutes, _ = self.stack[-1]
+        if tag in _BLOCKS:
             self._end_block()
-        tag, is_element, mutes, _ = self.stack.pop()
+        if is_element:
+            self._end_piece()
+            element = self.elements[self.current]
+            element.end, self.current = len(self.pieces), element.parent
+        self.stack.pop()
         self.open_tags[tag] -= 1
         self.muted -= mutes
-        if is_element:
-            self.current.end_block = len(self.blocks)
-            self.current = self.current.parent
         return tag
 
     def _end_block(self) -> None:
-        if not self.parts:
-            return
-        text, owner, tag = " ".join("".join(self.parts).split()), self.current, self.stack[-1][3]
-        if text:
-            plain = max(0, len(text) - self.linked)
-            self.blocks.append((text, plain, tag if tag in _HEADINGS else None, owner))
-            owner.plain += plain
-            owner.linked += self.linked
-            owner.has_title |= tag == "h1"
-        self.parts, self.linked = [], 0
-
+        self._end_piece()
+        self.block += 1
 
-def _traits(tag: str, attributes: str) -> _Traits:
-    values = {name: "".join(value) for name, *value in _ATTRIBUTES.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".strip()
-    words = set(re.findall("[a-z]+", _QUALIFIERS.sub("", names))) if names else set()
-    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    is_content = bool(words & _CONTENT_WORDS)
-    return _Traits(
-        step=f"{tag}.{re.sub('[0-9]+', '0', names.split()[0])}" if names else tag,
-        is_furniture=bool(tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or is_hidden),
-        is_header=tag == "header" or "header" in words,
-        bonus=_BONUS_BY_TAG.get(tag, _BONUS_FOR_NAME if is_content else 1.0),
-    )
-
-
-def _find_furniture(elements: list[_Element]) -> None:
-    """Drop what is named as furniture or is little but links, unless it wraps the whole page.
-
-    Of a header inside an article, the headings stay.
-    """
-    for element in reversed(elements[1:]):
-        parent = element.parent
-        element.has_main |= element.tag == "main"
-        parent.plain += element.plain
-        parent.linked += element.linked
-        parent.links += element.links
-        parent.has_title |= element.has_title
-        parent.has_main |= element.has_main
-
-    nameless = Counter()
-    for element in elements[1:]:
-        parent, traits = element.parent, element.traits
-        holds_most = 2 * element.plain > elements[0].plain
-        wraps_page = element.has_main or (element.has_title and holds_most)
-        is_linked = element.linked > _MENU_LINK_SHARE * (element.linked + element.plain)
-        is_menu = element.links > 1 and is_linked and not (holds_most or element.has_title)
-        is_page_header = traits.is_header and not parent.in_article
-        is_furniture = traits.is_furniture or is_menu or is_page_header
-        element.is_dropped = parent.is_dropped or (is_furniture and not wraps_page)
-        element.in_article = parent.in_article or traits.bonus > 1
-        element.in_header = parent.in_header or (traits.is_header and not wraps_page)
-        element.depth = parent.depth + 1
-        step = traits.step
-        if step in ("div", "td"):
-            # Only their order tells the nameless boxes of a layout apart.
-            nameless[id(parent)] += 1
-            step += f"[{nameless[id(parent)]}]"
-        element.steps = (*parent.steps, step)[-_PATH_STEPS:]
+    def _end_piece(self) -> None:
+        if not self.written:
+            return
+        raw = "".join(self.written)
+        text = " ".join(raw.split())
+        if text or (self.pieces and self.pieces[-1].block == self.block):
+            # White space at its ends parts a piece from the others of its block.
+            spaced = " " * raw[:1].isspace() + text + " " * raw[-1:].isspace()
+            rank = HEADING_RANKS.get(self.stack[-1].innermost_block, 0)
+            linked = min(self.linked, len(text))
+            self.pieces.append(Piece(spaced, self.block, linked, rank, self.current))
+        self.written, self.linked = [], 0

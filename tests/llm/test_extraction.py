@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadswing.llm.ballots import read_page
 from loadswing.llm.extraction import extract_main_text
-from loadswing.llm.html_blocks import read_page
 from loadswing.llm.queries import main_texts
 from loadswing.sources.tables import read_table
 from tests.helpers import table_of
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
 LONG = "A sentence that is long enough to outweigh the others around it."
+STORY = f"<p>{LONG}</p>" * 3
+TOLD = "\n".join([LONG] * 3)
+MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
+AROUND = f"<div><h1><a href=/>Site</a></h1></div><nav>{MENU}</nav>{{}}<footer>Imprint</footer>"
 
 CASES = {
     "null": (None, ""),
@@ -45,20 +51,78 @@ CASES = {
     ),
     "nameless menu": (f"<div><ul><li><a>Home</a><li><a>News</a></ul><p>{LONG}</p></div>", LONG),
     "table layout": (f"<table><tr><td>Left<td><p>{LONG}<p>End<tr><td>Foot</table>", f"{LONG}\nEnd"),
+    "state class": (
+        AROUND.format(f"<article class='post comments-open'><h2>Title</h2>{STORY}</article>"),
+        f"Title\n{TOLD}",
+    ),
+    "page in a form": (
+        f"<form>{AROUND.format(f'<div><h2>Title</h2>{STORY}</div>')}</form>", f"Title\n{TOLD}"
+    ),
+    "untitled page in a form": (f"<form>{AROUND.format(f'<div>{STORY}</div>')}</form>", TOLD),
+    "post in a widget": (
+        f"<h1>Site</h1><div class='widget Blog'><h3>Title</h3>{STORY}</div>"
+        f"<div class='widget Profile'><h3>About me</h3><p>{LONG}</div>",
+        f"Title\n{TOLD}",
+    ),
+    "ids that spell headings": (
+        f"<article><h1>Title</h1>{STORY}<section id=social-history><p>One.</section>"
+        "<h2 id=related-work>Related work</h2><h2><span id=Navigation>Navigation</span></h2>"
+        f"<section id=cookies><h2>Cookies</h2><p>{LONG}</section>"
+        f"<section id=comments><h2>Comments</h2>{STORY * 9}</section></article>",
+        f"Title\n{TOLD}\nOne.\nRelated work\nNavigation\nCookies\n{LONG}",
+    ),
+    "lead and sources": (
+        f"<article><header><h1>Title</h1><p>What it is all about.</header>{STORY}"
+        "<ul><li><a href=/a>First source</a><li><a href=/b>Second source</a></ul></article>",
+        f"Title\nWhat it is all about.\n{TOLD}\nFirst source\nSecond source",
+    ),
+    "comment in a listing": (
+        f"<article>{STORY}<pre>x = 1 <span class=comment># why</span></pre></article>",
+        f"{TOLD}\nx = 1 # why",
+    ),
+    "camel case": (
+        f"<article><div class=adSlot>Buy</div>{STORY}<div class=commentList>{STORY * 9}</div>", TOLD
+    ),
+    "inline advert": ("<p><i class=ad>Buy</i> one <i class=ad>it</i>two<i class=ad>!", "one two"),
+    "title beside the body": (
+        AROUND.format(
+            f"<div><div><h1>Title</h1><p>What it is all about.</div><div><article>{STORY * 3}"
+            "</article></div><div>Print</div></div>"
+        ),
+        "\n".join(["Title", "What it is all about.", *[TOLD] * 3]),
+    ),
+    "paths that differ far up": (
+        "".join(
+            f"<div class={name}>{'<div class=box>' * 20}{text}{'</div>' * 21}"
+            for name, text in (("story", STORY), ("teaser", "More"))
+        ),
+        TOLD,
+    ),
+    "no article": (
+        f"<div class=ad>{LONG}</div><article></article><aside><h3>About</h3>{STORY}</aside>", ""
+    ),
+    "equal scores": ("<article class=a>one</article><article class=b>two</article>", "one"),
     "deep": ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     "long": (f"<main>{'<p>word' * 100_000}" + "<a x='" * 20_000, "\n".join(["word"] * 100_000)),
 }
 
 
+def urls_of(name: str) -> list[str]:
+    """Without a host; and unless it is vast, alone on one, and with three copies on another."""
+    hosted = [f"http://lone {name}", *[f"http://copied {name}"] * 4]
+    return [name] if name in ("deep", "long") else [name, *hosted]
+
+
 @pytest.fixture(scope="module")
 def extracted(spark):
-    pages = table_of(spark, [(None, name, html) for name, (html, _) in CASES.items()], PAGES)
-    return dict(extract_main_text(with_clashes(pages)).select("url", "text").collect())
+    rows = [(None, url, html) for name, (html, _) in CASES.items() for url in urls_of(name)]
+    found = extract_main_text(with_clashes(table_of(spark, rows, PAGES)))
+    return dict(found.select("url", "text").collect())
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_worked_pages(extracted, name):
-    assert extracted[name] == CASES[name][1]
+    assert {extracted[url] for url in urls_of(name)} == {CASES[name][1]}
 
 
 @given(
@@ -67,8 +131,9 @@ def test_worked_pages(extracted, name):
 @settings(deadline=None, max_examples=500)
 def test_any_tag_soup_can_be_read(parts):
     page = read_page("".join(parts))
-    assert (page["best_path"] is None) == (not page["blocks"])
-    assert all(one["first"] + one["count"] <= len(page["blocks"]) for one in page["containers"])
+    is_spotless = not any(is_suspect for *_, is_suspect in page["paths"])
+    assert not is_spotless or (page["best"] is None) == (not page["pieces"])
+    assert all(first < end <= len(page["pieces"]) for _, first, end, *_ in page["parts"])
 
 
 def test_a_host_outvotes_a_misleading_page_in_each_of_its_templates(session):
@@ -90,16 +155,14 @@ def test_a_host_outvotes_a_misleading_page_in_each_of_its_templates(session):
     ]
 
 
-@pytest.mark.parametrize("session_name, templates", [("spark", 32), ("strained", 1)])
-def test_a_host_with_more_templates_than_fit_a_list_agrees_on_all(request, session_name, templates):
+def test_a_host_with_many_templates_agrees_on_all(spark):
     def page(n: int, text: str) -> str:
         return f"<div class={'x' * (1 + n % 50)}><p>{text}</div><div class=y><p>{LONG}</div>"
 
     texts = {n: LONG * 9 if n >= 50 else "Brief." for n in range(200)}
     rows = [(n, "http://host/", page(n, text)) for n, text in texts.items()]
     rows += [rows[0], (200, "http://host/", "Bare.")]
-    pages = table_of(request.getfixturevalue(session_name), rows, PAGES)
-    found = extract_main_text(pages, templates=templates)
+    found = extract_main_text(table_of(spark, rows, PAGES))
     assert sorted(found.select("page_id", "text", "by_consensus").collect()) == [
         (0, "Brief.", True),
         *((n, text, True) for n, text in texts.items()),
@@ -107,6 +170,89 @@ def test_a_host_with_more_templates_than_fit_a_list_agrees_on_all(request, sessi
     ]
 
 
+def test_a_host_elects_what_to_leave_out_and_what_to_keep(spark):
+    plea, sources = "Please support our work with a gift.", "<a>One</a> <a>Two</a>"
+
+    def page(n: int) -> str:
+        # Page 0 has a note of its own in place of the plea, and opens with bare links.
+        opening = f"Some words about part {n}." if n else sources
+        return (
+            f"<article><h1>Part {n}</h1><div class=opening>{opening}</div>{STORY}"
+            f"<h2 class=sub>Notes</h2><div class=x>{plea if n else 'A note.'}</div>{MENU}</article>"
+        )
+
+    rows = [*((n, f"http://host/{n}", page(n)) for n in range(8)), (8, "http://lone/", page(8))]
+    found = extract_main_text(table_of(spark, rows, PAGES))
+    texts = dict(found.select("page_id", "text").collect())
+    assert texts[0] == f"Part 0\nOne Two\n{TOLD}\nNotes\nA note."
+    assert texts[1] == f"Part 1\nSome words about part 1.\n{TOLD}\nNotes"
+    assert texts[8] == f"Part 8\nSome words about part 8.\n{TOLD}\nNotes\n{plea}\nHome\nNews"
+
+
+def plain_vote(pages: list[dict]) -> list[str]:
+    """The texts of one host's pages, from their ballots, with dictionaries alone."""
+    having, votes, objections, uses = Counter(), Counter(), Counter(), defaultdict(set)
+    for page in pages:
+        for at, (path, *_, is_suspect) in enumerate(page["paths"]):
+            having[path] += 1
+            votes[path] += at == page["best"]
+            objections[path] += is_suspect
+        for at, _, _, *figures in page["parts"]:
+            uses[page["paths"][at][0]].add((page["article"], *figures))
+
+    def is_left_out(path: int, is_suspect: bool, digest: int | None) -> bool:
+        if having[path] < 3:
+            return is_suspect
+        _, digests, sizes, linked = zip(*uses[path])
+        repeated = {one: n for one, n in Counter(digests).items() if one is not None and n >= 3}
+        is_usual = sum(linked) > 0.8 * sum(sizes) or 16 * repeated.get(digest, 0) >= len(digests)
+        is_repeating = 2 * sum(repeated.values()) > len(digests)
+        return 2 * objections[path] > having[path] or (is_repeating and is_usual)
+
+    texts = []
+    for page in pages:
+        paths = page["paths"]
+        standings = [
+            (votes[path] / having[path], votes[path], -at)
+            for at, (path, *_) in enumerate(paths)
+            if votes[path] >= 3 and 2 * votes[path] > having[path]
+        ]
+        chosen, taken, cut = -max(standings)[2] if standings else page["best"], set(), set()
+        for at, first, end, digest, *_ in page["parts"]:
+            path, _, depth, is_suspect = paths[at]
+            if at == chosen:
+                taken.update(range(first, end))
+            elif depth > paths[chosen][2] and is_left_out(path, is_suspect, digest):
+                cut.update(range(first, end))
+        texts.append("\n".join(page["pieces"][at].strip() for at in sorted(taken - cut)))
+    return texts
+
+
+def test_the_vote_equals_a_plain_one(session):
+    random = Random(1)
+    stock = [prose(random, 8) for _ in range(3)]
+
+    def box(depth: int) -> str:
+        name = random.choice(["", "", "a", "a", "b", "post", "share"])
+        inner = [box(depth - 1) for _ in range(random.randrange(3) if depth else 0)]
+        own = random.choice([prose(random, random.randrange(40)), *stock, MENU])
+        return f"<div class='{name}'><p>{own}{''.join(inner)}</div>"
+
+    def page() -> str:
+        story = f"<h1>{prose(random, 3)}</h1><p>{prose(random, random.randrange(60))}{box(1)}"
+        return f"{box(2)}<section class={random.choice('xxy')}>{story}</section>"
+
+    hosts = {f"h{size}": [page() for _ in range(size)] for size in (1, 2, 3, 4, 5, 6, 30, 300)}
+    rows = [(n, f"http://{host}", html) for host in hosts for n, html in enumerate(hosts[host])]
+    ballots = {host: list(map(read_page, pages)) for host, pages in hosts.items()}
+    expected = [text for pages in ballots.values() for text in plain_vote(pages)]
+    found = extract_main_text(table_of(session, rows, PAGES))
+    texts = {row[:2]: row.text for row in found.collect()}
+    assert [texts[row[:2]] for row in rows] == expected
+    alone = [plain_vote([page])[0] for pages in ballots.values() for page in pages]
+    assert sum(one != other for one, other in zip(alone, expected)) > 50
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     folder, expected = str(data_dir / "sf0.1"), []
     for page_id, url, html in read_table(spark, folder, "pages").collect():
