@@ -1,14 +1,13 @@
 """Near-duplicate embeddings: candidates from lattice hashing, each verified by its cosine.
 
-Equal vectors are merged first. The few members of an ordinary cell are compared directly. Vectors
-that share crowded cells form a crowd, whose links are counted and never listed: those within half
-the threshold's angle of its centre are all linked to each other by the triangle inequality, and
-only the others are compared with the rest of the crowd, tile by tile.
+Equal vectors are merged first, and `lattice_search` finds the candidates. Vectors with very many
+near copies form a crowd, whose links are counted and never listed: those within half the
+threshold's angle of its centre are all linked to each other by the triangle inequality, and only
+the others are compared with the rest of the crowd, tile by tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from math import sqrt
 
@@ -19,25 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import is_finite
-from loadswing.llm.graph import (
-    BUCKET_ROWS,
-    TILE,
-    bucket_mates,
-    connected_components,
-    neighbours_in_groups,
-    spanning_stars,
-    tiles,
-)
-from loadswing.llm.lattice import LatticeIndex
-from loadswing.llm.text import bounds_of, owners, places
+from loadswing.llm.graph import TILE, connected_components, spanning_stars, tiles
+from loadswing.llm.lattice_search import BLOCK_ROWS, LISTED_PAIRS, LatticeSearch, padded_matrix
 from loadswing.operators.joins import lookup, salted_join, union_all
 from loadswing.operators.kernels import each_chunk, map_groups
 from loadswing.sources.files import checkpoint, materialize
 
 # `node` is connected to `other`, and each of its copies has `links` more direct links.
 _FINDINGS = "node long, other long, links long"
-_ENTRIES = "key long, node long, is_home boolean"
-_VECTORS_PER_SLICE = 512
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -45,8 +33,8 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     cosine: float = 0.95,
     recall: float = 0.999,
-    bucket_rows: int = BUCKET_ROWS,
-    block_rows: int = 1024,
+    listed_pairs: int = LISTED_PAIRS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row per input row: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -56,23 +44,19 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite component, is linked with
     nothing; neither are vectors of different lengths. A row without a `vec_id` is kept and has no
-    component. Rows that share a `vec_id` are one vector, the least of their usable ones.
-    `bucket_rows` and `block_rows` only divide the work.
+    component. Rows that share a `vec_id` are one vector, the least of their usable ones. An empty
+    table stays empty. `listed_pairs` and `block_rows` only divide the work.
     """
     if not (0.5 <= cosine <= 1 and 0 < recall < 1):
         raise ValueError("cosine must be from 0.5 to 1, and recall between 0 and 1")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     members, vectors = _merge_equal(rows)
-    index = LatticeIndex.tuned(vectors.count(), cosine, _usual_cosine(vectors), recall)
-    mates = bucket_mates(_index_entries(vectors, index), bucket_rows)
+    found = LatticeSearch(cosine, recall, listed_pairs, block_rows).run(vectors)
 
-    crowded = mates.where("is_crowded").select("node", F.col("leader").alias("other"))
-    crowds = connected_components(crowded).toDF("node", "family")
+    crowds = connected_components(found.ties).toDF("node", "family")
     placed = materialize(vectors.join(crowds, "node", "left"), "vectors")
-    groups = mates.where("NOT is_crowded").join(placed, "node")
-    in_cells = map_groups(groups, ["leader"], partial(_links_in_cells, cosine), _FINDINGS)
     in_crowds = _links_in_crowds(placed.where(F.isnotnull("family")), cosine, block_rows)
-    findings = materialize(in_cells.distinct().union(in_crowds), "links")
+    findings = materialize(_verified(found.pairs, placed, cosine).union(in_crowds), "links")
 
     to_copies = vectors.select("node", (F.col("copies") - 1).alias("links"))
     totals = union_all([findings, to_copies]).groupBy("node").agg(F.sum("links").alias("links"))
@@ -104,46 +88,15 @@ def _merge_equal(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.select("vec_id", "node"), materialize(vectors, "vectors")
 
 
-def _usual_cosine(vectors: DataFrame) -> float:
-    """The mean cosine over all pairs, which is the squared length of the mean unit vector."""
-    means = vectors.select(F.posexplode("unit")).groupBy("pos").agg(F.avg("col").alias("mean"))
-    # Rounded, so that the order of a sum cannot change the index between runs.
-    return round(means.agg(F.sum(F.col("mean") ** 2)).first()[0] or 0.0, 2)
-
-
-def _index_entries(vectors: DataFrame, index: LatticeIndex) -> DataFrame:
-    def entries(nodes: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
-        keys = np.stack([index.cells(units, table) for table in range(index.tables)], axis=1)
-        is_home = np.arange(keys.size) % (1 + index.probes) == 0
-        return pa.record_batch(
-            {"key": keys.ravel(), "node": np.repeat(nodes, keys[0].size), "is_home": is_home}
-        )
-
-    def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _VECTORS_PER_SLICE):
-                part = batch.slice(start, _VECTORS_PER_SLICE)
-                lengths = pc.list_value_length(part["unit"])
-                for length in lengths.unique():
-                    alike = part.filter(pc.equal(lengths, length))
-                    yield entries(alike["node"].to_numpy(), _matrix(alike["unit"])[0])
-
-    return vectors.select("node", "unit").mapInArrow(hash_all, _ENTRIES)
-
-
-def _links_in_cells(cosine: float, table: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Each link both ways, except those within one crowd, which are counted there."""
-    nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-    family = pc.coalesce(table["family"], table["node"]).to_numpy()
-    units, lengths = _matrix(table["unit"])
-
-    def are_linked(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        is_close = np.einsum("ij,ij->i", units[one], units[other]) >= cosine
-        return is_close & (lengths[one] == lengths[other]) & (family[one] != family[other])
-
-    pairs = neighbours_in_groups(bounds, are_linked)
-    one, other = np.concatenate([pairs, pairs[::-1]], axis=1)
-    return pa.table({"node": nodes[one], "other": nodes[other], "links": copies[other]})
+def _verified(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """Each true link both ways, except those within one crowd, which are counted there."""
+    ends = vectors.select("node", F.struct("unit", "copies", "family"))
+    both = pairs.join(ends.toDF("node", "one"), "node").join(ends.toDF("other", "two"), "other")
+    is_apart = F.coalesce(F.col("one.family") != F.col("two.family"), F.lit(True))
+    linked = both.where(is_apart & (_dot("one.unit", "two.unit") >= cosine))
+    return linked.selectExpr("stack(2, node, other, two.copies, other, node, one.copies)").toDF(
+        "node", "other", "links"
+    )
 
 
 def _links_in_crowds(members: DataFrame, cosine: float, block_rows: int) -> DataFrame:
@@ -171,7 +124,7 @@ def _links_in_tiles(cosine: float, table: pa.Table, bounds: np.ndarray) -> pa.Ta
     for first, end in each_chunk(bounds):
         tile = table.slice(first, end - first)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        units, lengths = _matrix(tile["unit"])
+        units, lengths = padded_matrix(tile["unit"])
         low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in TILE[1:])
         is_linked = (units[low] @ units[high].T >= cosine) & (lengths[low, None] == lengths[high])
         if tile["low_block"][0] == tile["high_block"][0]:
@@ -186,15 +139,6 @@ def _links_in_tiles(cosine: float, table: pa.Table, bounds: np.ndarray) -> pa.Ta
     return pa.concat_tables(findings).combine_chunks()
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as rows, filled up with zeros to the longest, and their own lengths."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    bounds = bounds_of(lengths)
-    matrix = np.zeros((len(lengths), lengths.max()))
-    matrix[owners(bounds), places(bounds)] = pc.list_flatten(vectors).to_numpy()
-    return matrix, lengths
-
-
 def _dot(one: Column | str, other: Column | str) -> Column:
     products = F.zip_with(one, other, lambda left, right: left * right)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

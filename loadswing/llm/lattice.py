@@ -7,9 +7,9 @@ neighbouring cells whose walls it is closest to, each one root of the lattice aw
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
-from math import ceil, log, sqrt
+from math import ceil, log, log1p, sqrt
 
 import numpy as np
 
@@ -19,11 +19,11 @@ ROOTS = np.array(
     + [point for point in product((-0.5, 0.5), repeat=8) if sum(point) % 2 == 0]
 )
 
-# The width of a cell, in distances between two vectors at the threshold.
-_CELL_WIDTH = 8
-_STRANGERS_PER_VECTOR = 8
-_BLOCK_CHOICES = range(2, 9)
-_TRIAL_PAIRS = 3000
+# The widths of a cell to choose from, in distances between two vectors at the threshold.
+_CELL_WIDTHS = (8, 11, 16)
+_TRIAL_PAIRS = 4000
+# Trials measure a smaller chance too roughly.
+_LEAST_MEASURED_CHANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -37,31 +37,39 @@ class LatticeIndex:
     seed: int = 0
 
     @classmethod
-    def tuned(cls, vectors: int, cosine: float, usual_cosine: float, recall: float) -> LatticeIndex:
-        """The cheapest index that finds the share `recall` of the pairs just at `cosine`.
+    def tuned(cls, cosine: float, recall: float, far_cosine: float, share: float) -> LatticeIndex:
+        """The index with the fewest tables that finds `recall` of the pairs just at `cosine`.
 
-        It gets as many blocks as keep each vector from meeting more than a few of the others, which
-        lie at about `usual_cosine`. Under Gaussian projections the chance to meet depends on the
-        cosine alone, so it is measured on trial pairs and needs no sample of the data.
+        It gets as many blocks as it takes for a pair at `far_cosine` to have the same home with a
+        chance of at most `share`. Under Gaussian projections such chances depend on the cosine
+        alone, so they are measured on trial pairs and need no sample of the data.
         """
-        width = _CELL_WIDTH * max(sqrt(2 - 2 * cosine), 1e-3)
-        stranger = cls(1, 1, width, probes=0).meeting_chance(usual_cosine)
-        for blocks in _BLOCK_CHOICES:
-            found = min(cls(1, blocks, width).meeting_chance(cosine), recall)
-            index = cls(ceil(log(1 - recall) / log(1 - found)), blocks, width)
-            cells_met = index.tables * (1 + 2 * index.probes)
-            if vectors * cells_met * stranger**blocks <= _STRANGERS_PER_VECTOR:
-                break
-        return index
+
+        def of_width(width: float) -> LatticeIndex:
+            per_block = cls(1, 1, width).sharing_chance(far_cosine)
+            table = cls(1, max(1, ceil(log(share) / log(per_block))), width)
+            found = min(table.meeting_chance(cosine), recall)
+            return replace(table, tables=ceil(log1p(-recall) / log1p(-found)))
+
+        choices = (of_width(width * max(distance(cosine), 1e-3)) for width in _CELL_WIDTHS)
+        return min(choices, key=lambda index: (index.tables, index.blocks))
+
+    @property
+    def rows_per_vector(self) -> int:
+        return self.tables * (1 + self.probes)
+
+    def sharing_chance(self, cosine: float) -> float:
+        """How often two vectors at `cosine` have the same home in one table."""
+        return replace(self, blocks=1, probes=0)._tried(cosine) ** self.blocks
 
     def meeting_chance(self, cosine: float) -> float:
-        """How often, in one table, one of two vectors at `cosine` visits the other's home."""
-        random = np.random.default_rng(self.seed)
-        points = random.uniform(0, 2, (_TRIAL_PAIRS, self.blocks, 8))
-        apart = random.normal(0, sqrt(max(0, 2 - 2 * cosine)) / self.width, points.shape)
-        weights = random.integers(2**63, size=(self.blocks, 8))
-        own, other = self._cells(points, weights), self._cells(points + apart, weights)
-        return float(((own == other[:, :1]) | (other == own[:, :1])).any(axis=1).mean())
+        """How often, in one table, one of two vectors at `cosine` visits the other's home.
+
+        Blocks beyond what trials can measure count as if never probed, which errs on the low side.
+        """
+        per_block = replace(self, blocks=1).sharing_chance(cosine)
+        measured = min(self.blocks, ceil(log(_LEAST_MEASURED_CHANCE) / log(per_block)))
+        return replace(self, blocks=measured)._tried(cosine) * per_block ** (self.blocks - measured)
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """For each unit vector, the keys of its home cell and then of its probes in one table."""
@@ -72,6 +80,15 @@ class LatticeIndex:
         weights = random.integers(2**63, size=(self.blocks, 8))
         return self._cells(points.reshape(-1, self.blocks, 8), weights) + random.integers(2**63)
 
+    def _tried(self, cosine: float) -> float:
+        random = np.random.default_rng(0)
+        points = random.uniform(0, 2, (_TRIAL_PAIRS, self.blocks, 8))
+        apart = random.normal(0, distance(cosine) / self.width, points.shape)
+        weights = random.integers(2**63, size=(self.blocks, 8))
+        own, other = self._cells(points, weights), self._cells(points + apart, weights)
+        met = ((own == other[:, :1]) | (other == own[:, :1])).any(axis=1).sum()
+        return float((met + 0.5) / (_TRIAL_PAIRS + 1))
+
     def _cells(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A cell's key is linear in its doubled coordinates, so a root always moves it alike."""
         home = nearest_points(points)
@@ -85,6 +102,11 @@ class LatticeIndex:
         return np.stack(keys, axis=1)
 
 
+def distance(cosine: float) -> float:
+    """How far apart two unit vectors with this cosine are."""
+    return sqrt(max(0, 2 - 2 * cosine))
+
+
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """Round the last axis to E8, as Conway and Sloane (1982) do.
 

@@ -7,6 +7,9 @@ import pytest
 
 from loadswing.llm.embedding_dedup import near_duplicate_vectors
 from loadswing.llm.lattice import ROOTS, LatticeIndex, nearest_points
+from loadswing.llm.lattice_search import LatticeSearch
+from loadswing.llm.queries import embedding_duplicates
+from loadswing.sources.tables import read_table
 from tests.helpers import table_of
 from tests.llm.corpus import least_reachable, with_clashes
 
@@ -33,15 +36,31 @@ def test_points_are_rounded_to_the_nearest_of_the_lattice():
     assert ((points - nearest) @ ROOTS.T).max() <= 1
 
 
-def test_larger_or_denser_tables_get_finer_cells():
-    sizes = [(10**3, 0.0), (10**6, 0.0), (10**10, 0.0), (10**10, 0.5)]
-    blocks = [LatticeIndex.tuned(vectors, 0.95, usual, 0.99).blocks for vectors, usual in sizes]
-    assert blocks == sorted(set(blocks))
+def test_larger_or_denser_tables_get_cells_as_fine_as_they_ask_for():
+    demands = [(0.0, 1e-3), (0.0, 1e-6), (0.0, 1e-10), (0.5, 1e-10), (0.8, 1e-10)]
+    indexes = [LatticeIndex.tuned(0.95, 0.99, *demand) for demand in demands]
+    assert all(index.sharing_chance(far) <= share for index, (far, share) in zip(indexes, demands))
+    tables = [index.tables for index in indexes]
+    assert tables == sorted(set(tables))
+
+
+def test_vectors_that_share_a_direction_are_hashed_again_and_form_no_crowd(spark):
+    random = np.random.default_rng(4)
+    # Any two have a cosine of about 0.8.
+    dense = turned(random, np.eye(64)[[0] * 10_000], 0.8**0.5)
+    vectors = np.vstack([dense, turned(random, dense[:500], 0.9500001)])
+    rows = table_of(spark, enumerate(vectors.tolist()), "node long, unit array<double>")
+    found = LatticeSearch(0.95, 0.99, block_rows=256).run(rows)
+
+    pairs = set(found.pairs.collect())
+    assert sum((n, n + 10_000) in pairs for n in range(500)) >= 490 and len(pairs) < 600
+    assert found.ties.isEmpty() and len(found.levels) > 1
+    assert sum(level.comparisons for level in found.levels) < len(vectors) ** 2 / 2
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(2)
-    first = units(random.normal(size=(2000, 64)))
+    first = units(random.normal(size=(2000, 384)))
     second = turned(random, first, np.repeat([0.9500001, 0.9499999], 1000)[:, None])
     embeddings = table_of(spark, enumerate(np.vstack([first, 7 * second]).tolist()), EMBEDDINGS)
     dropped = near_duplicate_vectors(embeddings).where("NOT kept").collect()
@@ -50,7 +69,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 
 @pytest.mark.parametrize(
-    "session_name, sizes", [("spark", {}), ("strained", {"bucket_rows": 4, "block_rows": 40})]
+    "session_name, sizes", [("spark", {}), ("strained", {"listed_pairs": 4, "block_rows": 8})]
 )
 def test_links_and_components_equal_those_of_all_pairs(request, session_name, sizes):
     random = np.random.default_rng(3)
@@ -72,6 +91,18 @@ def test_links_and_components_equal_those_of_all_pairs(request, session_name, si
     assert sorted(found.collect()) == expected
 
 
+def test_near_copies_planted_in_the_sample_are_all_that_goes(spark, data_dir, tmp_path):
+    sample = read_table(spark, str(data_dir / "sf0.01"), "embeddings").orderBy("vec_id").collect()
+    vectors = units(np.array([row.embedding for row in sample]))
+    planted = np.vstack([vectors, turned(np.random.default_rng(5), vectors[:50], 0.98)])
+    stored = table_of(spark, enumerate(planted.tolist()), "vec_id long, embedding array<float>")
+    stored.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert sorted(embedding_duplicates(spark, str(tmp_path)).collect()) == [
+        (n, int(first < 50), first, n == first)
+        for n, first in enumerate([*range(len(sample)), *range(50)])
+    ]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2 + [[1.0, 1.0, 0.0]]
     alike = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (21, [1e-200, 1e-200])]
