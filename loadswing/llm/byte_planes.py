@@ -1,7 +1,7 @@
 """Columns of numbers as binary blocks that Spark's codecs shrink well.
 
-A block holds the lowest byte of all its numbers, then the next byte, and so on. Any number of blocks
-is packed or unpacked at once, so small ones cost no more Python than large ones.
+A block holds the lowest byte of all its numbers, then the next byte, and so on. Any number of
+blocks is packed or unpacked at once, so small ones cost no more Python than large ones.
 """
 
 from __future__ import annotations

@@ -27,8 +27,8 @@ from loadswing.llm.text import bounds_of, distinct_keys, hash_together
 COUNTS_PER_KEY = 5
 
 _KEYS_PER_STRETCH = 8
-# Linux allows a process some 65,000 mappings, which all levels of a model have to share.
-_MOST_FILE_BITS = 12
+# One task writes a file, so a file holds at most two to the power of this many shards.
+_MOST_BITS_IN_FILE = 4
 # Every array starts at a multiple of this, so one view of the file serves all arrays of a type.
 _ROW_BYTES = 8 * COUNTS_PER_KEY
 # A file ends with this much per shard: two widths, and where each of its four arrays starts.
@@ -44,8 +44,9 @@ class Layout:
 
     @classmethod
     def of(cls, shard_bits: int) -> Layout:
-        """One task writes a file, so their number grows too, with the square root of the shards."""
-        return cls(shard_bits, min(shard_bits, 3 + shard_bits // 2, _MOST_FILE_BITS))
+        """Files grow with the square root of the corpus at first, and then only their number."""
+        bits_in_file = min(max(0, (shard_bits + 1) // 2 - 3), _MOST_BITS_IN_FILE)
+        return cls(shard_bits, shard_bits - bits_in_file)
 
     @property
     def shards_per_file(self) -> int:

@@ -1,8 +1,10 @@
-"""Counting a corpus into a Kneser-Ney model, with one shuffle per length and nothing pruned.
+"""Counting a corpus into a Kneser-Ney model, with nothing pruned.
 
 Tasks count the n-grams of their texts, and send them in compact blocks to shards by a hash of
 the whole n-gram. So no word or phrase, however common, makes a shard larger than another. Each
-shard's blocks are added up into one sorted hash array.
+shard's blocks are added up into one sorted hash array. Where there are so many shards that blocks
+would dwindle to single n-grams, they first go to coarse ranges of the hash, are merged there, and
+are then sent on. Thus no task's input or number of blocks grows with the corpus.
 
 Kneser-Ney counts a shorter n-gram by its distinct predecessors, and needs the counts of what
 continues it. Both are first taken from its plain count, as if every longer n-gram occurred once.
@@ -15,7 +17,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import asdict
-from itertools import groupby
+from itertools import groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +38,12 @@ from loadswing.llm.hash_arrays import (
 from loadswing.llm.ngram_model import MANIFEST, SLICE_BYTES, Level, NgramModel, tail_type, tokens_of
 from loadswing.llm.shipping import ship
 from loadswing.llm.text import hash_together, readable, slices, windows
-from loadswing.operators.kernels import each_chunk, whole_groups
+from loadswing.operators.kernels import each_chunk, map_groups, whole_groups
 from loadswing.session import setting
 from loadswing.sources.files import make_folder, materialize, scratch_folder, write_note
 
 # A block holds `size` n-grams as columns of token ids, with their counts or their corrections.
+# Until its last shuffle, `shard` names a range of shards.
 _BLOCKS = "shard int, size long, grams binary, numbers binary, corrects boolean"
 # Other rows name the file that ends with a shard, and tally its n-grams by count: 1, 2, 3, 4 and
 # more; then comes the sum of their counts.
@@ -47,6 +51,8 @@ _RESULTS = f"{_BLOCKS}, file string, tally array<long>"
 
 _TEXT_BYTES_PER_SHARD = 6 * 2**20
 _LEAST_SHARD_BITS = 3
+# One shuffle narrows the range of a block's hashes by at most this many bits.
+_MOST_BITS_PER_SHUFFLE = 12
 # Used where there are too few n-grams to estimate discounts.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -89,9 +95,15 @@ def train_ngram_model(
     return model
 
 
+def route_bits(layout: Layout) -> list[int]:
+    """By how many leading bits of their hashes n-grams are grouped, shuffle by shuffle."""
+    shuffles = ceil(layout.shard_bits / _MOST_BITS_PER_SHUFFLE)
+    return [layout.shard_bits * done // shuffles for done in range(1, shuffles + 1)]
+
+
 def _count(texts: DataFrame, model: NgramModel, length: int) -> DataFrame:
     """Blocks with the plain counts of the n-grams of one length; for 0, of the token hashes."""
-    shared, shard_bits = ship(texts.sparkSession, model), model.layout.shard_bits
+    shared, first_bits = ship(texts.sparkSession, model), route_bits(model.layout)[0]
 
     def counted(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, tokens, bounds = tokens_of(batch)
@@ -105,14 +117,35 @@ def _count(texts: DataFrame, model: NgramModel, length: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
-                yield _blocks(*counted(batch["text"][part]), shard_bits)
+                yield _blocks(*counted(batch["text"][part]), first_bits)
 
     return texts.mapInArrow(count, _BLOCKS)
 
 
+def _merged(blocks: DataFrame, width: int, portions: int, next_bits: int) -> DataFrame:
+    """Add up each range's blocks in `portions` of about a shard, and cut the sums more finely."""
+
+    def merge(alike: pa.Table) -> pa.RecordBatch:
+        sizes, corrects = alike["size"].to_numpy(), alike["corrects"][0].as_py()
+        grams = unpack(alike["grams"], sizes, width)
+        numbers = unpack(alike["numbers"], sizes, COUNTS_PER_KEY if corrects else 1)
+        order, starts = _group(hash_together(grams))
+        sums = np.add.reduceat(numbers.take(order, axis=1), starts, axis=1, dtype=np.uint64)
+        return _blocks(grams.take(order[starts], axis=1), sums, next_bits, corrects)
+
+    def merge_all(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        return pa.Table.from_batches(merge(table[first:end]) for first, end in each_chunk(bounds))
+
+    dealt = blocks.withColumn("portion", F.pmod(F.xxhash64("grams", "numbers"), F.lit(portions)))
+    return map_groups(dealt, ["shard", "portion", "corrects"], merge_all, _BLOCKS)
+
+
 def _add_up(blocks: DataFrame, length: int, folder: str, layout: Layout) -> DataFrame:
     """Write a level's files. Return their names and tallies, and the blocks for the next length."""
     schema, per_file = to_arrow_schema(StructType.fromDDL(_RESULTS)), layout.shards_per_file
+    route = route_bits(layout)
+    for bits, next_bits in pairwise(route):
+        blocks = _merged(blocks, max(1, length), 2 ** (layout.shard_bits - bits), next_bits)
 
     def as_result(sent: pa.RecordBatch) -> pa.RecordBatch:
         blank = [pa.nulls(len(sent), kind) for kind in schema.types[sent.num_columns :]]
@@ -127,10 +160,10 @@ def _add_up(blocks: DataFrame, length: int, folder: str, layout: Layout) -> Data
                 ids = writer.add(shard, keys, counts)
                 tally += [*np.bincount(counts[0].clip(1, 5), minlength=6)[1:], counts[0].sum()]
                 if length == 0:
-                    yield as_result(_blocks(ids[None], plain[None], layout.shard_bits))
+                    yield as_result(_blocks(ids[None], plain[None], route[0]))
                 elif length > 1:
                     corrections = _corrections(grams, plain, counts[0])
-                    yield as_result(_blocks(*corrections, layout.shard_bits, corrects=True))
+                    yield as_result(_blocks(*corrections, route[0], corrects=True))
         named = {"shard": shard, "file": writer.name, "tally": tally}
         yield pa.RecordBatch.from_pylist([named], schema)
 
@@ -143,7 +176,7 @@ def _add_up(blocks: DataFrame, length: int, folder: str, layout: Layout) -> Data
         for _, of_file in groupby(shards, lambda table: table["shard"][0].as_py() // per_file):
             yield from write_file(of_file)
 
-    by_file = blocks.repartition(F.expr(f"shard div {per_file}"))
+    by_file = blocks.repartitionById(2**layout.file_bits, F.expr(f"int(shard div {per_file})"))
     return by_file.sortWithinPartitions("shard").mapInArrow(write_files, _RESULTS)
 
 

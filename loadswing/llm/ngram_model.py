@@ -25,6 +25,8 @@ from loadswing.sources.files import read_note
 # Larger slices than usual, so that each holds many keys for every file of the model.
 SLICE_BYTES = 6 * 2**20
 MANIFEST = "model.json"
+# Linux allows a process some 65,000 mappings. Any further files take turns in the last of these.
+MOST_MAPPINGS = 50_000
 
 # The marks around a text have the hashes of a space and a line feed, which are no words.
 START, END = hash_together([np.array([0x20, 0x0A])])
@@ -93,6 +95,8 @@ class NgramModel:
             if not level.files[file]:
                 continue
             if (length, file) not in self._mapped:
+                if len(self._mapped) >= MOST_MAPPINGS:
+                    self._mapped.popitem()
                 self._mapped[length, file] = HashArray(
                     level.folder, level.files[file], self.layout, tail_type(length)
                 )

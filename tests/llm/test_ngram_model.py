@@ -3,18 +3,21 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from contextlib import closing
 from math import log10
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 
-from loadswing.llm import ngram_counts
+from loadswing.llm import ngram_counts, ngram_model
 from loadswing.llm.byte_planes import pack, unpack
 from loadswing.llm.hash_arrays import HashArray, HashArrayWriter, Layout, leading
-from loadswing.llm.ngram_counts import train_ngram_model
-from loadswing.llm.ngram_model import NgramModel, score_texts
+from loadswing.llm.ngram_counts import route_bits, train_ngram_model
+from loadswing.llm.ngram_model import MANIFEST, NgramModel, score_texts
 from loadswing.llm.queries import language_model_scores
+from loadswing.sources.files import read_note, write_note
 from tests.llm.corpus import ODD_TEXTS, documents_of, plan_of, prose, with_clashes, words_of
 
 START, END = " start", " end"
@@ -104,9 +107,27 @@ def test_a_stored_model_scores_alike(spark, tmp_path):
     assert score_texts(documents, NgramModel.load(spark, folder)).collect() == fresh
 
 
-def test_thousands_of_shards_share_few_files_and_score_alike(spark, monkeypatch):
+def test_a_model_on_a_file_system_that_cannot_be_mapped_is_copied_to_the_workers(spark, tmp_path):
+    documents = documents_of(spark, [prose(Random(n), 80) for n in range(5)])
+    fresh = score_texts(documents, train_ngram_model(documents, 2, str(tmp_path))).collect()
+    # Only Hadoop can resolve this mount, as it alone can read a remote store.
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.models.link./kept", tmp_path.as_uri())
+    manifest = read_note(spark, f"{tmp_path}/{MANIFEST}")
+    for level in manifest["levels"]:
+        level["folder"] = f"viewfs://models/kept/{Path(level['folder']).name}"
+    write_note(spark, f"{tmp_path}/{MANIFEST}", manifest)
+
+    model = NgramModel.load(spark, "viewfs://models/kept")
+    assert score_texts(documents, model).collect() == fresh
+    assert Path(SparkFiles.get(Path(model.levels[2].folder).name)).is_dir()
+
+
+def test_thousands_of_shards_are_reached_in_three_steps_and_score_alike(spark, monkeypatch):
     texts = [prose(Random(n), 80) for n in range(20)]
     monkeypatch.setattr(ngram_counts, "_LEAST_SHARD_BITS", 11)
+    monkeypatch.setattr(ngram_counts, "_MOST_BITS_PER_SHUFFLE", 4)
+    monkeypatch.setattr(ngram_model, "MOST_MAPPINGS", 100)
     model = train_ngram_model(documents_of(spark, texts[:15]))
     assert {len(level.files) for level in model.levels} == {256}
     textbook = TextbookModel(texts[:15], 3)
@@ -115,8 +136,11 @@ def test_thousands_of_shards_share_few_files_and_score_alike(spark, monkeypatch)
         assert found == pytest.approx(textbook.scores(row.text), rel=1e-12)
 
 
-def test_no_size_of_corpus_needs_more_than_4096_files_per_level():
-    assert max(Layout.of(shard_bits).file_bits for shard_bits in range(3, 31)) == 12
+def test_neither_a_task_nor_its_number_of_blocks_grows_with_the_corpus():
+    for layout in map(Layout.of, range(3, 31)):
+        route = route_bits(layout)
+        assert layout.shards_per_file <= 16 and route[-1] == layout.shard_bits
+        assert 2 ** np.diff(route, prepend=0).max() <= 4096
 
 
 @pytest.mark.parametrize("tail", [np.uint32, np.uint64])
