@@ -81,6 +81,13 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     return unpack(numbered, rows, [name])
 
 
+def number_in_order(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number a stored table's rows from 0, chunk by chunk. `order` must not tie in a `group`."""
+    chunks = Chunks.of(rows, [group], order)
+    counted = with_running(chunks.spread(rows), chunks, _place=Running.count())
+    return counted.select(*rows.columns, (F.col("_place") - 1).alias(name))
+
+
 def _place_in_full_lanes(rows: DataFrame) -> DataFrame:
     """Number rows chunk by chunk. They are stored with a serial number, which parts equal ones."""
     stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "lanes")

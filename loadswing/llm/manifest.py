@@ -18,10 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import as_column
-from loadswing.llm.frames import attach, unpack, whole_row
-from loadswing.operators.chunks import Chunks
+from loadswing.llm.frames import attach, number_in_order, unpack, whole_row
 from loadswing.operators.joins import lookup
-from loadswing.operators.running import Running, with_running
 from loadswing.sources.files import materialize
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -121,22 +119,17 @@ def _place_leaves(leaves: DataFrame) -> tuple[DataFrame, int, int]:
     stored = materialize(stored, "leaves")
     sources = stored.groupBy("name", "source").agg(F.count("*").alias("size"))
     sources = sources.withColumns({"corpus": F.lit(0), "is_named": F.isnotnull("source")})
-    trees = _numbered(materialize(sources, "sources"), "corpus", ["is_named", "source"])
-    trees = materialize(trees.selectExpr("name", "size", "place AS tree"), "trees")
+    sources = materialize(sources, "sources")
+    trees = number_in_order(sources, "corpus", ["is_named", "source"], "tree")
+    trees = materialize(trees.select("name", "size", "tree"), "trees")
     count, largest = trees.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
 
-    numbered = _numbered(stored, "name", ["doc_id", "hash", "serial"])
+    numbered = number_in_order(stored, "name", ["doc_id", "hash", "serial"], "place")
     placed = lookup(numbered, trees, ["name"], "inner")
     placed = placed.select("tree", "size", "place", "hash", "content")
     return materialize(placed, "places"), count, largest
 
 
-def _numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    chunks = Chunks.of(rows, [group], order)
-    counted = with_running(chunks.spread(rows), chunks, place=Running.count())
-    return counted.withColumn("place", F.col("place") - 1)
-
-
 def _subtrees(leaves: DataFrame, shape: TreeShape) -> DataFrame:
     """One row per partition, with its root's `hash` and its nodes nested in `content`."""
     partition = F.expr(f"place div {shape.partition_leaves}")

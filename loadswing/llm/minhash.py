@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadswing.functions.values import quoted, row_hash
-from loadswing.llm.frames import attach
+from loadswing.functions.values import row_hash
+from loadswing.llm.frames import number_in_order, unpack, whole_row
 from loadswing.llm.graph import (
     BUCKET_ROWS,
     LINKS,
@@ -46,10 +46,55 @@ def near_duplicates(
 
     The component is the least `doc_id` that links lead to, and that document is the one kept. A
     text that is null or has no words is linked with nothing, and so is a row without a `doc_id`,
-    which has no component and is kept. A repeated row gets its result again. Different texts whose
-    first copies share a `doc_id` count as linked. The two sizes only divide the work.
+    which has no component and is kept. A repeated row gets its result again. Different texts under
+    one `doc_id` are different documents. An empty table stays empty. The two sizes only divide the
+    work.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    rows, names = _with_nodes(documents)
+    found = _components(rows.select("node", "_row.text"), rule, bucket_rows, block_shingles)
+    if names is not None:
+        for column in ("node", "component"):
+            named = lookup(found, names.select(F.col("node").alias(column), "id"), [column])
+            found = named.withColumn(column, F.col("id")).select(found.columns)
+    return found.toDF("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
+    """The rows that `near_duplicates` keeps, unchanged; one of those that repeat id and text."""
+    rows, _ = _with_nodes(documents)
+    marked = _components(rows.select("node", "_row.text"), rule, BUCKET_ROWS, BLOCK_SHINGLES)
+    counted = marked.where(F.isnotnull("node")).groupBy("node", "kept").count()
+    affected = checkpoint(counted.where("NOT kept OR count > 1"))
+    kept = lookup(rows, affected.select("node"), ["node"], "anti")
+    if not affected.where("kept").isEmpty():
+        repeated = lookup(rows, affected.where("kept").select("node"), ["node"], "semi")
+        place = F.row_number().over(Window.partitionBy("node").orderBy("content"))
+        firsts = repeated.withColumn("place", place).where("place = 1")
+        kept = kept.unionByName(firsts.drop("place"))
+    return unpack(kept, documents, [])
+
+
+def _with_nodes(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each whole row with its `node`, which is its id as long as no id repeats.
+
+    Otherwise the distinct pairs of id and text are numbered in the order of the ids, and the table
+    of each such `node`'s `id` is returned as well.
+    """
+    doc_id = F.col("doc_id").cast("long").alias("id")
+    content = row_hash(documents.schema).alias("content")
+    rows = documents.select(whole_row(documents), content, doc_id, F.xxhash64("text").alias("text"))
+    named, keys = rows.where(F.isnotnull("id")), ["id", "text"]
+    if named.groupBy("id").count().where("count > 1").isEmpty():
+        return rows.selectExpr("_row", "content", "id AS node"), None
+    pairs = materialize(named.select(*keys).distinct().withColumn("corpus", F.lit(0)), "ids")
+    names = materialize(number_in_order(pairs, "corpus", keys, "node").drop("corpus"), "nodes")
+    return lookup(rows, names, keys).select("_row", "content", "node"), names
+
+
+def _components(
+    texts: DataFrame, rule: Resemblance, bucket_rows: int, block_shingles: int
+) -> DataFrame:
+    """For each `node` and `text`: `n_shingles`, the least node of its `component`, and `kept`."""
     signed = texts.select("node", fingerprint("text", rule).alias("print"))
     prints = materialize(signed.select("node", "print.*"), "fingerprints")
 
@@ -75,29 +120,13 @@ def near_duplicates(
     rows, linked = prints.drop("signature"), linked.drop("signature")
     component = F.coalesce("component", "other", "node")
     return salted_join(rows, linked, ["digest", "check"], counts=distinct).select(
-        F.col("node").alias("doc_id"),
+        "node",
         "n_shingles",
-        component.alias("component_id"),
+        component.alias("component"),
         component.eqNullSafe(F.col("node")).alias("kept"),
     )
 
 
-def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that `near_duplicates` keeps, unchanged. Of rows with one `doc_id`, one stays."""
-    marked = near_duplicates(documents, rule).where(F.isnotnull("doc_id"))
-    counted = marked.groupBy("doc_id").agg(F.max("kept"), F.count("*")).toDF("node", "kept", "rows")
-    affected = checkpoint(counted.where("NOT kept OR rows > 1"))
-    node = F.col("doc_id").cast("long")
-    single = attach(documents, affected.select("node"), "anti", node=node)
-    if affected.where("kept").isEmpty():
-        return single
-    repeated = attach(documents, affected.where("kept").select("node"), "semi", node=node)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(row_hash(documents.schema)))
-    whole_row = F.struct(*map(quoted, documents.columns))
-    numbered = repeated.select(whole_row.alias("row"), place.alias("place"))
-    return single.union(numbered.where("place = 1").select("row.*"))
-
-
 def hamming_links(
     signatures: DataFrame, rule: Resemblance, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -124,7 +125,18 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(documents_of(spark, [])).count() == 0
 
 
-def test_rows_with_one_id_are_thinned_before_they_are_shuffled(spark):
+def test_different_texts_under_one_id_are_different_documents(spark):
+    random = Random(5)
+    one, other = prose(random, 60), prose(random, 60)
+    crowded = [(7, prose(random, 30)) for _ in range(200)]
+    rows = [(1, one), (1, other), (2, other), (None, one), *crowded]
+    documents = table_of(spark, rows, "doc_id long, text string")
+    assert Counter(drop_near_duplicates(documents).collect()) == Counter(rows[:2] + rows[3:])
+    found = Counter(near_duplicates(documents).drop("n_shingles").collect())
+    assert found == {(1, 1, True): 2, (2, 1, False): 1, (None, None, True): 1, (7, 7, True): 200}
+
+
+def test_repeated_rows_are_thinned_before_they_are_shuffled(spark):
     documents = spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
     kept = drop_near_duplicates(documents.selectExpr("doc_id", "concat('word', doc_id) AS text"))
     steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
