@@ -6,7 +6,7 @@ draw, of which only the bucket that holds it is refined. Thresholds are nested:
 takes everything that a smaller one does, so small trial mixes are true subsets of the full one.
 
 The steps are `measure_documents`, `source_sizes`, `share_budgets`, `find_thresholds` and then
-`count_copies` or `take_mix`. Null is a source like any other.
+`count_copies` or `take_mix`. Null is a source like any other, and an empty table has an empty mix.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import quoted
-from loadswing.llm.frames import attach
+from loadswing.llm.frames import attach, number_within
 from loadswing.llm.text import word_count
 from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.ordering import number_readings
@@ -82,7 +82,8 @@ def find_thresholds(measured: DataFrame, targets: DataFrame, buckets: int = 4096
     """Add to each target its whole `passes`, and the `threshold` for one more copy.
 
     Documents are taken whole, so a source misses its target by at most half the document at the
-    threshold. Rows that repeat both id and text share a draw, and count as one such document.
+    threshold. Rows that repeat both id and text share a draw. If that is the threshold itself,
+    `ties` tells how many of them get the further copy.
     """
     if buckets < 2:
         raise ValueError("a histogram needs at least two buckets")
@@ -103,15 +104,17 @@ def find_thresholds(measured: DataFrame, targets: DataFrame, buckets: int = 4096
     while True:
         ranges = checkpoint(_boundary_buckets(inside, buckets))
         settled.append(ranges.where("low = high"))
-        ranges = ranges.where("low < high").drop("size")
+        ranges = ranges.where("low < high").drop("size", "rows")
         if ranges.isEmpty():
             break
         rows = lookup(inside.drop("rest", "low", "high"), ranges, ["key", "budget"], "inner")
         inside = materialize(rows.where("draw BETWEEN low AND high"), "boundary")
 
-    threshold = F.col("low") + (2 * F.col("rest") >= F.col("size")).cast("long")
-    found = union_all(settled).select("key", "budget", threshold.alias("threshold"))
-    return checkpoint(goals.join(found, ["key", "budget"], "left").fillna({"threshold": 0}))
+    taken = union_all(settled).withColumn("taken", F.expr("floor(rest * rows / size + 0.5)"))
+    found = taken.selectExpr(
+        "key", "budget", "low + taken div rows AS threshold", "taken % rows AS ties"
+    )
+    return checkpoint(goals.join(found, ["key", "budget"], "left").fillna(0, ["threshold", "ties"]))
 
 
 def count_copies(measured: DataFrame, thresholds: DataFrame, budget: float) -> DataFrame:
@@ -119,7 +122,10 @@ def count_copies(measured: DataFrame, thresholds: DataFrame, budget: float) -> D
     chosen = thresholds.where(F.col("budget") == budget).drop("source", "budget")
     placed = attach(measured, chosen, key=_source_key())
     copies = F.col("passes") + (F.col("draw") < F.col("threshold")).cast("long")
-    return placed.withColumn("copies", F.zeroifnull(copies)).drop("passes", "threshold")
+    counted = placed.withColumn("copies", F.zeroifnull(copies))
+    if not chosen.where("ties > 0").isEmpty():
+        counted = _with_ties_broken(counted)
+    return counted.drop("passes", "threshold", "ties")
 
 
 def take_mix(documents: DataFrame, thresholds: DataFrame, budget: float) -> DataFrame:
@@ -130,11 +136,23 @@ def take_mix(documents: DataFrame, thresholds: DataFrame, budget: float) -> Data
     return count_copies(drawn, thresholds, budget).select("row", each_copy).select("row.*")
 
 
+def _with_ties_broken(counted: DataFrame) -> DataFrame:
+    """Number each source's rows on its threshold, however many, and take the first once more."""
+    is_tied = F.expr("ties > 0 AND draw = threshold").eqNullSafe(True)
+    tied = counted.where(is_tied).withColumn("_source", _source_key())
+    numbered = number_within(materialize(tied, "ties"), "_source", ["draw"], "_tie")
+    taken = numbered.withColumn("copies", F.expr("copies + int(_tie < ties)"))
+    return counted.where(~is_tied).unionByName(taken.drop("_source", "_tie"))
+
+
 def _boundary_buckets(inside: DataFrame, buckets: int) -> DataFrame:
     """Narrow each range of draws to the bucket in which the `rest` of its target runs out."""
     bucket = F.expr(f"(draw - low) div ((high - low) div {buckets} + 1)")
     histogram = inside.groupBy("key", "budget", "rest", bucket.alias("bucket")).agg(
-        F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high")
+        F.sum("size").alias("size"),
+        F.count("*").alias("rows"),
+        F.min("draw").alias("low"),
+        F.max("draw").alias("high"),
     )
     so_far = F.sum("size").over(Window.partitionBy("key", "budget").orderBy("bucket"))
     reached = histogram.withColumn("rest", F.col("rest") - (so_far - F.col("size")))

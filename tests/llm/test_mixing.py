@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadswing.llm import mixing
 from loadswing.llm.queries import mix_thresholds, source_mix
 from tests.helpers import assert_same_rows, table_of
-from tests.llm.corpus import ODD_TEXTS, documents_of, with_clashes, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, with_clashes, words_of
 
 SOURCES = "source string, source_size long, weight double"
 
@@ -73,6 +73,14 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     assert Counter(row.doc_id for row in rows) == Counter(dict(planned.collect()))
 
 
+def test_repeated_rows_are_parted_to_meet_the_target(spark):
+    row = (7, "five words in each row", None, None, None)
+    documents = table_of(spark, [row] * 1000 + [(8, "two more", None, None, None)], DOCUMENTS)
+    measured = mixing.measure_documents(documents)
+    mixed = mixing.take_mix(documents, mix_thresholds(measured), 1.5)
+    assert abs(sum(len(words_of(row.text)) for row in mixed.collect()) - 1.5 * 5002) <= 2.5
+
+
 def test_every_source_of_the_sample_comes_near_its_target(spark, data_dir):
     mix = source_mix(spark, str(data_dir / "sf0.01"))
     by_source = mix.groupBy("source", "source_size", "target")
