@@ -2,21 +2,23 @@
 
 A rule is a regular expression together with the literal tokens that any match must contain. Each
 rule is filed under the one of them that is rarest among the URLs. A URL's own tokens then fetch a
-few candidates by an equi-join, and only those run their expression.
+few candidates, and only those run their expression. A rule that may match inside a token, such as
+plain `casino`, is filed under its rarest fragment of a few characters instead.
 
 Rules are tables, made by `site_rules` and `pattern_rules` and combined with `union`.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loadswing.llm.frames import attach
+from loadswing.llm.frames import attach, unpack, whole_row
+from loadswing.llm.text import lower_ascii
 from loadswing.operators.joins import lookup
-from loadswing.sources.files import materialize
+from loadswing.sources.files import checkpoint, materialize
 
 # Patterns for what a training corpus seldom wants: gambling, pornography, drug and link spam,
 # advertising, account pages and binaries.
@@ -40,11 +42,16 @@ UNWANTED_PATTERNS = (
     ".apk|",
 )
 
+INLINED_RULES = 64
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _HOST_OR_SUBDOMAIN = r"^(?:[^/?]*\.)?"
 _TOKEN_EDGE = r"(?:(?<![a-z0-9])|(?![a-z0-9]))"
-# Every URL has this token. Rules without a whole literal token are filed under it.
-_ANY_TOKEN = ""
+_BETWEEN_TOKENS = "[^a-z0-9]+"
+# Fragments share the index with whole tokens, and start with this mark there.
+_FRAGMENT = "*"
+_LONGEST_FRAGMENT = 4
+_DECISION = ("rule", "rule_kind", "verdict")
 
 
 def site_rules(sites: DataFrame) -> DataFrame:
@@ -53,9 +60,9 @@ def site_rules(sites: DataFrame) -> DataFrame:
     One fits its host and all subdomains, if the URL's path starts with its own. Paths are compared
     with their case. A null path is empty, and a row without a host is ignored.
     """
-    host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     regex = F.concat(F.lit(_HOST_OR_SUBDOMAIN), _escaped(host), F.lit("(?![^/?])"), _escaped(path))
-    literal = F.concat(host, F.lit("/"), path, F.lit("*"))
+    literal = F.concat(host, F.lit("^"), path, F.lit("*"))
     return _rules(sites.where(host != ""), F.concat(host, path), regex, literal, "site")
 
 
@@ -66,7 +73,7 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     any text and `^` for the edge of a run of letters and digits. A leading `||` ties it to the
     start of a label of the host, and a closing `|` to the end.
     """
-    pattern = _lower(F.col("pattern"))
+    pattern = lower_ascii(F.col("pattern"))
     body = _escaped(F.regexp_replace(pattern, r"^\|\||\|\z", ""))
     for sign, meaning in ((r"\*", ".*"), (r"\^", _TOKEN_EDGE)):
         body = F.replace(body, F.lit(sign), F.lit(meaning))
@@ -80,35 +87,40 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     return _rules(patterns.where(pattern != ""), F.col("pattern"), regex, literal, "pattern")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    otherwise: str = "allow",
+    inlined_rules: int = INLINED_RULES,
+) -> DataFrame:
     """Add the `host` and `path` of `url`, the deciding `rule`, its `rule_kind` and the `verdict`.
 
     Among the rules of one kind that fit, the longest wins, and then `block` over `allow`. If none
     fits, `rule` is null and the verdict is `otherwise`. A URL that is null or lacks `://` has an
-    empty host and path. Repeated rows stay, and each distinct address is judged once.
+    empty host and path. Repeated rows stay, and an empty table stays empty.
+
+    An index of up to `inlined_rules` rules becomes part of the plan, and every page is judged where
+    it lies. With more, each distinct address is judged once by a join. The results are the same.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, query = (F.regexp_extract(url, _PARTS, part) for part in (1, 2, 3))
-    address = F.concat(_lower(host), path, query)
-    addresses = materialize(pages.select(address.alias("address")).distinct(), "addresses")
-    own_tokens = F.split(_lower(F.col("address")), "[^a-z0-9]+")
-    tokens = addresses.withColumn(
-        "token", F.explode(F.array_union(own_tokens, F.array(F.lit(_ANY_TOKEN))))
-    )
-
-    index = materialize(index_rules(rules, tokens), "rule-index")
-    fitting = lookup(tokens, index, ["token"], "inner").where(F.regexp_like("address", "regex"))
-    ranked = F.struct(
-        (F.col("rule_kind") == "site").alias("is_site"),
-        F.length("rule").alias("length"),
-        (F.col("verdict") == "block").alias("blocks"),
-        *("rule", "rule_kind", "verdict"),
-    )
-    best = fitting.groupBy("address").agg(F.max(ranked).alias("best"))
-    decided = best.select("address", "best.rule", "best.rule_kind", "best.verdict")
-
-    parted = pages.withColumns({"host": _lower(host), "path": path})
-    judged = attach(parted, materialize(decided, "verdicts"), address=address)
+    address = F.concat(lower_ascii(host), path, query)
+    parted = pages.withColumns({"host": lower_ascii(host), "path": path})
+    addresses = pages.select(address.alias("address"))
+
+    rules = checkpoint(rules)
+    fragments = F.filter("tokens", lambda token: token.startswith(_FRAGMENT))
+    count, sizes = rules.agg(F.count("*"), F.collect_set(F.length(F.get(fragments, 0)) - 1)).first()
+    if count <= inlined_rules:
+        index = index_rules(rules, _with_tokens(addresses, sizes))
+        judged = _judged_in_place(parted, address, index.orderBy(_rank().desc()).collect())
+    else:
+        tokens = _with_tokens(materialize(addresses.distinct(), "addresses"), sizes)
+        index = materialize(index_rules(rules, tokens), "rule-index")
+        fitting = lookup(tokens, index, ["token"], "inner").where(F.regexp_like("address", "regex"))
+        best = fitting.groupBy("address").agg(F.max(_rank()).alias("best"))
+        decided = best.select("address", *(f"best.{name}" for name in _DECISION))
+        judged = attach(parted, materialize(decided, "verdicts"), address=address)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
 
 
@@ -118,24 +130,73 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     wanted = lookup(url_tokens, choices.select("token").distinct(), ["token"], "semi")
     counts = materialize(wanted.groupBy("token").count(), "token-counts")
     rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
-    by_rule = lookup(choices, counts, ["token"]).groupBy("rule", "rule_kind", "verdict", "regex")
+    by_rule = lookup(choices, counts, ["token"]).groupBy(*_DECISION, "regex")
     return by_rule.agg(F.min(rarity)["token"].alias("token"))
 
 
+def _with_tokens(addresses: DataFrame, fragment_sizes: Sequence[int]) -> DataFrame:
+    """One row for each distinct `token` of an address, and each fragment of the sizes in use."""
+    lowered = lower_ascii("address")
+    overlapping = (F.lit(f"(?s)(?=(.{{{size}}}))") for size in fragment_sizes)
+    fragments = (_as_fragments(F.regexp_extract_all(lowered, one, 1)) for one in overlapping)
+    tokens = F.array_distinct(F.concat(F.split(lowered, _BETWEEN_TOKENS), *fragments))
+    return addresses.withColumn("token", F.explode(tokens))
+
+
+def _judged_in_place(pages: DataFrame, address: Column, index: Sequence[Row]) -> DataFrame:
+    """The first rule of `index` decides whose token is there, and whose expression then matches."""
+
+    def decision(rule: Row) -> Column:
+        if rule.token.startswith(_FRAGMENT):
+            is_candidate = F.col("lowered").contains(rule.token[1:])
+        else:
+            is_candidate = F.array_contains("tokens", rule.token)
+        fields = F.struct(*(F.lit(rule[name]).alias(name) for name in _DECISION))
+        return F.when(is_candidate & F.col("address").rlike(rule.regex), fields)
+
+    undecided = F.struct(*(F.lit(None).cast("string").alias(name) for name in _DECISION))
+    judged = (
+        pages.select(whole_row(pages), address.alias("address"))
+        .withColumn("lowered", lower_ascii("address"))
+        .withColumn("tokens", F.split("lowered", _BETWEEN_TOKENS))
+        .withColumn("best", F.coalesce(*map(decision, index), undecided))
+    )
+    return unpack(judged.select("_row", "best.*"), pages, _DECISION)
+
+
+def _rank() -> Column:
+    return F.struct(
+        (F.col("rule_kind") == "site").alias("is_site"),
+        F.length("rule").alias("length"),
+        (F.col("verdict") == "block").alias("blocks"),
+        *_DECISION,
+    )
+
+
 def _rules(rows: DataFrame, name: Column, regex: Column, literal: Column, kind: str) -> DataFrame:
-    """In `literal`, a run of letters that touches a `*` may be part of a longer URL token."""
-    whole = F.regexp_extract_all(_lower(literal), F.lit("(?<![a-z0-9*])[a-z0-9]++(?![*])"), 0)
+    """In `literal`, a run of letters that touches a `*` may be part of a longer URL token.
+
+    A rule without a whole token offers the longest fragments of its literal text. One without any
+    such text, like `*`, offers the empty fragment, which every URL has.
+    """
+    literal = lower_ascii(literal)
+    whole = F.regexp_extract_all(literal, F.lit("(?<![a-z0-9*])[a-z0-9]++(?![*])"), 0)
+    fragments = (
+        _as_fragments(F.regexp_extract_all(literal, F.lit(f"(?=([^*^|]{{{size}}}))"), 1))
+        for size in reversed(range(_LONGEST_FRAGMENT + 1))
+    )
+    tokens = F.coalesce(*(F.when(F.size(some) > 0, some) for some in (whole, *fragments)))
     return rows.where(F.isnotnull("verdict")).select(
         name.alias("rule"),
         F.lit(kind).alias("rule_kind"),
         "verdict",
         regex.alias("regex"),
-        F.when(F.size(whole) > 0, whole).otherwise(F.array(F.lit(_ANY_TOKEN))).alias("tokens"),
+        F.array_distinct(tokens).alias("tokens"),
     )
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def _as_fragments(texts: Column) -> Column:
+    return F.transform(texts, lambda text: F.concat(F.lit(_FRAGMENT), text))
 
 
 def _escaped(text: Column) -> Column:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import re
 from random import Random
 
+import pytest
+
 from loadswing.llm.queries import url_verdicts
 from loadswing.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
 from tests.helpers import table_of
@@ -30,6 +32,7 @@ CASES = {
     "http://m.Casino-win.com/": ("m.casino-win.com", "/", None, "block", "^casino^"),
     "http://a.com/alphabets#casino": ("a.com", "/alphabets", None, "allow", None),
     "http://a.com/setup.EXE": ("a.com", "/setup.EXE", None, "block", ".exe|"),
+    f"http://a.com/{'a/' * 50_000}xxx": ("a.com", f"/{'a/' * 50_000}xxx", None, "block", "^xxx^"),
 }
 
 
@@ -37,7 +40,7 @@ def test_worked_cases(spark, tmp_path):
     table_of(spark, enumerate(CASES), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     verdicts = url_verdicts(spark, str(tmp_path))
     assert [row[1:] for row in verdicts.orderBy("page_id").collect()] == list(CASES.values())
-    assert not re.search("Python|Cartesian|NestedLoop", plan_of(verdicts))
+    assert not re.search("Python|Join|Cartesian|Exchange", plan_of(verdicts))
 
 
 def fits_pattern(pattern: str, host: str, rest: str) -> bool:
@@ -49,8 +52,9 @@ def fits_pattern(pattern: str, host: str, rest: str) -> bool:
     return any(regex.match(address, start) for start in starts)
 
 
-def test_the_index_finds_what_trying_every_rule_finds(session):
-    random = Random(1)
+@pytest.mark.parametrize("session_name, inlined", [("spark", 100), ("spark", 0), ("strained", 0)])
+def test_the_index_finds_what_trying_every_rule_finds(request, session_name, inlined):
+    random, session = Random(1), request.getfixturevalue(session_name)
 
     def drawn(parts: str, most: int) -> str:
         return "".join(random.choices(parts.split(), k=random.randint(1, most)))
@@ -70,7 +74,8 @@ def test_the_index_finds_what_trying_every_rule_finds(session):
         pattern_rules(table_of(session, [*patterns, (None, "block"), ("", "block")], PATTERNS))
     )
     rows = [(n, f"x://{host}{rest}") for n, (host, rest) in enumerate(urls)]
-    judged = judge_urls(with_clashes(table_of(session, rows * 2, PAGES)), rules).collect()
+    pages = with_clashes(table_of(session, rows * 2, PAGES))
+    judged = judge_urls(pages, rules, inlined_rules=inlined).collect()
     assert len(judged) == 1200 and {row.rule_kind for row in judged} == {"site", "pattern", None}
 
     for row in judged:
@@ -84,13 +89,12 @@ def test_the_index_finds_what_trying_every_rule_finds(session):
         assert (row.rule, row.verdict, row.token) == (*best, "extra")
 
 
-def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = pattern_rules(
-        table_of(spark, [("||shop.com/rare", "block"), ("part", "block")], PATTERNS)
-    )
-    tokens = table_of(spark, [("com",), ("com",), ("shop",)], "token string")
+def test_a_rule_is_filed_under_its_rarest_whole_token_or_else_fragment(spark):
+    expected = {"||shop.com/rare": "shop", "casino": "*asin", "a*.b": "*.b", "*": "*"}
+    rules = pattern_rules(table_of(spark, [(pattern, "block") for pattern in expected], PATTERNS))
+    tokens = table_of(spark, zip(["com", "com", "shop", "*casi", "*sino"]), "token string")
     filed = dict(index_rules(rules, tokens).select("rule", "token").collect())
-    assert filed == {"||shop.com/rare": "shop", "part": ""}
+    assert filed == expected
 
 
 def test_empty_tables(spark):
