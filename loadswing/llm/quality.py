@@ -98,7 +98,7 @@ def quality_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     """One row per input row: `doc_id`, the `MEASUREMENTS` of `text`, and the bits of `failures`.
 
     A null or empty text measures 0 throughout, and so has too few words. A repeated row is measured
-    again. Nothing is shuffled.
+    again, and an empty table has an empty ledger. Nothing is shuffled.
     """
     measured = documents.select("doc_id", _measurements().alias("measured"))
     failures = _failure_bits(F.col("measured"), rules)

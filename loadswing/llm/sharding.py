@@ -48,13 +48,13 @@ def shard_of(key: Column | str, shards: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add `shard`, and `slot`: the row's place there, gapless from 0 and shuffled by `doc_id`.
+    """Add `shard`, and `slot`: the row's place there, gapless from 0.
 
-    Rows with equal keys, null included, share a shard. Every row gets a slot of its own, repeated
-    ones too. An empty table stays empty.
+    Rows with equal keys, null included, share a shard. Slots are shuffled by `doc_id`, or without
+    one by the key. Every row gets its own, repeated ones too. An empty table stays empty.
     """
     placed = rows.withColumn("shard", shard_of(key, shards))
-    return number_within(placed, "shard", ["doc_id"], "slot")
+    return number_within(placed, "shard", ["doc_id" if "doc_id" in rows.columns else key], "slot")
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown_to: int, key: str = "doc_id") -> DataFrame:

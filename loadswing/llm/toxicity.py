@@ -35,7 +35,7 @@ def train_toxicity(
 
     Each class gives at most half of `sample_bytes` of whole texts, chosen by a hash, and is then
     weighted back to its true share. A text counts once per class however often it is repeated, and
-    a document with both labels is toxic. Without toxic examples, the model scores everything 0.
+    a document with both labels is toxic. Unless both classes have examples, everything scores 0.
     """
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic"))

@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from loadswing.llm import quality
+from loadswing.llm.queries import quality_verdicts
+from loadswing.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents_of, plan_of, prose, with_clashes, words_of
 
 CLEAN = prose(Random(1), 200)
@@ -50,6 +52,17 @@ def test_measurements_equal_a_plain_count(spark):
     assert {row[0]: row[1:-1] for row in ledger.collect()} == dict(enumerate(map(by_hand, texts)))
 
 
+def test_the_verdicts_on_the_sample_follow_the_base_rules(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    verdicts = quality_verdicts(spark, folder).collect()
+    assert sorted(row.doc_id for row in verdicts) == sorted(texts)
+    for row in verdicts:
+        assert row[1:6] == by_hand(texts[row.doc_id])[:5]
+        assert row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words)
+    assert {(row.base_failed, row.kept) for row in verdicts} == {(0, 1), (0, 0), (1, 0)}
+
+
 def test_each_fault_sets_its_bit_and_clean_text_none(spark):
     ledger = quality.quality_ledger(documents_of(spark, [*SPOILT.values(), CLEAN]))
     *spoilt, clean = quality.apply_policy(ledger).orderBy("doc_id").collect()

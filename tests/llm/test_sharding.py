@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadswing.llm.queries import document_shards
 from loadswing.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.helpers import table_of
-from tests.llm.corpus import documents_of, plan_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents_of, plan_of, with_clashes
 
 
 def published_jump_hash(key: int, shards: int) -> int:
@@ -49,6 +49,12 @@ def test_slots_are_gapless_with_a_hot_key_nulls_and_repeated_rows(session):
     assert sum(map(len, slots.values())) == 1803 and set(map(len, shards.values())) == {1}
 
 
+def test_any_column_of_any_length_can_be_the_key(spark):
+    placed = assign_shards(table_of(spark, zip(ODD_TEXTS), "url string"), 3, key="url").collect()
+    assert {row.url for row in placed} == set(ODD_TEXTS)
+    assert len({(row.shard, row.slot) for row in placed}) == len(ODD_TEXTS)
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     placed = assign_shards(spark.range(200).toDF("doc_id"), 3)
     write_shards(placed, str(tmp_path / "shards"), rows_per_file=30)

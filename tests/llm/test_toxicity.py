@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import re
+from functools import cache
+from math import exp
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from loadswing.llm.noisy_or import NoisyOr, Sentences
 from loadswing.llm.queries import toxicity_scores
 from loadswing.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from loadswing.sources.tables import read_table
@@ -42,6 +47,33 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert row.score == pytest.approx(1 - (1 - first) * (1 - second))
 
 
+def plain_score(text: str | None, model: NoisyOr) -> float:
+    """One minus the product of each sentence's chance to be harmless, word by word."""
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    @cache
+    def weight_of(word: str) -> float:
+        (features,) = Sentences.of(pa.array([word])).features.tolist()
+        return sum(weights.get(feature, 0) for feature in features)
+
+    harmless = 1.0
+    for sentence in re.split(r"\n|(?<=[.!?])[ \t-\r]", (text or "").lower()):
+        evidence = sum(map(weight_of, re.findall(r"[^\W_]+", sentence)))
+        harmless *= (1 + exp(-3)) / (1 + exp(evidence - 3))
+    return 1 - harmless
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    random = Random(3)
+    parts = [*INSULTS, "Grumpf", "BLARGS", "ta", "né", "7", " ", " ", ". ", "!", "?\t", "\n", "-"]
+    texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=n)) for n in range(80))]
+    # With the fitted weights nearly every such text would score 1, and hide any error.
+    mild = NoisyOr(model.features, model.weights / 8)
+    scores = [row.score for row in score_toxicity(documents_of(spark, texts), mild).collect()]
+    assert scores == pytest.approx([plain_score(text, mild) for text in texts])
+    assert sum(0.05 < score < 0.95 for score in scores) > 40
+
+
 def test_length_neither_condemns_a_text_nor_hides_its_last_sentence(spark, model):
     long = prose(Random(2), 200_000)
     documents = with_clashes(documents_of(spark, [f"{long} snork", long, *ODD_TEXTS]))
