@@ -6,17 +6,20 @@ for the two unpacked ones that fill the widened gap most tightly.
 Pieces of one length are interchangeable, so that rule needs only the number of pieces of each
 length, and one way to fill a sequence can be repeated until a length runs short. The whole corpus
 is thus packed as by one sequential run, from a histogram that is no longer than a sequence. Spark
-then numbers the pieces of each length, and each number finds its seat in the plan.
+then numbers the pieces of each length, and each number finds its seat in the plan. Seats and
+sequences are both scattered, so that neither the copies of a document nor the sequences that are
+filled alike follow one another.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadswing.functions.values import quoted, row_hash
@@ -28,7 +31,11 @@ from loadswing.operators.joins import lookup
 from loadswing.sources.files import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SEATS = ("length", "first_number", "numbers", "per_sequence", "first_sequence", "first_offset")
+_SEATS = (
+    "length pieces stride first_number numbers per_sequence first_sequence first_offset".split()
+)
+# Strides as shares of a range. Irrational ones spread neighbours most evenly.
+_SEAT_STRIDE, _SEQUENCE_STRIDE = (5**0.5 - 1) / 2, 2**0.5 - 1
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -71,13 +78,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"every length must be from 1 to {capacity}")
 
-    seats = pieces.sparkSession.createDataFrame(_seats(histogram, capacity))
+    seats, sequences = _seats(histogram, capacity)
     numbered = number_within(stored, "length", ["identity"], "number")
-    seated = lookup(numbered, seats, ["length"], "inner")
-    seated = seated.withColumn("seat", F.expr("number - first_number"))
-    placed = seated.where("seat >= 0 AND seat < numbers").select(
+    seated = lookup(numbered, pieces.sparkSession.createDataFrame(seats), ["length"], "inner")
+    seat = _scattered(F.col("number"), F.col("stride"), F.col("pieces")) - F.col("first_number")
+    in_plan = F.expr("first_sequence + seat div per_sequence")
+    sequence = _scattered(in_plan, _stride(sequences, _SEQUENCE_STRIDE), sequences)
+    placed = seated.withColumn("seat", seat).where("seat >= 0 AND seat < numbers").select(
         F.col("row")
-        .withField("sequence_id", F.expr("first_sequence + seat div per_sequence"))
+        .withField("sequence_id", sequence)
         .withField("offset", F.expr("first_offset + seat % per_sequence * length"))
         .alias("row")
     )
@@ -100,6 +109,13 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def write_sequences(packed: DataFrame, folder: str) -> DataFrame:
+    """Store `join_sequences` as a new Parquet table whose files ascend by id, and return that."""
+    sequences = join_sequences(packed).sortWithinPartitions("sequence_id")
+    sequences.write.parquet(folder)
+    return packed.sparkSession.read.schema(sequences.schema).parquet(folder)
+
+
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Each way to fill a sequence, as pieces by length, and how many sequences are filled so."""
     stock = np.zeros(capacity + 1, np.int64)
@@ -136,17 +152,28 @@ def _tightest_pair(stock: np.ndarray, to_beat: int, room: int) -> tuple[int, int
     return int(lengths[longer[best]]), int(lengths[best])
 
 
-def _seats(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """For each filling and length in it: which such pieces it takes, and where they sit."""
+def _seats(histogram: Mapping[int, int], capacity: int) -> tuple[pa.Table, int]:
+    """For each filling and length in it, which pieces it takes and where; and the sequences."""
     rows, seated, sequence = [], Counter(), 0
     for filling, repeats in best_two_fit(histogram, capacity):
         offset = 0
         for length, count in filling.items():
-            rows.append((length, seated[length], count * repeats, count, sequence, offset))
+            of_length = (length, histogram[length], _stride(histogram[length], _SEAT_STRIDE))
+            rows.append((*of_length, seated[length], count * repeats, count, sequence, offset))
             seated[length] += count * repeats
             offset += count * length
         sequence += repeats
-    return pa.table(dict(zip(_SEATS, np.array(rows, np.int64).reshape(-1, len(_SEATS)).T)))
+    columns = np.array(rows, np.int64).reshape(-1, len(_SEATS)).T
+    return pa.table(dict(zip(_SEATS, columns))), sequence
+
+
+def _stride(size: int, share: float) -> int:
+    """A step of about that share which visits all of `size` places before it returns to one."""
+    return next(step for step in range(round(share * size), size + 2) if gcd(step, size) == 1)
+
+
+def _scattered(number: Column, stride: Column | int, size: Column | int) -> Column:
+    return (number.cast("decimal(19)") * stride % size).cast("long")
 
 
 def _cut(doc_ids: pa.Array, ids: list[np.ndarray], capacity: int) -> pa.RecordBatch:

@@ -202,13 +202,18 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `documents`, with a checksum in place of each piece's ids.
+    """Pack `documents`, with just a checksum in place of each piece's ids."""
+    return pack_pieces(training_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Cut `documents` for sequences of the standard length, and add each piece's `ids_crc32`.
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def mix_thresholds(measured: DataFrame) -> DataFrame:

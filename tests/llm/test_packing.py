@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadswing.llm.packing import best_two_fit, cut_pieces, join_sequences, pack_pieces
@@ -113,6 +114,14 @@ def test_the_layout_does_not_depend_on_partitioning(spark):
     assert next(layouts) == next(layouts)
 
 
+def test_copies_are_neighbours_hardly_more_often_than_by_chance(spark):
+    pieces = spark.range(4000).selectExpr("id AS doc_id", "1 + pmod(hash(id), 64) AS length")
+    packed = pack_pieces(pieces.union(pieces), 64)
+    gaps = packed.groupBy("doc_id").agg((F.max("sequence_id") - F.min("sequence_id")).alias("gap"))
+    # Among some 4,000 sequences, chance makes neighbours of three pairs.
+    assert gaps.where("gap <= 1").count() <= 12
+
+
 def test_the_sample_corpus_packs_with_hardly_a_gap(spark, data_dir, ids_of):
     folder = str(data_dir / "sf0.01")
     documents = read_table(spark, folder, "documents").collect()
