@@ -1,47 +1,65 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but
-the last return whole rows of `documents`.
+the last return whole rows of `documents`, and all leave an empty table empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadswing.llm.minhash import drop_near_duplicates
 from loadswing.llm.mixing import measure_documents, take_mix
+from loadswing.llm.packing import pack_pieces, write_sequences
 from loadswing.llm.quality import STANDARD, drop_low_quality
-from loadswing.llm.queries import MIX_BUDGET, mix_thresholds, sequence_layout
+from loadswing.llm.queries import MIX_BUDGET, SEQUENCE_TOKENS, mix_thresholds, training_pieces
 from loadswing.llm.shingles import Resemblance
 from loadswing.llm.toxicity import drop_toxic, train_toxicity
-from loadswing.sources.files import materialize
+from loadswing.sources.files import Relay, short_lived_scratch
 from loadswing.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, which includes null and empty texts."""
+    """Drop what the standard quality policy rejects, which includes null and empty texts.
+
+    Only the text counts, so repeated rows share their fate and a null id changes nothing.
+    """
     return drop_low_quality(docs, STANDARD)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled `documents` finds toxic. Null and empty texts stay."""
+    """Drop what a model of the labelled `documents` finds toxic. Null and empty texts stay.
+
+    Only the text is scored, so repeated rows share their fate and a null id changes nothing.
+    """
     examples, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return drop_toxic(docs, train_toxicity(examples, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies. Texts without words all stay."""
+    """Keep one row of each group of near copies, and one of rows that repeat both id and text.
+
+    Texts without words and rows without an id are copies of nothing. Sharing an id links no texts.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A row comes back twice, once or not at all."""
+    """Bring the sources to their weights. A row comes back twice, once or not at all.
+
+    Null is a source like any other, a null text weighs nothing, and repeated rows count each.
+    """
     return take_mix(docs, mix_thresholds(measure_documents(docs)), MIX_BUDGET)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its sequence and offset. A repeated row is packed each time."""
-    return sequence_layout(docs)
+    """One row per piece, with its token `ids`, its sequence and its offset there.
+
+    A null or empty text is the end token alone. A repeated row is packed each time.
+    """
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -54,8 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each is written as Parquet, and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each is written as Parquet, and freed after the next."""
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay(spark)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = relay.store(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Run the pipeline, and store its sequences in the new `folder`, as a trainer reads them."""
+    with short_lived_scratch(spark):
+        return write_sequences(run(spark, sf_dir), folder)
