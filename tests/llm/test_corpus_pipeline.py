@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+import os
 from collections import Counter
 from random import Random
 
+import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from loadswing.sources.files import materialize
+from loadswing.llm.queries import END_ID, TOKENIZER_FILE
+from loadswing.sources.files import materialize, names_in, shared_folder
 from tests.helpers import table_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, mutated, prose, with_clashes
 
@@ -31,8 +37,30 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     assert kept[:3] == [Counter(range(size)) for size in (200, 180, 150)]
     assert set(kept[3]) < set(kept[2]) and set(kept[3].values()) == {1, 2}
 
+    scratch = set(names_in(spark, shared_folder(spark)))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect()
     assert Counter(row.doc_id for row in pieces) == kept[3]
+    added = set(names_in(spark, shared_folder(spark))) - scratch
+    assert [name.split("-")[1] for name in added if "loadswing" in name] == ["best_fit_packing"]
+
+
+def test_stored_sequences_decode_to_the_mix_of_rows_with_repeated_and_null_ids(spark, tmp_path):
+    texts = [prose(Random(n), 120) for n in range(40)]
+    docs = documents_of(spark, texts).withColumn("doc_id", F.expr("nullif(doc_id div 2, 3)"))
+    docs.union(docs.where("doc_id < 9")).write.parquet(str(tmp_path / "documents.parquet"))
+    table_of(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    stored = corpus_pipeline.write_training_data(spark, str(tmp_path), str(tmp_path / "sequences"))
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    decoded = Counter()
+    for row in stored.collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        for doc_id, ids in zip(row.doc_ids, pieces):
+            assert ids[-1] == END_ID
+            decoded[doc_id, tokenizer.decode(ids[:-1].tolist())] += 1
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert decoded == Counter(mixed.select("doc_id", "text").collect())
+    assert {text for _, text in decoded} == set(texts)
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
