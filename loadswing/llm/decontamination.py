@@ -1,8 +1,8 @@
 """Finding benchmark questions and answers in a corpus, with one Aho-Corasick automaton.
 
 Text is normalised to its words: runs of digits, letters and non-ASCII characters, with A to Z in
-lower case. Spark cuts the benchmark into windows of words. The automaton's alphabet is their
-vocabulary, so it needs a node per word and not per character, and it matches whole words only.
+lower case. Spark cuts the benchmark into windows of words. The automaton knows a word by its number
+in their vocabulary, so it stays small however long the words are, and matches whole words only.
 It reads each document once, and its matches are mapped back to places in the original text.
 No document is shuffled.
 """
@@ -36,6 +36,7 @@ from loadswing.llm.text import (
     places,
     readable,
 )
+from loadswing.operators.kernels import each_chunk
 from loadswing.sources.files import Relay, materialize
 
 WINDOW_WORDS = 10
@@ -46,6 +47,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NORMAL_BYTES = bytes(
     byte if byte >= 0x80 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)
 )
+# The automaton tries a node's edges one by one, so a word's number is spelt in a few small digits.
+_DIGITS = 3
 _NODE_BYTES = 80
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FOUND = f"n_words long, spans {_SPANS}, items array<string>"
@@ -146,12 +149,23 @@ class _Scanner:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for number, window in enumerate(self.symbols):
-            automaton.add_word(tuple(window.as_py()), number)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        spelt = self._spelt(self.symbols.values.to_numpy())
+        for number, (first, end) in enumerate(each_chunk(self.symbols.offsets.to_numpy())):
+            automaton.add_word(spelt[_DIGITS * first : _DIGITS * end], number)
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _digits(self) -> np.ndarray:
+        """Each symbol's digits. Every place has its own, so no match can start inside a word."""
+        symbols, place = np.arange(len(self.vocabulary) + 1), np.arange(_DIGITS)
+        base = int(len(symbols) ** (1 / _DIGITS)) + 1
+        return (symbols[:, None] // base**place % base + base * place).astype("<u2")
+
+    def _spelt(self, symbols: np.ndarray) -> str:
+        return self._digits.take(symbols, axis=0).tobytes().decode("utf-16-le")
+
     def scan(self, batch: pa.Array) -> dict[str, object]:
         texts = Texts.of(batch)
         normal = np.frombuffer(texts.data.tobytes().translate(_NORMAL_BYTES), np.uint8)
@@ -167,15 +181,20 @@ class _Scanner:
 
     def _symbols_of(self, normal: np.ndarray, words: Spans) -> np.ndarray:
         buffers = map(pa.py_buffer, (bounds_of(words.ends - words.starts), normal[normal != 0]))
-        spelt = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, *buffers])
-        return pc.index_in(spelt, self.vocabulary).fill_null(-1).to_numpy() + 1
+        listed = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, *buffers])
+        return pc.index_in(listed, self.vocabulary).fill_null(-1).to_numpy() + 1
 
     def _matches(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last word and the window of every occurrence. None reaches across two texts."""
-        parted = tuple(np.insert(symbols, bounds[1:], 0).tolist())
-        found = self._automaton.iter(parted) if len(self.symbols) else ()
+        """The last word and the window of every occurrence.
+
+        One symbol 0 closes each text, and one stands for each run of unknown words.
+        """
+        parted = np.insert(symbols, bounds[1:], 0)
+        read = np.flatnonzero(parted | np.roll(parted, 1))
+        found = self._automaton.iter(self._spelt(parted[read])) if len(self.symbols) else ()
         ends, windows = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-        return np.insert(np.arange(len(symbols)), bounds[1:], 0)[ends], windows
+        at = read[ends // _DIGITS]
+        return at - np.searchsorted(bounds[1:] + np.arange(len(bounds) - 1), at), windows
 
     def _items_met(self, texts: np.ndarray, windows: np.ndarray, count: int) -> pa.Array:
         texts, windows = _distinct_pairs(texts, windows)
@@ -218,7 +237,7 @@ def _hit_spans(texts: Texts, words: Spans, firsts: np.ndarray, lasts: np.ndarray
 
 def _automaton_size(windows: DataFrame) -> int:
     """An upper bound in bytes, since windows that begin alike share their first nodes."""
-    nodes = F.regexp_count("window", F.lit(" ")).cast("long") + 1
+    nodes = _DIGITS * (F.regexp_count("window", F.lit(" ")).cast("long") + 1)
     size = _NODE_BYTES * nodes + F.octet_length(F.concat_ws("", "item", "window"))
     return windows.agg(F.sum(size)).first()[0] or 0
 
