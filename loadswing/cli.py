@@ -25,6 +25,7 @@ from loadswing.jobs.cycle_analysis import (
     observe_exports,
     publish_results,
 )
+from loadswing.jobs.cycle_causes import store_cycle_causes
 from loadswing.jobs.events_table import VERSIONS_TABLE, events_table
 from loadswing.jobs.history import store_lifetime_history
 from loadswing.jobs.refresh import WeeklyRefresh
@@ -138,6 +139,12 @@ def _retire(spark: SparkSession, options: Namespace) -> None:
     retire_events(spark, options.output, options.cutoff)
 
 
+def _explain(spark: SparkSession, options: Namespace) -> None:
+    """Store the cause of every counted drop, and show how many each cause accounts for."""
+    drops = store_cycle_causes(spark, options.tables, options.output)
+    drops.groupBy("cause").count().orderBy(F.desc("count")).show()
+
+
 def _reconcile(spark: SparkSession, options: Namespace) -> None:
     """Store the readings under registered unit names, and show the names that did not match."""
     readings, units = read_readings(spark, options.tables), read_units(spark, options.tables)
@@ -211,7 +218,7 @@ def _parser() -> ArgumentParser:
     for name, default in {"units": 1, "runs": 2, "samples": 120, "seed": 42}.items():
         generate.add_argument(f"--{name}", type=int, default=default)
 
-    for command in (_export, _clean, _reconcile, _refresh):
+    for command in (_export, _clean, _explain, _reconcile, _refresh):
         add(command, "tables", "output")
     add(_history, "exports", "tables", "output")
     add(_retire, "output").add_argument("cutoff", type=datetime.fromisoformat, help="as 2025-03-17")

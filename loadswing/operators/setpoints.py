@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from loadswing.functions.times import SECOND, micros_between
 from loadswing.functions.values import all_present, quoted
-from loadswing.operators.chunks import Chunks
+from loadswing.operators.chunks import Chunks, own_rows
 from loadswing.operators.joins import union_all
 from loadswing.operators.running import Running, with_running
 from loadswing.settings import RUN, Series
+from loadswing.sources.files import materialize
 
 LOAD_STEPS = Series(value="step_kw", tiebreakers=("step_id",))
 KW_PER_MW = 1000
+ON_TARGET_MW = 2.0
+# Loads have a few decimals, which doubles miss by less than this.
+ROUNDING_MW = 1e-9
 
 
 def with_floored_sum(steps: DataFrame, series: Series, name: str) -> DataFrame:
     """Add `name`, a running total of integer steps that stops at zero, and whether it `floored`.
 
+    `changed` tells whether the step moved the total at all.
+
     The recursion level = max(level + step, 0) has a closed form (Lindley, 1952): the plain total
     less its lowest point so far, if that is negative. Both parts carry across chunks. They are
     decimals, because the plain total may leave the 64-bit range where the level does not.
@@ -31,12 +38,13 @@ def with_floored_sum(steps: DataFrame, series: Series, name: str) -> DataFrame:
         *map(quoted, steps.columns),
         F.greatest(asked, F.lit(0)).cast("long").alias(name),
         (asked < 0).alias("floored"),
+        (F.greatest(asked, F.lit(0)) != F.coalesce(earlier, F.lit(0))).alias("changed"),
     )
 
 
 def setpoint_levels(steps: DataFrame) -> DataFrame:
     """Each distinct step of a run with the setpoint that it leaves, `level_kw`."""
-    return with_floored_sum(_distinct_steps(steps), LOAD_STEPS, "level_kw")
+    return with_floored_sum(distinct_steps(steps), LOAD_STEPS, "level_kw")
 
 
 def tracking_errors(clean: DataFrame, steps: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def tracking_errors(clean: DataFrame, steps: DataFrame) -> DataFrame:
     loads = clean.select(*RUN, "local_time", "mwsel")
     levels = setpoint_levels(steps.where(F.isnotnull("local_time")))
     # Cuts depend on positions only, so finding them need not compute the levels.
-    chunks = Chunks.of(union_all([loads, _distinct_steps(steps)]), RUN, order)
+    chunks = Chunks.of(union_all([loads, distinct_steps(steps)]), RUN, order)
     merged = chunks.spread(union_all([loads, levels.select(*RUN, *order, "level_kw")]))
     error = F.abs(F.col("mwsel") - F.col("_setpoint_kw") / KW_PER_MW)
     return (
@@ -64,7 +72,51 @@ def tracking_errors(clean: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_steps(steps: DataFrame) -> DataFrame:
+def response_times(clean: DataFrame, steps: DataFrame, band_mw: float = ON_TARGET_MW) -> DataFrame:
+    """For each timed step that changed a setpoint, how the load answered until the next such order.
+
+    The load has reached the target at its first reading within `band_mw`, and has settled at the
+    first from which it stays there. `overshoot_mw` is how far it went past the target.
+    """
+    levels = setpoint_levels(steps.where(F.isnotnull("local_time"))).where("changed")
+    order = F.struct(
+        "step_id",
+        F.when(F.col("step_kw") > 0, "up").otherwise("down").alias("direction"),
+        (F.col("level_kw") / KW_PER_MW).alias("target_mw"),
+        F.col("local_time").alias("issued"),
+    )
+    orders = levels.select(*RUN, "local_time", F.col("step_id").alias("_id"), order.alias("_new"))
+    merged = union_all([clean.select(*RUN, "local_time", "mwsel"), materialize(orders, "orders")])
+    # A reading has no `_id`, and so follows the orders of its own moment.
+    chunks = Chunks.of(merged, RUN, ("local_time", "_id"), ahead=1)
+    read_at = F.when(F.isnotnull("mwsel"), F.col("local_time"))
+    spread = chunks.spread(merged).withColumn("_next_read", F.lead(read_at).over(chunks.window()))
+    answers = with_running(own_rows(spread), chunks, _order=Running.latest("_new"))
+
+    def seconds_to(time: Column) -> Column:
+        return micros_between("issued", time) / SECOND
+
+    above = F.col("mwsel") - F.col("target_mw")
+    beyond = F.when(F.col("direction") == "up", above).otherwise(-above)
+    is_off = F.abs(above) > band_mw + ROUNDING_MW
+    after_last_off = F.max_by("_next_read", F.when(is_off, read_at))
+    settled = F.when(F.bool_or(is_off), after_last_off).otherwise(F.min(read_at))
+    return (
+        answers.where(F.isnotnull("_order"))
+        .select(*RUN, "local_time", "mwsel", "_next_read", "_order.*")
+        .groupBy("step_id", *RUN, "direction", "target_mw", "issued")
+        .agg(
+            F.count("mwsel").alias("readings"),
+            seconds_to(F.min(F.when(~is_off, read_at))).alias("reach_seconds"),
+            seconds_to(settled).alias("settle_seconds"),
+            F.max(F.when(beyond <= 0, 0.0).otherwise(beyond)).alias("overshoot_mw"),
+        )
+        .drop("issued")
+    )
+
+
+def distinct_steps(steps: DataFrame) -> DataFrame:
+    """The steps that belong to a run, each once."""
     return steps.where(all_present(*RUN)).select(*LOAD_STEPS.columns).distinct()
 
 

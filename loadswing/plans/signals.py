@@ -55,6 +55,12 @@ def setpoint_tracking(spark: SparkSession, sf_dir: str) -> DataFrame:
     return setpoints.tracking_errors(clean(read_readings(spark, sf_dir)), steps)
 
 
+def order_response_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time how the load reached and settled at each setpoint, to find slow or hunting controls."""
+    steps = read_table(spark, sf_dir, "load_steps")
+    return setpoints.response_times(clean(read_readings(spark, sf_dir)), steps)
+
+
 def load_periodicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show at which periods, up to an hour, each unit's swings repeat, as they do when it hunts."""
     return periodicity.load_periodicity(resample_minute_grid(spark, sf_dir))

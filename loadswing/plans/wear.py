@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadswing.operators import duty, rainflow, stops, unit_log
+from loadswing.jobs.cycle_causes import store_cycle_causes
+from loadswing.operators import duty, outages, rainflow, stops, unit_log
 from loadswing.operators.cleaning import clean
 from loadswing.operators.detector import graded_falls
 from loadswing.operators.rule_sets import calibrate_rules
 from loadswing.operators.runs import run_spans
 from loadswing.plans.detection import rule_sweep
+from loadswing.sources.files import scratch_folder
 from loadswing.sources.tables import read_log, read_readings, read_units
 
 
@@ -58,5 +60,16 @@ def trip_log_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stops.audit_trips(ends, read_log(spark, sf_dir))
 
 
+def cycle_cause_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put each counted drop down to a meter, a trip, an order or its site, and store the counts."""
+    return store_cycle_causes(spark, sf_dir, scratch_folder(spark, "causes"))
+
+
+def unit_reliability_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report each unit's service hours, its hours between trips, and its time off load after."""
+    readings, trips = read_readings(spark, sf_dir), unit_log.timed_trips(read_log(spark, sf_dir))
+    return outages.reliability_report(readings, trips, read_units(spark, sf_dir))
+
+
 def _single_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return rainflow.single_cycles(clean(read_readings(spark, folder)))

@@ -28,6 +28,7 @@ TABLES = {
     "load_steps": (
         "step_id bigint, local_time timestamp_ntz, unit string, run_number bigint, step_kw bigint"
     ),
+    "dip_reviews": "review_id bigint, reading_id bigint, verdict string",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, value double",
 }
 HEADER = "Local_time,Unit,RunNumber,MWSEL"
@@ -269,6 +270,68 @@ CASES = {
         ),
         [("A", 1, 3, 2.0, 4.0)],
     ),
+    "order_response_times": (
+        fleet(
+            run("A", [0, 8, 13, 12, 10, 9, 1]),
+            load_steps=[
+                (1, minute(0), "A", 1, -5000),
+                *[(2, minute(0.5), "A", 1, 10_000)] * 2,
+                (3, minute(3), "A", 1, 0),
+                (4, minute(5), "A", 1, 1000),
+                (5, minute(5), "A", 1, -4000),
+                (6, None, "A", 1, 99_000),
+            ],
+        ),
+        [
+            (2, "A", 1, "up", 10.0, 4, 30.0, 150.0, 3.0),
+            (4, "A", 1, "up", 11.0, 0, None, None, None),
+            (5, "A", 1, "down", 7.0, 2, 0.0, None, 6.0),
+        ],
+    ),
+    "cycle_cause_job": (
+        fleet(
+            *(run(name, FULL) for name in "ABCD"),
+            run("E", FULL, at=[0, 1, None, None]),
+            run("F", FULL, at=[0, None, None, None]),
+            plant_units=[unit(name, site=1) for name in "ABCD"],
+            dip_reviews=[(1, 2, "sensor"), (2, 2, "unsure"), (3, 6, "sensor"), (4, 6, "real")],
+            unit_log=[
+                (n, minute(at), name, None, " Trip", None)
+                for n, (name, at) in enumerate(zip("ABCEF", (1, 2, 2 + TICK, 1, 0)))
+            ],
+            load_steps=[
+                (1, minute(1), "C", 1, -50_000),
+                (2, minute(2), "C", 1, 70_000),
+                *[(3, minute(2), "D", 1, -49_999)] * 2,
+            ],
+        ),
+        [
+            (2, "A", 1, 1.0, 100.0, 0.0, "meter"),
+            (6, "B", 1, 1.0, 100.0, 0.0, "trip"),
+            (10, "C", 1, 1.0, 100.0, 50.0, "ordered"),
+            (14, "D", 1, 1.0, 100.0, 49.999, "site"),
+            (18, "E", 1, 1.0, 100.0, 0.0, "trip"),
+            (22, "F", 1, 1.0, 100.0, 0.0, "unexplained"),
+        ],
+    ),
+    "unit_reliability_report": (
+        fleet(
+            run("A", [5, 5, 0, 5, 5], at=[0, 60, 90, 120, 180]),
+            run("A", [5, 5], number=2, at=[150, 240]),
+            run("B", [5, 0], at=[0, 120]),
+            plant_units=[unit(name) for name in "ABCD"],
+            unit_log=[
+                (n, minute(at), name, None, "trip", None)
+                for n, name, at in [(1, "A", 60), (2, "A", 75), *[(3, "B", 60)] * 2, (4, "C", 999)]
+            ],
+        ),
+        [
+            ("A", 2, 2, 3.0, 1.0, False, 1.5, 0.25),
+            ("B", 1, 1, 1.0, 3.0, True, 1.0, 0.75),
+            ("C", 0, 1, 0.0, 0.0, True, 0.0, None),
+            ("D", 0, 0, 0.0, 0.0, False, None, None),
+        ],
+    ),
     "run_profile": (
         fleet(run("A", FULL, at=[0, 10, 12, 22 + TICK]), run("B", [-3])),
         [
