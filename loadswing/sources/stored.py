@@ -104,6 +104,10 @@ class BatchLog(_PartitionedFolder):
         """Add a batch. Adding it again replaces what the first attempt wrote."""
         self._overwrite(rows.withColumn("batch", F.lit(batch_id)), "batch")
 
+    def may_be_crowded(self, next_batch: int) -> bool:
+        """Whether there have been enough batches for `compact` to find anything to do."""
+        return next_batch >= MAX_BATCH_FOLDERS
+
     def compact(
         self,
         partitions: Sequence[str],

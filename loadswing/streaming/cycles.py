@@ -17,6 +17,7 @@ from loadswing.operators.running import Running, so_far, with_running
 from loadswing.operators.summaries import with_start_stop
 from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES, CycleRules
 from loadswing.sources.files import checkpoint
+from loadswing.sources.run_states import RunStates
 from loadswing.sources.stored import BatchLog, RevisableTable, partition_names
 from loadswing.sources.tables import READING_COLUMNS
 from loadswing.streaming.job import StreamJob, unit_bucket
@@ -25,9 +26,7 @@ _RUN_DAY = (*RUN, "day")
 _COUNTED_RUN = f"unit string, run_number bigint, {COUNT_SCHEMA}, readings bigint"
 _LOGGED = f"{READING_COLUMNS}, bucket bigint, day date, batch bigint"
 # A run's home is the first day of its first batch. It never changes, whatever arrives late.
-_RUN_DAY_FIGURES = (
-    f"{_COUNTED_RUN}, last_peak double, day date, home_day date, bucket bigint, batch bigint"
-)
+_DAY_FIGURES = f"day date, home_day date, {COUNT_SCHEMA}, readings bigint, last_peak double"
 _ALERT = (
     "reading_id bigint, unit string, run_number bigint, local_time timestamp_ntz, "
     "max_group double, min_mwsel double, partial_drop double, cycle_type double"
@@ -52,14 +51,14 @@ class LiveDetector:
     its earliest new row, continuing from the stored peak. A run that has lasted for months costs
     no more than its recent days.
 
-    Both tables only grow by what a batch brings, and are compacted as they go. A batch reads the
-    figures of its units' buckets, and of the log only its days, in files that are sorted by bucket.
+    A batch reads the figures of the open runs, and those of finished ones only for a late row. Of
+    the log it reads only its days, in files that are sorted by the bucket of the unit.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: CycleRules) -> None:
         self.rules, self.bucket = rules, unit_bucket(spark, output)
         self.log = BatchLog(spark, f"{output}/readings", _LOGGED, "day", order=("bucket",))
-        self.run_days = BatchLog(spark, f"{output}/run_days", _RUN_DAY_FIGURES, "bucket")
+        self.runs = RunStates(spark, output, f"array<struct<{_DAY_FIGURES}>>")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> Regrading:
         """Take in a batch, and tell what it has changed."""
@@ -67,11 +66,8 @@ class LiveDetector:
         arrived = batch.select(*RAW_READINGS.columns, self.bucket, day.alias("day"))
         new_days = checkpoint(arrived.select(*_RUN_DAY).distinct())
         buckets = partition_names(new_days, self.bucket)
-        self.run_days.compact(buckets, batch_id, _latest_figures)
-        # Leaving out what an earlier attempt at this batch wrote makes a replay plan the same.
-        stored = self.run_days.read(buckets).where(F.col("batch") < batch_id)
-        known = _latest_figures(stored.join(new_days, list(RUN), "semi"))
-        plan = checkpoint(self._plan(known, new_days))
+        recalled = self.runs.recall(new_days.select(*RUN).distinct(), batch_id)
+        plan = checkpoint(self._plan(recalled.select(*RUN, F.inline("state")), new_days))
 
         needed = plan.where("_needed").select(*_RUN_DAY, "home_day", "_regrade", "_peak_before")
         days = partition_names(needed, "day")
@@ -86,11 +82,14 @@ class LiveDetector:
             F.sum("readings").alias("readings"),
             F.max_by("_last_peak", "_last_peak_place").alias("last_peak"),
         )
-        self.run_days.append(counted.select("*", self.bucket), batch_id)
+        figures = counted.unionByName(plan.where("NOT _regrade").select(counted.columns))
+        by_day = F.collect_list(F.struct(figures.drop(*RUN).columns)).alias("state")
+        states = figures.groupBy(*RUN).agg(by_day)
+        states = self.runs.save(states, F.col("state")[0]["home_day"], batch_id)
         return Regrading(
             plan.where("_regrade").select(*_RUN_DAY, "home_day"),
             graded.where(F.isnotnull("cycle_type")),
-            counted.unionByName(plan.where("NOT _regrade").select(counted.columns)),
+            states.select(*RUN, F.inline("state")),
         )
 
     def _plan(self, known: DataFrame, new_days: DataFrame) -> DataFrame:
@@ -191,10 +190,5 @@ class CycleAlertStream(StreamJob):
         return self.alerts.read().drop("day")
 
 
-def _latest_figures(run_days: DataFrame) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*_RUN_DAY).orderBy(F.desc("batch")))
-    return run_days.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
 def _replace_days(stored: DataFrame, run_days: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.join(run_days, list(_RUN_DAY), "anti").unionByName(rows.select(stored.columns))

@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadswing.functions import grading
+from loadswing.functions.times import day_of
 from loadswing.functions.values import all_present, finite_or_null
 from loadswing.operators.duty import units_with
 from loadswing.settings import RUN, STANDARD_RULES
 from loadswing.sources.files import checkpoint
-from loadswing.sources.stored import BatchLog, RevisableTable, partition_names
-from loadswing.sources.tables import READING_COLUMNS
+from loadswing.sources.run_states import RunStates
+from loadswing.sources.stored import RevisableTable, partition_names
 from loadswing.streaming.job import StreamJob, unit_bucket
 
 _STATUS = (
     "unit string, run_number bigint, local_time timestamp_ntz, mwsel double, "
     "zscore_norm bigint, load_share double, reading_id bigint, bucket bigint"
 )
-_FRAME_ROW = f"{READING_COLUMNS}, bucket bigint, batch bigint"
+_FRAME = "array<struct<local_time timestamp_ntz, reading_id bigint, mwsel double>>"
+_FRAME_ROW = ("local_time", "reading_id", "mwsel")
 
 
 class UnitStatusStream(StreamJob):
     """Keeps `unit_status`, one row per unit.
 
     A late row can make any of a unit's runs its latest again, so the last frame of every run is
-    kept in the table `last_frames`. Nothing is held in the executors' memory between batches.
+    kept, but that of a finished run is read only for such a row. Nothing is held in the executors'
+    memory between batches.
     """
 
     def __init__(self, spark: SparkSession, output: str, units: DataFrame) -> None:
         super().__init__(spark, output)
         self.ratings, self.bucket = units_with(units, "rated_mw"), unit_bucket(spark, output)
-        self.frames = BatchLog(spark, f"{output}/last_frames", _FRAME_ROW, "bucket")
+        self.frames = RunStates(spark, output, _FRAME)
         self.board = RevisableTable(spark, f"{output}/unit_status", _STATUS, "bucket")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -39,19 +42,21 @@ class UnitStatusStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         load = finite_or_null("mwsel").alias("mwsel")
-        rows = batch.select("reading_id", "local_time", *RUN, load, self.bucket)
-        arrived = checkpoint(_last_frames(rows))
-        buckets = partition_names(arrived, "bucket")
-        self.frames.compact(buckets, batch_id, _last_frames)
-        self.frames.append(arrived, batch_id)
+        arrived = checkpoint(_last_frames(batch.select(*RUN, "local_time", "reading_id", load)))
+        recalled = self.frames.recall(arrived.select(*RUN).distinct(), batch_id)
+        by_run = arrived.unionByName(recalled.select(*RUN, F.inline("state"))).groupBy(*RUN)
+        newest_first = F.sort_array(F.collect_list(F.struct(*_FRAME_ROW)), asc=False)
+        states = by_run.agg(F.slice(newest_first, 1, STANDARD_RULES.frame_rows).alias("state"))
+        states = self.frames.save(states, day_of(F.col("state")[0]["local_time"]), batch_id)
 
-        frames = _last_frames(self.frames.read(buckets).join(arrived, list(RUN), "semi"))
-        latest = F.max(F.struct("local_time", "reading_id", "mwsel"))
+        frames = states.select(*RUN, self.bucket, F.inline("state"))
+        latest = F.max(F.struct(*_FRAME_ROW))
         score = grading.zscore(latest["mwsel"], F.avg("mwsel"), F.stddev_samp("mwsel"))
         runs = frames.groupBy(*RUN, "bucket").agg(
-            *(latest[name].alias(name) for name in ("local_time", "reading_id", "mwsel")),
+            *(latest[name].alias(name) for name in _FRAME_ROW),
             grading.trend(score, STANDARD_RULES).alias("zscore_norm"),
         )
+        buckets = partition_names(states, self.bucket)
         self.board.revise(buckets, lambda stored: self._latest(stored, runs))
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from loadswing import build_session
 from loadswing.operators.chunks import CHUNK_ROWS_SETTING
@@ -49,6 +49,19 @@ def session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def opened(monkeypatch: pytest.MonkeyPatch) -> set[Path]:
+    """The Parquet folders that Spark has been asked to read since this set was last cleared."""
+    folders, read = set(), DataFrameReader.parquet
+
+    def read_and_tell(reader, *paths):
+        folders.update(Path(path) for path in paths if "_staging" not in path)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_tell)
+    return folders
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample fleets `sf0.001`, `sf0.01` and `sf0.1`."""
