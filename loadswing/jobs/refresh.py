@@ -1,9 +1,11 @@
 """Keep the events and the summary current as weekly batches of readings arrive.
 
 A batch resumes each run that it touches just before its earliest new row, and writes the events
-from there on as a new version. The summary lists up to where each version holds a run's events, so
-revising it switches both tables over at once. It is partitioned by the week in which a run first
-arrived, which never changes.
+from there on as a new version. A run's counts and its last few events are remembered, so extending
+it reads no stored event. Only a late row goes back, to the versions from its own place on.
+
+The summary lists up to where each version holds a run's events, so revising it switches both tables
+over at once. It is partitioned by the week in which a run first arrived, which never changes.
 """
 
 from __future__ import annotations
@@ -13,15 +15,23 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from loadswing.functions.grading import COUNT_SCHEMA, grade_counts, summed_counts
+from loadswing.functions.grading import COUNT_COLUMNS, COUNT_SCHEMA, GRADES
 from loadswing.functions.times import monday_of, plant_time
-from loadswing.functions.values import all_present
+from loadswing.functions.values import all_present, quoted
 from loadswing.jobs.cycle_analysis import SUMMARY_TABLE
 from loadswing.jobs.events_table import VERSIONS_TABLE
 from loadswing.operators.chunks import position
-from loadswing.operators.detector import DERIVED_SCHEMA, LOOK_AHEAD, detect_cycles, history_of
+from loadswing.operators.detector import (
+    DERIVED_COLUMNS,
+    DERIVED_SCHEMA,
+    LOOK_AHEAD,
+    MOMENTS,
+    MOMENTS_SCHEMA,
+    detect_cycles,
+    history_at,
+)
 from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.summaries import with_start_stop
 from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES
@@ -33,16 +43,28 @@ from loadswing.sources.files import (
     short_lived_scratch,
     write_note,
 )
+from loadswing.sources.run_states import RunStates
 from loadswing.sources.stored import RevisableTable, partition_names, replace_table
 
+# Resuming takes the rows that a new one can change, and the frame of the first of those.
+_TAIL_ROWS = LOOK_AHEAD + STANDARD_RULES.frame_rows - 1
+
 _HOME = "first_batch"
 _VERSION = "event_version"
 _PARTS = "event_parts"
 _POSITION = "struct<missing_0 boolean, value_0 timestamp_ntz, missing_1 boolean, value_1 bigint>"
+# A part ends before `until`. Past its row `warm`, a run can be resumed from that part alone.
+_PARTS_SCHEMA = f"{_PARTS} array<struct<{_VERSION} string, until {_POSITION}, warm {_POSITION}>>"
+_TALLIES = (*COUNT_COLUMNS, "readings")
 _SUMMARY_SCHEMA = (
     f"unit string, run_number bigint, {COUNT_SCHEMA}, readings bigint, batches bigint, "
-    f"last_batch date, {_PARTS} array<struct<{_VERSION} string, until {_POSITION}>>, {_HOME} date"
+    f"last_batch date, {_PARTS_SCHEMA}, {_HOME} date"
+)
+_STATE_SCHEMA = (
+    f"{COUNT_SCHEMA}, readings bigint, weeks array<date>, {_PARTS_SCHEMA}, {_HOME} date, "
+    f"last_place {_POSITION}"
 )
+_REMEMBERED = f"cycle_type double, cycle_group bigint, max_group double, {MOMENTS_SCHEMA}"
 
 
 class WeeklyRefresh:
@@ -50,14 +72,18 @@ class WeeklyRefresh:
 
     def __init__(self, spark: SparkSession, output: str, schema: StructType) -> None:
         self.spark, self.output = spark, output
-        added = StructType.fromDDL(f"{DERIVED_SCHEMA}, {_VERSION} string")
+        added = StructType.fromDDL(f"{DERIVED_SCHEMA}, {MOMENTS_SCHEMA}, {_VERSION} string")
         self.versions = RevisableTable(
             spark, f"{output}/{VERSIONS_TABLE}", StructType([*schema, *added]), _VERSION
         )
         self.summary = RevisableTable(spark, f"{output}/{SUMMARY_TABLE}", _SUMMARY_SCHEMA, _HOME)
         self.summary.check_layout()
+        tail = StructType([*schema, *StructType.fromDDL(_REMEMBERED)]).toNullable()
+        state = StructType.fromDDL(_STATE_SCHEMA).add("tail", ArrayType(tail))
+        self.runs, self._tail_columns = RunStates(spark, output, state), [*map(quoted, tail.names)]
         # Rows of no run never change. These name the version that holds each week's.
         self._stray_notes = f"{self.versions.path}/_strays"
+        self._published_note = f"{self.versions.path}/_batches_published"
 
     def catch_up(self, readings: DataFrame) -> DataFrame:
         """Apply the calendar weeks of `received_at` that are not done, and return the summary.
@@ -75,36 +101,45 @@ class WeeklyRefresh:
 
     def apply_batch(self, batch: DataFrame, week: date) -> None:
         """Redo the runs that have rows in `batch`, which holds all rows received in `week`."""
-        version = f"{week}_{uuid.uuid4().hex}"
-        touched = self._touched_runs(batch, week)
-        holding = self.versions.read(partition_names(touched, F.explode(f"{_PARTS}.{_VERSION}")))
-        plan, place = _resume_points(touched, holding), position(RAW_READINGS.order)
+        version, number = f"{week}_{uuid.uuid4().hex}", self.runs.next_batch()
+        if number == 0 and names_in(self.spark, self.summary.path):
+            raise ValueError(f"{self.output} holds a summary, but not the state of its runs")
+        in_runs = batch.where(all_present(*RUN)).groupBy(*RUN)
+        firsts = in_runs.agg(F.min(_place()).alias("_first_new"))
+        touched = checkpoint(self.runs.recall(firsts, number))
+        resumed = materialize(union_all([batch, self._events_in_reach(touched)]), "resumed")
+
+        back = F.col("_back")
         # An earlier attempt may have stored rows of this week already.
-        stored = _in_parts(holding, plan).where(~_received_in(week))
-        settled = stored.where(place < F.col("_redo_from")).groupBy(*RUN)
-        past = checkpoint(settled.agg(history_of(), *_tallies()))
-
-        rows = union_all([stored.where(place >= F.col("_read_from")).select(batch.columns), batch])
-        annotated = detect_cycles(materialize(rows, "resumed"), past=past.select(*RUN, "_past"))
+        rows = resumed.where(back.isNull() | ~_received_in(week)).select(batch.columns)
+        past = resumed.where(back == LOOK_AHEAD + 1).select(*RUN, history_at()) if number else None
+        annotated = detect_cycles(rows, derived=(*DERIVED_COLUMNS, MOMENTS), past=past)
         events = replace_table(annotated, f"{self.versions.path}/{_VERSION}={version}")
 
-        tallies = union_all([past, events.groupBy(*RUN).agg(*_tallies())])
-        redone = _totals(tallies).join(plan.withColumn(_PARTS, _parts_after(version)), list(RUN))
+        changes = _changes(events, superseded=resumed.where(back <= LOOK_AHEAD))
+        ends = self._ends(events, settled=resumed.where(back > LOOK_AHEAD))
+        runs = touched.join(changes, list(RUN)).join(ends, list(RUN))
+        states = runs.withColumn("state", _next_state(week, version))
+        states = self.runs.save(states, F.col("state")[_HOME], number)
+
         self.summary.revise(
-            partition_names(plan, _HOME),
-            lambda counted: union_all([counted.join(plan, list(RUN), "anti"), redone]),
+            partition_names(states, f"state.{_HOME}"),
+            lambda counted: union_all([counted.join(states, list(RUN), "anti"), _totals(states)]),
         )
         write_note(self.spark, f"{self._stray_notes}/{week}", version)
+        write_note(self.spark, self._published_note, number + 1)
 
     def current_summary(self) -> DataFrame:
         return self.summary.read().drop(_PARTS, _HOME)
 
     def current_events(self) -> DataFrame:
         """Every reading received so far, annotated as of the latest batch."""
-        return self._current(self.versions.read()).drop(_VERSION)
+        return self._current(self.versions.read()).drop(MOMENTS, _VERSION)
 
     def vacuum(self) -> None:
         """Free the space of superseded rows, in the versions that hold mostly such rows."""
+        if (read_note(self.spark, self._published_note) or 0) != self.runs.next_batch():
+            raise ValueError("a batch was stopped half way; catch up before vacuuming")
         stored = self.versions.read()
         current = self._current(stored).groupBy(_VERSION).agg(F.count("*").alias("current"))
         sizes = stored.groupBy(_VERSION).count().join(current, _VERSION, "left")
@@ -117,64 +152,102 @@ class WeeklyRefresh:
         strays = stored.where(~all_present(*RUN) & F.col(_VERSION).isin(holding))
         return strays.unionByName(_in_parts(stored, self.summary.read().select(*RUN, _PARTS)))
 
-    def _touched_runs(self, batch: DataFrame, week: date) -> DataFrame:
-        """Per run of `batch`: its first new row, and where its events and its counts are stored."""
-        place = position(RAW_READINGS.order)
-        firsts = batch.where(all_present(*RUN)).groupBy(*RUN).agg(F.min(place).alias("_first_new"))
-        runs = firsts.join(self.summary.read().select(*RUN, _PARTS, _HOME), list(RUN), "left")
-        return checkpoint(runs.withColumn(_HOME, F.coalesce(_HOME, F.lit(week))))
-
-
-def _resume_points(touched: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each touched run the first row that can change, and the first in that row's frame."""
-    place = position(RAW_READINGS.order)
-    back = F.row_number().over(Window.partitionBy(*RUN).orderBy(place.desc()))
-    reach = (
-        _in_parts(stored, touched)
-        .where(place < F.col("_first_new"))
-        .withColumn("_back", back)
-        .where(F.col("_back") < LOOK_AHEAD + STANDARD_RULES.frame_rows)
-        .groupBy(*RUN)
-        .agg(
-            F.min(F.when(F.col("_back") <= LOOK_AHEAD, place)).alias("_redo_from"),
-            F.min(place).alias("_read_from"),
-        )
+    def _events_in_reach(self, touched: DataFrame) -> DataFrame:
+        """Each run's events from a few rows `_back` before its first new one. Later ones have 0."""
+        is_late = F.col("_first_new") <= F.col("state.last_place")
+        tails = touched.where(~is_late).select(F.posexplode("state.tail"))
+        remembered = tails.select("col.*", (F.col("pos") + 1).alias("_back"))
+
+        late = touched.where(is_late).select(*RUN, "_first_new", _parts_in_reach().alias(_PARTS))
+        holding = partition_names(late, F.explode(f"{_PARTS}.{_VERSION}"))
+        if not holding:
+            return remembered
+        stored = _in_parts(self.versions.read(holding), late)
+        is_before = _place() < F.col("_first_new")
+        before = _leading(stored.where(is_before), _place().desc(), "_back")
+        reached = before.union(stored.where(~is_before).withColumn("_back", F.lit(0)))
+        return remembered.union(reached.select(*self._tail_columns, "_back"))
+
+    def _ends(self, events: DataFrame, settled: DataFrame) -> DataFrame:
+        """Each run's new `tail`, last event first, and the row where its new part is `warm`."""
+        known = events.select(self._tail_columns).union(settled.select(self._tail_columns))
+        numbered = F.struct("_back", F.struct(self._tail_columns).alias("event")).alias("last")
+        last = _leading(known, _place().desc(), "_back").select(*RUN, numbered)
+        first = _leading(events.select(*RAW_READINGS.columns), _place(), "_number")
+        warm = first.where(F.col("_number") == _TAIL_ROWS).select(*RUN, _place().alias("warm"))
+        tail = F.array_sort(F.collect_list("last"), lambda one, two: one["_back"] - two["_back"])
+        by_run = union_all([last, warm]).groupBy(*RUN)
+        return by_run.agg(tail["event"].alias("tail"), F.max("warm").alias("warm"))
+
+
+def _place() -> Column:
+    return position(RAW_READINGS.order)
+
+
+def _leading(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Each run's first few rows in an order. Spark applies the limit before the shuffle too."""
+    number = F.row_number().over(Window.partitionBy(*RUN).orderBy(order))
+    return rows.withColumn(name, number).where(F.col(name) <= _TAIL_ROWS)
+
+
+def _parts_in_reach() -> Column:
+    """A run's parts from the last one that has enough rows before the first new row."""
+    parts = F.col("state")[_PARTS]
+    sufficient = F.transform(
+        parts, lambda part, at: F.when(part["warm"] < F.least("_first_new", part["until"]), at)
     )
-    starts = {name: F.coalesce(name, "_first_new") for name in ("_redo_from", "_read_from")}
-    return checkpoint(touched.join(reach, list(RUN), "left").withColumns(starts))
+    return F.slice(parts, F.zeroifnull(F.array_max(sufficient)) + 1, F.size(parts))
 
 
 def _in_parts(stored: DataFrame, runs: DataFrame) -> DataFrame:
     """The stored events that the parts of `runs` hold, with the other columns of `runs`."""
-    parts = runs.select("*", F.inline(_PARTS)).drop(_PARTS)
-    is_current = F.isnull("until") | (position(RAW_READINGS.order) < F.col("until"))
+    parts = runs.select("*", F.inline(_PARTS)).drop(_PARTS, "warm")
+    is_current = F.isnull("until") | (_place() < F.col("until"))
     return lookup(stored, parts, [*RUN, _VERSION], "inner").where(is_current).drop("until")
 
 
-def _parts_after(version: str) -> Column:
-    """A run's earlier parts end where it was resumed, and the new one is open."""
+def _changes(events: DataFrame, superseded: DataFrame) -> DataFrame:
+    """By how much each run's tallies change, the place from which it was redone, and its last."""
+    signed = [
+        rows.select(*RAW_READINGS.columns, "cycle_type", F.lit(sign).alias("_sign"))
+        for rows, sign in ((events, 1), (superseded, -1))
+    ]
+    grades = [
+        F.sum(F.when(F.col("cycle_type") == grade, F.col("_sign")).otherwise(0)).alias(name)
+        for grade, name in zip(GRADES, COUNT_COLUMNS)
+    ]
+    places = F.min(_place()).alias("_redone"), F.max(_place()).alias("last_place")
+    return union_all(signed).groupBy(*RUN).agg(*grades, F.sum("_sign").alias("readings"), *places)
 
-    def ended(part: Column) -> Column:
-        return part.withField("until", F.least(part["until"], "_redo_from"))
 
-    new = F.struct(F.lit(version).alias(_VERSION), F.lit(None).cast(_POSITION).alias("until"))
-    return F.coalesce(F.concat(F.transform(_PARTS, ended), F.array(new)), F.array(new))
+def _next_state(week: date, version: str) -> Column:
+    """A run's earlier parts end where it was resumed, and the new one is open."""
+    state, parts = F.col("state"), F.col("state")[_PARTS]
 
+    def starts_earlier(_: Column, at: Column) -> Column:
+        return (at == 0) | (F.get(parts, at - 1)["until"] < F.col("_redone"))
 
-def _tallies() -> list[Column]:
-    weeks = F.collect_set(monday_of("received_at")).alias("_weeks")
-    return [*grade_counts(), F.count("*").alias("readings"), weeks]
+    def ended(part: Column) -> Column:
+        return part.withField("until", F.least(part["until"], "_redone"))
+
+    def with_last(earlier: Column, last: Column) -> Column:
+        return F.coalesce(F.array_union(earlier, F.array(last)), F.array(last))
+
+    unended = F.lit(None).cast(_POSITION).alias("until")
+    new_part = F.struct(F.lit(version).alias(_VERSION), unended, "warm")
+    return F.struct(
+        *((F.zeroifnull(state[name]) + F.col(name)).alias(name) for name in _TALLIES),
+        with_last(state["weeks"], F.lit(week)).alias("weeks"),
+        with_last(F.transform(F.filter(parts, starts_earlier), ended), new_part).alias(_PARTS),
+        F.coalesce(state[_HOME], F.lit(week)).alias(_HOME),
+        "last_place",
+        "tail",
+    )
 
 
-def _totals(tallies: DataFrame) -> DataFrame:
-    weeks = F.array_distinct(F.flatten(F.collect_list("_weeks")))
-    totals = tallies.groupBy(*RUN).agg(
-        *summed_counts(),
-        F.sum("readings").alias("readings"),
-        F.size(weeks).alias("batches"),
-        F.array_max(weeks).alias("last_batch"),
-    )
-    return with_start_stop(totals)
+def _totals(states: DataFrame) -> DataFrame:
+    weeks = {"batches": F.size("weeks"), "last_batch": F.array_max("weeks")}
+    return with_start_stop(states.select(*RUN, "state.*").withColumns(weeks).drop("weeks", "tail"))
 
 
 def _received_in(week: date) -> Column:

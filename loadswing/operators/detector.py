@@ -37,10 +37,14 @@ DERIVED_SCHEMA = (
     "partial_drop double, cycle_type double"
 )
 DERIVED_COLUMNS = tuple(column.split()[0] for column in DERIVED_SCHEMA.split(","))
+# An optional column, which an event needs for its series to be resumed after it.
+MOMENTS = "_moments"
+MOMENTS_SCHEMA = f"{MOMENTS} struct<n bigint, mean double, squares double, low double, high double>"
 FALL_COLUMNS = ("max_group", "min_mwsel", "partial_drop", "cycle_type")
 
 # These depend on the whole series so far, which takes a second pass over the series that are cut.
 _HISTORY_COLUMNS = {
+    MOMENTS,
     "running_avg",
     "running_std",
     "zscore",
@@ -63,12 +67,12 @@ def detect_cycles(
 ) -> DataFrame:
     """Return every reading with its own columns followed by the `derived` ones.
 
-    `derived` may name any of `DERIVED_COLUMNS`, and `cycle_end`. A value that is not finite becomes
-    null and keeps its place in the frames. A reading with a null key belongs to no series: it is
-    steady, and its other derived columns are null.
+    `derived` may name any of `DERIVED_COLUMNS`, `cycle_end` and `MOMENTS`. A value that is not
+    finite becomes null and keeps its place in the frames. A reading with a null key belongs to no
+    series: it is steady, and its other derived columns are null.
 
-    To resume series, pass as `past` their keys with the `history_of` their settled events. The last
-    of those events must be among `readings` to fill the frames. They are not returned.
+    To resume series, pass as `past` their keys with the `history_at` their last settled event. That
+    and the few before it must be among `readings` to fill the frames. They are not returned.
     """
     chunks, rows = mark_turns(readings, series, rules)
     events = own_rows(rows)
@@ -87,14 +91,10 @@ def detect_cycles(
     return events.unionByName(strays, allowMissingColumns=True).select(*kept, *derived)
 
 
-def history_of(series: Series = RAW_READINGS) -> Column:
-    """An aggregate of a series' events so far, from which `detect_cycles` can resume."""
-    return F.struct(
-        F.max(position(series.order)).alias("position"),
-        moments.of_values(F.col(series.value)).alias("_moments"),
-        F.max("cycle_group").alias("cycle_group"),
-        F.max_by("max_group", "cycle_group").alias("max_group"),
-    ).alias("_past")
+def history_at(series: Series = RAW_READINGS) -> Column:
+    """All that `detect_cycles` needs of a series' events up to this one, to resume after it."""
+    place = position(series.order).alias("position")
+    return F.struct(place, MOMENTS, "cycle_group", "max_group").alias("_past")
 
 
 def graded_falls(
@@ -241,7 +241,7 @@ def _finite_value(series: Series) -> Column:
 def _with_history(rows: DataFrame, chunks: Chunks, series: Series, rules: CycleRules) -> DataFrame:
     """Add `_HISTORY_COLUMNS` to marked rows."""
     history = {
-        "_moments": Running.moments(series.value),
+        MOMENTS: Running.moments(series.value),
         "cycle_group": Running.count(F.col("max_mwsel").isNotNull()),
         "max_group": Running.latest("max_mwsel"),
     }
@@ -251,10 +251,10 @@ def _with_history(rows: DataFrame, chunks: Chunks, series: Series, rules: CycleR
         rows = rows.withColumns(
             {name: running.merge(past[name], F.col(name)) for name, running in history.items()}
         )
-    deviation = moments.deviation(F.col("_moments"))
+    deviation = moments.deviation(F.col(MOMENTS))
     rows = rows.withColumns(
         {
-            "running_avg": F.col("_moments.mean"),
+            "running_avg": F.col(MOMENTS)["mean"],
             "running_std": deviation,
             "zscore": grading.zscore(F.col(series.value), F.col("rolling5_avg"), deviation),
         }

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from loadswing import count_cycles
 from loadswing.cli import main
 from loadswing.jobs import cycle_analysis
 from loadswing.jobs.backfill import backfill_days
@@ -23,7 +25,7 @@ from loadswing.sources import stored as stored_tables
 from loadswing.sources.csv_writer import unpack_exports
 from loadswing.sources.stored import BatchLog, RevisableTable, replace_database_table
 from loadswing.sources.tables import read_readings, read_table, read_units
-from tests.helpers import assert_same_rows, readings_of, stated, table_of
+from tests.helpers import START, assert_same_rows, readings_of, stated, table_of
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -173,6 +175,24 @@ def test_a_refresh_writes_only_its_own_rows_and_the_two_before(spark, tmp_path):
         backfill_days(readings, str(tmp_path), date(2025, 3, 3), date(2025, 3, 3))
 
 
+def test_the_tenth_week_of_an_endless_run_reads_no_more_than_the_second(spark, tmp_path, opened):
+    # A hundred readings a week, of which the ninetieth comes a week late.
+    week = F.expr("reading_id div 100 + int(reading_id % 100 = 90)")
+    received = F.lit(START.date()) + 7 * week.cast("int")
+    readings = readings_of(spark, {"stand": [0, 100, 0, 100, 50] * 200}).where(week < 10)
+    readings = readings.withColumn("received_at", received.cast("timestamp_ntz"))
+    refresh, rows_read = WeeklyRefresh(spark, str(tmp_path), readings.schema), []
+    for first, last in [(0, 0), (1, 1), (2, 7), (8, 8), (9, 9)]:
+        opened.clear()
+        batch = readings.where(week.between(first, last))
+        refresh.apply_batch(batch, START.date() + timedelta(weeks=last))
+        files = (file for folder in opened for file in folder.rglob("*.parquet"))
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert 0 < rows_read[-1] <= 1.1 * rows_read[1]
+    counts = refresh.current_summary().drop("batches", "last_batch")
+    assert_same_rows(counts, count_cycles(readings).collect())
+
+
 def test_a_backfill_mends_the_table_of_the_analysis(spark, awkward_fleet, tmp_path):
     readings, days = read_readings(spark, awkward_fleet), (date(2025, 3, 17), date(2025, 3, 19))
     is_spoilt = F.col("local_time").cast("date").between(*days)
