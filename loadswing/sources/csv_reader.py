@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,34 +43,30 @@ def read_exports(
 
 
 def numbered_lines(
-    spark: SparkSession,
-    path: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    only: Sequence[str] | None = None,
+    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Every `raw_line` with its `file_path` and `line_no`, as `parse_lines` takes them.
-
-    `only` picks files anywhere under `path`, by the addresses that `list_exports` gives.
-    """
-    name, size = _file_name(), F.col("_metadata.file_size")
+    """Every `raw_line` with its `file_path` and `line_no`, as `parse_lines` takes them."""
+    name, size = _file_name("_metadata.file_name"), F.col("_metadata.file_size")
     number = F.regexp_extract(name, r"\A(-?\d+)\.csv\z", 1).try_cast("long")
-    address = F.regexp_replace("_metadata.file_path", _EMPTY_AUTHORITY, ":/")
-    identity = (number.alias("file_id"), name, address.alias("file_path"))
+    identity = (number.alias("file_id"), name, _file_path("_metadata.file_path"))
 
-    def read(**options: object) -> DataFrame:
-        files = spark.read.text(path, recursiveFileLookup=only is not None, **options)
-        return files if only is None else files.where(address.isin(*only))
-
-    small = read(wholetext=True).where(size <= whole_file_bytes)
+    small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
     lines = _number_lines(small.select(*identity, F.col("value").alias("csv_text")))
-    large = read(lineSep="\n").where(size > whole_file_bytes)
+    large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     return lines if large.isEmpty() else lines.unionByName(_number_split_lines(large, identity))
 
 
-def list_exports(spark: SparkSession, folder: str) -> list[str]:
-    """The addresses of all files under `folder`, the empty ones too, which a scan passes over."""
-    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    return [address.replace(_EMPTY_AUTHORITY, ":/") for address in files]
+def describe_exports(files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """For a few files with their `uri`: their `file_path`, `file_name` and `size`, and their paths.
+
+    The paths are as readers take them, with any sign escaped that would make them a pattern.
+    """
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row.uri)) for row in files.collect()]
+    found = files.sparkSession.read.format("binaryFile").load(paths)
+    sizes = found.select(_file_path("_metadata.file_path"), F.col("length").alias("size"))
+    named = files.select("*", _file_path("uri"), _file_name(F.substring_index("uri", "/", -1)))
+    # A scan passes over empty files.
+    return named.join(sizes, "file_path", "left").fillna({"size": 0}), paths
 
 
 def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -92,9 +89,13 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("reason")).drop(*_READING_COLUMNS)
 
 
-def _file_name() -> Column:
+def _file_path(uri: str) -> Column:
+    return F.regexp_replace(uri, _EMPTY_AUTHORITY, ":/").alias("file_path")
+
+
+def _file_name(name: Column | str) -> Column:
     """The name as on disk. Spark gives it percent-encoded, with a plus sign standing for itself."""
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    encoded = F.replace(name, F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("file_name")
 
 

@@ -37,13 +37,6 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
-def describe_file(spark: SparkSession, uri: str) -> tuple[str, int, int]:
-    """A file's name, its size, and when it was last changed in microseconds since 1970."""
-    system, located = _locate(spark, spark._jvm.java.net.URI(uri))
-    status = system.getFileStatus(located)
-    return located.getName(), status.getLen(), 1000 * status.getModificationTime()
-
-
 def write_note(spark: SparkSession, path: str, content: object) -> None:
     """Keep a small JSON value in a file, such as how far a job has come."""
     system, located = _locate(spark, path)
@@ -52,14 +45,14 @@ def write_note(spark: SparkSession, path: str, content: object) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> object | None:
-    """What `write_note` kept; None if nothing was written, or the writing was cut short."""
+    """The JSON value on a file's last line; None if it is missing, or its writing was cut short."""
     system, located = _locate(spark, path)
     if not system.exists(located):
         return None
     with closing(system.open(located)) as stream:
         text = bytes(stream.readAllBytes())
     try:
-        return json.loads(text)
+        return json.loads(text.rpartition(b"\n")[2])
     except json.JSONDecodeError:
         return None
 

@@ -15,20 +15,21 @@ from loadswing.operators.joins import lookup, union_all
 from loadswing.sources.csv_reader import (
     LINE_SCHEMA,
     WHOLE_FILE_BYTES,
-    list_exports,
+    describe_exports,
     numbered_lines,
     parse_files,
     parse_lines,
 )
-from loadswing.sources.files import describe_file, materialize, read_note, write_note
+from loadswing.sources.files import checkpoint, materialize
 from loadswing.sources.stored import BatchLog, RevisableTable, partition_names, replace_table
 from loadswing.streaming.job import StreamJob
 
+FILES_PER_BATCH = 20_000
+
 _READING = "unit string, run_number bigint, local_time timestamp_ntz, mwsel double"
 _LINE = (
     f"file_key string, file_name string, line_no bigint, {LINE_SCHEMA}, table string, batch bigint"
 )
-_LANDED = "file_path string, file_name string, size bigint, file_id bigint, batch bigint"
 _MANIFEST = (
     "first_file_id bigint, file_name string, deliveries bigint, accepted_lines bigint, "
     "rejected_lines bigint, first_time timestamp_ntz, last_time timestamp_ntz, "
@@ -103,8 +104,8 @@ class CsvIngestStream(StreamJob):
 class LandingFolderStream(CsvIngestStream):
     """Keeps the same tables for CSV files that land under `folder`. Start it on its `feed`.
 
-    Deliveries are taken from a listing, so empty files are in the manifest too, and a large file is
-    read in blocks. A delivery's `file_id` is the time at which it landed.
+    A batch opens only its own files, at most `FILES_PER_BATCH`. Empty ones are in the manifest too,
+    and a large one is read in blocks. A delivery's `file_id` is the time at which it landed.
     """
 
     def __init__(
@@ -116,19 +117,20 @@ class LandingFolderStream(CsvIngestStream):
     ) -> None:
         super().__init__(spark, output)
         self.folder, self.whole_file_bytes = folder, whole_file_bytes
-        self.landed = RevisableTable(spark, f"{output}/landed_files", _LANDED, "batch")
 
     def feed(self) -> DataFrame:
         """A stream that has a batch whenever files have landed. Its rows are never read."""
-        return self.spark.readStream.text(self.folder, recursiveFileLookup=True)
+        # By default, Spark would pass over a file that is dated a week before the newest.
+        limits = {"maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": "100000d"}
+        return self.spark.readStream.options(**limits).text(self.folder, recursiveFileLookup=True)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self._new_files(batch_id)
-        paths = [row.file_path for row in landed.collect()]
-        lines = numbered_lines(self.spark, self.folder, self.whole_file_bytes, paths)
+        files = self.files_of(batch_id).select("uri", F.unix_micros("landed").alias("file_id"))
+        landed, paths = describe_exports(checkpoint(files))
+        lines = numbered_lines(self.spark, paths, self.whole_file_bytes)
         lines = materialize(lines.drop("file_id", "file_name"), "landed-lines")
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "line_no", "raw_line")) for half in (0, 1))
         digests = lines.groupBy("file_path").agg(F.array(*halves).alias("digest"))
@@ -140,19 +142,6 @@ class LandingFolderStream(CsvIngestStream):
 
         self._load(deliveries, batch_id, "file_path", parse)
 
-    def _new_files(self, batch_id: int) -> DataFrame:
-        """The files that no earlier batch took. A replayed batch gets the same ones again."""
-        note = f"{self.output}/_listed_batch"
-        if read_note(self.spark, note) != batch_id:
-            paths = [(path,) for path in list_exports(self.spark, self.folder)]
-            listed = self.spark.createDataFrame(paths, "file_path string")
-            taken = self.landed.read().where(F.col("batch") < batch_id)
-            new = listed.join(taken, "file_path", "anti")
-            rows = [(path, *describe_file(self.spark, path), batch_id) for (path,) in new.collect()]
-            self.landed.revise([str(batch_id)], lambda _: self.spark.createDataFrame(rows, _LANDED))
-            write_note(self.spark, note, batch_id)
-        return self.landed.read([str(batch_id)])
-
 
 class DistinctReadingStream(StreamJob):
     """Appends to `distinct_readings` each reading not yet seen with the same load.

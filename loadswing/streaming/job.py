@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadswing.sources.files import read_note, short_lived_scratch, write_note
+from loadswing.sources.files import exists, read_note, short_lived_scratch, write_note
 
 BUCKETS_SETTING = "spark.loadswing.streamBuckets"
 _LEAST_BUCKETS = 8
@@ -37,7 +37,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark, self.output = spark, output
+        self.spark, self.output, self.progress = spark, output, f"{output}/checkpoint"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming transformations to apply before the rows are cut into batches."""
@@ -59,7 +59,7 @@ class StreamJob(ABC):
                 self.apply_batch(batch, batch_id)
 
         writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(apply)
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        writer = writer.option("checkpointLocation", self.progress)
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
@@ -68,3 +68,20 @@ class StreamJob(ABC):
         """Process the rows that earlier calls have not, and return the `result`."""
         self.start(feed).awaitTermination()
         return self.result()
+
+    def files_of(self, batch_id: int) -> DataFrame:
+        """The `uri` of each file in a batch of a single file stream, and when it `landed`.
+
+        They come from the stream's own record, since the rows of a batch show no empty file.
+        """
+
+        def listings_through(batch: int) -> int:
+            offset = read_note(self.spark, f"{self.progress}/offsets/{batch}")
+            return offset["logOffset"] + 1 if batch >= 0 else 0
+
+        listings = range(listings_through(batch_id - 1), listings_through(batch_id))
+        plain = (f"{self.progress}/sources/0/{listing}" for listing in listings)
+        records = [path if exists(self.spark, path) else f"{path}.compact" for path in plain]
+        files = self.spark.read.json(records, "path string, timestamp bigint, batchId bigint")
+        own = files.where(F.col("batchId").isin(*listings)).distinct()
+        return own.selectExpr("path AS uri", "timestamp_millis(timestamp) AS landed")

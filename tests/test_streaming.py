@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from loadswing import count_cycles
@@ -133,25 +132,36 @@ def test_logs_are_compacted(finished):
 
 
 @pytest.mark.parametrize("kind", [CycleSummaryStream, CycleAlertStream, UnitStatusStream])
-def test_a_small_batch_after_long_history_reads_no_table_whole(spark, tmp_path, monkeypatch, kind):
+def test_a_small_batch_after_long_history_reads_no_table_whole(spark, tmp_path, opened, kind):
     readings = readings_of(spark, {str(unit): [50, 100, 0, 100] for unit in range(20)}).withColumn(
         "local_time", F.col("local_time") + interval(timedelta(days=1)) * F.expr("reading_id div 4")
     )
     units = [table_of(spark, [], "unit string, rated_mw double")] * (kind is UnitStatusStream)
-    job, opened, read = kind(spark, str(tmp_path), *units), set(), DataFrameReader.parquet
+    job = kind(spark, str(tmp_path), *units)
     job.apply_batch(readings.where("reading_id < 79"), 0)
-
-    def read_and_tell(reader, *paths):
-        opened.update(Path(path) for path in paths if "_staging" not in path)
-        return read(reader, *paths)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", read_and_tell)
+    opened.clear()
     job.apply_batch(readings.where("reading_id = 79"), 1)
     assert opened and all("=" in folder.name for folder in opened)
     assert set(Counter(folder.parent for folder in opened).values()) == {1}
     assert job.result().count() == 20
 
 
+def test_only_a_late_row_makes_a_batch_read_finished_runs(spark, tmp_path, opened):
+    # Each of five units has a run in each of eight weeks, and every run holds one full cycle.
+    week = F.expr("reading_id div 4 % 8")
+    readings = readings_of(spark, {unit: [0, 100, 0, 100] * 8 for unit in "ABCDE"}).withColumns(
+        {"run_number": week, "local_time": F.col("local_time") + interval(timedelta(7)) * week}
+    )
+    is_late, is_recent = F.col("reading_id") == 7, F.col("reading_id") % 32 >= 26
+    job, shelves = CycleSummaryStream(spark, str(tmp_path)), []
+    for number, wanted in enumerate([~is_late & ~is_recent, is_recent, is_late]):
+        opened.clear()
+        job.apply_batch(readings.where(wanted), number)
+        shelves.append(sum("finished_runs" in folder.parts for folder in opened))
+    assert shelves == [0, 0, 1]
+    assert_same_rows(job.result().select("qty_full_cycles", "readings"), [(2, 4)] * 40)
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     readings = readings_of(spark, {"A": [1.0] * 1500})
     job = OperatingSessionStream(spark, str(tmp_path))
@@ -163,14 +173,17 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
 
 @pytest.mark.parametrize("whole_file_bytes", [1000, 10], ids=["whole", "in blocks"])
 def test_files_that_land_in_a_folder_are_loaded_once(spark, tmp_path, whole_file_bytes):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
     # The last line is made up to be rejected.
     first = "Local_time,Unit,RunNumber,MWSEL\n2025-03-03 00:00:00,A,1,5\nbroken\n"
     landing = tmp_path / "landing"
     job = LandingFolderStream(spark, str(tmp_path / "output"), str(landing), whole_file_bytes)
     for day, text in enumerate([first, first, "", first.replace("broken", ",A,1,6")]):
-        (landing / str(day)).mkdir(parents=True)
-        (landing / str(day) / "plant a.csv").write_text(text)
+        (landing / f"[{day}] +5%").mkdir(parents=True)
+        (landing / f"[{day}] +5%" / "plant a.csv").write_text(text)
         manifest = job.catch_up(job.feed())
+        assert job.files_of(day).count() == 1
     counts = manifest.select("file_name", "deliveries", "accepted_lines", "rejected_lines")
     assert_same_rows(counts, [("plant a.csv", *row) for row in [(2, 1, 1), (1, 0, 0), (1, 2, 0)]])
     assert job.loaded_lines().readings.count() == 3
