@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import count
 from math import ceil, log2
-from warnings import warn
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,9 @@ LEAF_SHAPES = 512
 TREES_PER_PASS = 6
 AUDITED_RUNS = 500
 
+# Trees have stalled if a pass raises the recall by less than this.
+_LEAST_GAIN = 0.002
+_WIDENING = 4
 # A task takes about this many leaves' worth of shapes, at any size of fleet.
 _LEAVES_PER_TASK = 64
 # These bound the sample by which a larger cell is split.
@@ -49,28 +51,27 @@ def nearest_runs(
 ) -> DataFrame:
     """For each run of `run_shapes`, its nearest other runs with their true distance and rank.
 
-    If further trees stop helping before `recall` is reached, it warns and returns what it has.
+    If further trees stop helping before `recall` is reached, the leaves are widened. If that stalls
+    too, every two blocks of shapes are compared, which is exact.
     """
     total = max(shapes.count(), 1)
     points = shapes.select(*RUN, "shape", uniform_hash(*RUN).alias("draw"))
     audited = points.orderBy(uniform_hash("draw")).limit(AUDITED_RUNS).toArrow()
-    trees = TREES_PER_PASS if total >= 2 * leaf_shapes else 1
-
-    found, reached = [], 0.0
-    for first_tree in count(0, trees):
-        roots = F.explode(F.lit(list(range(first_tree, first_tree + trees))).cast("array<long>"))
-        cells = split_cells(points.withColumn("cell", roots), total, _LEAVES_PER_TASK * leaf_shapes)
-        pairs = cells.groupBy("cell").applyInArrow(
-            lambda cell: _search_cell(cell, neighbours, leaf_shapes), _PAIR
-        )
-        best = materialize(_nearest(union_all([pairs, *found]), neighbours), "neighbours")
-        before, reached = reached, _recall(best, points, audited, neighbours) if trees > 1 else 1
-        if not before < reached < recall:
-            break
-        found = [best.drop("neighbour_rank")]
-    if reached < recall:
-        warn(f"only {reached:.0%} of the neighbours are true ones; use larger leaves", stacklevel=2)
-    return best
+
+    found, reached, first_trees = [], 0.0, count(0, TREES_PER_PASS)
+    for leaf in (leaf_shapes, _WIDENING * leaf_shapes):
+        gain = 1.0
+        while gain >= _LEAST_GAIN and total >= 2 * leaf:
+            trees = range(first := next(first_trees), first + TREES_PER_PASS)
+            roots = points.withColumn("cell", F.explode(F.lit(list(trees)).cast("array<long>")))
+            pairs = _search(split_cells(roots, total, _LEAVES_PER_TASK * leaf), neighbours, leaf)
+            best = materialize(_nearest(union_all([pairs, *found]), neighbours), "neighbours")
+            before, reached = reached, _recall(best, points, audited, neighbours)
+            if reached >= recall:
+                return best
+            found, gain = [best.drop("neighbour_rank")], reached - before
+    exact = _search(_block_pairs(points, ceil(total / leaf)), neighbours, leaf_shapes=total)
+    return materialize(_nearest(exact, neighbours), "neighbours")
 
 
 def split_cells(cells: DataFrame, size: float, task_shapes: int) -> DataFrame:
@@ -90,6 +91,19 @@ def split_cells(cells: DataFrame, size: float, task_shapes: int) -> DataFrame:
     return cells
 
 
+def _block_pairs(points: DataFrame, blocks: int) -> DataFrame:
+    """Deal the shapes into blocks, and make a `cell` of every two of those."""
+    own, other = F.floor(F.col("draw") * blocks), F.col("_other")
+    paired = points.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cell = F.least(own, other) * blocks + F.greatest(own, other)
+    return paired.withColumn("cell", cell).drop("_other")
+
+
+def _search(cells: DataFrame, neighbours: int, leaf_shapes: int) -> DataFrame:
+    by_cell = cells.groupBy("cell")
+    return by_cell.applyInArrow(lambda cell: _search_cell(cell, neighbours, leaf_shapes), _PAIR)
+
+
 def _nearest(pairs: DataFrame, neighbours: int) -> DataFrame:
     """Each run's nearest pairs, once however many trees found them."""
     other = ("other_unit", "other_run_number")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadswing.functions.times import plant_time
 from loadswing.functions.values import uniform_hash
-from loadswing.models import messages
+from loadswing.models import messages, neighbours
 from loadswing.models.dip_causes import score_dips
 from loadswing.models.dip_patterns import recurring_dips
 from loadswing.models.forecast import forecast_loads
@@ -101,10 +102,12 @@ def test_cells_are_split_until_they_fit_a_task(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 150
 
 
-def test_an_unreachable_recall_gives_a_warning_and_the_best_result(spark):
-    points = np.outer(np.arange(200), np.ones(16))
-    with pytest.warns(UserWarning, match="true ones"):
-        found = nearest_runs(shape_table(spark, points), recall=1.1, leaf_shapes=100)
+def test_stalled_trees_give_way_to_an_exact_search(spark, monkeypatch):
+    # Every pass grows the same single tree, so none after the first can find anything new.
+    monkeypatch.setattr(neighbours, "TREES_PER_PASS", 1)
+    monkeypatch.setattr(neighbours, "count", lambda *_: repeat(0))
+    points = np.random.default_rng(0).random((200, 16))
+    found = nearest_runs(shape_table(spark, points), leaf_shapes=6)
     assert_are_neighbours(found, {("unit", number): point for number, point in enumerate(points)})
 
 
