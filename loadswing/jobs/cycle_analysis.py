@@ -44,10 +44,17 @@ def store_events(
     output: str,
     series: Series = RAW_READINGS,
     rules: CycleRules = STANDARD_RULES,
+    by_day: bool = True,
 ) -> DataFrame:
-    """Replace only the table of annotated readings, which is stored by day, and return it."""
-    events = with_event_day(detect_cycles(readings, series, rules), series.time)
-    return replace_events(events, output).read().drop(EVENT_DAY)
+    """Replace only the table of annotated readings, and return it.
+
+    Backfills and retention need it stored `by_day`, which shuffles every event a second time.
+    Otherwise it is written as the detector leaves it, with each run's events together and in order.
+    """
+    events = detect_cycles(readings, series, rules)
+    if not by_day:
+        return replace_table(events, f"{output}/{EVENTS_TABLE}")
+    return replace_events(with_event_day(events, series.time), output).read().drop(EVENT_DAY)
 
 
 def store_summary(

@@ -25,7 +25,7 @@ USER_EVENTS = Series(keys=("user_id",), time="ts", value="value", tiebreakers=("
 
 def detect_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every reading with its statistics, trend, peak or trough, cycle, drop and grade."""
-    return store_events(read_readings(spark, sf_dir), scratch_folder(spark, "events"))
+    return store_events(read_readings(spark, sf_dir), scratch_folder(spark, "events"), by_day=False)
 
 
 def cycle_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
