@@ -176,6 +176,7 @@ class LatticeSearch:
         ).first()
         if size is None:
             return None
+        far_cosine = min(far_cosine, self._cosine_of_reach)
         thinning = _USUAL_FILL * self.block_rows / size
         finer = self._index(depth, far_cosine, thinning * index.sharing_chance(far_cosine))
         in_finer_cells = loose.count() * finer.rows_per_vector * self._usual_homes
