@@ -20,10 +20,12 @@ ON_TARGET_MW = 2.0
 ROUNDING_MW = 1e-9
 
 
-def with_floored_sum(steps: DataFrame, series: Series, name: str) -> DataFrame:
+def with_floored_sum(
+    steps: DataFrame, series: Series, name: str, only_changes: bool = False
+) -> DataFrame:
     """Add `name`, a running total of integer steps that stops at zero, and whether it `floored`.
 
-    `changed` tells whether the step moved the total at all.
+    With `only_changes`, the steps that leave the total as it was are left out.
 
     The recursion level = max(level + step, 0) has a closed form (Lindley, 1952): the plain total
     less its lowest point so far, if that is negative. Both parts carry across chunks. They are
@@ -32,13 +34,12 @@ def with_floored_sum(steps: DataFrame, series: Series, name: str) -> DataFrame:
     step = F.coalesce(F.col(series.value), F.lit(0)).cast("decimal(28,0)")
     chunks = Chunks.of(steps, series.keys, series.order)
     walked = with_running(chunks.spread(steps), chunks, _walk=_walk(step).before())
-    earlier = F.col("_walk.total") - F.least(F.col("_walk.lowest"), F.lit(0))
-    asked = F.coalesce(earlier, F.lit(0)) + step
-    return walked.select(
+    earlier = F.zeroifnull(F.col("_walk.total") - F.least(F.col("_walk.lowest"), F.lit(0)))
+    level = F.greatest(earlier + step, F.lit(0))
+    return (walked.where(level != earlier) if only_changes else walked).select(
         *map(quoted, steps.columns),
-        F.greatest(asked, F.lit(0)).cast("long").alias(name),
-        (asked < 0).alias("floored"),
-        (F.greatest(asked, F.lit(0)) != F.coalesce(earlier, F.lit(0))).alias("changed"),
+        level.cast("long").alias(name),
+        (earlier + step < 0).alias("floored"),
     )
 
 
@@ -78,7 +79,8 @@ def response_times(clean: DataFrame, steps: DataFrame, band_mw: float = ON_TARGE
     The load has reached the target at its first reading within `band_mw`, and has settled at the
     first from which it stays there. `overshoot_mw` is how far it went past the target.
     """
-    levels = setpoint_levels(steps.where(F.isnotnull("local_time"))).where("changed")
+    timed = distinct_steps(steps.where(F.isnotnull("local_time")))
+    levels = with_floored_sum(timed, LOAD_STEPS, "level_kw", only_changes=True)
     order = F.struct(
         "step_id",
         F.when(F.col("step_kw") > 0, "up").otherwise("down").alias("direction"),
