@@ -14,7 +14,7 @@ from itertools import accumulate
 from sys import maxsize
 
 from loadswing.llm.html_blocks import CONTAINERS, HEADING_RANKS, Element, Piece, parse
-from loadswing.llm.html_traits import DOUBTFUL, TRUSTED, UNLIKELY, Traits, words_of
+from loadswing.llm.html_traits import DOUBTFUL, LANDMARKS, TRUSTED, UNLIKELY, Traits, words_of
 
 PAGE_FIELDS = {
     "pieces": "array<string>",
@@ -36,11 +36,21 @@ _SENTENCE = re.compile(r""".{9}[.!?…。！？]["'”’»)]*\s*$""")
 _ARTICLE_CHARACTERS = 500
 # Bylines and dates in an article's header have no more words than this.
 _LABEL_WORDS = 6
+# Headings that count readers' comments or invite one. Plain "Comments" may be an article's topic.
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|responses?|repl(?:y|ies))(?: (?:on|to) [\"“].*)?"
+    r"|(?:comments|responses|replies) ?\(\d+\)|leave a (?:comment|reply)|readers?'? comments",
+    re.IGNORECASE,
+)
 
 
 @dataclass(slots=True, eq=False)
 class _Part:
-    """An element with its figures. `opening` is its first heading or prose, as a piece's number."""
+    """An element with its figures.
+
+    `opening` is its first heading or prose, as a piece's number, and `own_prose` the first prose
+    outside the containers within it. `stretches` counts those of them that open with prose.
+    """
 
     element: Element
     parent: _Part | None
@@ -50,9 +60,11 @@ class _Part:
     linked: int = 0
     links: int = 0
     opening: int = maxsize
-    has_own_prose: bool = False
+    own_prose: int = maxsize
+    stretches: int = 0
     has_title: bool = False
     has_main: bool = False
+    has_sidebar: bool = False
     least_trust: float = TRUSTED
     in_content: bool = False
     in_header: bool = False
@@ -81,7 +93,8 @@ def read_page(html: str) -> dict[str, object]:
     page.measure()
     page.judge_parts()
     page.set_labels_apart()
-    body = page.best_container()
+    core = page.best_container()
+    body = core and page.whole_text_of(core)
     best = body and page.with_headline(body)
     page.trace_paths()
     return page.ballot(body, best)
@@ -106,7 +119,8 @@ class _Page:
             owner.has_title |= piece.rank == 1
             if self.is_prose[at]:
                 is_paragraph = owner.parent and owner.element.tag not in CONTAINERS
-                (owner.parent if is_paragraph else owner).has_own_prose = True
+                holder = owner.parent if is_paragraph else owner
+                holder.own_prose = min(holder.own_prose, at)
         for part in reversed(self.parts):
             part.links += part.element.links
             part.has_main |= part.element.tag == "main"
@@ -116,15 +130,21 @@ class _Page:
                 parent.links += part.links
                 parent.has_title |= part.has_title
                 parent.has_main |= part.has_main
+                parent.has_sidebar |= part.has_sidebar or part.element.traits.is_sidebar
 
     def judge_parts(self) -> None:
         """Weigh what each part's names suggest against what it holds, and where it stands."""
+        articles = sum(part.element.tag == "article" for part in self.parts)
         for part in self.parts[1:]:
             element, parent = part.element, part.parent
             holds_most = 2 * part.plain > self.parts[0].plain
             part.in_header = parent.in_header
-            if part.has_main or (holds_most and part.has_title) or self._is_anchor(element):
+            is_wrapper = part.has_main or (holds_most and self._wraps_article(part, articles))
+            if is_wrapper or self._is_anchor(element):
                 part.trust = TRUSTED
+            elif self._is_headed_as_comments(element):
+                part.trust = UNLIKELY
+                part.step += ":comments"
             elif element.traits.is_header and element.tag not in HEADING_RANKS:
                 part.in_header = parent.in_content or parent.element.tag == "section"
                 part.trust = part.trust if part.in_header else min(part.trust, DOUBTFUL)
@@ -134,7 +154,7 @@ class _Page:
 
             part.least_trust = min(parent.least_trust, part.trust)
             part.in_content = parent.in_content or element.traits.bonus > 1
-            is_text = element.traits.is_article or part.has_own_prose
+            is_text = element.traits.is_article or part.own_prose < maxsize
             part.text_starts = min(parent.text_starts, element.first if is_text else maxsize)
 
     def set_labels_apart(self) -> None:
@@ -142,28 +162,46 @@ class _Page:
         for at, (piece, owner) in enumerate(zip(self.pieces, self.owners)):
             if not owner.in_header or piece.rank or self.is_prose[at]:
                 continue
-            if len(piece.text.split()) <= _LABEL_WORDS:
+            if len(piece.text.split()) <= _LABEL_WORDS and not owner.element.traits.is_lead:
                 line = Element("p", Traits(":label"), piece.owner, at, at + 1)
                 self.owners[at] = _Part(line, owner, UNLIKELY, ":label", plain=len(piece.text))
                 self.parts.append(self.owners[at])
 
     def best_container(self) -> _Part | None:
+        """The highest score. A page that marks its content and title is taken at its word."""
         for at, (piece, owner) in enumerate(zip(self.pieces, self.owners)):
             owner.weight += len(piece.text) - piece.linked + 1
             if piece.rank or self.is_prose[at]:
                 owner.opening = min(owner.opening, at)
-        best, best_score = None, 0.0
+        best, best_score, is_marked = None, 0.0, any(map(self._is_titled_landmark, self.parts))
         for part in reversed(self.parts):
             is_container = part.element.tag in CONTAINERS or not part.parent
-            score = self._score(part) if is_container else 0.0
+            is_eligible = is_container and (part.in_content or not is_marked)
+            score = self._score(part) if is_eligible else 0.0
             if score > best_score or (score == best_score > 0 and not part.holds(best)):
                 best, best_score = part, score
             if (parent := part.parent) and part.trust == TRUSTED:
                 is_level = is_container and not part.holds(parent)
                 parent.weight += part.weight * (_DECAY if is_level else 1)
                 parent.opening = min(parent.opening, part.opening)
+                parent.stretches += self._is_stretch(part)
         return best
 
+    def whole_text_of(self, core: _Part) -> _Part:
+        """Widen a container that is only the longest section or stretch of a text to all of it."""
+        whole = part = core
+        while (parent := part.parent) and parent.parent and part.trust == TRUSTED:
+            is_complete = part.element.traits.bonus > 1 and parent.element.tag != "article"
+            if is_complete or self._opening_rank(part) == 1:
+                break
+            has_more = parent.stretches > 1 or parent.own_prose < maxsize
+            if parent.own_prose < part.element.first or (has_more and self._is_stretch(part)):
+                whole = parent
+            elif not part.holds(parent):
+                break
+            part = parent
+        return whole
+
     def with_headline(self, body: _Part) -> _Part:
         """Widen the vote to a title and an introduction that stand beside the body's container."""
         around = set(_lineage(body))
@@ -253,6 +291,36 @@ class _Page:
                 break
         return None
 
+    def _wraps_article(self, part: _Part, articles: int) -> bool:
+        """Whether a part with most of the page's text holds the article, whatever it is called.
+
+        It may have the title, be the page's one article, be a layout named after the sidebar
+        within it, or be a menu or header that lacks its end tag.
+        """
+        element = part.element
+        if part.has_title or element.traits.is_hidden or not self._has_prose(element):
+            return part.has_title
+        if element.tag in ("header", "menu", "nav"):
+            return not element.has_end_tag
+        if element.tag == "article":
+            return articles == 1 and not element.traits.is_comment
+        is_layout = element.tag != "aside" and element.traits.is_sidebar and part.has_sidebar
+        return is_layout and not self.prose_before[element.first]
+
+    def _is_headed_as_comments(self, element: Element) -> bool:
+        if element.first == element.end or not self.prose_before[element.first]:
+            return False
+        heading = self.pieces[element.first]
+        return heading.rank > 1 and bool(_COMMENTS_HEADING.fullmatch(heading.text.strip()))
+
+    def _is_titled_landmark(self, part: _Part) -> bool:
+        is_landmark = part.element.tag in LANDMARKS and part.least_trust == TRUSTED
+        return is_landmark and part.has_title and self._has_prose(part.element)
+
+    def _is_stretch(self, part: _Part) -> bool:
+        is_box = part.element.tag in ("div", "section")
+        return is_box and part.opening < maxsize and self.is_prose[part.opening]
+
     def _is_anchor(self, element: Element) -> bool:
         """Whether the suspect id of a section or a heading only spells that heading."""
         anchor = element.traits.anchor
@@ -263,7 +331,9 @@ class _Page:
         return is_spelt and (is_topic or element.end == element.first + 1)
 
     def _is_menu(self, part: _Part) -> bool:
-        """Little but links, unless they follow an article's prose as its sources do."""
+        """Little but links, unless they follow an article's prose or fill a cell of its table."""
+        if part.element.tag == "td" and part.parent.text_starts < maxsize:
+            return False
         is_linked = part.links > 1 and part.linked > MENU_LINK_SHARE * (part.linked + part.plain)
         first = part.element.first
         prose = self.prose_before[first] - self.prose_before[min(part.parent.text_starts, first)]

@@ -42,7 +42,8 @@ _TOKENS = re.compile(
     r"""
     (?:
         <!--(?:-?>|.*?(?:-->|\Z))
-      | <(script|style|title|textarea|noscript|iframe)(?![^\s/>]).*?(?:</\1(?![^\s/>])[^>]*>?|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?![^\s/>])
+        (?:(?:[^>]*["'\s])?/>|.*?(?:</\1(?![^\s/>])[^>]*>?|\Z))
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | <[!?/][^>]*>?
     )?
@@ -64,6 +65,7 @@ class Element:
     first: int
     end: int = 0
     links: int = 0
+    has_end_tag: bool = False
 
 
 class Piece(NamedTuple):
@@ -117,9 +119,13 @@ class _Parser:
         # The slash that ends a link's tag belongs to its unquoted address.
         if tag in _NEVER_OPEN or (attributes.endswith("/") and not is_block and tag != "a"):
             return
-        markup = (tag, attributes, self.stack[-1].innermost_block == "h1")
+        # The footer of a quotation or a figure names its source.
+        is_credit = tag == "footer" and (self.open_tags["blockquote"] or self.open_tags["figure"])
+        markup = ("p" if is_credit else tag, attributes, self.stack[-1].innermost_block == "h1")
         if (traits := self.known_traits.get(markup)) is None:
             traits = self.known_traits[markup] = traits_of(*markup)
+        if traits.is_bookmark:
+            return
         if is_block:
             is_element = tag in _ALWAYS_ELEMENTS or traits.is_named or traits.is_hidden
             mutes = False
@@ -143,6 +149,8 @@ class _Parser:
             self._end_block()
         closed = None if self.open_tags[tag] else tag
         while closed != tag:
+            if self.stack[-1].is_element:
+                self.elements[self.current].has_end_tag = self.stack[-1].tag == tag
             closed = self._pop()
 
     def write(self, text: str) -> None:

@@ -9,16 +9,18 @@ from dataclasses import dataclass
 TRUSTED, DOUBTFUL, UNLIKELY = 1.0, 0.25, 0.01
 
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+LANDMARKS = frozenset(("article", "main"))
 # Words for a page's furniture. The first kinds mean little else; the next also name topics, so they
 # count only as the noun of a name; the last are boxes that some sites put their articles in.
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies respond".split())
 _PLAIN_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs footer gdpr masthead "
     "nav navbar newsletter pager pagination popup promo sidebar sponsored toolbar topbar".split()
 )
 _FURNITURE_WORDS = _PLAIN_WORDS | frozenset(
     "advertising alert alertdialog banner complementary consent contentinfo cookie cookies dialog "
-    "logo menu navigation related reply share sharing social sponsor subscribe".split()
+    "logo menu navigation related reply responses share sharing social sponsor subscribe "
+    "toc".split()
 )
 _BOX_WORDS = frozenset("modal notice widget".split())
 # Words for an article itself, for what surrounds one, and for the form or place of any element.
@@ -29,6 +31,9 @@ _LAYOUT_WORDS = frozenset(
     "item items left link links list outer panel posts right section slot stories text thread "
     "title top unit wrap wrapper".split()
 )
+# Words for the line under a headline, and the usual classes of text that only screen readers get.
+_LEAD_WORDS = frozenset("dek intro lead lede standfirst subhead subheading subtitle".split())
+_UNSEEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 
 _BONUS_BY_TAG = {"article": 2.0, "main": 1.3}
 _BONUS_FOR_NAME = 1.2
@@ -37,6 +42,7 @@ _ATTRIBUTES = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes such as has-sidebar or tag-ads describe a page's state or topic, not the element.
 _QUALIFIER = re.compile(r"^(?:tag|category) .*|\b(?:has|no|with|without) .*")
+_ADVERT_LABEL = re.compile(r"ads?|advert(?:isement)?s?", re.IGNORECASE)
 _HOME_PAGE = re.compile(r"/|https?://[^/]+/?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -46,6 +52,7 @@ class Traits:
     """`step` is the element's part of a path, and `bonus` multiplies its score as a container.
 
     If the id alone casts the suspicion, and might just spell a heading, `anchor` holds its words.
+    A bookmark is an `a` that names a place in the page and leads nowhere.
     """
 
     step: str
@@ -55,17 +62,22 @@ class Traits:
     is_article: bool = False
     is_header: bool = False
     is_hidden: bool = False
+    is_lead: bool = False
+    is_sidebar: bool = False
+    is_comment: bool = False
+    is_bookmark: bool = False
     anchor: frozenset[str] = frozenset()
 
 
 def traits_of(tag: str, attributes: str, in_title: bool = False) -> Traits:
     """`in_title` means within an `h1`, where a link to a home page is the site's name."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTES.findall(attributes)}
-    classes = [words_of(name) for key in ("class", "role") for name in values.get(key, "").split()]
+    classes = list(map(words_of, _class_names(values)))
     identifier = words_of(values.get("id", ""))
     names = [name for name in (*classes, identifier) if name]
     words = {word for name in names for word in name}
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    is_hidden |= not _UNSEEN_CLASSES.isdisjoint(values.get("class", "").split())
     is_site_name = in_title and _HOME_PAGE.fullmatch(values.get("href", ""))
 
     by_tag = UNLIKELY if is_hidden or is_site_name or tag in FURNITURE_TAGS else TRUSTED
@@ -87,6 +99,10 @@ def traits_of(tag: str, attributes: str, in_title: bool = False) -> Traits:
         is_article=tag == "article" or bool(words & _ARTICLE_WORDS),
         is_header=tag == "header" or "header" in words,
         is_hidden=is_hidden,
+        is_lead=bool(words & _LEAD_WORDS),
+        is_sidebar=tag == "aside" or "sidebar" in words,
+        is_comment=bool(words & _COMMENT_WORDS),
+        is_bookmark=tag == "a" and "href" not in values and ("name" in values or "id" in values),
         anchor=frozenset(identifier if may_be_anchor else ()),
     )
 
@@ -96,6 +112,13 @@ def words_of(name: str) -> list[str]:
     return _QUALIFIER.sub("", " ".join(_WORDS.findall(name)).lower()).split()
 
 
+def _class_names(values: dict[str, str]) -> list[str]:
+    """Classes, roles and microdata properties, and `ad` where other attributes mark an advert."""
+    names = [name for key in ("class", "role", "itemprop") for name in values.get(key, "").split()]
+    is_advert = _ADVERT_LABEL.fullmatch(values.get("aria-label", "")) or "data-ad-slot" in values
+    return [*names, "ad"] if is_advert else names
+
+
 def _trust_in(name: list[str]) -> float:
     """A name says what its last noun says: `post-comments` are comments, `related-work` is work."""
     noun = next((word for word in reversed(name) if word not in _LAYOUT_WORDS), None)

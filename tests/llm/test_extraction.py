@@ -101,6 +101,60 @@ CASES = {
     "no article": (
         f"<div class=ad>{LONG}</div><article></article><aside><h3>About</h3>{STORY}</aside>", ""
     ),
+    "long section after an introduction": (
+        AROUND.format(f"<div><h2>Title</h2><p>{LONG}<section><h2>Part</h2>{STORY * 9}</div>"),
+        "\n".join(["Title", LONG, "Part", *[TOLD] * 9]),
+    ),
+    "text parted by an advert": (
+        AROUND.format(
+            f"<div><div class=x>{STORY * 3}</div><div class=ad>Buy</div><div>{LONG}</div></div>"
+        ),
+        "\n".join([*[TOLD] * 3, LONG]),
+    ),
+    "articles within an article": (
+        f"<article><h1>Live</h1><p>{LONG}<article><h2>Noon</h2>{STORY * 9}</article></article>",
+        "\n".join(["Live", LONG, "Noon", *[TOLD] * 9]),
+    ),
+    "small print after a titled text": (
+        f"<div><div><h2>Title</h2>{STORY * 3}</div><p>All rights are reserved.</div>",
+        "\n".join(["Title", *[TOLD] * 3]),
+    ),
+    "small print beside the main part": (
+        f"<main><h1>Title</h1><p>{LONG}</main><div class=x>{STORY * 3}</div>", f"Title\n{LONG}"
+    ),
+    "layout named after its sidebar": (
+        AROUND.format(f"<div class=right-sidebar><div>{STORY}</div><aside>{LONG}</aside></div>"),
+        TOLD,
+    ),
+    "long sidebar with a box of its own": (
+        f"<div>{LONG}</div><div class=sidebar>{STORY}<div class=sidebar-box>More</div></div>", LONG
+    ),
+    "suspect name on the only article": (
+        AROUND.format(f"<article class='post sponsored'>{STORY}</article>"), TOLD
+    ),
+    "comment as the only article": (
+        f"<div>{LONG}</div><article class=comment>{STORY}</article>", LONG
+    ),
+    "menu without its end tag": (f"<nav>{MENU}<div><h2>Title</h2>{STORY}</div>", f"Title\n{TOLD}"),
+    "self-closed raw text": (
+        "<p>one<svg><title/></svg><iframe src='x' /><p>two<script src=x/>no</script>", "one\ntwo"
+    ),
+    "bookmark left open": (f"<div><a name=top>{STORY}</div><div>Print</div>", TOLD),
+    "subtitle, linked cell and credit": (
+        "<article><header><h1>Title</h1><p class=subtitle>In brief</header><table><tr><td>"
+        f"<a href=a>One</a> <a href=b>two</a></table><blockquote>{STORY}<footer>A poet</footer>",
+        f"Title\nIn brief\nOne two\n{TOLD}\nA poet",
+    ),
+    "comments known by their heading": (
+        f"<article><h1>Title</h1>{STORY}<section><h2>Comments</h2><p>{LONG}</section>"
+        f"<section><h2>3 Comments</h2>{STORY * 3}</section><div><h3>Leave a Reply</h3></div>",
+        f"Title\n{TOLD}\nComments\n{LONG}",
+    ),
+    "furniture known by other attributes": (
+        f"<article>{STORY}<i class=sr-only>New window</i><div itemprop=comment>{LONG}</div>"
+        "<div aria-label=Advertisement>Buy</div><div data-ad-slot=1>Buy</div></article>",
+        TOLD,
+    ),
     "equal scores": ("<article class=a>one</article><article class=b>two</article>", "one"),
     "deep": ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     "long": (f"<main>{'<p>word' * 100_000}" + "<a x='" * 20_000, "\n".join(["word"] * 100_000)),
