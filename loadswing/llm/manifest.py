@@ -163,7 +163,8 @@ def _swap(held: DataFrame, stride: int, shape: TreeShape) -> DataFrame:
     partitions = F.expr(f"(size - 1) div {shape.partition_leaves} + 1")
     width = F.least(F.lit(stride), partitions - subtree * stride)
     last_lane = F.when(subtree % shape.fanout > 0, stride - 1).otherwise(own_lane)
-    sent = held.withColumn("lane", F.explode(F.sequence(own_lane, last_lane, width))).withColumns(
+    in_own_lane = held.withColumn("lane", own_lane)
+    sent = _copied_to_lanes(in_own_lane, width, last_lane, stride, shape).withColumns(
         {
             "parent": F.expr(f"partition div {stride * shape.fanout}"),
             "proof": F.when(F.col("lane") == own_lane, F.col("proof")),
@@ -188,6 +189,23 @@ def _swap(held: DataFrame, stride: int, shape: TreeShape) -> DataFrame:
     )
 
 
+def _copied_to_lanes(
+    rows: DataFrame, gap: Column, last: Column, most: int, shape: TreeShape
+) -> DataFrame:
+    """Copy each row from its `lane` to every `gap`th one up to `last`, at `most` that often.
+
+    A lone last partition stands in for all lanes. So that no task makes all its copies, they are
+    passed on in relays, in each of which a row makes no more than a partition has leaves.
+    """
+    while True:
+        passed_on = max(1, most // shape.partition_leaves)
+        end = F.least(last, F.col("lane") + gap * most - 1)
+        rows = rows.withColumn("lane", F.explode(F.sequence("lane", end, gap * passed_on)))
+        if passed_on == 1:
+            return rows
+        rows, most = rows.repartition("tree", "partition", "lane"), passed_on
+
+
 def _proven_leaves(subtrees: DataFrame, exchanged: DataFrame, shape: TreeShape) -> DataFrame:
     """Unfold each partition where it lies, and put its own levels before the proof it was sent."""
     tops = exchanged.select(*_PARTITION, F.col("hash").alias("top"), "proof")
