@@ -183,7 +183,7 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows, model, identity_error = whiten(points, "x", WHITENED_COMPONENTS)
 
     n = F.lit(model.fit.weight).cast("long")
-    sums = F.lit(model.fit.sums.tolist()).cast("array<long>")
+    sums = F.lit([str(total) for total in model.fit.sums]).try_cast("array<long>")
     deviation = F.aggregate(
         F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total)),
         F.lit(0).cast("long"),

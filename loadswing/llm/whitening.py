@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from loadswing.functions.values import as_column, is_finite, quoted
@@ -31,13 +32,18 @@ from loadswing.sources.files import materialize
 class Moments:
     """The total `weight` of some vectors, their weighted `sums`, and their covariance.
 
-    The sums of integer vectors are exact. The covariance is divided by the weight.
+    The sums of integer vectors are exact, even beyond a long. The covariance is divided by the
+    weight.
     """
 
     weight: int
     sums: np.ndarray
     covariance: np.ndarray
 
+    @property
+    def mean(self) -> np.ndarray:
+        return (self.sums / self.weight).astype(float)
+
 
 @dataclass(frozen=True)
 class Whitener:
@@ -57,7 +63,7 @@ class Whitener:
             return cls(fit, np.zeros((0, 0)), np.zeros(0))
         variances, components = np.linalg.eigh(fit.covariance)
         rounding = len(variances) * np.finfo(float).eps
-        noise = rounding * variances[-1] + ((4 * rounding * fit.sums / fit.weight) ** 2).sum()
+        noise = rounding * variances[-1] + ((4 * rounding * fit.mean) ** 2).sum()
         kept = np.flatnonzero(variances > noise)[::-1][:most]
         components = components[:, kept]
         largest = components[np.abs(components).argmax(axis=0), np.arange(len(kept))]
@@ -69,8 +75,7 @@ class Whitener:
         return self.variances / np.trace(self.fit.covariance)
 
     def transform(self, vectors: np.ndarray) -> np.ndarray:
-        centred = vectors - self.fit.sums / self.fit.weight
-        return centred @ self.components / np.sqrt(self.variances)
+        return (vectors - self.fit.mean) @ self.components / np.sqrt(self.variances)
 
 
 class Whitened(NamedTuple):
@@ -118,19 +123,22 @@ def whiten(
 
 def weighted_moments(vectors: DataFrame) -> Moments:
     """The moments of rows with an integer `weight` and a `vector`, all of one length."""
-    kind = vectors.schema["vector"].dataType.elementType.simpleString()
-    totals = _add_up(vectors, lambda x, weights: np.append(weights.sum(), weights @ x), kind)
+    if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType):
+        decimals = _add_up(vectors, _exact_totals, pa.decimal128(38))
+        totals = np.array([int(total) for total in decimals], object)
+    else:
+        totals = _add_up(vectors, _totals, pa.float64())
     if not len(totals):
         return Moments(0, totals, np.zeros((0, 0)))
     weight, sums = int(totals[0]), totals[1:]
-    mean, upper = sums / weight, np.triu(np.ones((len(sums), len(sums)), bool))
+    mean, upper = (sums / weight).astype(float), np.triu(np.ones((len(sums), len(sums)), bool))
 
     def scatter(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
         centred = x - mean
         return ((centred.T * weights) @ centred)[np.triu_indices(len(mean))]
 
     half = np.zeros(upper.shape)
-    half[upper] = _add_up(vectors, scatter, "double") / weight
+    half[upper] = _add_up(vectors, scatter, pa.float64()) / weight
     return Moments(weight, sums, np.where(upper, half, half.T))
 
 
@@ -142,18 +150,31 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return distinct.where(F.size("vector") == F.lit(commonest))
 
 
+def _totals(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.append(weights.sum(keepdims=True), weights @ x)
+
+
+def _exact_totals(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Python's integers take over in a batch whose sums a long might not hold."""
+    largest = max(int(x.max()), -int(x.min()))
+    if largest * int(weights.sum()) >= 2**63:
+        x, weights = x.astype(object), weights.astype(object)
+    return _totals(x, weights).astype(object)
+
+
 def _add_up(
-    vectors: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str
+    vectors: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: pa.DataType
 ) -> np.ndarray:
     """The sum of `term(matrix, weights)` over all batches: within each task, then cell by cell."""
+    schema = pa.schema({"cell": pa.int64(), "part": kind})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(term(_matrix(one["vector"]), one["weight"].to_numpy()) for one in batches)
         if np.ndim(total):
-            yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
+            yield pa.record_batch({"cell": np.arange(len(total)), "part": total}, schema)
 
     inputs = vectors.select("vector", F.col("weight").cast("long"))
-    parts = inputs.mapInArrow(add, f"cell long, part {kind}")
+    parts = inputs.mapInArrow(add, from_arrow_schema(schema))
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     return cells.sort_by("cell")["total"].to_numpy()
 

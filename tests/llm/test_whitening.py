@@ -57,6 +57,18 @@ def test_copies_of_one_vector_have_no_components(spark):
     assert [row.whitened for row in result.rows.collect()] == [[]] * 3
 
 
+def test_sums_beyond_a_long_stay_exact(spark, tmp_path):
+    low, high = [2.0**55, -(2.0**55)], [1.5 * 2**55, -(2.0**55)]
+    rows = table_of(spark, enumerate([low, high] * 200), EMBEDDINGS)
+    fit = whiten(rows.withColumn("embedding", rows.embedding.cast("array<long>"))).model.fit
+    assert fit.sums.tolist() == [500 * 2**55, -400 * 2**55]
+
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id")
+    expected = [(None, pytest.approx(-1)), (None, pytest.approx(1))] * 200
+    assert found.select("deviation", "whitened").collect() == expected
+
+
 def test_the_sample_with_copies_and_faults_equals_a_plain_whitening(spark, data_dir, tmp_path):
     sample = read_table(spark, str(data_dir / "sf0.01"), "embeddings").collect()
     sound = [row.embedding for row in sample + sample[:3] * 40]
