@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loadswing.sources.csv_reader import accepted, read_exports, rejected
 
+DESTINATIONS = ("readings", "quarantine")
+
 
 class LoadedLines(NamedTuple):
     readings: DataFrame
@@ -28,7 +30,7 @@ def load_exports(spark: SparkSession, input_folder: str, output: str) -> LoadedL
 
 
 def destination() -> Column:
-    """The table that a parsed line belongs in."""
+    """Which of the `DESTINATIONS` a parsed line belongs in."""
     return F.when(F.isnull("reason"), "readings").otherwise("quarantine")
 
 

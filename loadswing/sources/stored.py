@@ -104,6 +104,10 @@ class BatchLog(_PartitionedFolder):
         """Add a batch. Adding it again replaces what the first attempt wrote."""
         self._overwrite(rows.withColumn("batch", F.lit(batch_id)), "batch")
 
+    def read_batch(self, partitions: Sequence[str], batch_id: int) -> DataFrame:
+        """What one batch added to the named partitions, without listing any other batch."""
+        return self.read([f"{name}/batch={batch_id}" for name in partitions])
+
     def may_be_crowded(self, next_batch: int) -> bool:
         """Whether there have been enough batches for `compact` to find anything to do."""
         return next_batch >= MAX_BATCH_FOLDERS

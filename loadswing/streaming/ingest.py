@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadswing.functions.times import day_of
 from loadswing.functions.values import all_present, finite_or_null
-from loadswing.jobs.csv_load import LoadedLines, destination, split_stored
+from loadswing.jobs.csv_load import DESTINATIONS, LoadedLines, destination, split_stored
 from loadswing.operators.cleaning import READING_KEY
 from loadswing.operators.joins import lookup, union_all
 from loadswing.sources.csv_reader import (
@@ -41,7 +41,8 @@ class CsvIngestStream(StreamJob):
     """Loads deliveries (`file_id`, `file_name`, `csv_text`) into `csv_lines` and a `manifest`.
 
     A file is known by a digest of its name and whole text, and delivering it again only raises its
-    count in the manifest. For deliveries that are plain files, see `LandingFolderStream`.
+    count in the manifest. Of the past, a batch reads only the manifest, which has a row per file.
+    For deliveries that are plain files, see `LandingFolderStream`.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -78,8 +79,7 @@ class CsvIngestStream(StreamJob):
         self.lines.append(lines.withColumn("table", destination()), batch_id)
 
         is_accepted = F.col("table") == "readings"
-        loaded = self.lines.read().where(F.col("batch") == batch_id)
-        loaded = loaded.select(
+        loaded = self.lines.read_batch(DESTINATIONS, batch_id).select(
             "file_key",
             "file_name",
             is_accepted.cast("long").alias("accepted_lines"),

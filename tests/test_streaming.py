@@ -162,6 +162,19 @@ def test_only_a_late_row_makes_a_batch_read_finished_runs(spark, tmp_path, opene
     assert_same_rows(job.result().select("qty_full_cycles", "readings"), [(2, 4)] * 40)
 
 
+def test_a_batch_of_files_opens_no_earlier_lines(spark, tmp_path, opened):
+    # The last line is made up to be rejected.
+    text = "Local_time,Unit,RunNumber,MWSEL\n2025-03-03 00:00:00,A,1,5\nbroken\n"
+    deliveries = "file_id long, file_name string, csv_text string"
+    job = CsvIngestStream(spark, str(tmp_path))
+    for number, name in enumerate("ab"):
+        opened.clear()
+        job.apply_batch(job.prepare(table_of(spark, [(number, name, text)], deliveries)), number)
+    assert [folder.name for folder in opened if "csv_lines" in folder.parts] == ["batch=1"] * 2
+    counts = job.result().select("file_name", "accepted_lines", "rejected_lines")
+    assert_same_rows(counts, [("a", 1, 1), ("b", 1, 1)])
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     readings = readings_of(spark, {"A": [1.0] * 1500})
     job = OperatingSessionStream(spark, str(tmp_path))
