@@ -41,6 +41,8 @@ STARTING_POINTS = {
 }
 BLOCK_ROWS = 512
 
+# Spark bounds a batch in blocks, but every reading takes about a kilobyte of arrays here.
+_READINGS_PER_CALL = 2**16
 _FEATURES = ("level", "drift", "zigzag")
 # Changes are compressed beyond this share of the mean load, so that jumps do not drown out ramps.
 _CHANGE_SCALE = 0.02
@@ -148,6 +150,15 @@ def _blocks(clean: DataFrame, block_rows: int) -> DataFrame:
     return packed.select(*RUN, "block", "blocks", *columns)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split batches between blocks, so that each part has about `_READINGS_PER_CALL` at most."""
+    for batch in batches:
+        lengths = batch[_FEATURES[0]].value_lengths().to_numpy()
+        portion = (np.cumsum(lengths) - lengths) // _READINGS_PER_CALL
+        _, firsts, sizes = np.unique(portion, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts.tolist(), sizes.tolist())
+
+
 def _observe(model: RegimeModel, batch: pa.RecordBatch) -> _Observed:
     features = np.column_stack([batch[name].flatten().to_numpy() for name in _FEATURES])
     lengths = batch[_FEATURES[0]].value_lengths().to_numpy()
@@ -160,7 +171,7 @@ def _observe(model: RegimeModel, batch: pa.RecordBatch) -> _Observed:
 
 def _transfers(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block: how likely its readings and each last regime are, given each regime before it."""
-    for batch in batches:
+    for batch in _portions(batches):
         _, starts, lengths, opens_run, density, _ = _observe(model, batch)
         into_block = np.where(opens_run[:, None, None], model.first, model.transitions)
         transfers = into_block * density[starts, None]
@@ -208,7 +219,7 @@ def _expectations(
     model: RegimeModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The log-likelihood, the number of readings, and then the sums that `_maximize` needs."""
-    for batch in batches:
+    for batch in _portions(batches):
         observed, chances, moves, likelihood = _smooth(model, batch)
         features, starts = observed.features, observed.starts[observed.opens_run]
         powers = np.column_stack([np.ones(len(features)), features, features**2])
@@ -233,7 +244,7 @@ def _maximize(model: RegimeModel, sums: np.ndarray) -> RegimeModel:
 
 
 def _decode(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _portions(batches):
         observed, chances, _, _ = _smooth(model, batch)
         offsets = np.append(observed.starts, len(chances)).astype(np.int32)
         verdicts = {"state": chances.argmax(axis=1), "confidence": chances.max(axis=1).clip(max=1)}
