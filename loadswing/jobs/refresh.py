@@ -34,6 +34,7 @@ from loadswing.operators.detector import (
 )
 from loadswing.operators.joins import lookup, union_all
 from loadswing.operators.summaries import with_start_stop
+from loadswing.session import setting
 from loadswing.settings import RAW_READINGS, RUN, STANDARD_RULES
 from loadswing.sources.files import (
     checkpoint,
@@ -49,6 +50,9 @@ from loadswing.sources.stored import RevisableTable, partition_names, replace_ta
 # Resuming takes the rows that a new one can change, and the frame of the first of those.
 _TAIL_ROWS = LOOK_AHEAD + STANDARD_RULES.frame_rows - 1
 
+# The JVM only interprets longer methods, and fusing the steps of a resumed detector makes one.
+_COMPILED_METHOD_BYTES = "8000"
+
 _HOME = "first_batch"
 _VERSION = "event_version"
 _PARTS = "event_parts"
@@ -104,9 +108,7 @@ class WeeklyRefresh:
         version, number = f"{week}_{uuid.uuid4().hex}", self.runs.next_batch()
         if number == 0 and names_in(self.spark, self.summary.path):
             raise ValueError(f"{self.output} holds a summary, but not the state of its runs")
-        in_runs = batch.where(all_present(*RUN)).groupBy(*RUN)
-        firsts = in_runs.agg(F.min(_place()).alias("_first_new"))
-        touched = checkpoint(self.runs.recall(firsts, number))
+        touched = checkpoint(self.runs.recall(checkpoint(_first_places(batch)), number))
         resumed = materialize(union_all([batch, self._events_in_reach(touched)]), "resumed")
 
         back = F.col("_back")
@@ -114,10 +116,12 @@ class WeeklyRefresh:
         rows = resumed.where(back.isNull() | ~_received_in(week)).select(batch.columns)
         past = resumed.where(back == LOOK_AHEAD + 1).select(*RUN, history_at()) if number else None
         annotated = detect_cycles(rows, derived=(*DERIVED_COLUMNS, MOMENTS), past=past)
-        events = replace_table(annotated, f"{self.versions.path}/{_VERSION}={version}")
+        with setting(self.spark, "spark.sql.codegen.hugeMethodLimit", _COMPILED_METHOD_BYTES):
+            events = replace_table(annotated, f"{self.versions.path}/{_VERSION}={version}")
 
-        changes = _changes(events, superseded=resumed.where(back <= LOOK_AHEAD))
-        ends = self._ends(events, settled=resumed.where(back > LOOK_AHEAD))
+        superseded = resumed.where(back <= LOOK_AHEAD)
+        changes = checkpoint(_changes(events, superseded))
+        ends = self._ends(events, changes, superseded, settled=resumed.where(back > LOOK_AHEAD))
         runs = touched.join(changes, list(RUN)).join(ends, list(RUN))
         states = runs.withColumn("state", _next_state(week, version))
         states = self.runs.save(states, F.col("state")[_HOME], number)
@@ -168,22 +172,47 @@ class WeeklyRefresh:
         reached = before.union(stored.where(~is_before).withColumn("_back", F.lit(0)))
         return remembered.union(reached.select(*self._tail_columns, "_back"))
 
-    def _ends(self, events: DataFrame, settled: DataFrame) -> DataFrame:
-        """Each run's new `tail`, last event first, and the row where its new part is `warm`."""
-        known = events.select(self._tail_columns).union(settled.select(self._tail_columns))
-        numbered = F.struct("_back", F.struct(self._tail_columns).alias("event")).alias("last")
-        last = _leading(known, _place().desc(), "_back").select(*RUN, numbered)
-        first = _leading(events.select(*RAW_READINGS.columns), _place(), "_number")
-        warm = first.where(F.col("_number") == _TAIL_ROWS).select(*RUN, _place().alias("warm"))
-        tail = F.array_sort(F.collect_list("last"), lambda one, two: one["_back"] - two["_back"])
-        by_run = union_all([last, warm]).groupBy(*RUN)
-        return by_run.agg(tail["event"].alias("tail"), F.max("warm").alias("warm"))
+    def _ends(
+        self, events: DataFrame, changes: DataFrame, superseded: DataFrame, settled: DataFrame
+    ) -> DataFrame:
+        """Each run's new `tail`, last event first, and where its new part starts, warms and ends.
+
+        The count of values so far rises by one per row at most, so only the events whose count is
+        near the run's least or greatest need sorting.
+        """
+        counted = lookup(events, changes.select(*RUN, "_least", "_greatest"), RUN, "inner")
+        early = counted.where(_values_so_far() < F.col("_least") + _TAIL_ROWS)
+        late = counted.where(_values_so_far() > F.col("_greatest") - _TAIL_ROWS)
+        place = _place().alias("_place")
+
+        known = late.select(self._tail_columns).union(settled.select(self._tail_columns))
+        numbered = F.struct("_back", F.struct(self._tail_columns).alias("event"))
+        tail = F.array_sort(F.collect_list(numbered), lambda one, two: one["_back"] - two["_back"])
+        last = _leading(known, _place().desc(), "_back").groupBy(*RUN)
+        tails = last.agg(tail["event"].alias("tail"), F.max(_place()).alias("last_place"))
+
+        first = _leading(early.select(*RUN, place), F.col("_place"), "_number")
+        first = first.where(F.col("_number").isin(1, _TAIL_ROWS))
+        warm = F.max(F.when(F.col("_number") == _TAIL_ROWS, F.col("_place"))).alias("warm")
+        redone = union_all([first, superseded.select(*RUN, place)]).groupBy(*RUN)
+        return tails.join(redone.agg(warm, F.min("_place").alias("_redone")), list(RUN))
 
 
 def _place() -> Column:
     return position(RAW_READINGS.order)
 
 
+def _values_so_far() -> Column:
+    return F.col(MOMENTS)["n"]
+
+
+def _first_places(batch: DataFrame) -> DataFrame:
+    """Per run, a place that no new row precedes: its least time and id, which takes no sort."""
+    least = (F.min(name).alias(name) for name in RAW_READINGS.order)
+    runs = batch.where(all_present(*RUN)).groupBy(*RUN).agg(*least)
+    return runs.select(*RUN, _place().alias("_first_new"))
+
+
 def _leading(rows: DataFrame, order: Column, name: str) -> DataFrame:
     """Each run's first few rows in an order. Spark applies the limit before the shuffle too."""
     number = F.row_number().over(Window.partitionBy(*RUN).orderBy(order))
@@ -207,17 +236,17 @@ def _in_parts(stored: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _changes(events: DataFrame, superseded: DataFrame) -> DataFrame:
-    """By how much each run's tallies change, the place from which it was redone, and its last."""
+    """By how much each run's tallies change, and the range of its new events' counts of values."""
     signed = [
-        rows.select(*RAW_READINGS.columns, "cycle_type", F.lit(sign).alias("_sign"))
-        for rows, sign in ((events, 1), (superseded, -1))
+        events.select(*RUN, "cycle_type", F.lit(1).alias("_sign"), _values_so_far().alias("_n")),
+        superseded.select(*RUN, "cycle_type", F.lit(-1).alias("_sign")),
     ]
     grades = [
         F.sum(F.when(F.col("cycle_type") == grade, F.col("_sign")).otherwise(0)).alias(name)
         for grade, name in zip(GRADES, COUNT_COLUMNS)
     ]
-    places = F.min(_place()).alias("_redone"), F.max(_place()).alias("last_place")
-    return union_all(signed).groupBy(*RUN).agg(*grades, F.sum("_sign").alias("readings"), *places)
+    extent = F.min("_n").alias("_least"), F.max("_n").alias("_greatest")
+    return union_all(signed).groupBy(*RUN).agg(*grades, F.sum("_sign").alias("readings"), *extent)
 
 
 def _next_state(week: date, version: str) -> Column:

@@ -6,8 +6,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from loadswing import count_cycles
+from loadswing.jobs import refresh
 from loadswing.models import regimes
+from tests.helpers import assert_same_rows, readings_of
 
 
 def test_regimes_take_a_large_batch_in_bounded_memory():
@@ -25,3 +29,18 @@ def test_regimes_take_a_large_batch_in_bounded_memory():
     model = regimes.RegimeModel(np.full(6, 1 / 6), np.full((6, 6), 1 / 6), means, np.ones((6, 3)))
     (few, small_peak), (many, large_peak) = decoded(500), decoded(4000)
     assert many == few * 8 and large_peak < 2 * small_peak
+
+
+def test_a_refresh_sorts_only_the_ends_of_a_run(spark, tmp_path, monkeypatch):
+    sorted_rows, leading = [], refresh._leading
+
+    def count_and_lead(rows, *how):
+        sorted_rows.append(rows.count())
+        return leading(rows, *how)
+
+    monkeypatch.setattr(refresh, "_leading", count_and_lead)
+    readings = readings_of(spark, {"A": [0, 100, 0, 100, None] * 100})
+    readings = readings.withColumn("received_at", F.col("local_time"))
+    summary = refresh.WeeklyRefresh(spark, str(tmp_path), readings.schema).catch_up(readings)
+    assert 7 <= min(sorted_rows) and max(sorted_rows) <= 10
+    assert_same_rows(summary.drop("batches", "last_batch"), count_cycles(readings).collect())
