@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from loadswing.functions.values import quoted, uniform_hash
+from loadswing.operators.tasks import input_bytes as _input_bytes
 from loadswing.sources.files import checkpoint, shared_folder
 
 # The chunk's number within its series, from 0; null if the series is whole.
@@ -259,14 +260,6 @@ def _take_census(marks: DataFrame, keys: Sequence[str], long_from: int) -> _Cens
     return _Census(*(figure or 0 for figure in row[:3]), is_long)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table of files that `rows` come from, which costs no scan."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    leaves = [leaves.apply(at) for at in range(leaves.size())]
-    files = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
-    return max((size for one in files if (size := one.sizeInBytes()) < 2**62), default=0)
-
-
 def _chunk_rows(least_rows: int, total_rows: float, range_bytes: float = 0) -> float:
     growth = sqrt(max(1.0, total_rows / GROWTH_FROM_ROWS))
     # A series' last chunk may be short, which can double the number; the rest is a margin.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadswing.functions.times import interval
 from loadswing.functions.values import all_present, finite_or_null, is_finite, is_positive
 from loadswing.operators.joins import lookup
+from loadswing.operators.tasks import aggregate_each
 from loadswing.settings import RUN
 
 READING_KEY = (*RUN, "local_time")
@@ -67,10 +68,11 @@ def quality_report(readings: DataFrame, units: DataFrame) -> DataFrame:
         F.when(is_positive("rated_mw"), F.col("rated_mw")).alias("rated_mw"),
     )
     load = finite_or_null("mwsel")
-    identified = all_present(*READING_KEY)
-    distinct_readings = F.count_distinct(*READING_KEY)
+    identified = readings.where(all_present(*READING_KEY))
+    resent = aggregate_each(identified, READING_KEY, (F.count("*") - 1).alias("repeats"))
+    repeats = resent.where("repeats > 0").groupBy("unit").agg(F.sum("repeats").alias("repeats"))
     delay = F.col("received_at") - F.col("local_time")
-    return (
+    counts = (
         lookup(readings, register, ["unit"])
         .groupBy("unit")
         .agg(
@@ -81,7 +83,9 @@ def quality_report(readings: DataFrame, units: DataFrame) -> DataFrame:
             F.count_if(load.isNull()).alias("missing_load"),
             F.count_if(load < 0).alias("negative_load"),
             F.count_if(load > OVERLOAD_SHARE * F.col("rated_mw")).alias("over_rating"),
-            (F.count_if(identified) - distinct_readings).alias("repeats"),
             F.count_if(delay > interval(LATE_AFTER)).alias("late_rows"),
         )
     )
+    return counts.join(repeats, "unit", "left").select(
+        *counts.drop("late_rows").columns, F.zeroifnull("repeats").alias("repeats"), "late_rows"
+    )

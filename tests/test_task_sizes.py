@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from loadswing import count_cycles
 from loadswing.jobs import refresh
 from loadswing.models import regimes
-from tests.helpers import assert_same_rows, readings_of
+from loadswing.operators.cleaning import quality_report
+from loadswing.operators.tasks import TASK_ROWS_SETTING
+from tests.helpers import assert_same_rows, readings_of, table_of
+from tests.test_scaling import plan_of
+
+
+@pytest.fixture
+def small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.loadswing.chunkRows", "128")
+    return session
+
+
+@pytest.fixture
+def fleet(small_tasks, tmp_path):
+    """Ten stored runs of sixty readings each."""
+    loads = {f"U{unit}": [0, 100, 0, 100, 50] * 12 for unit in range(10)}
+    readings_of(small_tasks, loads).coalesce(1).write.parquet(str(tmp_path / "fleet"))
+    return small_tasks.read.parquet(str(tmp_path / "fleet"))
+
+
+def most_tasks(rows) -> int:
+    return max(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(rows))))
 
 
 def test_regimes_take_a_large_batch_in_bounded_memory():
@@ -44,3 +70,12 @@ def test_a_refresh_sorts_only_the_ends_of_a_run(spark, tmp_path, monkeypatch):
     summary = refresh.WeeklyRefresh(spark, str(tmp_path), readings.schema).catch_up(readings)
     assert 7 <= min(sorted_rows) and max(sorted_rows) <= 10
     assert_same_rows(summary.drop("batches", "last_batch"), count_cycles(readings).collect())
+
+
+def test_repeats_are_counted_in_more_tasks_as_rows_grow(fleet):
+    units = table_of(fleet.sparkSession, [("U0", 100.0)], "unit string, rated_mw double")
+    readings = fleet.withColumn("received_at", F.col("local_time"))
+    report = quality_report(readings.union(readings.where("reading_id < 3")), units)
+    assert most_tasks(report) >= 6
+    expected = [("U0", 63, 3), *((f"U{unit}", 60, 0) for unit in range(1, 10))]
+    assert_same_rows(report.select("unit", "readings", "repeats"), expected)
