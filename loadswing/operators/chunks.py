@@ -18,7 +18,7 @@ An operator that needs each row's predecessor reads:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, log, sqrt
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from loadswing.functions.values import quoted, uniform_hash
+from loadswing.operators.tasks import deal
 from loadswing.operators.tasks import input_bytes as _input_bytes
 from loadswing.sources.files import checkpoint, shared_folder
 
@@ -61,6 +62,7 @@ class Chunks:
 
     Without `ranges`, every series is one chunk. `most_per_series` is an estimate, which only shapes
     the search in `spread`. `may_be_cut` is a condition on the keys that all cut series meet.
+    `total_rows` is an estimate too, and sets the number of tasks.
     """
 
     keys: tuple[str, ...]
@@ -68,6 +70,7 @@ class Chunks:
     ranges: DataFrame | None = None
     most_per_series: int = 1
     may_be_cut: Column | None = None
+    total_rows: float = 0
 
     @classmethod
     def of(
@@ -114,6 +117,7 @@ class Chunks:
                     guess = size
                     continue
                 size = max(size, guess)
+                whole = replace(whole, total_rows=census.marks * per_mark)
                 if census.longest * per_mark <= size:
                     return whole
                 thinned = marks.where(F.col("_draw") < stride / size).select(*keys, _POSITION)
@@ -121,7 +125,7 @@ class Chunks:
                 numbered = _number_marks(thinned.distinct(), keys, longest, behind, ahead)
                 ranges = checkpoint(_ranges(numbered, keys, stride, shift))
                 most = ceil(census.longest * per_mark / size)
-                return cls(whole.keys, whole.order, ranges, most, census.is_long)
+                return cls(whole.keys, whole.order, ranges, most, census.is_long, whole.total_rows)
             finally:
                 marks.unpersist()
 
@@ -169,6 +173,10 @@ class Chunks:
             placed = placed.select(*columns, F.col("_node").alias(CHUNK), owned.alias(OWN))
         return placed
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Share spread rows among enough tasks that the windows which follow sort few in each."""
+        return deal(rows, self.partition, self.total_rows)
+
     def cut_rows(self, rows: DataFrame) -> DataFrame:
         """Of spread rows, those of the series that are cut. Their keys' range reaches the scan."""
         return rows.where(self.may_be_cut & F.isnotnull(CHUNK))

@@ -26,6 +26,7 @@ from loadswing.functions.values import all_present, finite_or_null, quoted
 from loadswing.operators.chunks import CHUNK, OWN, Chunks, own_rows, position
 from loadswing.operators.joins import lookup
 from loadswing.operators.running import Running, so_far, with_running
+from loadswing.operators.tasks import deal
 from loadswing.settings import RAW_READINGS, STANDARD_RULES, CycleRules, Series
 
 # What `detect_cycles` adds. "rolling5" is the frame of a row and the five before it.
@@ -56,6 +57,8 @@ _HISTORY_COLUMNS = {
 
 # A row ends a cycle if the next one is a peak, which the row after that decides.
 LOOK_AHEAD = 2
+# About this share of a noisy signal's rows are peaks or falls. It only sizes tasks.
+TURN_SHARE = 0.25
 
 
 def detect_cycles(
@@ -107,13 +110,17 @@ def graded_falls(
 
 
 def spread_series(
-    readings: DataFrame, series: Series, behind: int, ahead: int = LOOK_AHEAD
+    readings: DataFrame, series: Series, behind: int, ahead: int = LOOK_AHEAD, weight: float = 1
 ) -> tuple[Chunks, DataFrame]:
-    """Spread the readings that belong to a series over chunks, with only finite values left."""
+    """Spread the readings that belong to a series over chunks, with only finite values left.
+
+    In sizing the tasks, a reading counts as `weight` rows.
+    """
     keyed = readings.where(all_present(*series.keys))
     keyed = keyed.withColumn(series.value, _finite_value(series))
     chunks = Chunks.of(keyed, series.keys, series.order, behind=behind, ahead=ahead)
-    return chunks, chunks.spread(keyed)
+    chunks = replace(chunks, total_rows=chunks.total_rows * weight)
+    return chunks, chunks.deal(chunks.spread(keyed))
 
 
 def mark_turns(readings: DataFrame, series: Series, rules: CycleRules) -> tuple[Chunks, DataFrame]:
@@ -227,8 +234,11 @@ def grade_turns(
         # A peak follows every fall, so at most one fall per chunk has its peak in an earlier chunk.
         # Only those falls and the chunks' last rows meet; all other rows stay apart by chunk.
         apart = F.when(F.col("max_group").isNotNull() & ~is_last, F.col(CHUNK))
-        seams = so_far(Window.partitionBy(*chunks.keys, apart).orderBy(CHUNK, is_last))
+        meeting = (*chunks.keys, "_apart")
+        falls = deal(falls.withColumn("_apart", apart), meeting, chunks.total_rows * TURN_SHARE)
+        seams = so_far(Window.partitionBy(*meeting).orderBy(CHUNK, is_last))
         falls = falls.withColumns({name: F.last(name, True).over(seams) for name in carried})
+        falls = falls.drop("_apart")
     if carry_trough:
         falls = falls.withColumns({name: F.col("_turn")[name] for name in ("min_mwsel", value)})
     return with_grades(falls, value, min_peak)

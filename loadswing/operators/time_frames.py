@@ -65,7 +65,7 @@ def with_trailing(
         halves[f"_head_{name}"].merge(F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name)
         for name in measures
     ]
-    scanned = with_running(chunks.spread(doubled), chunks, **halves)
+    scanned = with_running(chunks.deal(chunks.spread(doubled)), chunks, **halves)
     return scanned.where(~is_copy).select(*rows.columns, *whole)
 
 

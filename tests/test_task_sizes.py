@@ -15,7 +15,8 @@ from loadswing.jobs import refresh
 from loadswing.models import regimes
 from loadswing.operators.cleaning import quality_report
 from loadswing.operators.tasks import TASK_ROWS_SETTING
-from tests.helpers import assert_same_rows, readings_of, table_of
+from loadswing.operators.unit_log import cycles_before_trips
+from tests.helpers import assert_same_rows, minute, readings_of, table_of
 from tests.test_scaling import plan_of
 
 
@@ -79,3 +80,12 @@ def test_repeats_are_counted_in_more_tasks_as_rows_grow(fleet):
     assert most_tasks(report) >= 6
     expected = [("U0", 63, 3), *((f"U{unit}", 60, 0) for unit in range(1, 10))]
     assert_same_rows(report.select("unit", "readings", "repeats"), expected)
+
+
+def test_trip_histories_are_sorted_in_more_tasks_as_rows_grow(fleet):
+    trips = [(unit, f"U{unit}", minute(30)) for unit in range(10)]
+    schema = "entry_id bigint, unit string, trip_time timestamp_ntz"
+    falls = fleet.where("mwsel = 50").selectExpr("*", "0.5d AS cycle_type", "0.6d AS partial_drop")
+    history = cycles_before_trips(fleet, falls, table_of(fleet.sparkSession, trips, schema))
+    assert most_tasks(history) >= 12
+    assert_same_rows(history, [(*trip, 30, 6, 6, 0.6) for trip in trips])
