@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from loadswing.functions.grading import summed_counts
 from loadswing.jobs.csv_load import load_exports
-from loadswing.operators.cleaning import READING_KEY, is_valid, missing_part
-from loadswing.operators.joins import lookup, union_all
+from loadswing.operators.cleaning import READING_KEY, beside_winners, is_valid, missing_part
+from loadswing.operators.joins import union_all
 from loadswing.operators.summaries import count_cycles
+from loadswing.operators.tasks import aggregate_each
 from loadswing.operators.unit_names import match_names, relabel
 from loadswing.settings import CLEAN_READINGS
 from loadswing.sources.stored import replace_table
@@ -36,8 +37,8 @@ def store_lifetime_history(
     rows = relabel(both, match_names(both, units))
 
     best = F.max(F.struct(*_ORIGIN, "logged_unit", "mwsel")).alias("_best")
-    by_reading = rows.where(is_valid()).groupBy(*READING_KEY)
-    merged = by_reading.agg(best, F.count("*").alias("deliveries"))
+    deliveries = F.count("*").alias("deliveries")
+    merged = aggregate_each(rows.where(is_valid()), READING_KEY, best, deliveries)
     kept = merged.select(*READING_KEY, "_best.*", "deliveries")
     history = replace_table(kept, f"{output}/reading_history")
 
@@ -62,7 +63,7 @@ def _left_out(rows: DataFrame, history: DataFrame) -> DataFrame:
     origin = F.struct(*_ORIGIN)
     winners = history.where(F.col("deliveries") > 1).select(*READING_KEY, origin.alias("_kept"))
     reason = missing_part().when(origin != F.col("_kept"), "superseded")
-    checked = lookup(rows, winners, READING_KEY).withColumn("reason", reason)
+    checked = beside_winners(rows, winners).withColumn("reason", reason)
     return checked.where(F.isnotnull("reason")).drop("_kept")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from loadswing.functions.times import interval
 from loadswing.functions.values import all_present, finite_or_null, is_finite, is_positive
-from loadswing.operators.joins import lookup
+from loadswing.operators.joins import fits_broadcast, lookup, lookup_each, may_match
 from loadswing.operators.tasks import aggregate_each
 from loadswing.settings import RUN
+from loadswing.sources.files import materialize
 
 READING_KEY = (*RUN, "local_time")
 
@@ -60,6 +61,17 @@ def left_out(readings: DataFrame, kept: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).drop("_kept_id")
 
 
+def beside_winners(readings: DataFrame, winners: DataFrame) -> DataFrame:
+    """At least the invalid rows and those of the readings in `winners`, joined with that table.
+
+    Most readings are valid and come once. Those are not shuffled, however large `winners` is.
+    """
+    if fits_broadcast(winners):
+        return readings.join(F.broadcast(winners), list(READING_KEY), "left")
+    doubtful = may_match(readings, winners, READING_KEY, also=missing_part().isNotNull())
+    return lookup_each(materialize(doubtful, "doubtful-readings"), winners, READING_KEY)
+
+
 def quality_report(readings: DataFrame, units: DataFrame) -> DataFrame:
     """Count each unit's incomplete, implausible, repeated and late readings."""
     register = units.select(

@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from loadswing.functions.values import all_present, quoted, row_hash
+from loadswing.operators.tasks import MAX_HOT_KEYS, deal, estimated_counts
 from loadswing.sources.files import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.loadswing.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 ROWS_PER_SALT = 100_000
-# Keys beyond the largest this many hold under a ten-thousandth of the rows each, and need no salt.
-MAX_HOT_KEYS = 10_000
+# The hashes of a table's keys are broadcast as this many words of 64 bits at most.
+_HASH_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,6 +32,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how)
 
 
+def lookup_each(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` where nearly every row has a key of its own, so that counting keys is too costly."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    counts = estimated_counts(rows, keys)
+    total_rows = counts.agg(F.sum("count")).first()[0] or 0
+    return salted_join(rows, table, keys, how, counts=counts, total_rows=total_rows)
+
+
+def may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], also: Column) -> DataFrame:
+    """Thin `rows` before a join, without a shuffle.
+
+    All rows stay that have their `keys` in `table` or meet `also`, and a few whose keys only hash
+    alike. The keys must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_HASH_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = checkpoint(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return marked.where(also | (F.col("_bits").bitwiseAND(bit) != 0)).drop("_word", "_bits")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` in bytes, and tell whether it may be sent to every executor."""
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
@@ -44,11 +70,13 @@ def salted_join(
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
     counts: DataFrame | None = None,
+    total_rows: float = 0,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as its size calls for.
 
     Only the hot keys' rows of `table` are copied. Null keys, which match nothing, go anywhere.
     A caller that has already counted the rows of each key can pass them as `counts`.
+    An estimate of `total_rows` also bounds how many rows a task sorts.
     """
     keys = list(keys)
     counts = rows.groupBy(*keys).count() if counts is None else counts
@@ -63,6 +91,7 @@ def salted_join(
 
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    salted, copied = (deal(side, [*keys, "_salt"], total_rows) for side in (salted, copied))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

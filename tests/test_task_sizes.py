@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loadswing import count_cycles
 from loadswing.jobs import refresh
 from loadswing.models import regimes
-from loadswing.operators.cleaning import quality_report
+from loadswing.operators.cleaning import beside_winners, quality_report
+from loadswing.operators.joins import BROADCAST_BYTES_SETTING
 from loadswing.operators.tasks import TASK_ROWS_SETTING
 from loadswing.operators.unit_log import cycles_before_trips
 from tests.helpers import assert_same_rows, minute, readings_of, table_of
@@ -89,3 +90,11 @@ def test_trip_histories_are_sorted_in_more_tasks_as_rows_grow(fleet):
     history = cycles_before_trips(fleet, falls, table_of(fleet.sparkSession, trips, schema))
     assert most_tasks(history) >= 12
     assert_same_rows(history, [(*trip, 30, 6, 6, 0.6) for trip in trips])
+
+
+def test_only_resent_and_invalid_rows_meet_a_large_table_of_winners(fleet):
+    fleet.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "0")
+    readings = fleet.withColumn("mwsel", F.when(F.col("reading_id") != 99, F.col("mwsel")))
+    winners = fleet.where("reading_id < 70").withColumnRenamed("reading_id", "kept").drop("mwsel")
+    joined = beside_winners(readings, winners).select("reading_id", "kept")
+    assert_same_rows(joined, [(99, None), *((n, n) for n in range(70))])
