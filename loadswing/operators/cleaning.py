@@ -41,14 +41,12 @@ def clean(readings: DataFrame) -> DataFrame:
     This is an aggregate rather than a window, so a reading resent a million times is reduced
     before the shuffle.
     """
-    return (
-        readings.where(is_valid())
-        .groupBy(*READING_KEY)
-        .agg(
-            F.max("reading_id").alias("reading_id"),
-            F.max_by("mwsel", "reading_id").alias("mwsel"),
-            F.count("*").alias("deliveries"),
-        )
+    return aggregate_each(
+        readings.where(is_valid()),
+        READING_KEY,
+        F.max("reading_id").alias("reading_id"),
+        F.max_by("mwsel", "reading_id").alias("mwsel"),
+        F.count("*").alias("deliveries"),
     )
 
 
@@ -57,7 +55,7 @@ def left_out(readings: DataFrame, kept: DataFrame) -> DataFrame:
     resent = kept.where(F.col("deliveries") > 1)
     winners = resent.select(*READING_KEY, F.col("reading_id").alias("_kept_id"))
     reason = missing_part().when(F.col("reading_id") != F.col("_kept_id"), "superseded")
-    checked = lookup(readings, winners, READING_KEY).withColumn("reason", reason)
+    checked = beside_winners(readings, winners).withColumn("reason", reason)
     return checked.where(F.isnotnull("reason")).drop("_kept_id")
 
 

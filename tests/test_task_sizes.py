@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadswing import count_cycles
 from loadswing.jobs import refresh
 from loadswing.models import regimes
-from loadswing.operators.cleaning import beside_winners, quality_report
+from loadswing.operators.cleaning import beside_winners, clean, quality_report
 from loadswing.operators.joins import BROADCAST_BYTES_SETTING
 from loadswing.operators.tasks import TASK_ROWS_SETTING
 from loadswing.operators.unit_log import cycles_before_trips
@@ -98,3 +98,13 @@ def test_only_resent_and_invalid_rows_meet_a_large_table_of_winners(fleet):
     winners = fleet.where("reading_id < 70").withColumnRenamed("reading_id", "kept").drop("mwsel")
     joined = beside_winners(readings, winners).select("reading_id", "kept")
     assert_same_rows(joined, [(99, None), *((n, n) for n in range(70))])
+
+
+def test_cleaning_shares_out_single_readings_and_reduces_a_hot_one_first(fleet):
+    resent = fleet.where("reading_id = 0").withColumns(
+        {"reading_id": F.explode(F.sequence(F.lit(1000), F.lit(1299))), "mwsel": F.lit(7.0)}
+    )
+    kept = clean(fleet.union(resent))
+    assert most_tasks(kept) >= 6 and "LeftSemi" in plan_of(kept)
+    singles = [(row.reading_id, row.mwsel, 1) for row in fleet.collect() if row.reading_id]
+    assert_same_rows(kept.select("reading_id", "mwsel", "deliveries"), [(1299, 7.0, 301), *singles])
