@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadswing.jobs.csv_load import load_exports
-from loadswing.jobs.events_table import EVENT_DAY, EVENTS_TABLE, replace_events, with_event_day
+from loadswing.jobs.events_table import (
+    EVENT_DAY,
+    EVENTS_TABLE,
+    needs_regrouping,
+    replace_events,
+    with_event_day,
+)
 from loadswing.operators.detector import detect_cycles
 from loadswing.operators.summaries import count_cycles, observed_cycles, summarize_events
 from loadswing.settings import RAW_READINGS, STANDARD_RULES, CycleRules, Series
@@ -48,13 +54,16 @@ def store_events(
 ) -> DataFrame:
     """Replace only the table of annotated readings, and return it.
 
-    Backfills and retention need it stored `by_day`, which shuffles every event a second time.
-    Otherwise it is written as the detector leaves it, with each run's events together and in order.
+    Backfills and retention need it stored `by_day`. That shuffles every event a second time only
+    where it would leave too many small files otherwise. Without `by_day` it is written as the
+    detector leaves it, with each run's events together and in order.
     """
     events = detect_cycles(readings, series, rules)
     if not by_day:
         return replace_table(events, f"{output}/{EVENTS_TABLE}")
-    return replace_events(with_event_day(events, series.time), output).read().drop(EVENT_DAY)
+    regroup = needs_regrouping(readings, series.time)
+    table = replace_events(with_event_day(events, series.time), output, regroup)
+    return table.read().drop(EVENT_DAY)
 
 
 def store_summary(

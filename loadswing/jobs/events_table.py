@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadswing.functions.times import day_of
+from loadswing.operators.tasks import tasks_for
 from loadswing.sources.files import exists, read_note, write_note
 from loadswing.sources.stored import RevisableTable
 
@@ -13,6 +17,8 @@ EVENTS_TABLE = "cycle_events"
 EVENT_DAY = "event_day"
 # Where the weekly refresh keeps its events instead.
 VERSIONS_TABLE = "cycle_event_versions"
+# Events are regrouped by day where the average file would otherwise hold fewer than this.
+LEAST_FILE_ROWS = 10_000
 
 
 def with_event_day(events: DataFrame, time: str = "local_time") -> DataFrame:
@@ -20,10 +26,16 @@ def with_event_day(events: DataFrame, time: str = "local_time") -> DataFrame:
     return events.withColumn(EVENT_DAY, day_of(time))
 
 
-def replace_events(events: DataFrame, output: str) -> RevisableTable:
-    """Replace the whole table with events that have their day."""
+def needs_regrouping(readings: DataFrame, time: str) -> bool:
+    """Whether the files would be too small if each task of the detector wrote one for every day."""
+    days, rows = readings.groupBy(day_of(time)).count().agg(F.count("*"), F.sum("count")).first()
+    return not days or rows < LEAST_FILE_ROWS * days * tasks_for(readings.sparkSession, rows)
+
+
+def replace_events(events: DataFrame, output: str, regroup: bool = True) -> RevisableTable:
+    """Replace the whole table with events that have their day. To `regroup` takes a shuffle."""
     table = events_table(events.sparkSession, output, events.schema)
-    table.replace(events)
+    replace(table, regroup=regroup).replace(events)
     write_note(table.spark, f"{table.path}/_schema", events.schema.jsonValue())
     return table
 

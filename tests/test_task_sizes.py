@@ -8,10 +8,12 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadswing import count_cycles
-from loadswing.jobs import refresh
+from loadswing.jobs import events_table, refresh
+from loadswing.jobs.cycle_analysis import store_events
 from loadswing.models import regimes
 from loadswing.operators.cleaning import beside_winners, clean, quality_report
 from loadswing.operators.joins import BROADCAST_BYTES_SETTING
@@ -108,3 +110,20 @@ def test_cleaning_shares_out_single_readings_and_reduces_a_hot_one_first(fleet):
     assert most_tasks(kept) >= 6 and "LeftSemi" in plan_of(kept)
     singles = [(row.reading_id, row.mwsel, 1) for row in fleet.collect() if row.reading_id]
     assert_same_rows(kept.select("reading_id", "mwsel", "deliveries"), [(1299, 7.0, 301), *singles])
+
+
+@pytest.mark.parametrize(("least_rows", "is_regrouped"), [(100, False), (101, True)])
+def test_events_are_regrouped_only_to_avoid_small_files(
+    fleet, tmp_path, monkeypatch, least_rows, is_regrouped
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(events_table, "LEAST_FILE_ROWS", least_rows)
+    assert store_events(fleet, str(tmp_path)).count() == 600
+    assert ("REBALANCE" in plans[-1]) == is_regrouped
+    assert (tmp_path / "cycle_events" / "event_day=2025-03-03").is_dir()
