@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadswing.functions.times import plant_time
 from loadswing.functions.values import all_present
 from loadswing.jobs.events_table import EVENT_DAY, events_table
-from loadswing.operators.joins import lookup
+from loadswing.operators.joins import fits_broadcast, lookup, may_match
 from loadswing.settings import RUN
 from loadswing.sources.files import materialize
 from loadswing.sources.stored import partition_names
@@ -26,16 +26,47 @@ def retire_events(spark: SparkSession, output: str, cutoff: datetime) -> DataFra
     table = events_table(spark, output)
     is_old = F.col("received_at") < plant_time(str(cutoff))
     first_row = F.min(F.struct(F.isnull("local_time"), "local_time", "reading_id"))
+    in_run, looks_old = all_present(*RUN), is_old.eqNullSafe(True)
     runs = (
         table.read()
-        .where(all_present(*RUN))
+        .where(in_run)
         .groupBy(*RUN)
-        .agg(F.bool_and(is_old).alias("retired"), first_row["reading_id"].alias("_first_id"))
+        .agg(
+            F.bool_and(is_old).alias("retired"),
+            first_row["reading_id"].alias("_first_id"),
+            F.bool_or(looks_old).alias("_any_old"),
+            F.bool_and(looks_old & F.isnotnull("reading_id")).alias("_plain"),
+        )
     )
-    retired = materialize(runs.where("retired"), "retired-runs")
+    runs = materialize(runs.where("_any_old"), "old-runs")
+    retired = runs.where("retired").select(*RUN, "_first_id")
+    # In all other runs, which is nearly all, each row tells by itself whether its run is retired.
+    mixed = runs.where(~F.col("_plain")).select(*RUN, "retired")
 
     is_spare = F.isnull("cycle_type") & (F.col("reading_id") != F.col("_first_id"))
-    is_expired = F.when(all_present(*RUN), is_spare).otherwise(is_old).eqNullSafe(True)
-    days = partition_names(lookup(table.read(), retired, RUN).where(is_expired), EVENT_DAY)
-    table.revise(days, lambda stored: lookup(stored, retired, RUN).where(~is_expired))
-    return lookup(table.read(), retired.drop("_first_id"), RUN).fillna({"retired": False})
+    is_expired = F.when(in_run, is_spare).otherwise(is_old).eqNullSafe(True)
+
+    def unexpired(stored: DataFrame) -> DataFrame:
+        if not fits_broadcast(retired):
+            # The join will take a shuffle, so rows that have surely expired are dropped before it.
+            firsts = retired.withColumnRenamed("_first_id", "reading_id")
+            may_stay = ~looks_old | F.isnotnull("cycle_type") | F.isnotnull("retired")
+            flagged = lookup(stored, mixed, RUN)
+            stored = may_match(flagged, firsts, firsts.columns, also=may_stay).drop("retired")
+        return lookup(stored, retired, RUN).where(~is_expired)
+
+    table.revise(_days_with_expired(table.read(), retired, is_old), unexpired)
+    is_retired = F.coalesce("retired", in_run & looks_old)
+    return lookup(table.read(), mixed, RUN).withColumn("retired", is_retired)
+
+
+def _days_with_expired(events: DataFrame, retired: DataFrame, is_old: Column) -> list[str]:
+    """A run's day has a row to spare unless its ungraded rows all have the first row's id."""
+    in_run, first = all_present(*RUN), F.col("_first_id")
+    by_day = (
+        events.where(F.when(in_run, F.isnull("cycle_type")).otherwise(is_old))
+        .groupBy(*RUN, EVENT_DAY)
+        .agg(F.min("reading_id").alias("_low"), F.max("reading_id").alias("_high"))
+    )
+    has_expired = ~in_run | (F.col("_low") != first) | (F.col("_high") != first)
+    return partition_names(by_day.join(retired, list(RUN), "left").where(has_expired), EVENT_DAY)

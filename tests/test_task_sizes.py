@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tracemalloc
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadswing import count_cycles
-from loadswing.jobs import events_table, refresh
+from loadswing.jobs import events_table, refresh, retention
 from loadswing.jobs.cycle_analysis import store_events
 from loadswing.models import regimes
 from loadswing.operators.cleaning import beside_winners, clean, quality_report
-from loadswing.operators.joins import BROADCAST_BYTES_SETTING
+from loadswing.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from loadswing.operators.tasks import TASK_ROWS_SETTING
 from loadswing.operators.unit_log import cycles_before_trips
 from tests.helpers import assert_same_rows, minute, readings_of, table_of
@@ -127,3 +128,26 @@ def test_events_are_regrouped_only_to_avoid_small_files(
     assert store_events(fleet, str(tmp_path)).count() == 600
     assert ("REBALANCE" in plans[-1]) == is_regrouped
     assert (tmp_path / "cycle_events" / "event_day=2025-03-03").is_dir()
+
+
+def test_retention_drops_expired_rows_before_a_shuffle(fleet, tmp_path, monkeypatch):
+    joined_rows = []
+
+    def count_and_look_up(rows, table, keys):
+        if "_first_id" in table.columns:
+            joined_rows.append(rows.count())
+        return lookup(rows, table, keys)
+
+    # The first run has one new row, and so stays whole.
+    events = fleet.selectExpr(
+        "*",
+        "if(reading_id = 9, TIMESTAMP_NTZ '2026-01-01', local_time) AS received_at",
+        "if(reading_id % 60 = 30, 1d, null) AS cycle_type",
+    )
+    events_table.replace_events(events_table.with_event_day(events), str(tmp_path))
+    monkeypatch.setattr(retention, "lookup", count_and_look_up)
+    fleet.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "100")
+    kept = retention.retire_events(fleet.sparkSession, str(tmp_path), datetime(2025, 4, 1))
+    expected = [(n, n >= 60) for n in range(600) if n < 60 or n % 30 == 0]
+    assert_same_rows(kept.select("reading_id", "retired"), expected)
+    assert joined_rows == [len(expected)]
