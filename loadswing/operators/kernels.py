@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadswing.operators.chunks import Chunks
+from loadswing.operators.tasks import deal, is_many
 
 # A kernel gets several whole chunks in order. Chunk i is the rows bounds[i] to bounds[i + 1].
 Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
@@ -27,7 +28,7 @@ def map_chunks(rows: DataFrame, chunks: Chunks, kernel: Kernel, adds: str = "")
     """
     added = StructType.fromDDL(adds).fields if adds else []
     schema = StructType([*rows.schema.fields, *added]).toNullable()
-    return map_groups(rows, chunks.partition, kernel, schema, chunks.sort_order())
+    return map_groups(rows, chunks.partition, kernel, schema, chunks.sort_order(), chunks.total_rows)
 
 
 def map_groups(
@@ -36,8 +37,12 @@ def map_groups(
     kernel: Kernel,
     returns: StructType | str,
     order: Sequence[Column | str] = (),
+    total_rows: float = 0,
 ) -> DataFrame:
-    """Apply `kernel` to the groups of `keys`, several at a time. The caller bounds their size."""
+    """Apply `kernel` to the groups of `keys`, several at a time. The caller bounds their size.
+
+    An estimate of `total_rows` also bounds how many rows a task sorts.
+    """
     schema = StructType.fromDDL(returns) if isinstance(returns, str) else returns
     arrow_schema = to_arrow_schema(schema)
 
@@ -45,7 +50,9 @@ def map_groups(
         for table, bounds in whole_groups(batches, keys):
             yield from kernel(table, bounds).select(schema.names).cast(arrow_schema).to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    many = is_many(rows.sparkSession, total_rows)
+    dealt = deal(rows, keys, total_rows) if many else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
 def each_chunk(bounds: np.ndarray) -> Iterator[tuple[int, int]]:

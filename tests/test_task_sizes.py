@@ -18,6 +18,7 @@ from loadswing.jobs.cycle_analysis import store_events
 from loadswing.models import regimes
 from loadswing.operators.cleaning import beside_winners, clean, quality_report
 from loadswing.operators.joins import BROADCAST_BYTES_SETTING, lookup
+from loadswing.operators.rainflow import single_cycles
 from loadswing.operators.tasks import TASK_ROWS_SETTING
 from loadswing.operators.unit_log import cycles_before_trips
 from tests.helpers import assert_same_rows, minute, readings_of, table_of
@@ -151,3 +152,9 @@ def test_retention_drops_expired_rows_before_a_shuffle(fleet, tmp_path, monkeypa
     expected = [(n, n >= 60) for n in range(600) if n < 60 or n % 30 == 0]
     assert_same_rows(kept.select("reading_id", "retired"), expected)
     assert joined_rows == [len(expected)]
+
+
+def test_rainflow_is_counted_in_more_tasks_as_rows_grow(spark, fleet):
+    cycles = single_cycles(fleet)
+    assert most_tasks(cycles) >= 6
+    assert_same_rows(cycles, single_cycles(spark.read.parquet(*fleet.inputFiles())).collect())
