@@ -94,7 +94,9 @@ def _gather(counts: list[DataFrame]) -> DataFrame:
 
 
 def _sweep(readings: DataFrame, rules: Rules) -> DataFrame:
-    chunks, rows = _spread_with_frames(readings, rules.values())
+    # A task sorts its readings, and then their turns under every rule.
+    weight = 1 + len(rules) * detector.TURN_SHARE
+    chunks, rows = _spread_with_frames(readings, rules.values(), weight)
     # For each rule, the columns with the trend of a row and of the two after it.
     states = {
         rule: [f"_state_{at}_{ahead}" for ahead in range(3)]
@@ -142,11 +144,11 @@ def _count_by_rule(ruled: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _spread_with_frames(
-    readings: DataFrame, rules: Iterable[CycleRules]
+    readings: DataFrame, rules: Iterable[CycleRules], weight: float = 1
 ) -> tuple[Chunks, DataFrame]:
     """Spread the readings, and add the frame statistics once for each frame length in use."""
     lengths = sorted({rule.frame_rows for rule in rules})
-    chunks, rows = detector.spread_series(readings, RAW_READINGS, behind=lengths[-1] - 1)
+    chunks, rows = detector.spread_series(readings, RAW_READINGS, lengths[-1] - 1, weight=weight)
     statistics = {
         f"_{name}_{length}": statistic
         for length in lengths

@@ -19,8 +19,10 @@ from loadswing.models import regimes
 from loadswing.operators.cleaning import beside_winners, clean, quality_report
 from loadswing.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from loadswing.operators.rainflow import single_cycles
+from loadswing.operators.rule_sets import sweep_rules
 from loadswing.operators.tasks import TASK_ROWS_SETTING
 from loadswing.operators.unit_log import cycles_before_trips
+from loadswing.settings import STANDARD_RULES
 from tests.helpers import assert_same_rows, minute, readings_of, table_of
 from tests.test_scaling import plan_of
 
@@ -158,3 +160,10 @@ def test_rainflow_is_counted_in_more_tasks_as_rows_grow(spark, fleet):
     cycles = single_cycles(fleet)
     assert most_tasks(cycles) >= 6
     assert_same_rows(cycles, single_cycles(spark.read.parquet(*fleet.inputFiles())).collect())
+
+
+def test_a_sweep_takes_more_tasks_for_more_rules(fleet):
+    one, four = (sweep_rules(fleet, dict.fromkeys(range(n), STANDARD_RULES)) for n in (1, 4))
+    assert 6 <= most_tasks(one) < most_tasks(four)
+    counts = count_cycles(fleet).drop("readings").collect()
+    assert_same_rows(four, [(rule, *row) for rule in range(4) for row in counts])
