@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadswing.functions.values import all_present, finite_or_null
 from loadswing.operators.cleaning import READING_KEY, clean
 from loadswing.operators.detector import graded_falls
-from loadswing.operators.joins import lookup
+from loadswing.operators.joins import lookup, lookup_each
 from loadswing.settings import RUN, Series
 from loadswing.sources.files import materialize
 
@@ -35,7 +35,7 @@ def winning_fixes(fixes: DataFrame) -> DataFrame:
 
 def apply_fixes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Update, insert and delete readings that have a key, `mwsel` and the `fix_id` that set it."""
-    untouched = stored.join(winners, list(READING_KEY), "anti")
+    untouched = lookup_each(stored, winners.select(*READING_KEY), READING_KEY, "anti")
     upserts = winners.where(F.col("fix_kind") == "upsert")
     return untouched.unionByName(upserts.select(*stored.columns))
 

@@ -17,6 +17,7 @@ from loadswing.jobs import events_table, refresh, retention
 from loadswing.jobs.cycle_analysis import store_events
 from loadswing.models import regimes
 from loadswing.operators.cleaning import beside_winners, clean, quality_report
+from loadswing.operators.fixes import apply_fixes
 from loadswing.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from loadswing.operators.rainflow import single_cycles
 from loadswing.operators.rule_sets import sweep_rules
@@ -167,3 +168,11 @@ def test_a_sweep_takes_more_tasks_for_more_rules(fleet):
     assert 6 <= most_tasks(one) < most_tasks(four)
     counts = count_cycles(fleet).drop("readings").collect()
     assert_same_rows(four, [(rule, *row) for rule in range(4) for row in counts])
+
+
+def test_many_fixes_are_applied_in_more_tasks_as_rows_grow(fleet):
+    fleet.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "0")
+    deletes = fleet.where("reading_id >= 500").withColumn("fix_kind", F.lit("delete"))
+    fixed = apply_fixes(fleet, deletes)
+    assert most_tasks(fixed) >= 6
+    assert_same_rows(fixed.select("reading_id"), [(n,) for n in range(500)])
